@@ -1,0 +1,52 @@
+"""A Bloom filter kept as a table, so that it can outgrow the memory of any one machine.
+
+All bits of a value lie in one 64-bit word. Building the filter is then an aggregation by word,
+and probing it is an equi-join, which Spark broadcasts while the filter is small.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from paymart import schema
+from paymart.storage.spec import Field, TableSpec
+from paymart.storage.table import Table
+
+# Sixteen bits per value, six of them set, pass about 0.4% of the values that are absent.
+VALUES_PER_WORD = 4
+BITS_SET = 6
+
+BLOOM_FILTER = TableSpec(
+    "bloom_filter", (Field("word", schema.INTEGER), Field("bits", schema.INTEGER)), sorted_by=("word",)
+)
+
+
+def build_filter(table: Table, members: DataFrame, column: str) -> None:
+    """Replace the table's content by a filter of the column's values, sized for their number."""
+    words = members.count() // VALUES_PER_WORD + 1
+    filled = members.groupBy(_word(column, words).alias("word")).agg(
+        F.bit_or(_bits(column)).alias("bits")
+    )
+    table.replace(filled, notes={"words": words})
+
+
+def probe_filter(table: Table, rows: DataFrame, column: str, answer: str) -> DataFrame:
+    """Add a boolean `answer` that is false only if the row's value is certainly no member."""
+    wanted = _bits(column)
+    return (
+        rows.withColumn("word", _word(column, table.manifest().notes["words"]))
+        .join(table.read(), "word", "left")
+        .select(*rows.columns, F.equal_null(wanted.bitwiseAND(F.col("bits")), wanted).alias(answer))
+    )
+
+
+def _word(column: str, words: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(words))
+
+
+def _bits(column: str) -> Column:
+    """Every six bits of a second hash choose one bit of the word."""
+    choices, bits = F.xxhash64(F.lit("bits"), column), F.lit(0).cast("bigint")
+    for choice in range(BITS_SET):
+        position = F.shiftright(choices, 6 * choice).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    return bits
