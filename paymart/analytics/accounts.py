@@ -72,7 +72,10 @@ def top_senders(tables: Tables, places: int = 10) -> DataFrame:
             F.col("currency_from").alias("currency_code"),
             "account_from",
         )
-        .agg(money.total(money.exact("amount")).alias("native_total"), F.count("*").alias("payments"))
+        .agg(
+            money.total(money.exact("amount")).alias("native_total"),
+            F.count("*").alias("payments"),
+        )
     )
     senders = with_values(totals, tables, [schema.SENDER]).withColumnRenamed(
         "account_number_from", "account_number"
@@ -90,8 +93,8 @@ def top_senders(tables: Tables, places: int = 10) -> DataFrame:
 
 def submissions(events: DataFrame) -> DataFrame:
     """The `account_number`, `operation_id` and `queued_at` of every 'queued' row with a sender."""
-    complete = all_present(["operation_id", "transaction_dt"])
-    return events.where(has_status(QUEUED) & valid_account("account_number_from") & complete).select(
+    usable = valid_account("account_number_from") & all_present(["operation_id", "transaction_dt"])
+    return events.where(has_status(QUEUED) & usable).select(
         F.col("account_number_from").alias("account_number"),
         "operation_id",
         F.col("transaction_dt").alias("queued_at"),
@@ -104,17 +107,21 @@ def sender_velocity(events: DataFrame) -> DataFrame:
     An operation adds one to its sender's load when it is queued and takes it away an hour later,
     so the load is a running sum. A sliding window frame would recount the hour for every row.
     """
-    queued = submissions(events)
-    operations = queued.groupBy("account_number", "operation_id").agg(F.min("queued_at").alias("at"))
-    expiry = F.col("at") + F.lit(timedelta(hours=1))
-    steps = operations.withColumn("step", F.explode(F.lit([1, -1]))).withColumn(
-        "at", F.when(F.col("step") > 0, F.col("at")).otherwise(expiry)
-    )
+
+    def steps(queued: DataFrame) -> DataFrame:
+        expiry = F.col("at") + F.lit(timedelta(hours=1))
+        return (
+            queued.groupBy("account_number", "operation_id")
+            .agg(F.min("queued_at").alias("at"))
+            .withColumn("step", F.explode(F.lit([1, -1])))
+            .withColumn("at", F.when(F.col("step") > 0, F.col("at")).otherwise(expiry))
+            .select("account_number", "at", "step", F.hash("operation_id").alias("tiebreak"))
+        )
+
     # At one instant expiries go first, so no partial sum exceeds a load that was really reached.
-    steps = steps.select("account_number", "at", "step", F.hash("operation_id").alias("tiebreak"))
-    loads = OrderedGroups.of(steps, ["account_number"], ["at", "step", "tiebreak"], queued)
     return (
-        loads.with_running_sums(load=F.col("step"))
+        OrderedGroups.of(submissions(events), ["account_number"], ["at", "step", "tiebreak"], steps)
+        .with_running_sums(load=F.col("step"))
         .rows.where(F.col("step") > 0)
         .groupBy("account_number")
         .agg(
@@ -131,9 +138,8 @@ def unusual_amounts(facts: DataFrame, factor: int = 3, least_history: int = 3) -
         "id", "account_from", "currency_id", "amount", epoch_micros("transaction_dt").alias("at")
     )
     size, earlier = F.abs(money.exact("amount")), F.col("earlier_payments")
-    history = with_earlier_sums(
-        payments, ["account_from", "currency_id"], "at", earlier_payments=F.lit(1), earlier_size=size
-    )
+    purse = ["account_from", "currency_id"]
+    history = with_earlier_sums(payments, purse, "at", earlier_payments=F.lit(1), earlier_size=size)
     mean = (F.col("earlier_size").cast("double") / earlier).alias("earlier_mean")
     return history.where(
         (earlier >= least_history) & (size * earlier > F.col("earlier_size") * factor)
@@ -184,7 +190,8 @@ def sender_retention(events: DataFrame) -> DataFrame:
 
 
 def _completions(events: DataFrame) -> DataFrame:
-    return events.where(has_status(DONE) & valid_accounts() & all_present(["transaction_dt"])).select(
+    usable = valid_accounts() & all_present(["transaction_dt"])
+    return events.where(has_status(DONE) & usable).select(
         "currency_code",
         F.col("account_number_from").alias("sender"),
         day_of("transaction_dt").alias("day"),

@@ -5,31 +5,48 @@ from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.functions import money
-from paymart.functions.events import DONE, fact_has_status
+from paymart.functions.events import DONE, REVERSED, fact_has_status
 from paymart.functions.times import day_of, each_period
+from paymart.operators.cube import cube_count_distinct
 from paymart.operators.lookup import with_values
-from paymart.plans.turnover import RateMatch, completed_payments, convert_to_base
+from paymart.plans.turnover import (
+    DAY_AND_CURRENCY,
+    RateMatch,
+    completed_payments,
+    convert_to_base,
+    day_rates,
+    rates_to_base,
+    value_in_base,
+)
+from paymart.storage.scratch import save
 from paymart.storage.warehouse import Tables
 
 
 def turnover_cube(tables: Tables) -> DataFrame:
-    """Converted turnover by month, country and type, with exact distinct counts in all subtotals."""
-    payments = convert_to_base(tables, RateMatch.SAME_DAY)
-    return (
-        with_values(payments, tables, [schema.COUNTRY, schema.OPERATION, schema.TYPE])
+    """Converted turnover by month, country and type, with exact distinct counts in subtotals."""
+    dimensions = ["month_start", "country_name", "trans_type"]
+    converted = convert_to_base(tables, RateMatch.SAME_DAY)
+    payments = save(
+        with_values(converted, tables, [schema.COUNTRY, schema.OPERATION, schema.TYPE])
         .withColumn("month_start", F.trunc("date_update", "month"))
         .withColumnsRenamed({"country": "country_name", "transaction_type": "trans_type"})
-        .cube("month_start", "country_name", "trans_type")
-        .agg(
-            F.sum("amount_base").alias("amount_total"),
-            F.count_distinct("transaction_id").alias("transactions"),
-            F.count_distinct("account_from").alias("senders"),
-        )
+        .select(*dimensions, "transaction_id", "account_from", "amount_base")
+    ).rows
+    cells = payments.groupBy(dimensions).agg(F.sum("amount_base").alias("amount_total"))
+    amounts = cells.cube(dimensions).agg(F.sum("amount_total").alias("amount_total"))
+    transactions = cube_count_distinct(payments, dimensions, "transaction_id", "transactions")
+    senders = cube_count_distinct(payments, dimensions, "account_from", "senders")
+    return (
+        amounts.unionByName(transactions, allowMissingColumns=True)
+        .unionByName(senders, allowMissingColumns=True)
+        .groupBy(dimensions)
+        .agg(*(F.max(name).alias(name) for name in ("amount_total", "transactions", "senders")))
     )
 
 
 def period_metrics(tables: Tables) -> DataFrame:
     """Weekly and monthly figures per currency. Distinct counts cannot be summed from the mart."""
+    per_sender = money.rounded_ratio("transactions", "senders", "decimal(20,2)")
     return (
         completed_payments(tables)
         .select("*", each_period(F.col("date_update"), "week", "month"))
@@ -39,9 +56,33 @@ def period_metrics(tables: Tables) -> DataFrame:
             F.count_distinct("transaction_id").alias("transactions"),
             F.count_distinct("account_from").alias("senders"),
         )
-        .withColumn(
-            "transactions_per_sender", money.rounded_ratio("transactions", "senders", "decimal(20,2)")
+        .withColumn("transactions_per_sender", per_sender)
+    )
+
+
+def net_turnover(tables: Tables) -> DataFrame:
+    """Daily turnover at same-day rates, before and after taking out reversed payments.
+
+    The mart keeps counting a payment that was reversed. Here a reversal, whenever it came, is set
+    against the day on which the payment with its transaction, accounts and currency was completed.
+    """
+    payment = [link.column for link in schema.FACT_GRAIN]
+    reversals = tables.read(schema.FACTS).where(fact_has_status(REVERSED)).select(payment)
+    reversals = save(reversals.distinct().withColumn("is_reversed", F.lit(True))).rows
+    amount = money.exact("amount")
+    return (
+        completed_payments(tables)
+        .join(reversals, payment, "left")
+        .groupBy(DAY_AND_CURRENCY)
+        .agg(
+            F.count("*").alias("payments"),
+            F.count("is_reversed").alias("reversed_payments"),
+            money.total(amount).alias("gross_total"),
+            money.total(F.when(F.col("is_reversed").isNull(), amount)).alias("net_total"),
         )
+        .join(day_rates(rates_to_base(tables), RateMatch.SAME_DAY), DAY_AND_CURRENCY, "left")
+        .withColumns({name: value_in_base(F.col(name)) for name in ("gross_total", "net_total")})
+        .drop("rates_matched", "rate")
     )
 
 

@@ -27,8 +27,10 @@ from paymart.functions.times import (
     micros_between,
 )
 from paymart.operators.lookup import with_values
-from paymart.operators.ordered import OrderedGroups, exact_percentiles
+from paymart.operators.ordered import OrderedGroups
+from paymart.operators.percentiles import exact_percentiles
 from paymart.operators.runs import DailyRuns
+from paymart.operators.skew import summarise_groups
 from paymart.storage.scratch import save
 from paymart.storage.warehouse import Tables
 
@@ -43,20 +45,20 @@ MILESTONES = {
 
 
 def status_events(events: DataFrame) -> DataFrame:
-    """The distinct (operation, status, time) of the log, without nulls."""
-    return events.where(all_present(STATUS_EVENT)).select(STATUS_EVENT).distinct()
+    """The operation, status and time of each event that has all three, repeats included."""
+    return events.where(all_present(STATUS_EVENT)).select(STATUS_EVENT)
 
 
 def lifecycles(events: DataFrame) -> DataFrame:
     """One row per operation, with the time at which it first reached each status."""
-    return (
-        status_events(events)
-        .groupBy("operation_id")
-        .agg(
-            *(first_time_with(status).alias(name) for name, status in MILESTONES.items()),
-            F.count("*").alias("event_count"),
-        )
-        .withColumn("micros_to_done", micros_between(F.col("queued_at"), F.col("done_at")))
+
+    def milestones(rows: DataFrame) -> DataFrame:
+        firsts = [first_time_with(status).alias(name) for name, status in MILESTONES.items()]
+        operations = rows.distinct().groupBy("operation_id")
+        return operations.agg(*firsts, F.count("*").alias("event_count"))
+
+    return summarise_groups(status_events(events), ["operation_id"], milestones).withColumn(
+        "micros_to_done", micros_between(F.col("queued_at"), F.col("done_at"))
     )
 
 
@@ -92,7 +94,10 @@ def open_backlog(events: DataFrame, first_day: date, last_day: date) -> DataFram
     operations = (
         events.where(all_present(STATUS_EVENT) & has_status(QUEUED, DONE, BLOCKED))
         .groupBy("operation_id")
-        .agg(first_time_with(QUEUED).alias("opened"), first_time_with(DONE, BLOCKED).alias("closed"))
+        .agg(
+            first_time_with(QUEUED).alias("opened"),
+            first_time_with(DONE, BLOCKED).alias("closed"),
+        )
         .dropna(subset="opened")
     )
     # Operations open over the same days are counted before they are spread over those days.
@@ -120,15 +125,17 @@ def duplicate_payments(events: DataFrame, within: timedelta = timedelta(minutes=
     payment = ["account_number_from", "account_number_to", "currency_code", "amount"]
     complete = all_present(["operation_id", *payment, "transaction_dt"])
     queued = events.where(has_status(QUEUED) & valid_accounts() & complete)
-    submissions = queued.groupBy("operation_id", *payment).agg(
-        F.min("transaction_dt").alias("queued_at")
-    )
+
+    def submissions(rows: DataFrame) -> DataFrame:
+        earliest = F.min("transaction_dt").alias("queued_at")
+        return rows.groupBy("operation_id", *payment).agg(earliest)
+
     return (
-        OrderedGroups.of(submissions, payment, ["queued_at", "operation_id"], queued)
+        OrderedGroups.of(queued, payment, ["queued_at", "operation_id"], submissions)
         .with_previous(previous_operation_id="operation_id", previous_at="queued_at")
         .rows.withColumn("gap_micros", micros_between(F.col("previous_at"), F.col("queued_at")))
         .where(F.col("gap_micros") <= within // MICROSECOND)
-        .select(*submissions.columns, "previous_operation_id", "gap_micros")
+        .select("operation_id", *payment, "queued_at", "previous_operation_id", "gap_micros")
     )
 
 
@@ -178,7 +185,7 @@ def _status_changes(events: DataFrame) -> OrderedGroups:
     staged = status_events(events).withColumn("stage", status_stage())
     order = ["transaction_dt", "stage", "status"]
     return (
-        OrderedGroups.of(staged, ["operation_id"], order, events.dropna(subset="operation_id"))
+        OrderedGroups.of(staged, ["operation_id"], order, lambda rows: rows.distinct())
         .with_previous(previous_status="status")
         .where(~F.equal_null("status", "previous_status"))
     )

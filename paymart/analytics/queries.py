@@ -1,4 +1,4 @@
-"""Each report, run on a snapshot."""
+"""Each report, run on a snapshot or a live warehouse."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paymart import schema
 from paymart.analytics import accounts, dashboard, operations, rates
 from paymart.periods import CATCH_UP
-from paymart.sources.snapshot import Snapshot, read_events, read_facts
+from paymart.sources.snapshot import open_tables, read_events, read_facts, read_quotes
 
 # Operations
 
@@ -44,12 +44,12 @@ def duplicate_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def completion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many transactions of each day and type were started, completed, blocked or left open."""
-    return operations.completion_funnel(Snapshot(spark, folder))
+    return operations.completion_funnel(open_tables(spark, folder))
 
 
 def settlement_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Exact percentiles of the time from queueing to completion, per transaction type."""
-    return operations.settlement_latency(Snapshot(spark, folder))
+    return operations.settlement_latency(open_tables(spark, folder))
 
 
 # Accounts
@@ -67,7 +67,7 @@ def bilateral_netting(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_senders(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest senders of each month and currency."""
-    return accounts.top_senders(Snapshot(spark, folder))
+    return accounts.top_senders(open_tables(spark, folder))
 
 
 def sender_velocity(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,32 +100,32 @@ def sender_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The staged quotes that conflict, are not positive or jump, before they reach the mart."""
-    return rates.suspect_quotes(Snapshot(spark, folder).read(schema.QUOTES))
+    return rates.suspect_quotes(read_quotes(spark, folder))
 
 
 def rate_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """A gap-free daily closing rate for every currency pair."""
-    return rates.rate_calendar(Snapshot(spark, folder).read(schema.QUOTES))
+    return rates.rate_calendar(read_quotes(spark, folder))
 
 
 def convert_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each completed payment valued at the last rate known at its moment."""
-    return rates.convert_as_of(Snapshot(spark, folder))
+    return rates.convert_as_of(open_tables(spark, folder))
 
 
 def rate_fanout_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How far matching every rate in the window overstates turnover, against one rate per day."""
-    return rates.rate_fanout_impact(Snapshot(spark, folder))
+    return rates.rate_fanout_impact(open_tables(spark, folder))
 
 
 def missing_rate_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """The completed payments that the mart values at zero for want of a rate."""
-    return rates.missing_rate_exposure(Snapshot(spark, folder))
+    return rates.missing_rate_exposure(open_tables(spark, folder))
 
 
 def convert_via_cross_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Daily turnover valued by chaining that day's quotes where there is no direct one."""
-    return rates.convert_via_cross_rates(Snapshot(spark, folder))
+    return rates.convert_via_cross_rates(open_tables(spark, folder))
 
 
 # Dashboards
@@ -133,17 +133,22 @@ def convert_via_cross_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def turnover_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Converted turnover by month, country and transaction type, with every subtotal."""
-    return dashboard.turnover_cube(Snapshot(spark, folder))
+    return dashboard.turnover_cube(open_tables(spark, folder))
 
 
 def period_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly and monthly transactions and senders per currency."""
-    return dashboard.period_metrics(Snapshot(spark, folder))
+    return dashboard.period_metrics(open_tables(spark, folder))
+
+
+def net_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily turnover per currency without the payments that were later reversed."""
+    return dashboard.net_turnover(open_tables(spark, folder))
 
 
 def dashboard_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day turnover, weekly change and daily share over the published mart."""
-    return dashboard.trends(Snapshot(spark, folder).read(schema.MART))
+    return dashboard.trends(open_tables(spark, folder).read(schema.MART))
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:

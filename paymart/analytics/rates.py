@@ -75,7 +75,8 @@ def rate_calendar(quotes: DataFrame) -> DataFrame:
 def convert_as_of(tables: Tables, base: int = schema.BASE_CURRENCY) -> DataFrame:
     """Each completed payment at the last rate known at its moment, however old; null without."""
     payments, rates = completed_payments(tables), rates_to_base(tables, base)
-    rate = F.when(F.col("currency_from") == base, F.lit(1).cast(schema.RATE)).otherwise(F.col("rate"))
+    at_par = F.lit(1).cast(schema.RATE)
+    rate = F.when(F.col("currency_from") == base, at_par).otherwise(F.col("rate"))
     return as_of_join(payments, rates, "currency_from", "transaction_dt", "rate_dt").select(
         "id",
         F.col("currency_from").alias("currency_code"),
@@ -120,7 +121,7 @@ def missing_rate_exposure(tables: Tables, base: int = schema.BASE_CURRENCY) -> D
 
 
 def convert_via_cross_rates(tables: Tables, base: int = schema.BASE_CURRENCY) -> DataFrame:
-    """Each day's turnover per currency, at the best of its shortest chains of rates into the base."""
+    """Daily turnover per currency, at the best of its shortest chains of rates into the base."""
     is_base = F.col("currency_from") == base
     hops = F.when(is_base, 0).otherwise(F.col("hops"))
     rate = F.when(is_base, 1.0).otherwise(F.col("rate"))

@@ -1,5 +1,6 @@
 """Calendar arithmetic on zoneless timestamps. Nothing here depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -33,6 +34,21 @@ def midnight(day: Column | date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def on_days(time: str, days: Collection[date | None]) -> Column:
+    """Whether the time falls on one of the days, where None stands for a null time.
+
+    The test begins with a range on the column itself, which Spark can hand to the data source.
+    """
+    dates = sorted(set(days) - {None})
+    undated = F.col(time).isNull() if None in days else F.lit(False)
+    if not dates:
+        return undated
+    start, end = midnight(dates[0]), midnight(F.date_add(F.lit(dates[-1]), 1))
+    in_range = (F.col(time) >= start) & (F.col(time) < end)
+    has_gaps = len(dates) <= (dates[-1] - dates[0]).days
+    return (in_range & day_of(time).isin(dates) if has_gaps else in_range) | undated
+
+
 def window_days_of(time: str, window_days: int = 1) -> Column:
     """The days whose load window holds the time, as an array.
 
@@ -74,7 +90,6 @@ def slot_of(time: str, length: timedelta) -> Column:
 
 def iso_timestamp(time: str) -> Column:
     """ISO 8601 text, with six decimals only if the microseconds are not zero."""
-    text = F.translate(F.col(time).cast("string"), " ", "T")
-    seconds, decimals = F.substring_index(text, ".", 1), F.substring_index(text, ".", -1)
-    padded = F.concat_ws(".", seconds, F.rpad(decimals, 6, "0"))
-    return F.when(text.contains("."), padded).otherwise(text)
+    text = F.replace(F.col(time).cast("string"), F.lit(" "), F.lit("T"))
+    point = F.instr(text, ".")
+    return F.when(point > 0, F.rpad(text, point + 6, "0")).otherwise(text)

@@ -59,11 +59,13 @@ def predict_blocking(events: DataFrame, cutoff: date, location: str) -> tuple[Da
     is_past = F.col("queued_at") < midnight(cutoff)
     with Scratch(events.sparkSession) as scratch:
         operations = scratch.save(queued_operations(events)).rows
-        cells = operations.where(is_past).groupBy(
-            *CATEGORIES, *NUMBERS, F.col("was_blocked").cast("double").alias("label")
+        cells = (
+            operations.where(is_past)
+            .groupBy(*CATEGORIES, *NUMBERS, F.col("was_blocked").cast("double").alias("label"))
+            .agg(F.count("*").alias("weight"))
         )
         learner = LogisticRegression(regParam=0.001, tol=1e-4)
-        fitted = train(cells.agg(F.count("*").alias("weight")), CATEGORIES, NUMBERS, learner, location)
+        fitted = train(cells, CATEGORIES, NUMBERS, learner, location)
         later = operations.where(~is_past)
         probability = vector_to_array("probability")[1] if fitted else F.lit(0.0)
         scored = (fitted.transform(later) if fitted else later).select(

@@ -1,4 +1,4 @@
-"""Each model, trained and applied on a snapshot."""
+"""Each model, trained and applied on a snapshot or a live warehouse."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paymart import schema
 from paymart.models import anomalies, blocking, forecast, segments, settlement
 from paymart.periods import CUTOVER
-from paymart.sources.snapshot import Snapshot, read_events, read_facts
+from paymart.sources.snapshot import open_tables, read_events, read_facts
 from paymart.storage.scratch import new_location
 
 
@@ -24,7 +24,7 @@ def settlement_time_model(
     spark: SparkSession, folder: str, cutoff: date = date(2022, 9, 22)
 ) -> DataFrame:
     """Predicted and actual seconds to complete, for each transaction started from the cutoff on."""
-    transactions = Snapshot(spark, folder).read(schema.TRANSACTIONS)
+    transactions = open_tables(spark, folder).read(schema.TRANSACTIONS)
     location = new_location(spark, "settlement-model")
     return settlement.predict_settlement(transactions, read_facts(spark, folder), cutoff, location)
 

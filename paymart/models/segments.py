@@ -23,7 +23,8 @@ def segment_senders(facts: DataFrame, segments: int = 5, seed: int = 0) -> DataF
         )
     )
     logs = {name: F.log1p(name) for name in FIGURES}
-    senders = save(profiles, **{name: F.array(F.avg(x), F.stddev_pop(x)) for name, x in logs.items()})
+    moments = {name: F.array(F.avg(log), F.stddev_pop(log)) for name, log in logs.items()}
+    senders = save(profiles, **moments)
     if not senders.count:
         return senders.rows.withColumn("segment", F.lit(0))
     scaled = [

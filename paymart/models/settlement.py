@@ -33,7 +33,8 @@ def predict_settlement(
         .groupBy(*CATEGORIES)
         .agg(F.avg(F.log1p("actual_seconds")).alias("label"), F.count("*").alias("weight"))
     )
-    fitted = train(cells, CATEGORIES, (), LinearRegression(regParam=0.01, solver="l-bfgs"), location)
+    learner = LinearRegression(regParam=0.01, solver="l-bfgs")
+    fitted = train(cells, CATEGORIES, (), learner, location)
     later = settled.where(~is_past)
     scored = fitted.transform(later) if fitted else later.withColumn("prediction", F.lit(0.0))
     seconds = F.greatest(F.expm1("prediction"), F.lit(0.0))

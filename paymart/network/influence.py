@@ -1,12 +1,13 @@
 """Weighted PageRank over the payment links."""
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.storage.scratch import Scratch, save
 
 LINKS_PER_SHARD = 10_000
+SHARD = ["source", "shard"]
 
 
 def account_influence(
@@ -27,15 +28,17 @@ def account_influence(
         weights = scratch.save(weights.agg(F.count_distinct("operation_id").alias("weight"))).rows
         accounts = save(_accounts(weights, links_per_shard))
         links = scratch.save(_sharded_links(weights, accounts.rows)).rows
-        links = links.repartition("source", "shard").persist(StorageLevel.MEMORY_AND_DISK)
+        links = links.repartition(*SHARD).sortWithinPartitions(*SHARD)
+        links.persist(StorageLevel.MEMORY_AND_DISK)
         # A score is what the account receives over links plus `base`, which is the same for all:
         # an equal part of the restarts and of what accounts without outgoing links hold.
         received = accounts.rows.select("account", "shards", F.lit(0.0).alias("received"))
-        base = 1 / max(accounts.count, 1)
+        base = equal_part = 1 / max(accounts.count, 1)
+        passed_on = F.coalesce(F.sum("received"), F.lit(0.0))
         try:
             for _ in range(iterations):
-                step = scratch.save(_pass_on(links, received, base, damping), sum=F.sum("received"))
-                received, base = step.rows, (1 - (step.figures["sum"] or 0)) / max(accounts.count, 1)
+                step = scratch.save(_pass_on(links, received, base, damping), passed_on=passed_on)
+                received, base = step.rows, (1 - step.figures["passed_on"]) * equal_part
         finally:
             links.unpersist()
         scores = accounts.rows.join(received, "account", "left").select(
@@ -44,7 +47,7 @@ def account_influence(
         return save(scores).rows
 
 
-def _score(base: float):
+def _score(base: float) -> Column:
     return F.coalesce("received", F.lit(0.0)) + base
 
 
@@ -75,7 +78,7 @@ def _pass_on(links: DataFrame, received: DataFrame, base: float, damping: float)
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     senders = received.select(F.col("account").alias("source"), shard, "received")
     return (
-        links.join(senders, ["source", "shard"], "left")
+        links.join(senders, SHARD, "left")
         .groupBy("account", "shards")
         .agg((F.sum(_score(base) * F.col("share")) * damping).alias("received"))
     )

@@ -1,4 +1,4 @@
-"""Each network analysis, run on a snapshot."""
+"""Each network analysis, run on a snapshot or a live warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 

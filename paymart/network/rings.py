@@ -1,15 +1,19 @@
 """Strongly connected components by forward and backward colouring."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.network.links import name_groups
-from paymart.storage.scratch import Scratch, save
+from paymart.operators.joins import broadcast_if_few
+from paymart.storage.scratch import Saved, Scratch, save
 
 SMALLEST_BIGINT = -(2**63)
 
+Rank = Callable[[str], Column]
+
 
 def payment_rings(links: DataFrame) -> DataFrame:
     """The groups of two or more accounts that all reach each other, and whether any link leaves.
@@ -19,27 +23,26 @@ def payment_rings(links: DataFrame) -> DataFrame:
     ring, so what remains falls into ever smaller pieces, which are all coloured at once.
     """
     links = save(links.select("source", "target").distinct()).rows
+    settled = F.col("forward") == F.col("backward")
     with Scratch(links.sparkSession) as scratch:
         edges, found = scratch.save(_trim(links)), []
-        while True:
-            colours = scratch.save(_colour(edges.rows, scratch)).rows
-            settled = F.col("forward") == F.col("backward")
+        while edges.count or not found:
+            colours = scratch.save(_colours(edges.rows, scratch)).rows
             found.append(colours.where(settled).withColumn("phase", F.lit(len(found))))
-            edges = scratch.save(_trim(_within_colours(edges.rows, colours.where(~settled))))
-            if not edges.count:
-                break
+            remaining = scratch.save(_within_colours(edges.rows, colours.where(~settled)))
+            edges = scratch.save(_trim(remaining.rows)) if remaining.count else remaining
         groups = name_groups(reduce(DataFrame.union, found), ["phase", "forward"], "ring")
     return _with_closure(groups.where(F.col("ring_size") > 1), links)
 
 
 def _trim(edges: DataFrame) -> DataFrame:
     """Drop the edges that start where nothing arrives or end where nothing leaves."""
-    return edges.join(edges.select("target").distinct().toDF("source"), "source", "left_semi").join(
-        edges.select("source").distinct().toDF("target"), "target", "left_semi"
-    )
+    entered = edges.select(F.col("target").alias("source")).distinct()
+    left = edges.select(F.col("source").alias("target")).distinct()
+    return edges.join(entered, "source", "left_semi").join(left, "target", "left_semi")
 
 
-def _rank(edges: DataFrame):
+def _ranking(edges: DataFrame) -> Rank:
     """A random one-to-one ranking that puts the busiest sender first.
 
     That account is most likely in the largest ring, which is then settled in the first phase.
@@ -50,39 +53,50 @@ def _rank(edges: DataFrame):
     return lambda vertex: F.xxhash64(vertex).bitwiseXOR(mask)
 
 
-def _colour(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def _colours(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Spread the best rank along the edges and against them until nothing changes."""
-    rank = _rank(edges)
+    rank = _ranking(edges)
     along = edges.select(F.lit(True).alias("along"), "source", F.col("target").alias("vertex"))
     arcs = along.union(edges.select(F.lit(False), "target", "source"))
-    own = F.inline(F.array(_offer("vertex", rank("vertex"), True), _offer("vertex", rank("source")),
-                           _offer("source", rank("source"), True)))
-    offers = arcs.select("along", own)
-    while True:
-        best = offers.groupBy("along", "vertex").agg(
-            F.min("colour").alias("colour"),
-            (F.min("colour") < F.min(F.when(F.col("held"), F.col("colour")))).alias("changed"),
-        )
-        state = scratch.save(best, changes=F.count_if("changed"))
-        if not state.figures["changes"]:
-            break
-        # A vertex also hears directly from the owner of its colour, which shortcuts long paths.
-        listeners = arcs.select("along", rank("source").alias("speaker"), "vertex").union(
-            state.rows.select("along", "colour", "vertex")
-        )
-        news = state.rows.where("changed").select("along", rank("vertex").alias("speaker"), "colour")
-        heard = listeners.join(news, ["along", "speaker"])
-        offers = state.rows.select("along", "vertex", "colour", F.lit(True).alias("held")).union(
-            heard.select("along", "vertex", "colour", F.lit(False))
-        )
+    state = _best_offers(_first_offers(arcs, rank), scratch)
+    while state.figures["changes"]:
+        state = _best_offers(_next_offers(state, arcs, rank), scratch)
     return state.rows.groupBy("vertex").agg(
         F.min(F.when(F.col("along"), F.col("colour"))).alias("forward"),
         F.min(F.when(~F.col("along"), F.col("colour"))).alias("backward"),
     )
 
 
-def _offer(vertex: str, colour: Column, held: bool = False) -> Column:
-    return F.struct(F.col(vertex).alias("vertex"), colour.alias("colour"), F.lit(held).alias("held"))
+def _first_offers(arcs: DataFrame, rank: Rank) -> DataFrame:
+    """Both ends of an arc hold their own rank, and its head is offered that of its tail."""
+    ends = [
+        F.struct(F.col(end).alias("vertex"), rank(end).alias("held"), rank("source").alias("heard"))
+        for end in ("source", "vertex")
+    ]
+    return arcs.select("along", F.inline(F.array(*ends)))
+
+
+def _next_offers(state: Saved, arcs: DataFrame, rank: Rank) -> DataFrame:
+    """A vertex whose colour changed tells its neighbours, and those that bear its own rank.
+
+    The second kind of listener lets a colour leap over a path that it has already crossed.
+    """
+    neighbours = arcs.select("along", rank("source").alias("speaker"), "vertex")
+    listeners = neighbours.union(state.rows.select("along", "colour", "vertex"))
+    news = state.rows.where("changed").select(
+        "along", rank("vertex").alias("speaker"), F.col("colour").alias("heard")
+    )
+    heard = listeners.join(broadcast_if_few(news, state.figures["changes"]), ["along", "speaker"])
+    held = state.rows.select("along", "vertex", F.col("colour").alias("held"))
+    return held.unionByName(heard.drop("speaker"), allowMissingColumns=True)
+
+
+def _best_offers(offers: DataFrame, scratch: Scratch) -> Saved:
+    held, heard = F.min("held"), F.min("heard")
+    best = offers.groupBy("along", "vertex").agg(
+        F.least(held, heard).alias("colour"), (heard < held).alias("changed")
+    )
+    return scratch.save(best, changes=F.count_if("changed"))
 
 
 def _within_colours(edges: DataFrame, colours: DataFrame) -> DataFrame:

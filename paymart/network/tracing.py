@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from paymart.functions.events import REVERSED, has_status, valid_accounts
 from paymart.network.links import payment_links
-from paymart.storage.scratch import Scratch, save
+from paymart.operators.joins import broadcast_if_few
+from paymart.storage.scratch import Saved, Scratch, save
 
 
 def trace_funds(events: DataFrame) -> DataFrame:
@@ -26,20 +27,22 @@ def trace_funds(events: DataFrame) -> DataFrame:
         payments = scratch.save(payments.select("source", "target", "transaction_dt")).rows
         exposed = scratch.save(sources, moved=F.count_if("moved"))
         while exposed.figures["moved"]:
-            exposed = scratch.save(_spread(exposed.rows, payments), moved=F.count_if("moved"))
+            exposed = scratch.save(_spread(exposed, payments), moved=F.count_if("moved"))
         return save(exposed.rows.drop("moved")).rows
 
 
-def _spread(exposed: DataFrame, payments: DataFrame) -> DataFrame:
-    senders = exposed.where("moved").select(F.col("account_number").alias("source"), "exposed_at")
+def _spread(exposed: Saved, payments: DataFrame) -> DataFrame:
+    moved = exposed.rows.where("moved")
+    senders = moved.select(F.col("account_number").alias("source"), "exposed_at")
     reached = (
-        payments.join(senders, "source")
+        payments.join(broadcast_if_few(senders, exposed.figures["moved"]), "source")
         .where(F.col("exposed_at") < F.col("transaction_dt"))
-        .select(F.col("target").alias("account_number"), F.col("transaction_dt").alias("reached_at"))
+        .select("target", "transaction_dt")
+        .toDF("account_number", "reached_at")
     )
     earliest = F.least(F.min("exposed_at"), F.min("reached_at"))
     return (
-        exposed.unionByName(reached, allowMissingColumns=True)
+        exposed.rows.unionByName(reached, allowMissingColumns=True)
         .groupBy("account_number")
         .agg(
             earliest.alias("exposed_at"),

@@ -1,20 +1,23 @@
 """Appending to an insert-only, hash-keyed table: the first row loaded for a key stays for good."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.functions.keys import hash_key
+from paymart.operators.ids import with_unique_ids
+from paymart.operators.joins import is_large, screened
+from paymart.operators.lookup import grouped_with_ids
 from paymart.operators.runs import DailyRuns, Outcome, known_on
 from paymart.storage.scratch import Saved, Scratch
 from paymart.storage.spec import TableSpec
 from paymart.storage.table import Stamp, Table
+from paymart.storage.warehouse import Tables
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +34,7 @@ class Audit:
             raise ValueError(f"the source label {self.load_src!r} is over {width} characters")
 
     def columns(self) -> dict[str, Column]:
-        load_dt = F.lit(self.load_dt.isoformat()).cast("timestamp_ntz")
+        load_dt = F.lit(self.load_dt.isoformat()).cast(schema.TIME)
         return {"load_dt": load_dt, "load_src": F.lit(self.load_src)}
 
 
@@ -50,144 +53,169 @@ class TableLoad:
         return Outcome.LOADED if day in self.loaded else Outcome.SKIPPED
 
 
-def append_strictly(
-    table: Table, offers: DataFrame, runs: DailyRuns, audit: Audit, skip: Collection[date] = ()
-) -> TableLoad:
-    """Append what the runs would in date order, with one pass over the rows and one write.
+@dataclass(frozen=True)
+class InsertOnly:
+    """Loads a detail table from rows on offer, whose natural values it looks up in `dimensions`.
 
-    `offers` holds each run's rows under its `load_day`, repeats allowed. A run ignores keys that
-    are stored. It fails, adding nothing, if any other row breaks a constraint or differs from
-    another with its key; later runs go on.
-    """
-    spec, stored = table.spec, table.ensure().read()
-    days = [day for day in runs.days if day not in skip]
-    if not days:
-        return TableLoad(spec.name)
-    if skip:
-        offers = offers.where(F.col("load_day").isin(days))
-    with Scratch(table.spark) as scratch:
-        fault = F.struct("load_day", "fault", (F.size("offered_before") == 0).alias("certain"))
-        candidates = scratch.save(
-            _candidates(offers, stored, spec, runs),
-            faults=F.collect_set(F.when(F.col("fault").isNotNull(), fault)),
-            days_with_news=F.collect_set(F.when(~F.col("is_stored"), F.col("load_day"))),
-        )
-        failures = _failed_runs(candidates, days)
-        loaded = [day for day in days if day not in failures]
-        added = 0
-        if set(loaded) & set(candidates.figures["days_with_news"]):
-            new = candidates.rows.where(
-                F.col("load_day").isin(loaded) & ~_offered_in(loaded) & ~F.col("is_stored")
-            ).withColumns({**audit.columns(), "load_range": F.lit(runs.label)})
-            added = table.append(with_unique_ids(new, stored, spec, scratch))
-    for day, reason in failures.items():
-        log.warning("%s: the run of %s failed: %s", spec.name, day, reason)
-    log.info("%s: %d rows added by %d runs", spec.name, added, len(loaded))
-    return TableLoad(spec.name, added, tuple(loaded), failures)
-
-
-def append_first(table: Table, offers: DataFrame, audit: Audit, stamp: Stamp | None = None) -> int:
-    """Append one of the offered rows for each key not yet stored; return how many.
-
-    Where rows with one key differ, the earliest wins, then the one with the smallest measures.
-    The rows must already satisfy the table's null and width constraints.
+    Offers may repeat each other and stored rows. One that names no member of a dimension drops out.
     """
-    if table.ensure().manifest().has(stamp):
-        return 0
-    spec, stored = table.spec, table.read()
-    links = [link.column for link in spec.foreign_keys]
-    payload = sorted(_payload(spec), key=lambda c: (spec.field(c).type != schema.TIME, c in links))
-    if payload:
-        chosen = offers.groupBy(*spec.key).agg(F.min(F.struct(*payload)).alias("chosen"))
-        chosen = chosen.select(*spec.key, "chosen.*")
-    else:
-        chosen = offers.select(*spec.key).distinct()
-    unstored = chosen.join(stored.select(_stored_key(spec)), _same_key(spec), "left_anti")
-    with Scratch(table.spark) as scratch:
-        new = scratch.save(unstored.withColumn(spec.id, hash_key(*spec.key)))
-        if not new.count:
+
+    table: Table
+    dimensions: Tables
+    audit: Audit
+
+    def append_strictly(
+        self, offers: DataFrame, runs: DailyRuns, skip: Collection[date] = ()
+    ) -> TableLoad:
+        """Append what the runs would in date order, with one pass over the rows and one write.
+
+        `offers` holds each run's rows under its `load_day`. A run ignores keys that are stored. It
+        fails, adding nothing, if any other row breaks a constraint or differs from another with
+        its key; later runs go on.
+        """
+        spec, stored = self.table.spec, self.table.ensure().read()
+        days = [day for day in runs.days if day not in skip]
+        if not days:
+            return TableLoad(spec.name)
+        if skip:
+            offers = offers.where(F.col("load_day").isin(days))
+        with Scratch(self.table.spark) as scratch:
+            per_run = self._one_per_key(offers, _agreed_attributes(spec), stored, scratch, runs)
+            candidates = _save_candidates(per_run, stored, spec, runs, scratch)
+            failures = _failed_runs(candidates, days)
+            loaded, added = [day for day in days if day not in failures], 0
+            if set(loaded) & set(candidates.figures["days_with_news"]):
+                is_first = F.col("load_day").isin(loaded) & ~_offered_in(loaded)
+                new = candidates.rows.where(is_first & ~F.col("is_stored"))
+                new = new.withColumn("load_range", F.lit(runs.label))
+                added = self._append(new, stored, scratch, many_days=len(runs.days_read) > 2)
+        for day, reason in failures.items():
+            log.warning("%s: the run of %s failed: %s", spec.name, day, reason)
+        log.info("%s: %d rows added by %d runs", spec.name, added, len(loaded))
+        return TableLoad(spec.name, added, tuple(loaded), failures)
+
+    def append_first(self, offers: DataFrame, stamp: Stamp | None = None) -> int:
+        """Append one of the offered rows for each key not yet stored; return how many.
+
+        Where rows with one key differ, the earliest wins, then the one with the smallest measures.
+        The rows must already satisfy the table's null and width constraints.
+        """
+        if self.table.ensure().manifest().has(stamp):
             return 0
-        rows = with_unique_ids(new.rows, stored, spec, scratch)
-        return table.append(rows.withColumns(audit.columns()), stamp)
+        spec, stored = self.table.spec, self.table.read()
+        with Scratch(self.table.spark) as scratch:
+            chosen = self._one_per_key(offers, _first_attributes(spec), stored, scratch)
+            stored_keys = screened(stored.select(*spec.key), chosen, spec.key)
+            unstored = _join_on_key(chosen, stored_keys, spec, "left_anti")
+            new = scratch.save(unstored.select(_new_id(spec), *chosen.columns))
+            return self._append(new.rows, stored, scratch, stamp=stamp) if new.count else 0
+
+    def _one_per_key(
+        self,
+        offers: DataFrame,
+        aggregates: Sequence[Column],
+        stored: DataFrame,
+        scratch: Scratch,
+        runs: DailyRuns | None = None,
+    ) -> DataFrame:
+        """One row per key (and run). It is saved if a large table is going to be screened by it."""
+        spec = self.table.spec
+        by = [*spec.key, "load_day"] if runs else spec.key
+        rows = grouped_with_ids(offers, self.dimensions, spec.foreign_keys, by, aggregates, runs)
+        return scratch.save(rows).rows if is_large(stored) else rows
+
+    def _append(
+        self,
+        new: DataFrame,
+        stored: DataFrame,
+        scratch: Scratch,
+        many_days: bool = True,
+        stamp: Stamp | None = None,
+    ) -> int:
+        spec = self.table.spec
+        rows = with_unique_ids(new, stored, spec, scratch).withColumns(self.audit.columns())
+        # All new rows of a dimension share one folder, that of the load date.
+        return self.table.append(rows, stamp, gather=many_days and spec not in schema.DIMENSIONS)
+
+
+def _agreed_attributes(spec: TableSpec) -> list[Column]:
+    """Aggregates: the attributes of a key, and a `conflict` if its rows lack one or differ."""
+    names = spec.attributes
+    nulls = [F.when(F.count(name) < F.count("*"), f"{name} is null") for name in names]
+    differences = [
+        F.when(F.min(name) != F.max(name), f"rows with one key differ in {name}") for name in names
+    ]
+    conflict = F.coalesce(*nulls, *differences, F.lit(None).cast(schema.TEXT))
+    return [conflict.alias("conflict"), *(F.min(name).alias(name) for name in names)]
 
 
-def with_unique_ids(
-    rows: DataFrame,
-    stored: DataFrame,
-    spec: TableSpec,
-    scratch: Scratch,
-    rehash: Callable[..., Column] = hash_key,
-) -> DataFrame:
-    """Give another id to any new row that shares its id with a stored or a new row.
+def _first_attributes(spec: TableSpec) -> list[Column]:
+    """Aggregates: the attributes of a key's first row by time, then measures, then references."""
+    references = [link.column for link in spec.foreign_keys]
+    order = sorted(
+        spec.attributes, key=lambda name: (spec.field(name).type != schema.TIME, name in references)
+    )
+    return [F.min(F.struct(*order))[name].alias(name) for name in order]
 
-    Among a billion keys two hashes are likely to collide. Hashing those keys again with a counter
-    keeps ids unique without losing the row or blocking every later load.
-    """
-    taken = stored.select(spec.id, F.lit(False).alias("is_new"))
-    for attempt in count(1):
-        shared = (
-            rows.select(spec.id, F.lit(True).alias("is_new"))
-            .union(taken)
-            .groupBy(spec.id)
-            .agg(((F.count("*") > 1) & F.bool_or("is_new")).alias("is_shared"))
-            .where("is_shared")
-        )
-        if shared.isEmpty():
-            return rows
-        next_id = F.when(F.col("is_shared"), rehash(*spec.key, F.lit(attempt)))
-        moved = rows.join(shared, spec.id, "left").withColumn(spec.id, F.coalesce(next_id, spec.id))
-        rows = scratch.save(moved.drop("is_shared")).rows
 
+def _new_id(spec: TableSpec) -> Column:
+    return hash_key(*spec.key).alias(spec.id)
 
-def _payload(spec: TableSpec) -> list[str]:
-    _id, *business, _load_dt, _load_src = spec.columns
-    return [name for name in business if name not in spec.key]
 
+def _match_columns(spec: TableSpec) -> list[str]:
+    return [f"{name}_or_null" if spec.field(name).nullable else name for name in spec.key]
 
-def _stored_key(spec: TableSpec) -> list[Column]:
-    return [F.col(name).alias(f"stored_{name}") for name in spec.key]
 
+def _join_on_key(rows: DataFrame, stored: DataFrame, spec: TableSpec, how: str) -> DataFrame:
+    """Join with nulls matching each other.
 
-def _same_key(spec: TableSpec) -> list[Column]:
-    return [
-        F.equal_null(name, f"stored_{name}")
-        if spec.field(name).nullable
-        else F.col(name) == F.col(f"stored_{name}")
-        for name in spec.key
-    ]
+    A nullable column is matched inside an array. Unlike a null-safe comparison, that leaves the
+    rows partitioned by plain columns, so a window over the key needs no further shuffle.
+    """
+    nullable = [name for name in spec.key if spec.field(name).nullable]
+    wrapped = {f"{name}_or_null": F.array(name) for name in nullable}
+    stored = stored.withColumns(wrapped).drop(*nullable)
+    return rows.withColumns(wrapped).join(stored, _match_columns(spec), how)
 
 
-def _candidates(offers: DataFrame, stored: DataFrame, spec: TableSpec, runs: DailyRuns):
-    """One row per run and key unknown to it, with its fault and the earlier runs that offer it."""
-    payload = _payload(spec)
-    conflicts = [F.when(F.min(c) != F.max(c), f"rows with one key differ in {c}") for c in payload]
-    fault = F.coalesce(
-        spec.violation(*spec.key),
-        *(F.when(F.count(c) < F.count("*"), f"{c} is null") for c in payload),
-        *conflicts,
-    )
-    per_run = offers.groupBy(*spec.key, "load_day").agg(
-        fault.alias("fault"), *(F.min(name).alias(name) for name in payload)
-    )
-    stored_keys = stored.select(*_stored_key(spec), runs.known_from().alias("known_from"))
-    is_stored = F.col(f"stored_{spec.key[0]}").isNotNull()
-    earlier_runs = (
-        Window.partitionBy(*spec.key).orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        per_run.join(stored_keys, _same_key(spec), "left")
+def _save_candidates(
+    per_run: DataFrame, stored: DataFrame, spec: TableSpec, runs: DailyRuns, scratch: Scratch
+) -> Saved:
+    """Save one row per run and key unknown to it, with its `fault` and `offered_before`.
+
+    `offered_before` lists the earlier runs that offer the key without a fault. A key can be unknown
+    to a run and yet be stored, if a later run of the same range added it before a restart.
+    """
+    stored_keys = stored.select(*spec.key, runs.known_from().alias("known_from"))
+    stored_keys = screened(stored_keys, per_run, spec.key).withColumn("found", F.lit(True))
+    is_stored, is_sound = F.col("found").isNotNull(), F.col("fault").isNull()
+    in_date_order = Window.partitionBy(_match_columns(spec)).orderBy("load_day")
+    sound_offers = F.collect_list(F.when(is_sound, F.col("load_day")))
+    offered_before = sound_offers.over(in_date_order.rowsBetween(Window.unboundedPreceding, -1))
+    candidates = (
+        _join_on_key(per_run, stored_keys, spec, "left")
         .where(~(is_stored & known_on("load_day")))
+        .withColumn("fault", F.coalesce(spec.violation(*spec.key), "conflict"))
         .select(
-            hash_key(*spec.key).alias(spec.id),
-            *per_run.columns,
+            _new_id(spec),
+            *spec.key,
+            *spec.attributes,
+            "load_day",
+            "fault",
             is_stored.alias("is_stored"),
-            F.collect_list("load_day").over(earlier_runs).alias("offered_before"),
+            offered_before.alias("offered_before"),
         )
     )
+    fault = F.struct("load_day", "fault", (F.size("offered_before") == 0).alias("certain"))
+    return scratch.save(
+        candidates,
+        faults=F.collect_set(F.when(~is_sound, fault)),
+        days_with_news=F.collect_set(F.when(~F.col("is_stored"), F.col("load_day"))),
+    )
 
 
 def _offered_in(days: list[date]) -> Column:
-    return F.exists("offered_before", lambda day: day.isin(days))
+    return F.arrays_overlap("offered_before", F.lit(days).cast("array<date>"))
 
 
 def _failed_runs(candidates: Saved, days: list[date]) -> dict[date, str]:

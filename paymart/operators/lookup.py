@@ -4,45 +4,89 @@ No join is hinted. Spark broadcasts a dimension while its measured size allows i
 transactions grow with the data and are then shuffled, and adaptive execution splits a hot key.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paymart.operators.joins import is_large, screened
 from paymart.operators.runs import DailyRuns, known_on
 from paymart.storage.spec import ForeignKey
 from paymart.storage.warehouse import Tables
 
 
+@dataclass(frozen=True)
+class _Lookup:
+    """The members of a dimension that a batch may name, under the names of the foreign key."""
+
+    link: ForeignKey
+    members: DataFrame
+    is_large: bool
+
+    @classmethod
+    def of(cls, batch: DataFrame, tables: Tables, link: ForeignKey, runs: DailyRuns | None) -> Self:
+        members = tables.read(link.parent).select(
+            F.col(link.parent.id).alias(link.column),
+            F.col(*link.parent.key).alias(link.source),
+            *([runs.known_from().alias("known_from")] if runs else []),
+        )
+        if is_large(members):
+            return cls(link, screened(members, batch, [link.source]), is_large=True)
+        return cls(link, members, is_large=False)
+
+    def apply(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        rows = rows.join(self.members, self.link.source, how).drop(self.link.source)
+        if "known_from" in self.members.columns:
+            return rows.where(known_on("load_day")).drop("known_from")
+        return rows
+
+
 def with_ids(
+    rows: DataFrame, tables: Tables, foreign_keys: Iterable[ForeignKey], how: str = "inner"
+) -> DataFrame:
+    """Replace natural values by dimension ids. In an inner join, rows without a member vanish."""
+    for lookup in [_Lookup.of(rows, tables, link, None) for link in foreign_keys]:
+        rows = lookup.apply(rows, how)
+    return rows
+
+
+def grouped_with_ids(
     rows: DataFrame,
     tables: Tables,
     foreign_keys: Iterable[ForeignKey],
-    how: str = "inner",
+    by: Sequence[str],
+    aggregates: Sequence[Column],
     runs: DailyRuns | None = None,
 ) -> DataFrame:
-    """Replace natural values by dimension ids. In an inner join, rows without a member vanish.
+    """Like `with_ids(...).groupBy(by).agg(aggregates)`, with the joins in the cheapest order.
+
+    Small dimensions go first, because they narrow the rows and drop some. A large one among the
+    grouping columns is joined after the aggregation, when copies have become one row.
 
     With `runs`, a row is dropped too if its member was not yet stored on the row's `load_day`.
     """
-    for link in foreign_keys:
-        members = tables.read(link.parent).select(
-            F.col(link.parent.id).alias(link.column),
-            F.col(*link.parent.key).alias(link.source),
-            *([runs.known_from().alias("known_from")] if runs else []),
-        )
-        rows = rows.join(members, link.source, how).drop(link.source)
-        if runs:
-            rows = rows.where(known_on("load_day")).drop("known_from")
+    deferred = {}
+    for lookup in [_Lookup.of(rows, tables, link, runs) for link in foreign_keys]:
+        if lookup.is_large and lookup.link.column in by:
+            deferred[lookup.link.column] = lookup
+        else:
+            rows = lookup.apply(rows)
+    group = [deferred[name].link.source if name in deferred else name for name in by]
+    rows = rows.groupBy(group).agg(*aggregates) if aggregates else rows.select(group).distinct()
+    for lookup in deferred.values():
+        rows = lookup.apply(rows)
     return rows
 
 
 def with_values(rows: DataFrame, tables: Tables, foreign_keys: Iterable[ForeignKey]) -> DataFrame:
     """Add the natural value and the attributes behind each id. Rows without a member vanish."""
     for link in foreign_keys:
-        member_id, natural_key, *attributes, _load_dt, _load_src = link.parent.columns
         members = tables.read(link.parent).select(
-            F.col(member_id).alias(link.column), F.col(natural_key).alias(link.source), *attributes
+            F.col(link.parent.id).alias(link.column),
+            F.col(*link.parent.key).alias(link.source),
+            *link.parent.attributes,
         )
         rows = rows.join(members, link.column)
     return rows

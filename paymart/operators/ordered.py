@@ -1,8 +1,8 @@
 """Window functions that stay parallel when one group holds much of the data.
 
-A plain window sorts each group in one task. Here, groups that a sample shows to be large are cut
-by range into slices. Each slice is windowed alone, and what it needs from its neighbours comes
-from a table with one row per slice. Results are exact whichever groups the sample picks.
+A plain window sorts each group in one task. Here, large groups are cut by range into slices. Each
+slice is windowed alone, and what it needs from its neighbours comes from a table with one row per
+slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,37 +12,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from paymart.limits import SHUFFLE_PARTITIONS
+from paymart.operators.skew import Transform, split_hot_groups
 from paymart.storage.scratch import save
 
-HOT_GROUP_ROWS = "spark.paymart.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
-# The sample is sized to hold about this many rows of a group that is just large enough.
-SAMPLED_ROWS = 50
-
-
-def split_hot_groups(
-    rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of large groups if there are any.
-
-    Sizes are estimated from `probe`, a cheaper frame with the same keys, or from the rows. There
-    are no more large groups than shuffle partitions: any other fits in an average partition.
-    """
-    conf, group = rows.sparkSession.conf, F.xxhash64(*keys)
-    hot_rows = int(conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    largest = (
-        (rows if probe is None else probe)
-        .sample(min(1.0, SAMPLED_ROWS / hot_rows), seed=0)
-        .groupBy(group.alias("group"))
-        .count()
-        .where(F.col("count") >= min(hot_rows, SAMPLED_ROWS))
-        .orderBy(F.desc("count"))
-        .take(int(conf.get("spark.sql.shuffle.partitions")))
-    )
-    if not largest:
-        return rows, None
-    is_hot = group.isin([row.group for row in largest])
-    return rows.where(~is_hot), rows.where(is_hot)
+Windowed = Callable[[Column | str, WindowSpec], Column]
 
 
 @dataclass(frozen=True)
@@ -63,11 +37,16 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        probe: DataFrame | None = None,
+        condense: Transform = lambda rows: rows,
     ) -> Self:
-        """Group and order the rows; see `split_hot_groups` for `probe`."""
-        whole, hot = split_hot_groups(rows, keys, probe)
-        return cls(keys, order, whole, None if hot is None else _slices(hot, keys, order))
+        """Group and order the rows, after `condense` has aggregated them within their groups.
+
+        For ordinary groups one shuffle serves both that aggregation and the windows. Rows that tie
+        in `order` share a slice, so `condense` should leave few ties.
+        """
+        ordinary, hot = split_hot_groups(rows, keys)
+        sliced = None if hot is None else _slices(condense(hot), keys, order)
+        return cls(keys, order, condense(ordinary.repartition(*keys)), sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -114,7 +93,14 @@ class OrderedGroups:
             combine=F.coalesce,
         )
 
-    def _extend(self, inputs: Mapping, within, per_slice, across, combine) -> Self:
+    def _extend(
+        self,
+        inputs: Mapping[str, Column | str],
+        within: Windowed,
+        per_slice: Callable[[Column | str], Column],
+        across: Windowed,
+        combine: Callable[[Column, Column], Column],
+    ) -> Self:
         """Add a column per input, computed `within` a group or slice.
 
         For sliced groups, `per_slice` aggregates the input, `across` windows that over the slices,
@@ -130,10 +116,12 @@ class OrderedGroups:
             *(per_slice(old).alias(new) for new, old in inputs.items())
         )
         carry = F.struct(*(across(F.col(new), group.orderBy("slice")).alias(new) for new in inputs))
+        # At most one row per range and one per large group: five per shuffle partition.
+        carried = F.broadcast(summaries.select(*slice_keys, carry.alias("carry")))
         in_slice = Window.partitionBy(*slice_keys).orderBy(*self.order)
         sliced = (
             self.sliced.withColumns({new: within(old, in_slice) for new, old in inputs.items()})
-            .join(summaries.select(*slice_keys, carry.alias("carry")), slice_keys)
+            .join(carried, slice_keys)
             .withColumns({new: combine(F.col(new), F.col("carry")[new]) for new in inputs})
         )
         return replace(self, whole=whole, sliced=sliced.drop("carry"))
@@ -144,7 +132,8 @@ def with_earlier_sums(
 ) -> DataFrame:
     """Add sums over the group's rows with a strictly smaller integer `position`, or 0."""
     whole, hot = split_hot_groups(rows, keys)
-    earlier = Window.partitionBy(*keys).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+    in_group = Window.partitionBy(*keys).orderBy(position)
+    earlier = in_group.rangeBetween(Window.unboundedPreceding, -1)
     whole = whole.withColumns(
         {name: F.coalesce(F.sum(term).over(earlier), F.lit(0)) for name, term in terms.items()}
     )
@@ -158,26 +147,9 @@ def with_earlier_sums(
     return whole.unionByName(hot.join(running.select(*place, *before), place))
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """Per group, its `row_count` n and, for each named percent p, the ceil(p n / 100)-th value.
-
-    The rows are read several times, so pass saved rows.
-    """
-    counts = rows.groupBy(*keys, value).count()
-    ranked = OrderedGroups.of(counts, keys, [value], rows).with_running_sums(rank=F.col("count"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    percentiles = [
-        F.min(F.when(F.col("rank") * 100 >= F.col("row_count") * percent, F.col(value))).alias(name)
-        for name, percent in percents.items()
-    ]
-    return ranked.rows.join(sizes, list(keys)).groupBy(*keys, "row_count").agg(*percentiles)
-
-
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the slices are saved before anything relies on them.
     # There are more slices than tasks because they are later dealt out to tasks by hash.
-    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = 4 * SHUFFLE_PARTITIONS.of(rows.sparkSession)
     ranged = rows.repartitionByRange(slices, *keys, *order)
     return save(ranged.withColumn("slice", F.spark_partition_id())).rows

@@ -1,11 +1,14 @@
-"""Strict catch-up of all three layers over a range of days."""
+"""Strict runs of all three layers: catching up a range of days, and reloading late events."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.operators.insert_only import Audit, TableLoad
@@ -14,8 +17,11 @@ from paymart.plans.detail import backfill_detail
 from paymart.plans.mart import publish_days
 from paymart.plans.staging import StagingRun, stage_transactions
 from paymart.plans.turnover import RateMatch, global_metrics
+from paymart.quality.warehouse import late_event_days
 from paymart.storage.warehouse import Warehouse
 
+STEP_SCHEMA = "load_day date, layer string, table_name string, outcome string, reason string"
+
 
 class Step(NamedTuple):
     """How one day ended for one table. `reason` explains a failure."""
@@ -42,10 +48,28 @@ class CatchUp:
             reason = f"{run.rows_invalid} rows have a null field" if failed else None
             yield Step(day, "staging", schema.STAGED_EVENTS.name, run.outcome, reason)
             for load in self.detail:
-                yield Step(day, "detail", load.table_name, load.outcome(day), load.failures.get(day))
+                fault = load.failures.get(day)
+                yield Step(day, "detail", load.table_name, load.outcome(day), fault)
             published = Outcome.LOADED if day in self.published else Outcome.SKIPPED
             yield Step(day, "mart", schema.MART.name, published)
 
+    def log(self, warehouse: Warehouse) -> DataFrame:
+        """The steps, each with `rows_written`: the rows of its day that its table now holds."""
+        steps = list(self.steps())
+        columns = {name: [getattr(step, name) for step in steps] for name in Step._fields}
+        log = warehouse.spark.createDataFrame(pa.table(columns), STEP_SCHEMA)
+        written = {spec: warehouse.read(spec) for spec in (schema.STAGED_EVENTS, *schema.DETAIL)}
+        mart = warehouse.read(schema.MART, self.published)
+        written[schema.MART] = mart.withColumnRenamed("date_update", "load_day")
+        tagged = [
+            rows.select("load_day", F.lit(spec.name).alias("table_name"))
+            for spec, rows in written.items()
+        ]
+        counts = reduce(DataFrame.union, tagged).groupBy("load_day", "table_name").count()
+        return log.join(counts, ["load_day", "table_name"], "left").select(
+            *log.columns, F.coalesce("count", F.lit(0)).alias("rows_written")
+        )
+
 
 def backfill_all_layers(
     warehouse: Warehouse,
@@ -53,18 +77,41 @@ def backfill_all_layers(
     runs: DailyRuns,
     rule: RateMatch,
     audit: Audit | None = None,
+    again: bool = False,
+    skip: Collection[date] = (),
 ) -> CatchUp:
     """Stage, load and publish each day, with the result of daily runs in date order.
 
     Rates must be staged beforehand. A day stops at its first failure and keeps its old mart rows;
-    later days go on. After a stop, or once a failed day's source rows are mended, call this again
-    with the same range: work that is done is not doubled.
+    later days go on. After a stop, or once a day's null fields are mended in the source, call this
+    again with the same range: work that is done is not doubled. See `stage_transactions` for
+    `again`.
     """
-    staged = stage_transactions(warehouse, source, runs)
-    failed = {run.load_day for run in staged if run.outcome is Outcome.FAILED}
-    loads = backfill_detail(warehouse, runs, audit=audit, skip=failed)
-    failed = failed.union(*(load.failures for load in loads))
-    days = [day for day in runs.days if day not in failed]
+    staged = stage_transactions(warehouse, source, runs, again, skip)
+    left_out = {*skip, *(run.load_day for run in staged if run.outcome is Outcome.FAILED)}
+    loads = backfill_detail(warehouse, runs, audit=audit, skip=left_out)
+    left_out = left_out.union(*(load.failures for load in loads))
+    days = [day for day in runs.days if day not in left_out]
     if days:
         publish_days(warehouse, global_metrics(warehouse, rule, days, runs=runs), days)
     return CatchUp(staged, loads, days)
+
+
+def reload_late_days(
+    warehouse: Warehouse,
+    source: DataFrame,
+    loaded_until: date,
+    rule: RateMatch,
+    audit: Audit | None = None,
+) -> CatchUp:
+    """Run those loaded days again, through all layers, for which the source has sent late events.
+
+    The days are found by comparing the source up to the midnight `loaded_until` with the facts.
+    """
+    late = late_event_days(source, warehouse, loaded_until).where("needs_rerun")
+    days = {day for (day,) in late.select("event_date").collect() if day < loaded_until}
+    if not days:
+        return CatchUp([], [], [])
+    runs = DailyRuns(min(days), max(days))
+    on_time = set(runs.days) - days
+    return backfill_all_layers(warehouse, source, runs, rule, audit, again=True, skip=on_time)

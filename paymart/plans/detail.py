@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.events import QUEUED, has_status, valid_account, valid_accounts
 from paymart.functions.times import midnight
-from paymart.operators.insert_only import Audit, TableLoad, append_first, append_strictly
-from paymart.operators.lookup import with_ids, with_values
+from paymart.operators.insert_only import Audit, InsertOnly, TableLoad
+from paymart.operators.lookup import with_values
 from paymart.operators.runs import DailyRuns
 from paymart.session import concurrently
 from paymart.storage.spec import TableSpec
-from paymart.storage.table import Stamp, Table
+from paymart.storage.table import Stamp
 from paymart.storage.warehouse import Tables, Warehouse
 
 # The tables of one stage load side by side, and need only those of earlier stages.
@@ -30,26 +30,24 @@ STAGES = (
 
 @dataclass(frozen=True)
 class Intake:
-    """The staged rows that a load works on, and the dimensions in which it looks them up.
+    """The staged rows that a load works on.
 
     With `runs`, every row carries the `load_day` of the run that reads it.
     """
 
     events: DataFrame
-    quotes: DataFrame
-    dimensions: Tables
+    quotes: DataFrame | None = None
     runs: DailyRuns | None = None
 
     @classmethod
-    def of_runs(cls, staging: Tables, dimensions: Tables, runs: DailyRuns) -> Self:
+    def of_runs(cls, staging: Tables, runs: DailyRuns) -> Self:
         events = runs.assign(staging.read(schema.STAGED_EVENTS, runs.days_read), "transaction_dt")
         quotes = runs.assign(staging.read(schema.STAGED_QUOTES, runs.days_read), "date_update")
-        return cls(events, quotes, dimensions, runs)
+        return cls(events, quotes, runs)
 
     def offers(self, spec: TableSpec) -> DataFrame:
-        """The rows on offer to a detail table, under its column names, repeats included."""
-        rows = _OFFERS[spec](self)
-        return with_ids(rows, self.dimensions, spec.foreign_keys, runs=self.runs)
+        """The rows on offer to a detail table, repeats included, with natural values for ids."""
+        return _OFFERS[spec](self)
 
 
 def load_detail(
@@ -76,30 +74,26 @@ def backfill_detail(
     later days go on. Running the same range again finishes a stopped load and otherwise adds
     nothing. Rows are read from the warehouse's own staging tables unless `staging` is given.
     """
-    intake = Intake.of_runs(staging or warehouse, warehouse, runs)
-    audit, skipped, loads = audit or Audit(), frozenset(skip), []
-    for stage in STAGES:
-        jobs = [partial(load_table, warehouse.table(spec), intake, audit, skipped) for spec in stage]
-        loads += concurrently(warehouse.spark, jobs)
-        skipped = skipped.union(*(load.failures for load in loads))
-    return loads
+    intake, audit = Intake.of_runs(staging or warehouse, runs), audit or Audit()
 
+    def load(spec: TableSpec, skipped: Collection[date]) -> TableLoad:
+        target = InsertOnly(warehouse.table(spec), warehouse, audit)
+        return target.append_strictly(intake.offers(spec), runs, skipped)
 
-def load_table(table: Table, intake: Intake, audit: Audit, skip: Collection[date] = ()) -> TableLoad:
-    """Run the daily loads of one detail table."""
-    return append_strictly(table, intake.offers(table.spec), intake.runs, audit, skip)
+    loads = []
+    for stage in STAGES:
+        skipped = set(skip).union(*(earlier.failures for earlier in loads))
+        loads += concurrently(warehouse.spark, [partial(load, spec, skipped) for spec in stage])
+    return loads
 
 
-def load_clean_rows(
-    warehouse: Warehouse, events: DataFrame, quotes: DataFrame | None, audit: Audit, stamp: Stamp
-) -> None:
+def load_clean_rows(warehouse: Warehouse, intake: Intake, audit: Audit, stamp: Stamp) -> None:
     """Load rows known to satisfy the null and width constraints, settling conflicts over a key."""
-    no_quotes = warehouse.table(schema.STAGED_QUOTES).scan([])
-    intake = Intake(events, no_quotes if quotes is None else quotes, warehouse)
 
     def load(spec: TableSpec) -> None:
-        if spec is not schema.RATES or quotes is not None:
-            append_first(warehouse.table(spec), intake.offers(spec), audit, stamp)
+        if spec is not schema.RATES or intake.quotes is not None:
+            target = InsertOnly(warehouse.table(spec), warehouse, audit)
+            target.append_first(intake.offers(spec), stamp)
 
     for stage in STAGES:
         concurrently(warehouse.spark, [partial(load, spec) for spec in stage])
@@ -133,9 +127,11 @@ def _types(intake: Intake) -> DataFrame:
 
 def _currencies(intake: Intake) -> DataFrame:
     """The codes of all events, and of quotes. A run takes only the quotes that open its day."""
-    quotes, run = intake.quotes, []
+    quotes, run = intake.quotes, ["load_day"] if intake.runs else []
+    if quotes is None:
+        return intake.events
     if intake.runs:
-        quotes, run = quotes.where(F.col("date_update") == midnight(F.col("load_day"))), ["load_day"]
+        quotes = quotes.where(F.col("date_update") == midnight(F.col("load_day")))
     sides = F.explode(F.array("currency_code", "currency_code_with")).alias("currency_code")
     return intake.events.select(*run, "currency_code").unionByName(quotes.select(*run, sides))
 

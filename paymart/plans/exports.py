@@ -1,7 +1,7 @@
 """Tables derived from the detail layer for use elsewhere: flat facts, and portable keys."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,11 @@ log = logging.getLogger(__name__)
 
 FLAT_FACTS = TableSpec(
     "flat_facts",
-    (schema.FACTS.field("id"), *schema.STAGED_EVENTS.fields, schema.TRANSACTIONS.field("trans_start_ts")),
+    (
+        schema.FACTS.field("id"),
+        *schema.STAGED_EVENTS.fields,
+        schema.TRANSACTIONS.field("trans_start_ts"),
+    ),
     key=("id",),
     dated_by="transaction_dt",
     sorted_by=("transaction_dt",),
@@ -47,8 +51,9 @@ KEY_COLLISIONS = TableSpec(
 def denormalize_facts(warehouse: Warehouse, detail: Tables | None = None) -> int:
     """Publish the facts with readable values. A fact with a missing member is left out."""
     detail = detail or warehouse
-    flat = with_values(detail.read(schema.FACTS), detail, [*schema.FACTS.foreign_keys, schema.TYPE])
-    return warehouse.table(FLAT_FACTS).replace(flat.withColumnRenamed("transaction_status", "status"))
+    facts = detail.read(schema.FACTS).withColumnRenamed("transaction_status", "status")
+    flat = with_values(facts, detail, [*schema.FACTS.foreign_keys, schema.TYPE])
+    return warehouse.table(FLAT_FACTS).replace(flat)
 
 
 def write_key_map(
@@ -67,7 +72,8 @@ def write_key_map(
         )
         keyed = keyed.join(members, link.column)
     fact_values = [*KEY_NAMES.values(), "transaction_status"]
-    warehouse.table(KEY_MAP).replace(keyed.withColumn("fact_key", key_of(*fact_values)))
+    keyed = keyed.withColumn("fact_key", key_of(*fact_values))
+    warehouse.table(KEY_MAP).replace(keyed, gather=False)
 
     shared = _shared_keys(schema.FACTS, warehouse.read(KEY_MAP), F.col("fact_key"), fact_values)
     for spec in (schema.TRANSACTIONS, schema.ACCOUNTS, schema.CURRENCIES):
@@ -77,7 +83,7 @@ def write_key_map(
     return collisions
 
 
-def _shared_keys(spec: TableSpec, rows: DataFrame, key: Column, values) -> DataFrame:
+def _shared_keys(spec: TableSpec, rows: DataFrame, key: Column, values: Sequence[str]) -> DataFrame:
     # Hash keys are evenly spread, so one shuffle on the key serves both aggregation steps.
     return (
         rows.select(key.alias("shared_key"), F.struct(*values).alias("value"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.times import days_between
 from paymart.plans.turnover import RateMatch, global_metrics
-from paymart.storage.maintenance import finish_swap, swap_days
+from paymart.storage.maintenance import finish_swap, swap_days, undo_swap
 from paymart.storage.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,11 +55,17 @@ def repair_stopped_refreshes(
     return days
 
 
+def roll_back(warehouse: Warehouse) -> list[date]:
+    """Bring back the rows that the latest publication replaced, and return their days."""
+    days = undo_swap(warehouse.table(schema.MART), warehouse.table(schema.MART_SHADOW))
+    log.info("%s: rolled back %d days", schema.MART.name, len(days))
+    return days
+
+
 def publish_days(warehouse: Warehouse, rows: DataFrame, days: Sequence[date]) -> None:
     """Make `rows` the live content of the days, all at once; the old rows move to the shadow.
 
     Until the swap, the live mart is untouched, so a failure at any earlier step loses nothing.
-    Swapping the days once more rolls the publication back.
     """
     live = warehouse.table(schema.MART).ensure()
     shadow = warehouse.table(schema.MART_SHADOW).ensure()

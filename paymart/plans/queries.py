@@ -3,18 +3,17 @@
 from datetime import date
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart import schema
-from paymart.operators.insert_only import Audit
+from paymart.operators.insert_only import Audit, InsertOnly
 from paymart.operators.runs import DailyRuns
 from paymart.periods import CATCH_UP, CUTOVER, LATE_CATCH_UP
 from paymart.plans import catch_up, detail, exports, mart, merges, rebuild, staging, turnover
 from paymart.plans.turnover import RateMatch
-from paymart.sources import csv_lines
-from paymart.sources.snapshot import Snapshot, read_events
+from paymart.sources import text_files
+from paymart.sources.snapshot import Snapshot, open_tables, read_events
 from paymart.storage.scratch import new_location
 from paymart.storage.spec import TableSpec
 from paymart.storage.warehouse import Warehouse
@@ -51,11 +50,18 @@ def load_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
 def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The reject table of the waiting extracts: each malformed line, its place and its fault."""
     snapshot, warehouse = _open(spark, folder)
-    parsed = csv_lines.parse_lines(snapshot.read(schema.EXTRACT_LINES), csv_lines.EVENT_LAYOUT)
-    warehouse.table(schema.REJECTED_EVENT_LINES).append(staging.rejected_lines(parsed))
+    staging.reject_lines(warehouse, staging.EVENT_FEED, snapshot.read(schema.EXTRACT_LINES))
     return warehouse.read(schema.REJECTED_EVENT_LINES)
 
 
+def resend_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The events won back from the reject table by mending separators and line ends."""
+    snapshot, warehouse = _open(spark, folder)
+    staging.reject_lines(warehouse, staging.EVENT_FEED, snapshot.read(schema.EXTRACT_LINES))
+    staging.resend_rejects(warehouse, staging.EVENT_FEED)
+    return warehouse.read(schema.STAGED_EVENTS).select("file_name", *schema.EVENTS.columns)
+
+
 # Detail
 
 
@@ -123,19 +129,26 @@ def backfill_detail(spark: SparkSession, folder: str, runs: DailyRuns = CATCH_UP
 # Mart
 
 
+def completed_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments that the mart counts, unconverted and dated by their completion."""
+    return turnover.completed_payments(open_tables(spark, folder)).select(
+        "id", "date_update", "currency_from", "transaction_id", "account_from", "amount"
+    )
+
+
 def global_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Daily turnover per currency over the whole history, valued at every rate in the window."""
-    return turnover.global_metrics(Snapshot(spark, folder), RateMatch.WINDOW)
+    return turnover.global_metrics(open_tables(spark, folder), RateMatch.WINDOW)
 
 
 def global_metrics_same_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily turnover per currency with each payment valued once, at its own day's latest rate."""
-    return turnover.global_metrics(Snapshot(spark, folder), RateMatch.SAME_DAY)
+    return turnover.global_metrics(open_tables(spark, folder), RateMatch.SAME_DAY)
 
 
 def convert_to_base(spark: SparkSession, folder: str) -> DataFrame:
     """The converted payment rows that the mart's totals add up, for drill-down and audit."""
-    return turnover.convert_to_base(Snapshot(spark, folder), RateMatch.WINDOW).select(
+    return turnover.convert_to_base(open_tables(spark, folder), RateMatch.WINDOW).select(
         "id", "rate_dt", "date_update", "currency_from", "amount", "rate", "amount_base"
     )
 
@@ -179,26 +192,17 @@ def source_to_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_all_layers(spark: SparkSession, folder: str, runs: DailyRuns = CATCH_UP) -> DataFrame:
     """The log of a strict catch-up: per day and table, the outcome and the rows found written."""
-    snapshot, warehouse = _open(spark, folder, schema.STAGED_QUOTES, *schema.DETAIL, schema.MART)
-    done = catch_up.backfill_all_layers(
-        warehouse, snapshot.read(schema.EVENTS), runs, RateMatch.WINDOW
-    )
-    steps = spark.createDataFrame(
-        pa.Table.from_pylist([step._asdict() for step in done.steps()]),
-        "load_day date, layer string, table_name string, outcome string, reason string",
-    )
-    published = warehouse.read(schema.MART, done.published).withColumnRenamed(
-        "date_update", "load_day"
-    )
-    written = {spec: warehouse.read(spec) for spec in (schema.STAGED_EVENTS, *schema.DETAIL)}
-    tagged = [
-        rows.select("load_day", F.lit(spec.name).alias("table_name"))
-        for spec, rows in (written | {schema.MART: published}).items()
-    ]
-    counts = reduce(DataFrame.union, tagged).groupBy("load_day", "table_name").count()
-    return steps.join(counts, ["load_day", "table_name"], "left").select(
-        *steps.columns, F.coalesce("count", F.lit(0)).alias("rows_written")
-    )
+    snapshot, warehouse = _open(spark, folder, *schema.STORED_STATE)
+    events = snapshot.read(schema.EVENTS)
+    return catch_up.backfill_all_layers(warehouse, events, runs, RateMatch.WINDOW).log(warehouse)
+
+
+def reload_late_days(spark: SparkSession, folder: str, loaded_until: date = CUTOVER) -> DataFrame:
+    """The log of running those loaded days again, through all layers, that have late events."""
+    snapshot, warehouse = _open(spark, folder, *schema.STORED_STATE)
+    events = snapshot.read(schema.EVENTS)
+    done = catch_up.reload_late_days(warehouse, events, loaded_until, RateMatch.WINDOW)
+    return done.log(warehouse)
 
 
 # Updates and derived tables
@@ -247,13 +251,13 @@ def _open(spark: SparkSession, folder: str, *copied: TableSpec) -> tuple[Snapsho
 
 def _as_files(snapshot: Snapshot, lines: TableSpec) -> str:
     location = new_location(snapshot.spark, lines.name)
-    csv_lines.write_lines(snapshot.read(lines), location)
+    text_files.write_lines(snapshot.read(lines), location)
     return location
 
 
 def _load_alone(spark: SparkSession, folder: str, spec: TableSpec, runs: DailyRuns) -> DataFrame:
     """Load one table while the others stay as they are; `load_day` is null for its old rows."""
     snapshot, warehouse = _open(spark, folder, spec)
-    detail.load_table(warehouse.table(spec), detail.Intake.of_runs(snapshot, snapshot, runs), Audit())
-    others = [name for name in spec.columns if name not in (*spec.key, "load_dt", "load_src")]
-    return warehouse.read(spec).select(*spec.key, *others, "load_day")
+    offers = detail.Intake.of_runs(snapshot, runs).offers(spec)
+    InsertOnly(warehouse.table(spec), snapshot, Audit()).append_strictly(offers, runs)
+    return warehouse.read(spec).select(*spec.key, spec.id, *spec.attributes, "load_day")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.events import valid_accounts
 from paymart.operators.insert_only import Audit
-from paymart.plans.detail import load_clean_rows
+from paymart.plans.detail import Intake, load_clean_rows
 from paymart.plans.mart import publish_days
 from paymart.plans.turnover import RateMatch, global_metrics
 from paymart.session import concurrently
@@ -37,8 +37,8 @@ def source_to_mart(
     """
     warehouse.ensure_tables()
     _stage(warehouse, events, quotes)
-    staged = warehouse.read(schema.STAGED_EVENTS), warehouse.read(schema.STAGED_QUOTES)
-    load_clean_rows(warehouse, *staged, audit or Audit(), REBUILD)
+    staged = Intake(warehouse.read(schema.STAGED_EVENTS), warehouse.read(schema.STAGED_QUOTES))
+    load_clean_rows(warehouse, staged, audit or Audit(), REBUILD)
     publish_days(warehouse, global_metrics(warehouse, rule), warehouse.table(schema.FACTS).days())
 
 

@@ -1,7 +1,7 @@
 """Staging: bring source events and CSV files into the warehouse, setting bad input aside."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.events import all_present
 from paymart.operators.runs import DailyRuns, Outcome
-from paymart.sources import csv_lines
+from paymart.sources import csv_lines, text_files
 from paymart.storage.scratch import Scratch
 from paymart.storage.spec import Field, TableSpec
 from paymart.storage.table import Stamp, Table
@@ -86,18 +86,23 @@ def run_log(source: DataFrame, runs: DailyRuns) -> DataFrame:
 
 
 def stage_transactions(
-    warehouse: Warehouse, source: DataFrame, runs: DailyRuns, again: bool = False
+    warehouse: Warehouse,
+    source: DataFrame,
+    runs: DailyRuns,
+    again: bool = False,
+    skip: Collection[date] = (),
 ) -> list[StagingRun]:
     """Validate each run's extract as a whole, then append the extracts that pass, in one write.
 
     Rows too wide for staging go to the quarantine, and empty text is staged as null. Days that
     are staged already are skipped, so a range can be run again after a failure or a stop. Pass
-    `again` to extract those too, for late rows; the detail load ignores the repeats.
+    `again` to extract those too, for late rows; the detail load ignores the repeats. Days in
+    `skip` are neither run nor reported.
     """
     staging = warehouse.table(schema.STAGED_EVENTS).ensure()
     quarantine = warehouse.table(schema.QUARANTINED_EVENTS).ensure()
     notes, report, stamps = staging.manifest().notes, [], {}
-    for row in sorted(run_log(source, runs).collect()):
+    for row in sorted(row for row in run_log(source, runs).collect() if row.load_day not in skip):
         run = StagingRun(**row.asDict() | {"outcome": Outcome(row.outcome)})
         writer = f"run of {run.load_day} over {runs.window_days} days"
         if writer in notes and not again:
@@ -129,26 +134,42 @@ def stage_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, stamp: Stamp
     """Parse the lines once; append the good ones to staging and the others to the reject table."""
     staging, rejects = warehouse.table(feed.staged), warehouse.table(feed.rejected)
     is_good = F.col("reason").isNull()
-    parsed = csv_lines.parse_lines(lines, feed.layout)
+    parsed = csv_lines.parse_lines(text_files.with_positions(lines), feed.layout)
     with Scratch(warehouse.spark) as scratch:
         rows = scratch.save(parsed.withColumn("raw_line", F.when(~is_good, F.col("raw_line")))).rows
-        rejected = rejects.append(rejected_lines(rows), stamp)
+        rejected = rejects.append(text_files.numbered(rows, ~is_good), stamp)
         counts = LineCounts(staging.append(rows.where(is_good), stamp), rejected)
     log.info("%s: %s", staging.spec.name, counts)
     return counts
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The malformed ones among parsed lines. Files are read in parallel and give no `line_no`."""
-    if "line_no" not in parsed.columns:
-        parsed = parsed.withColumn("line_no", F.lit(None))
-    return parsed.where(F.col("reason").isNotNull()).select(schema.REJECTED_EVENT_LINES.columns)
+def reject_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> int:
+    """Fill only the reject table, from numbered lines, to see what a load would refuse and why."""
+    malformed = csv_lines.parse_lines(lines, feed.layout).dropna(subset="reason")
+    return warehouse.table(feed.rejected).append(malformed)
+
+
+def resend_rejects(
+    warehouse: Warehouse, feed: Feed, mend: Callable[[Column], Column] = csv_lines.mended
+) -> LineCounts:
+    """Stage the rejected lines that `mend` makes good. The others stay rejected, unchanged."""
+    staging, rejects = warehouse.table(feed.staged), warehouse.table(feed.rejected)
+    # The version moves only once the mended lines are out, so a restart does not stage twice.
+    stamp = Stamp(f"mended {feed.rejected.name}", rejects.manifest().version)
+    lines = rejects.read().select(
+        "file_name", mend(F.col("raw_line")).alias("raw_line"), F.struct("*").alias("rejected")
+    )
+    parsed, is_good = csv_lines.parse_lines(lines, feed.layout), F.col("reason").isNull()
+    accepted = staging.append(parsed.where(is_good), stamp)
+    counts = LineCounts(accepted, rejects.replace(parsed.where(~is_good).select("rejected.*")))
+    log.info("%s: %s", feed.rejected.name, counts)
+    return counts
 
 
 def _stage_files(warehouse: Warehouse, feed: Feed, location: str) -> LineCounts:
     # The version moves only once the good lines are in, so a restart does not reject twice.
     stamp = Stamp(f"lines of {location}", warehouse.table(feed.staged).manifest().version)
-    return stage_lines(warehouse, feed, csv_lines.read_lines(warehouse.spark, location), stamp)
+    return stage_lines(warehouse, feed, text_files.read_lines(warehouse.spark, location), stamp)
 
 
 def _append_runs(table: Table, rows: DataFrame, runs: DailyRuns, stamps: dict[date, Stamp]) -> None:

@@ -9,6 +9,7 @@ from paymart import schema
 from paymart.functions import money
 from paymart.functions.events import DONE, fact_has_status
 from paymart.functions.times import day_of, window_days_of
+from paymart.operators.joins import broadcast_if_small
 from paymart.operators.lookup import with_values
 from paymart.operators.runs import DailyRuns, known_on
 from paymart.storage.table import Days
@@ -46,9 +47,11 @@ def rates_to_base(
 
     With `runs`, each rate also tells from which of these runs it was known.
     """
-    rates = with_values(tables.read(schema.RATES), tables, schema.RATES.foreign_keys)
+    stored = tables.read(schema.RATES)
+    quotes = with_values(stored, tables, schema.RATES.foreign_keys)
     known_from = [runs.known_from().alias("known_from")] if runs else []
-    return quotes_to_base(rates.withColumnRenamed("update_dt", "date_update"), base, *known_from)
+    rates = quotes_to_base(quotes.withColumnRenamed("update_dt", "date_update"), base, *known_from)
+    return broadcast_if_small(rates, stored)
 
 
 def quotes_to_base(quotes: DataFrame, base: int = schema.BASE_CURRENCY, *also: Column) -> DataFrame:
@@ -112,27 +115,27 @@ def daily_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def mart_rows(
+def with_mart_figures(
     totals: DataFrame, rates: DataFrame, rule: RateMatch, base: int = schema.BASE_CURRENCY
 ) -> DataFrame:
-    """Convert daily totals into mart rows, rounding last.
+    """Add the mart's columns to daily totals, rounding last.
 
     All payments of a day and currency share their rates, so converting the sum equals summing
     the converted rows. The facts are thus never joined to rates or multiplied by them.
     """
+    total = value_in_base(F.col("native_total"), base)
     total_type = schema.MART.field("amount_total").type
     average_type = schema.MART.field("avg_transactions_per_account").type
+    figures = {
+        "amount_total": money.rounded(total, total_type),
+        "cnt_transactions": F.col("transactions"),
+        "avg_transactions_per_account": money.rounded_ratio("rows", "senders", average_type),
+        "cnt_accounts_make_transactions": F.col("senders"),
+    }
     return (
         totals.join(day_rates(rates, rule), DAY_AND_CURRENCY, "left")
-        .withColumn("converted_rows", F.col("payments") * F.coalesce("rates_matched", F.lit(1)))
-        .select(
-            *DAY_AND_CURRENCY,
-            money.rounded(value_in_base(F.col("native_total"), base), total_type),
-            "transactions",
-            money.rounded_ratio("converted_rows", "senders", average_type),
-            "senders",
-        )
-        .toDF(*schema.MART.columns)
+        .withColumn("rows", F.col("payments") * F.coalesce("rates_matched", F.lit(1)))
+        .withColumns(figures)
     )
 
 
@@ -148,4 +151,5 @@ def global_metrics(
     With `runs`, a day uses only the rates that were stored when its own run ended.
     """
     totals = daily_totals(completed_payments(tables, days))
-    return mart_rows(totals, rates_to_base(tables, base, runs), rule, base)
+    rates = rates_to_base(tables, base, runs)
+    return with_mart_figures(totals, rates, rule, base).select(schema.MART.columns)

@@ -1,16 +1,14 @@
-"""Each data check, run on a snapshot."""
+"""Each data check, run on a snapshot or a live warehouse."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paymart import schema
-from paymart.functions.times import midnight
 from paymart.periods import CUTOVER
 from paymart.plans.turnover import RateMatch
 from paymart.quality import source, warehouse
-from paymart.sources.snapshot import Snapshot, read_events, read_facts
+from paymart.sources.snapshot import open_tables, read_events, read_facts
 from paymart.storage.scratch import new_location
 from paymart.storage.table import Table
 
@@ -44,12 +42,12 @@ def label_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored row that points to a missing dimension member."""
-    return warehouse.broken_foreign_keys(Snapshot(spark, folder))
+    return warehouse.broken_foreign_keys(open_tables(spark, folder))
 
 
 def unused_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     """Every dimension member that no stored row points to."""
-    return warehouse.unused_members(Snapshot(spark, folder))
+    return warehouse.unused_members(open_tables(spark, folder))
 
 
 def load_freshness(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,16 +57,16 @@ def load_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropped_events(spark: SparkSession, folder: str) -> DataFrame:
     """How many source rows per day the detail load would drop, and why."""
-    snapshot = Snapshot(spark, folder)
-    return warehouse.event_fates(snapshot.read(schema.EVENTS), snapshot.read(schema.TRANSACTIONS))
+    transactions = open_tables(spark, folder).read(schema.TRANSACTIONS)
+    return warehouse.event_fates(read_events(spark, folder), transactions)
 
 
 def late_event_days(spark: SparkSession, folder: str, loaded_until: date = CUTOVER) -> DataFrame:
     """The loaded days for which the source has since sent late events or corrections."""
-    events = read_events(spark, folder).where(F.col("transaction_dt") <= midnight(loaded_until))
-    return warehouse.late_event_days(events, Snapshot(spark, folder))
+    events = read_events(spark, folder)
+    return warehouse.late_event_days(events, open_tables(spark, folder), loaded_until)
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The published mart beside figures recomputed from the stored facts."""
-    return warehouse.reconcile_mart(Snapshot(spark, folder), RateMatch.WINDOW)
+    return warehouse.reconcile_mart(open_tables(spark, folder), RateMatch.WINDOW)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.events import QUEUED, all_present, has_status, valid_accounts
 from paymart.functions.times import day_of, epoch_micros, window_days_of
+from paymart.operators.skew import summarise_groups
 from paymart.storage.spec import Field, TableSpec
 from paymart.storage.table import Table
 
@@ -64,24 +65,30 @@ def completeness(events: DataFrame) -> DataFrame:
 def key_conflicts(events: DataFrame) -> DataFrame:
     """The keys for which one day's load would find several different rows, per target table."""
     usable = events.where(valid_accounts() & all_present(["operation_id", "transaction_dt"]))
-    usable = usable.withColumn("load_day", F.explode(window_days_of("transaction_dt")))
-
-    def conflicts(target: TableSpec, rows: DataFrame, key: list[str], variant: list[str]):
-        return (
-            rows.groupBy("load_day", *key)
-            .agg(F.count_distinct(F.struct(*variant, "transaction_dt")).alias("variants"))
-            .where(F.col("variants") > 1)
-            .select(F.lit(target.name).alias("target_table"), "*")
-        )
+    return summarise_groups(usable, ["operation_id"], _conflicts_in_both_tables)
+
 
+def _conflicts_in_both_tables(events: DataFrame) -> DataFrame:
+    events = events.withColumn("load_day", F.explode(window_days_of("transaction_dt")))
     fact_key = [*(link.source for link in schema.FACT_GRAIN), "status"]
-    in_currency, queued = usable.dropna(subset="currency_code"), usable.where(has_status(QUEUED))
-    return conflicts(schema.FACTS, in_currency, fact_key, ["country", "amount"]).unionByName(
-        conflicts(schema.TRANSACTIONS, queued, ["operation_id"], ["transaction_type"]),
+    in_currency, queued = events.dropna(subset="currency_code"), events.where(has_status(QUEUED))
+    return _conflicts(schema.FACTS, in_currency, fact_key, ["country", "amount"]).unionByName(
+        _conflicts(schema.TRANSACTIONS, queued, ["operation_id"], ["transaction_type"]),
         allowMissingColumns=True,
     )
 
 
+def _conflicts(target: TableSpec, rows: DataFrame, key: list[str], variant: list[str]) -> DataFrame:
+    return (
+        rows.select("load_day", *key, *variant, "transaction_dt")
+        .distinct()
+        .groupBy("load_day", *key)
+        .agg(F.count("*").alias("variants"))
+        .where(F.col("variants") > 1)
+        .select(F.lit(target.name).alias("target_table"), "*")
+    )
+
+
 def too_wide_values(events: DataFrame) -> DataFrame:
     """Each distinct text over the detail layer's limit, and whether staging would still take it."""
     cells = [

@@ -1,17 +1,21 @@
 """Checks of the stored warehouse, against itself and against its source."""
 
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.functions import money
 from paymart.functions.events import QUEUED, all_present, has_status, valid_accounts
-from paymart.functions.times import day_of
+from paymart.functions.times import day_of, midnight
+from paymart.operators.joins import is_large
 from paymart.operators.lookup import with_ids
+from paymart.operators.skew import summarise_groups
 from paymart.plans import turnover
 from paymart.plans.turnover import DAY_AND_CURRENCY, RateMatch
+from paymart.storage.scratch import save
 from paymart.storage.spec import ForeignKey, TableSpec
 from paymart.storage.warehouse import Tables
 
@@ -22,7 +26,7 @@ def broken_foreign_keys(tables: Tables) -> DataFrame:
     def orphans(child: TableSpec, link: ForeignKey) -> DataFrame:
         parents = tables.read(link.parent).select(F.col(link.parent.id).alias("missing_id"))
         children = tables.read(child).select(child.id, link.column).toDF("row_id", "missing_id")
-        return children.join(parents, "missing_id", "left_anti").select(
+        return _without_parent(children, parents, "missing_id").select(
             F.lit(child.name).alias("child_table"),
             F.lit(link.column).alias("child_column"),
             "row_id",
@@ -33,6 +37,14 @@ def broken_foreign_keys(tables: Tables) -> DataFrame:
     return reduce(DataFrame.union, checks)
 
 
+def _without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """An anti-join. Against a large parent only the distinct keys are shuffled, not the rows."""
+    if not is_large(parents):
+        return children.join(parents, key, "left_anti")
+    missing = save(children.select(key).distinct().join(parents, key, "left_anti"))
+    return children.join(missing.rows, key, "left_semi")
+
+
 def unused_members(tables: Tables) -> DataFrame:
     """The dimension members that no stored row points to."""
 
@@ -66,31 +78,49 @@ def load_freshness(facts: DataFrame, usual_lag_days: int = 1) -> DataFrame:
 
 def event_fates(events: DataFrame, transactions: DataFrame) -> DataFrame:
     """Account for every source row: per date, how many the detail load takes or drops, and why."""
-    unusable = F.when(~all_present(schema.EVENTS.columns), "incomplete").when(
-        ~valid_accounts(), "bad_account"
+    per_day = summarise_groups(events, ["operation_id"], _operation_days)
+    stored = transactions.select("operation_id", F.lit(True).alias("registers"))
+    is_known = F.bool_or("registers").over(Window.partitionBy("operation_id"))
+    fate = F.coalesce("unusable", F.when(is_known, "loadable").otherwise("never_queued"))
+    return (
+        per_day.unionByName(stored, allowMissingColumns=True)
+        .withColumn("fate", fate)
+        .dropna(subset="row_count")
+        .groupBy("event_date", "fate")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("distinct_rows").alias("distinct_rows"),
+            F.count("operation_id").alias("operations"),
+        )
     )
-    queued = events.where(has_status(QUEUED) & unusable.isNull()).select("operation_id")
-    known = queued.union(transactions.select("operation_id")).distinct()
-    fate = F.coalesce(unusable, F.when(F.col("is_known"), "loadable").otherwise("never_queued"))
+
+
+def _operation_days(events: DataFrame) -> DataFrame:
+    """At most three rows per operation and date: its incomplete, bad and usable events."""
+    complete = all_present(schema.EVENTS.columns)
+    unusable = F.when(~complete, "incomplete").when(~valid_accounts(), "bad_account")
     return (
         events.groupBy(schema.EVENTS.columns)
         .agg(F.count("*").alias("copies"))
-        .join(known.withColumn("is_known", F.lit(True)), "operation_id", "left")
-        .groupBy(day_of("transaction_dt").alias("event_date"), fate.alias("fate"))
+        .withColumns({"event_date": day_of("transaction_dt"), "unusable": unusable})
+        .groupBy("operation_id", "event_date", "unusable")
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("distinct_rows"),
-            F.count_distinct("operation_id").alias("operations"),
+            F.bool_or(F.col("unusable").isNull() & has_status(QUEUED)).alias("registers"),
         )
     )
 
 
-def late_event_days(events: DataFrame, tables: Tables) -> DataFrame:
+def late_event_days(events: DataFrame, tables: Tables, loaded_until: date) -> DataFrame:
     """Per date, the events that are stored, stored with another time or amount, or missing.
 
-    Running a day again loads its missing events. It ignores the corrected ones.
+    Only events through the midnight `loaded_until` are compared. Running a day again loads its
+    missing events, and ignores the corrected ones.
     """
-    compared = [name for name in schema.EVENTS.columns if name not in ("country", "transaction_type")]
+    events = events.where(F.col("transaction_dt") <= midnight(loaded_until))
+    ignored = ("country", "transaction_type")
+    compared = [name for name in schema.EVENTS.columns if name not in ignored]
     versions = events.where(valid_accounts() & all_present(compared)).select(compared).distinct()
     version = F.struct("transaction_dt", "amount")
     stored = tables.read(schema.FACTS).select(*schema.FACTS.key, version.alias("stored"))

@@ -181,4 +181,6 @@ PLACEHOLDER_CURRENCY = 0
 
 DIMENSIONS = (ACCOUNTS, COUNTRIES, CURRENCIES, TYPES, TRANSACTIONS)
 DETAIL = (*DIMENSIONS, RATES, FACTS)
+# What a warehouse needs to carry on loading where another left off.
+STORED_STATE = (STAGED_QUOTES, *DETAIL, MART)
 LAYERS = {"staging": (STAGED_EVENTS, STAGED_QUOTES), "detail": DETAIL, "mart": (MART, MART_SHADOW)}

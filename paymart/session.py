@@ -13,6 +13,12 @@ SETTINGS = {
     # One account can hold a third of the facts: split its join partition even at the price
     # of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the sorts of a join once every partition of one side has been measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load is many short, similar queries: keep their generated code, and do not spend several
+    # calls to the JVM on recording where in Python each column expression was made.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.events import DONE, all_present, has_status, valid_account, valid_accounts
 from paymart.functions.times import day_of, each_period
+from paymart.limits import SHUFFLE_PARTITIONS
 from paymart.storage.spec import Field, TableSpec
 
 # 2^15 HyperLogLog registers: at most 32 KB a sketch, and a standard error of 0.6%.
@@ -89,7 +90,7 @@ def heavy_accounts(events: DataFrame, least_share: float = 0.005) -> DataFrame:
         .where(valid_account("account_number"))
     )
     # Sketches are merged in two steps, so that no task receives one from every input split.
-    merge_groups = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merge_groups = SHUFFLE_PARTITIONS.of(events.sparkSession)
     return (
         accounts.withColumn("merge_group", F.spark_partition_id() % merge_groups)
         .groupBy("account_role", "merge_group")

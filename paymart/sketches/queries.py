@@ -1,10 +1,10 @@
-"""Each estimate, run on a snapshot."""
+"""Each estimate, run on a snapshot or a live warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart import schema
-from paymart.sketches import activity, bloom
-from paymart.sources.snapshot import Snapshot, read_events
+from paymart.sketches import activity, membership
+from paymart.sources.snapshot import open_tables, read_events
 from paymart.storage.scratch import new_location
 from paymart.storage.table import Table
 
@@ -12,7 +12,7 @@ from paymart.storage.table import Table
 def approx_active_senders(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct senders and operations per day, week and month, from stored daily sketches."""
     sketches = Table(spark, activity.DAILY_ACTIVITY, new_location(spark, "sketches"))
-    sketches.append(activity.daily_activity(read_events(spark, folder)))
+    sketches.append(activity.daily_activity(read_events(spark, folder)), gather=False)
     return activity.estimate_activity(sketches.read())
 
 
@@ -28,7 +28,6 @@ def approx_heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_known_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each incoming operation may be stored already; false means that it is new."""
-    known = Table(spark, bloom.BLOOM_FILTER, new_location(spark, "known-operations"))
-    bloom.build_filter(known, Snapshot(spark, folder).read(schema.TRANSACTIONS), "operation_id")
-    incoming = read_events(spark, folder).select("operation_id").dropna().distinct()
-    return bloom.probe_filter(known, incoming, "operation_id", "maybe_stored")
+    summary = Table(spark, membership.KNOWN_OPERATIONS, new_location(spark, "known-operations"))
+    membership.summarise_operations(summary, open_tables(spark, folder).read(schema.TRANSACTIONS))
+    return membership.screen_operations(summary, read_events(spark, folder))

@@ -1,34 +1,70 @@
-"""Daily CSV extracts of the event log: UTF-8, no header, one folder per day."""
+"""Daily CSV extracts of the event log: UTF-8, no header, one folder per day.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Records are rendered with column expressions, because the format is stricter than the options of
+Spark's CSV writer: minimal quoting, and decimals on a time only if it has any.
+"""
+
+import logging
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.functions.times import iso_timestamp
 from paymart.operators.runs import DailyRuns
 
+log = logging.getLogger(__name__)
+
+# Text that holds any of these is enclosed in double quotes.
+SPECIAL_CHARACTERS = ',"\r\n'
+
+
+@dataclass(frozen=True)
+class Exported:
+    """The records written, and how many of them have a line feed inside a quoted field."""
 
-def export_events(events: DataFrame, folder: str, runs: DailyRuns) -> None:
+    records: int
+    multi_line_records: int
+
+
+def export_events(events: DataFrame, folder: str, runs: DailyRuns) -> Exported:
     """Write each run's events, unvalidated, to `<folder>/extract_day=<day>`.
 
     Exporting a day again replaces its extract and no other. For a day without rows nothing is
     written, and an earlier extract of it stays.
     """
-    extracts = runs.assign(events, "transaction_dt").withColumn(
-        "transaction_dt", iso_timestamp("transaction_dt")
-    )
+    written = Observation()
     (
-        extracts.select(F.col("load_day").alias("extract_day"), _record().alias("line"))
-        .hint("rebalance", "extract_day")
+        runs.assign(events, "transaction_dt")
+        .hint("rebalance", "load_day")
+        .withColumn("transaction_dt", iso_timestamp("transaction_dt"))
+        .select(F.col("load_day").alias("extract_day"), _record().alias("line"))
+        .observe(
+            written,
+            F.count("*").alias("records"),
+            F.count_if(F.col("line").contains("\n")).alias("multi_line_records"),
+        )
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extract_day")
         .text(folder, lineSep="\n")
     )
+    exported = Exported(**written.get)
+    log.info("exported %d events to %s", exported.records, folder)
+    return exported
 
 
-def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """The `extract_day` and `line` of every exported record, even one with quoted line breaks."""
+def read_extracts(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+    """The `extract_day` and `line` of every exported record.
+
+    If no record spans lines, turn `multi_line` off: the files are then split and need no parsing.
+    """
+    if not multi_line:
+        lines = spark.read.schema("line string, extract_day date").text(folder, lineSep="\n")
+        return lines.select("extract_day", "line")
     texts = ", ".join([*(f"{name} string" for name in schema.EVENTS.columns), "extract_day date"])
     fields = spark.read.csv(folder, texts, escape='"', multiLine=True, lineSep="\n")
     return fields.select("extract_day", _record().alias("line"))
@@ -36,13 +72,13 @@ def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _record() -> Column:
     fields = [
-        _quoted(F.col(field.name)) if field.type == schema.TEXT else F.col(field.name).cast("string")
+        _quoted(field.name) if field.type == schema.TEXT else F.col(field.name).cast("string")
         for field in schema.EVENTS.fields
     ]
     return F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))
 
 
-def _quoted(text: Column) -> Column:
-    quote = F.lit('"')
+def _quoted(column: str) -> Column:
+    text, quote = F.col(column), F.lit('"')
     enclosed = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike(r'[,"\r\n]'), enclosed).otherwise(text)
+    return F.when(reduce(or_, map(text.contains, SPECIAL_CHARACTERS)), enclosed).otherwise(text)

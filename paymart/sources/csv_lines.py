@@ -1,4 +1,4 @@
-"""Reading CSV files line by line, so that a malformed line can be set aside unchanged.
+"""Parsing CSV files line by line, so that a malformed line can be set aside unchanged.
 
 Spark's CSV reader is too forgiving for a bulk load: it skips blank lines, accepts partial dates,
 and judges only the columns that a query selects. Lines are therefore read as text and typed with
@@ -7,13 +7,11 @@ column expressions.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from paymart import schema
 from paymart.storage.spec import Field
-from paymart.storage.table import UNDATED
 
 EVENT_LAYOUT = schema.STAGED_EVENTS.fields
 # Rate files order their fields differently from the table.
@@ -23,33 +21,15 @@ QUOTE_LAYOUT = tuple(
 )
 
 FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^,"]*+'
+TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?)?"
 # The text accepted for each type, and what a rejection calls it.
 FORMATS = {
     schema.INTEGER: (r"[+-]?\d+", "a 64-bit integer"),
     schema.RATE: (r"[+-]?\d+(\.\d+)?", "a decimal between -100 and 100"),
-    schema.TIME: (r"(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?)?", "a real date or time"),
+    schema.TIME: (TIME_PATTERN, "a real date or time"),
 }
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The `file_name` and `raw_line` of every line in a file or below a folder, at any URI."""
-    return _lines(spark.read, location)
-
-
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like `read_lines`, as a stream of the files that land in a folder."""
-    return _lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
-
-
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Turn a table of lines, such as repaired rejects, back into files that can be loaded.
-
-    Each file becomes a folder of parts, so a large one is written by many tasks.
-    """
-    parts = lines.select("file_name", "raw_line").hint("rebalance", "file_name")
-    parts.write.partitionBy("file_name").text(folder)
-
-
 def parse_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """Add the typed fields of each `raw_line`, and a `reason` that is null if the line is good.
 
@@ -79,21 +59,14 @@ def parse_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     )
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    lines = reader.text(location, lineSep="\n", recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    written_name = _unescaped(_unescaped(F.substring_index(parent, "=", -1)))
-    file_name = (
-        F.when(parent == f"file_name={UNDATED}", "")
-        .when(parent.startswith("file_name="), written_name)
-        .otherwise(_unescaped(F.col("_metadata.file_name")))
-    )
-    return lines.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
+def mended(line: Column) -> Column:
+    """A line without the faults that another CSV dialect brings, which need no guess to undo.
 
-
-def _unescaped(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    These are a final carriage return, and semicolons in place of all commas.
+    """
+    bare = F.regexp_replace(line, r"\r\z", "")
+    with_commas = F.regexp_replace(bare, r'\G((?:[^;"]++|"[^"]*+")*+);', "$1,")
+    return F.when(bare.contains(","), bare).otherwise(with_commas)
 
 
 def _unquoted(part: Column) -> Column:

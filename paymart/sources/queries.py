@@ -12,5 +12,5 @@ from paymart.storage.scratch import new_location
 def csv_export(spark: SparkSession, folder: str, runs: DailyRuns = CATCH_UP) -> DataFrame:
     """Every record of one headerless CSV extract per day."""
     target = new_location(spark, "extracts")
-    export_events(read_events(spark, folder), target, runs)
-    return read_extracts(spark, target)
+    exported = export_events(read_events(spark, folder), target, runs)
+    return read_extracts(spark, target, multi_line=exported.multi_line_records > 0)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart import schema
-from paymart.functions.times import day_of
+from paymart.functions.times import on_days
 from paymart.storage.spec import TableSpec
 from paymart.storage.table import Days
+from paymart.storage.warehouse import Tables, Warehouse
 
 # Warehouse tables that a snapshot holds under another name.
 EXPORT_NAMES = {
@@ -22,18 +23,32 @@ class Snapshot:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def location(self, spec: TableSpec) -> str:
+        """The file, or folder of files, that holds a table."""
+        return f"{self.folder}/{EXPORT_NAMES.get(spec.name, spec.name)}.parquet"
+
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         """A table, or some of its days. Bookkeeping columns that the export lacks are null."""
-        name = EXPORT_NAMES.get(spec.name, spec.name)
-        rows = self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{name}.parquet")
-        return rows if days is None else rows.where(day_of(spec.dated_by).isin(list(days)))
+        rows = self.spark.read.schema(spec.schema).parquet(self.location(spec))
+        return rows if days is None else rows.where(on_days(spec.dated_by, days))
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The live warehouse or the snapshot in a folder, whichever it holds."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.exists() else Snapshot(spark, folder)
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """A snapshot's source events."""
-    return Snapshot(spark, folder).read(schema.EVENTS)
+    """A snapshot's source events, or those that a warehouse has staged."""
+    return open_tables(spark, folder).read(schema.STAGED_EVENTS).select(schema.EVENTS.columns)
+
+
+def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged rate history of a snapshot or a warehouse."""
+    return open_tables(spark, folder).read(schema.STAGED_QUOTES)
 
 
 def read_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """A snapshot's stored status facts."""
-    return Snapshot(spark, folder).read(schema.FACTS)
+    """The stored status facts of a snapshot or a warehouse."""
+    return open_tables(spark, folder).read(schema.FACTS)

@@ -9,14 +9,15 @@ class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location.rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(self.location)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern))]
+        path = self._to_path(location)
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(path)
+        self.location: str = self._path.toString()
+
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted, full paths of the entries that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._child(pattern))]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, if any does."""

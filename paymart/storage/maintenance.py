@@ -2,14 +2,29 @@
 
 import dataclasses
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.times import day_of, days_between
-from paymart.storage.table import PERIOD_LENGTHS, UNDATED, Days, Partition, Stamp, Table
+from paymart.operators.joins import screened
+from paymart.storage.table import PERIOD_LENGTHS, UNDATED, Partition, Stamp, Table
+from paymart.storage.warehouse import Warehouse
+
+# Days keep their own folders for this many calendar months, and months for this many years.
+MONTHS_APART, YEARS_APART = 3, 2
+
+
+class _Swap(NamedTuple):
+    """The note of a swap: its days, and the folders that the left table gave and took."""
+
+    sequence: int
+    days: list[str]
+    given: list[Partition]
+    taken: list[Partition]
 
 
 def drop_partitions(table: Table, first_day: date, last_day: date) -> None:
@@ -30,7 +45,7 @@ def swap_partitions(left: Table, right: Table, first_day: date, last_day: date)
     swap_days(left, right, days_between(first_day, last_day))
 
 
-def swap_days(left: Table, right: Table, days: Days) -> None:
+def swap_days(left: Table, right: Table, days: Collection[date]) -> None:
     """Exchange days between two tables without moving a file.
 
     Each table changes at once, `left` first, and `left` notes what `right` is owed. A swap that
@@ -41,24 +56,51 @@ def swap_days(left: Table, right: Table, days: Days) -> None:
     names = sorted(map(str, days))
     if finish_swap(left, right) == names:
         return
-    base = left.isolate(days)
-    given, taken = base.covering(days), right.isolate(days).covering(days)
-    owed = {"sequence": base.version, "days": names, "given": given, "taken": taken}
-    left.publish(base, add=taken, remove=given, notes=[(f"owed to {right.location}", owed)])
-    finish_swap(left, right)
+    given, taken = left.isolate(days).covering(days), right.isolate(days).covering(days)
+    _exchange(left, right, names, given, taken)
 
 
 def finish_swap(left: Table, right: Table) -> list[str] | None:
     """Hand `right` what the last swap still owes it; return that swap's days if it did."""
-    owed = left.manifest().notes.get(f"owed to {right.location}")
-    if owed is None:
+    swap = _last_swap(left, right)
+    if swap is None:
         return None
-    base, stamp = right.manifest(), Stamp(f"swap with {left.location}", owed["sequence"])
+    base, stamp = right.manifest(), Stamp(f"swap with {left.location}", swap.sequence)
     if base.has(stamp):
         return None
-    given, taken = ([Partition(*entry) for entry in owed[side]] for side in ("given", "taken"))
-    right.publish(base, add=given, remove=taken, notes=[stamp])
-    return owed["days"]
+    right.publish(base, add=swap.given, remove=swap.taken, notes=[stamp])
+    return swap.days
+
+
+def undo_swap(left: Table, right: Table) -> list[date]:
+    """Reverse the last swap of two tables and return its days, unless they have changed since."""
+    swap = _last_swap(left, right)
+    if swap is None:
+        return []
+    finish_swap(left, right)
+    days = [date.fromisoformat(name) for name in swap.days]
+    held = left.manifest().covering(days), right.manifest().covering(days)
+    if held != (swap.taken, swap.given):
+        raise ValueError(f"the days last swapped into {left.spec.name} have been written to since")
+    _exchange(left, right, swap.days, swap.taken, swap.given)
+    return days
+
+
+def _exchange(
+    left: Table, right: Table, days: list[str], given: list[Partition], taken: list[Partition]
+) -> None:
+    base = left.manifest()
+    note = (f"swap to {right.location}", _Swap(base.version, days, given, taken))
+    left.publish(base, add=taken, remove=given, notes=[note])
+    finish_swap(left, right)
+
+
+def _last_swap(left: Table, right: Table) -> _Swap | None:
+    note = left.manifest().notes.get(f"swap to {right.location}")
+    if note is None:
+        return None
+    sequence, days, *sides = note
+    return _Swap(sequence, days, *([Partition(*entry) for entry in side] for side in sides))
 
 
 def age_group(period: str, as_of: date, months: int, years: int) -> str:
@@ -70,7 +112,9 @@ def age_group(period: str, as_of: date, months: int, years: int) -> str:
     return month if 12 * years_back + as_of.month - int(month[-2:]) >= months else period
 
 
-def compact_by_age(table: Table, as_of: date, months: int = 3, years: int = 2) -> list[str]:
+def compact_by_age(
+    table: Table, as_of: date, months: int = MONTHS_APART, years: int = YEARS_APART
+) -> list[str]:
     """Leave one folder per old year, older month and recent day; return the groups rewritten.
 
     Groups that are one folder already are left alone, so a second run does nothing.
@@ -99,11 +143,23 @@ def with_stored_period(table: Table) -> DataFrame:
     return (
         table.read()
         .withColumn("period", period)
-        .withColumns({"grain": F.coalesce(*grains), "bucket_start": F.col("period").try_cast("date")})
+        .withColumn("grain", F.coalesce(*grains))
+        .withColumn("bucket_start", F.col("period").try_cast("date"))
         .drop("period")
     )
 
 
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The data folders that no table's current version lists: replaced days and stopped writes.
+
+    No job deletes them. That can be done when no job is writing and no reader is still running
+    that began before the last change.
+    """
+    tables = warehouse.stored_tables()
+    in_use = {partition.path for table in tables for partition in table.manifest().partitions}
+    return sorted({folder for table in tables for folder in table.written_folders()} - in_use)
+
+
 def merge_rows(
     table: Table,
     changes: DataFrame,
@@ -116,15 +172,10 @@ def merge_rows(
     Only days that gain or lose a row are rewritten. A change for which `keep` is not true deletes
     its row. `changes` is read more than once, so pass saved rows.
     """
-    spec, key = table.spec, list(key)
+    dated_by, key = table.spec.dated_by, list(key)
     kept = changes if keep is None else changes.where(keep)
-    if spec.dated_by in key:
-        touched = changes.select(spec.dated_by)
-    else:
-        outdated = table.read().join(changes, key, "left_semi")
-        touched = outdated.select(spec.dated_by).union(kept.select(spec.dated_by))
-    days = touched.agg(F.collect_set(F.struct(day_of(spec.dated_by)))).first()[0]
-    days = [day for (day,) in days]
+    outdated = screened(table.read(), changes, key).join(changes, key, "left_semi")
+    days = table.days_of(outdated.select(dated_by).union(kept.select(dated_by)))
     if days:
         untouched = table.read(days).join(changes, key, "left_anti")
         table.replace(untouched.unionByName(kept.select(untouched.columns)), days, stamp)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+AUDIT_COLUMNS = ("load_dt", "load_src")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -43,7 +45,7 @@ class TableSpec:
         partition_name: the name of that date in folder names and in the catalog.
         sorted_by: the order of rows within each file.
         small_days: a day's rows are bounded by the number of currencies, so one file holds them.
-        bookkeeping: nullable columns that tell which load wrote a row.
+        bookkeeping: nullable columns for the jobs themselves, such as the run that wrote a row.
     """
 
     name: str
@@ -64,6 +66,11 @@ class TableSpec:
     def id(self) -> str:
         return self.fields[0].name
 
+    @property
+    def attributes(self) -> list[str]:
+        """The columns of a detail table besides its id, its key and the audit columns."""
+        return [name for name in self.columns if name not in (self.id, *self.key, *AUDIT_COLUMNS)]
+
     @property
     def stored_fields(self) -> tuple[Field, ...]:
         return self.fields + self.bookkeeping
@@ -75,6 +82,9 @@ class TableSpec:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def fields_except(self, *names: str) -> tuple[Field, ...]:
+        return tuple(field for field in self.fields if field.name not in names)
+
     def violation(self, *columns: str) -> Column:
         """The first null or width constraint that a row breaks, in words, or null.
 

@@ -18,13 +18,15 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.functions.times import day_of, days_between
+from paymart.functions.times import day_of, days_between, on_days
 from paymart.session import default_settings
 from paymart.storage.files import Folder
-from paymart.storage.spec import TableSpec
+from paymart.storage.spec import Field, TableSpec
 
 Days = Collection[date | None]
 
+MANIFESTS = "manifests"
+# What Spark calls the folder of rows whose partition value is null.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 # A period is named by the start of an ISO date: 2022, 2022-10 or 2022-10-05.
 PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
@@ -54,6 +56,13 @@ class Partition(NamedTuple):
         return [day for day in whole_year if day.isoformat().startswith(self.period)]
 
 
+class Written(NamedTuple):
+    """Folders that are complete but not yet part of a table, and the number of rows in them."""
+
+    partitions: list[Partition]
+    row_count: int
+
+
 class Stamp(NamedTuple):
     """Names a change, so that a writer which is restarted does not make it twice."""
 
@@ -90,8 +99,8 @@ class Table:
     def __init__(self, spark: SparkSession, spec: TableSpec, location: str):
         self.spark = spark
         self.spec = spec
-        self.location = location.rstrip("/")
-        self._manifests = Folder(spark, f"{self.location}/manifests")
+        self._manifests = Folder(spark, f"{location}/{MANIFESTS}")
+        self.location = self._manifests.location.removesuffix(f"/{MANIFESTS}")
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The current version, or an earlier one. Version 0 is the table before it exists."""
@@ -113,20 +122,23 @@ class Table:
         partitions = self.manifest().covering(days)
         rows = self.scan(partitions)
         if days is not None and any(partition.is_group for partition in partitions):
-            day = day_of(self.spec.dated_by)
-            return rows.where(day.isNull() | day.isin(list(days)))
+            return rows.where(on_days(self.spec.dated_by, days))
         return rows
 
     def days(self) -> list[date]:
         """The days for which the table can hold rows, known without reading any."""
-        return sorted({day for partition in self.manifest().partitions for day in partition.days})
+        return days_in(self.manifest().partitions)
+
+    def days_of(self, rows: DataFrame) -> list[date | None]:
+        """The days on which the rows would be stored; None stands for rows without a date."""
+        return [day for (day,) in rows.select(day_of(self.spec.dated_by)).distinct().collect()]
 
-    def append(self, rows: DataFrame, stamp: Stamp | None = None) -> int:
+    def append(self, rows: DataFrame, stamp: Stamp | None = None, gather: bool = True) -> int:
         """Add all of the rows or none, and return how many were added."""
         base = self.manifest()
         if base.has(stamp):
             return 0
-        added, count = self.write_aside(rows)
+        added, count = self.write_aside(rows, gather=gather)
         self.publish(base, add=added, notes=[stamp] if stamp else [])
         return count
 
@@ -136,16 +148,17 @@ class Table:
         days: Days | None = None,
         stamp: Stamp | None = None,
         notes: Mapping[str, Any] | None = None,
+        gather: bool = True,
     ) -> int:
         """Put the rows in place of some days, or of the whole table. A day may end up empty."""
         if self.manifest().has(stamp):
             return 0
         base = self.manifest() if days is None else self.isolate(days)
-        added, count = self.write_aside(rows)
+        added, count = self.write_aside(rows, gather=gather)
         if Manifest(partitions=tuple(added)).covering(days) != added:
             raise ValueError(f"rows for {self.spec.name} lie outside the days to replace")
-        notes = [*(notes or {}).items(), *([stamp] if stamp else [])]
-        self.publish(base, add=added, remove=base.covering(days), notes=notes)
+        all_notes = [*(notes or {}).items(), *([stamp] if stamp else [])]
+        self.publish(base, add=added, remove=base.covering(days), notes=all_notes)
         return count
 
     def isolate(self, days: Days) -> Manifest:
@@ -166,9 +179,13 @@ class Table:
             return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
     def write_aside(
-        self, rows: DataFrame, period: Column | None = None
-    ) -> tuple[list[Partition], int]:
-        """Write rows in the table's layout where no reader sees them; return folders and count."""
+        self, rows: DataFrame, period: Column | None = None, gather: bool = True
+    ) -> Written:
+        """Write rows in the table's layout where no reader sees them yet.
+
+        `period` names each row's folder if that is not its day. Turning `gather` off saves the
+        shuffle that keeps files large, for rows that fill their tasks and fall on a day or two.
+        """
         spec = self.spec
         target = Folder(self.spark, f"{self.location}/data/{uuid4().hex}")
         absent = [column for column in spec.bookkeeping if column.name not in rows.columns]
@@ -179,7 +196,7 @@ class Table:
             rows = rows.withColumn(spec.partition_name, period)
         if spec.small_days:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *split_by)
-        else:
+        elif gather:
             # Rebalancing gathers small days into one task and spreads a large day over many.
             rows = rows.hint("rebalance", *split_by)
         written = Observation()
@@ -190,9 +207,16 @@ class Table:
 
         count = written.get["rows"]
         if not split_by:
-            return [Partition(UNDATED, target.location)] if count else [], count
-        names = target.names(f"{spec.partition_name}=*")
-        return [Partition(name.split("=")[1], f"{target.location}/{name}") for name in names], count
+            return Written([Partition(UNDATED, target.location)] if count else [], count)
+        folders = target.paths(f"{spec.partition_name}=*")
+        return Written([Partition(path.rpartition("=")[2], path) for path in folders], count)
+
+    def written_folders(self) -> list[str]:
+        """Every data folder below the table's location, whether or not a version lists it."""
+        data = Folder(self.spark, f"{self.location}/data")
+        periods = data.paths("*/*=*")
+        split_writes = {path.rpartition("/")[0] for path in periods}
+        return periods + [path for path in data.paths("*") if path not in split_writes]
 
     def publish(
         self,
@@ -207,7 +231,7 @@ class Table:
         self._manifests.create_text(_file_name(manifest.version), json.dumps(vars(manifest)))
         return manifest
 
-    def _conform(self, rows: DataFrame, absent: Collection) -> DataFrame:
+    def _conform(self, rows: DataFrame, absent: Collection[Field]) -> DataFrame:
         return rows.selectExpr(
             *(
                 f"CAST({'NULL' if column in absent else column.name} AS {column.type})"
@@ -217,5 +241,10 @@ class Table:
         )
 
 
+def days_in(partitions: Iterable[Partition]) -> list[date]:
+    """The days that some folders cover."""
+    return sorted({day for partition in partitions for day in partition.days})
+
+
 def _file_name(version: int) -> str:
     return f"{version:012}.json"

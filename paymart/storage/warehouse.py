@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart import schema
 from paymart.session import concurrently
+from paymart.storage.files import Folder
 from paymart.storage.scratch import new_location
 from paymart.storage.spec import TableSpec
-from paymart.storage.table import Days, Stamp, Table
+from paymart.storage.table import MANIFESTS, Days, Stamp, Table
 
 
 class Tables(Protocol):
@@ -34,6 +35,15 @@ class Warehouse:
         warehouse.restore(source, *specs)
         return warehouse
 
+    def exists(self) -> bool:
+        """Whether any table has been created below the root."""
+        return bool(self.stored_tables())
+
+    def stored_tables(self) -> list[Table]:
+        """Every table below the root, for upkeep that needs only its folders, not its columns."""
+        manifests = Folder(self.spark, self.root).paths(f"*/{MANIFESTS}")
+        return [self.table(TableSpec(path.split("/")[-2], ())) for path in manifests]
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, spec, f"{self.root}/{spec.name}")
 

@@ -1,5 +1,7 @@
 """Continuous versions of the loads, and live monitors.
 
-Payment events arrive days late and must still count, so no stream sets a watermark. State lives
-on disk: in RocksDB, or in tables that a batch updates only where it changes them.
+Payment events arrive days late and must still count, so no stream sets a watermark, and none may
+forget what it has seen. That memory lives in tables partitioned by event date, of which a batch
+reads only the days it touches. Only the deadline monitor, which has no date to go by, keeps a row
+per operation in Spark's RocksDB state store.
 """

@@ -13,16 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paymart import schema
 from paymart.analytics.accounts import submissions
-from paymart.functions.times import days_between, slot_of
-from paymart.storage.maintenance import merge_rows
+from paymart.functions.times import day_of, days_between, slot_of
+from paymart.operators.joins import screened
 from paymart.storage.scratch import Scratch
 from paymart.storage.spec import Field, TableSpec
-from paymart.storage.table import Stamp
 from paymart.storage.warehouse import Warehouse
-from paymart.streaming.feed import StreamRun
+from paymart.streaming.run import Arrivals, StreamRun
 
-SUBMISSIONS = TableSpec(
-    "submissions",
+SEEN_SUBMISSIONS = TableSpec(
+    "seen_submissions",
     (
         Field("account_number", schema.INTEGER),
         Field("operation_id", schema.TEXT),
@@ -48,28 +47,22 @@ def stream_sender_bursts(
     warehouse: Warehouse, events: DataFrame, run: StreamRun, gap: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
     """Keep a table of bursts: runs of a sender's submissions that are at most `gap` apart."""
-    history, bursts = warehouse.table(SUBMISSIONS), warehouse.table(BURSTS)
+    seen, bursts = warehouse.table(SEEN_SUBMISSIONS), warehouse.table(BURSTS)
 
-    def update(batch: DataFrame, stamp: Stamp) -> None:
+    def update(new: Arrivals) -> None:
+        reach = new.days[0] - timedelta(days=gap.days + 1)
+        stored = bursts.read([day for day in bursts.days() if day >= reach])
+        stored = screened(stored, new.rows, ["account_number"])
         with Scratch(warehouse.spark) as scratch:
-            arrived = scratch.save(batch, earliest=F.min("queued_at"))
-            if not arrived.count:
-                return
-            history.append(arrived.rows, stamp)
-            reach = (arrived.figures["earliest"] - gap).date()
-            stored = bursts.read([day for day in bursts.days() if day >= reach])
-            pieces = scratch.save(
-                _joined_pieces(stored, arrived.rows, gap),
-                first_day=F.min("burst_start").cast("date"),
-                last_day=F.max("burst_end").cast("date"),
-            )
-            grown = _recount(pieces.rows, history.read(days_between(*pieces.figures.values())), gap)
+            span = F.struct(day_of("burst_start").alias("first"), day_of("burst_end").alias("last"))
+            pieces = scratch.save(_joined_pieces(stored, new.rows, gap), spans=F.collect_set(span))
+            days = {day for ends in pieces.figures["spans"] for day in days_between(*ends)}
+            grown = _recount(pieces.rows, seen.read(days).union(new.rows), gap)
             absorbed = pieces.rows.where("is_stored").withColumn("burst_end", F.col("end"))
-            changes = grown.unionByName(absorbed.select(BURST), allowMissingColumns=True)
-            keep = F.col("operations").isNotNull()
-            merge_rows(bursts, scratch.save(changes).rows, BURSTS.key, keep, stamp)
+            untouched = bursts.read(days).join(absorbed, list(BURSTS.key), "left_anti")
+            bursts.replace(untouched.unionByName(grown), days, new.stamp)
 
-    return run.for_each_batch(submissions(events), update)
+    return run.for_new_rows(submissions(events), seen, update)
 
 
 def _joined_pieces(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
@@ -82,9 +75,10 @@ def _joined_pieces(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> Dat
     )
     in_order = Window.partitionBy("account_number").orderBy("start", "is_stored")
     end_so_far = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > end_so_far + F.lit(gap), F.lit(True))
     burst = Window.partitionBy("account_number", "burst_no")
     return (
-        pieces.withColumn("opens", F.coalesce(F.col("start") > end_so_far + F.lit(gap), F.lit(True)))
+        pieces.withColumn("opens", opens)
         .withColumn("burst_no", F.count_if("opens").over(in_order))
         .withColumns(
             {
@@ -100,11 +94,8 @@ def _joined_pieces(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> Dat
 
 def _recount(pieces: DataFrame, history: DataFrame, gap: timedelta) -> DataFrame:
     """Count anew, because an operation that was retried can lie in two bursts that now join."""
-    slots = F.explode(F.sequence(slot_of("burst_start", gap), slot_of("burst_end", gap)))
-    return (
-        pieces.where("opens")
-        .withColumn("slot", slots)
-        .join(history.withColumn("slot", slot_of("queued_at", gap)), ["account_number", "slot"])
-        .groupBy(BURST)
-        .agg(F.count_distinct("operation_id").alias("operations"))
-    )
+    covered = F.explode(F.sequence(slot_of("burst_start", gap), slot_of("burst_end", gap)))
+    slots, place = pieces.where("opens").withColumn("slot", covered), ["account_number", "slot"]
+    rows = screened(history.withColumn("slot", slot_of("queued_at", gap)), slots, place)
+    operations = F.count_distinct("operation_id").alias("operations")
+    return slots.join(rows, place).groupBy(BURST).agg(operations)

@@ -1,68 +1,10 @@
-"""Starting, feeding and resuming a stream."""
+"""Streams of events: from files as they land, or from a stored log."""
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paymart import schema
-from paymart.session import default_settings
-from paymart.storage.files import Folder
-from paymart.storage.scratch import Scratch
-from paymart.storage.table import Stamp
-
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@dataclass(frozen=True)
-class StreamRun:
-    """Where a stream keeps its progress, and how often it looks for input.
-
-    Without an `interval`, such as "1 minute", it works off what has arrived and stops. Starting it
-    again with the same checkpoint resumes where it left off.
-    """
-
-    checkpoint: str
-    interval: str | None = None
-
-    def append_to(self, rows: DataFrame, folder: str) -> StreamingQuery:
-        """Append the stream to a Parquet folder, each row exactly once."""
-        return self._start(rows, rows.writeStream.format("parquet").option("path", folder))
-
-    def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, Stamp], object], mode: str = "append"
-    ) -> StreamingQuery:
-        """Call `handle` per batch, with a stamp that makes its writes safe to repeat."""
-
-        def handle_batch(batch: DataFrame, batch_id: int) -> None:
-            handle(batch, Stamp(self.checkpoint, batch_id))
-
-        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle_batch))
-
-    def for_each_update(
-        self, aggregate: DataFrame, handle: Callable[[DataFrame, Stamp], object]
-    ) -> StreamingQuery:
-        """Call `handle` with the groups that a batch changed, saved so that state moves once."""
-
-        def handle_saved(batch: DataFrame, stamp: Stamp) -> None:
-            with Scratch(aggregate.sparkSession) as scratch:
-                changed = scratch.save(batch)
-                if changed.count:
-                    handle(changed.rows, stamp)
-
-        return self.for_each_batch(aggregate, handle_saved, "update")
-
-    def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with default_settings(rows.sparkSession, STATE_STORE):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 def watch_events(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -71,10 +13,21 @@ def watch_events(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_events(events: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Stream a stored log, unchanged, in about that many batches, to bring a stream up to date."""
-    spark = events.sparkSession
-    rows_per_file = events.count() // (batches * spark.sparkContext.defaultParallelism) + 1
-    events.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(Folder(spark, folder).names("*.parquet"))
-    return watch_events(spark, folder, math.ceil(files / batches))
+def replay_events(spark: SparkSession, log: str, inbox: str, batches: int) -> DataFrame:
+    """Stream a stored log, unchanged, in about that many batches, to bring a stream up to date.
+
+    A batch consists of whole files. The log is read in place if it has enough of them, and is
+    otherwise first cut into smaller files in the new folder `inbox`.
+    """
+    reader = spark.read.schema(schema.EVENTS.schema)
+    events = reader.parquet(log)
+    if len(events.inputFiles()) <= batches:
+        rows_per_file = events.count() // (batches * spark.sparkContext.defaultParallelism) + 1
+        events.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+        log, events = inbox, reader.parquet(inbox)
+    return watch_events(spark, log, files_per_batch(events, batches))
+
+
+def files_per_batch(stored: DataFrame, batches: int) -> int:
+    """How many of a table's files a batch must take for the table to last that many batches."""
+    return max(math.ceil(len(stored.inputFiles()) / batches), 1)

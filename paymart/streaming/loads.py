@@ -1,5 +1,6 @@
 """The warehouse's loads as streams: staging, the detail layer and the mart."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,19 +12,35 @@ from paymart.functions import money
 from paymart.functions.events import DONE, all_present, has_status, valid_accounts
 from paymart.functions.times import day_of
 from paymart.operators.insert_only import Audit
+from paymart.operators.joins import screened, unseen
 from paymart.plans import turnover
-from paymart.plans.detail import load_clean_rows
+from paymart.plans.detail import Intake, load_clean_rows
 from paymart.plans.rebuild import unusable_reason
 from paymart.plans.staging import EVENT_FEED, stage_lines
-from paymart.storage.maintenance import merge_rows
+from paymart.plans.turnover import DAY_AND_CURRENCY
+from paymart.session import concurrently
 from paymart.storage.scratch import Scratch
-from paymart.storage.spec import TableSpec
-from paymart.storage.table import Stamp, Table
+from paymart.storage.spec import Field, TableSpec
+from paymart.storage.table import Stamp
 from paymart.storage.warehouse import Tables, Warehouse
-from paymart.streaming.feed import StreamRun
+from paymart.streaming.run import Arrivals, StreamRun
 
+DISTINCT_EVENTS = TableSpec("distinct_events", schema.EVENTS.fields, dated_by="transaction_dt")
 WAITING_EVENTS = TableSpec(
-    "waiting_events", schema.EVENTS.fields, key=(*(link.source for link in schema.FACT_GRAIN), "status")
+    "waiting_events",
+    schema.EVENTS.fields,
+    key=(*(link.source for link in schema.FACT_GRAIN), "status"),
+)
+SEEN_PAYMENTS = TableSpec(
+    "seen_payments",
+    schema.EVENTS.fields_except("country", "status", "transaction_type"),
+    dated_by="transaction_dt",
+)
+# The mart, with the two unconverted figures from which a row can be carried on.
+RUNNING_MART = replace(
+    schema.MART,
+    name="running_global_metrics",
+    bookkeeping=(Field("native_total", money.NATIVE_TOTAL), Field("payments", schema.INTEGER)),
 )
 
 
@@ -32,9 +49,9 @@ def stream_stage_extracts(warehouse: Warehouse, lines: DataFrame, run: StreamRun
     return run.for_each_batch(lines, partial(stage_lines, warehouse, EVENT_FEED))
 
 
-def stream_dedup_events(events: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
-    """Pass on each distinct event once, however long after the first a repeat arrives."""
-    return run.append_to(events.dropDuplicates(), folder)
+def stream_dedup_events(warehouse: Warehouse, events: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Append each distinct event once, however long after the first a repeat arrives."""
+    return run.for_new_rows(events, warehouse.table(DISTINCT_EVENTS))
 
 
 def stream_detail_load(
@@ -44,61 +61,71 @@ def stream_detail_load(
 
     An event waits in a table until its operation has been queued. Unusable events are quarantined.
     """
+    waiting, key = warehouse.table(WAITING_EVENTS), list(WAITING_EVENTS.key)
+    quarantine, usable = warehouse.table(schema.QUARANTINED_EVENTS), F.col("reason").isNull()
+
+    def load_usable(due: DataFrame, stamp: Stamp) -> None:
+        load_clean_rows(warehouse, Intake(due), Audit(load_src), stamp)
+        queued = warehouse.read(schema.TRANSACTIONS).select("operation_id")
+        unqueued = due.join(screened(queued, due, ["operation_id"]), "operation_id", "left_anti")
+        waiting.replace(unqueued.dropDuplicates(key), stamp=stamp, gather=False)
 
     def load(batch: DataFrame, stamp: Stamp) -> None:
-        waiting_table, usable = warehouse.table(WAITING_EVENTS), F.col("reason").isNull()
+        # For each key, the event of the first batch that held any takes precedence.
+        held = waiting.read()
+        arrived = batch.withColumn("reason", unusable_reason())
+        is_held = [usable, *(arrived[name] == held[name] for name in key)]
         with Scratch(warehouse.spark) as scratch:
-            arrived = scratch.save(batch.withColumn("reason", unusable_reason())).rows
-            warehouse.table(schema.QUARANTINED_EVENTS).append(arrived.where(~usable), stamp)
-            # For each key, the events of the first batch that held any take precedence.
-            waiting = waiting_table.read()
-            new = arrived.where(usable).join(waiting, list(WAITING_EVENTS.key), "left_anti")
-            due = waiting.unionByName(new.drop("reason"))
-            load_clean_rows(warehouse, due, None, Audit(load_src), stamp)
-            unqueued = due.join(warehouse.read(schema.TRANSACTIONS), "operation_id", "left_anti")
-            waiting_table.replace(unqueued, stamp=stamp)
+            rows = scratch.save(
+                held.unionByName(arrived.join(held, is_held, "left_anti"), allowMissingColumns=True)
+            ).rows
+            steps = [
+                partial(quarantine.append, rows.where(~usable), stamp),
+                partial(load_usable, rows.where(usable), stamp),
+            ]
+            concurrently(warehouse.spark, steps)
 
     return run.for_each_batch(events, load)
 
 
 def stream_global_metrics(
-    mart: Table, events: DataFrame, staging: Tables, run: StreamRun
+    warehouse: Warehouse, events: DataFrame, run: StreamRun, staging: Tables | None = None
 ) -> StreamingQuery:
-    """Keep a mart current at same-day rates, publishing after each batch the days it changed."""
+    """Keep a mart current at same-day rates, publishing after each batch the days it changed.
 
-    def publish(totals: DataFrame, stamp: Stamp) -> None:
-        rates = turnover.quotes_to_base(staging.read(schema.STAGED_QUOTES).dropna())
-        rows = turnover.mart_rows(totals, rates, turnover.RateMatch.SAME_DAY)
-        merge_rows(mart, rows, schema.MART.key, stamp=stamp)
+    Rates are read anew for each batch, from the warehouse's own staging table or from `staging`.
+    """
+    seen, mart = warehouse.table(SEEN_PAYMENTS), warehouse.table(RUNNING_MART)
+    figures = ["native_total", "payments", "transactions", "senders"]
 
-    return run.for_each_update(_running_totals(events), publish)
+    def publish(new: Arrivals) -> None:
+        published = mart.read(new.days).withColumnsRenamed(
+            {"cnt_transactions": "transactions", "cnt_accounts_make_transactions": "senders"}
+        )
+        totals = (
+            published.select(*DAY_AND_CURRENCY, *figures)
+            .unionByName(_growth(new.rows, seen.read(new.days)))
+            .groupBy(DAY_AND_CURRENCY)
+            .agg(*(F.sum(name).alias(name) for name in figures))
+        )
+        quotes = (staging or warehouse).read(schema.STAGED_QUOTES, new.days).dropna()
+        rates = turnover.quotes_to_base(quotes)
+        rows = turnover.with_mart_figures(totals, rates, turnover.RateMatch.SAME_DAY)
+        mart.replace(rows, new.days, new.stamp)
 
+    completed = has_status(DONE) & valid_accounts() & all_present(schema.EVENTS.columns)
+    return run.for_new_rows(events.where(completed), seen, publish)
 
-def _running_totals(events: DataFrame) -> DataFrame:
-    """Exact daily totals of a stream.
 
-    A streaming aggregate cannot count distinct values. So each event announces its payment, its
-    operation and its sender; one deduplication passes only what is new, and that is counted.
-    """
-    identities = {
-        "payments": ["operation_id", "account_number_from", "account_number_to", "amount", "at"],
-        "transactions": ["operation_id"],
-        "senders": ["account_number_from"],
-    }
-    kind = F.col("kind")
-    masked = [
-        F.when(kind.isin([k for k in identities if name in identities[k]]), F.col(name)).alias(name)
-        for name in identities["payments"]
-    ]
-    return (
-        events.where(has_status(DONE) & valid_accounts() & all_present(schema.EVENTS.columns))
-        .withColumnsRenamed({"currency_code": "currency_from", "transaction_dt": "at"})
-        .withColumn("kind", F.explode(F.lit(list(identities))))
-        .select(day_of("at").alias("date_update"), "currency_from", kind, *masked)
-        .dropDuplicates()
-        .groupBy(turnover.DAY_AND_CURRENCY)
-        .agg(
-            money.total(money.exact("amount")).alias("native_total"),
-            *(F.count_if(kind == name).alias(name) for name in identities),
-        )
+def _growth(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What new payments add to the daily totals. An operation or sender counts once in a day."""
+    group = {"date_update": day_of("transaction_dt"), "currency_from": F.col("currency_code")}
+    new, earlier = new.withColumns(group), earlier.withColumns(group)
+    growth = new.groupBy(DAY_AND_CURRENCY).agg(
+        money.total(money.exact("amount")).alias("native_total"), F.count("*").alias("payments")
     )
+    for name, column in {"transactions": "operation_id", "senders": "account_number_from"}.items():
+        newcomers = unseen(new.select(*DAY_AND_CURRENCY, column), earlier)
+        counts = newcomers.groupBy(DAY_AND_CURRENCY).agg(F.count("*").alias(name))
+        growth = growth.unionByName(counts, allowMissingColumns=True)
+    return growth

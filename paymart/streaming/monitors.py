@@ -1,5 +1,7 @@
 """Live monitors of operations: settlement times, overdue alerts and the share that is blocked."""
 
+import math
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,24 +9,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paymart import schema
-from paymart.analytics.operations import STATUS_EVENT
-from paymart.functions.events import (
-    BLOCKED,
-    DONE,
-    QUEUED,
-    all_present,
-    first_time_with,
-    has_status,
-)
-from paymart.functions.times import day_of, each_day, epoch_micros
+from paymart.analytics.operations import STATUS_EVENT, status_events
+from paymart.functions.events import BLOCKED, DONE, QUEUED, first_time_with, has_status
+from paymart.functions.times import day_of, days_between, each_day, epoch_micros, micros_between
+from paymart.operators.joins import screened
 from paymart.storage.maintenance import merge_rows
+from paymart.storage.scratch import Scratch
 from paymart.storage.spec import Field, TableSpec
 from paymart.storage.table import Stamp
 from paymart.storage.warehouse import Warehouse
-from paymart.streaming.feed import StreamRun
+from paymart.streaming.run import Arrivals, StreamRun
 
-COMPLETIONS_SCHEMA = (
-    "operation_id string, queued_at timestamp_ntz, done_at timestamp_ntz, latency_micros bigint"
+SEEN_MILESTONES = TableSpec(
+    "seen_milestones", tuple(map(schema.EVENTS.field, STATUS_EVENT)), dated_by="transaction_dt"
+)
+COMPLETIONS = TableSpec(
+    "completions",
+    (
+        Field("operation_id", schema.TEXT),
+        Field("queued_at", schema.TIME),
+        Field("done_at", schema.TIME),
+        Field("latency_micros", schema.INTEGER),
+    ),
+    key=("operation_id", "queued_at", "done_at"),
+)
+SEEN_OUTCOMES = TableSpec(
+    "seen_outcomes",
+    (*SEEN_MILESTONES.fields, schema.EVENTS.field("country")),
+    dated_by="transaction_dt",
 )
 BLOCK_RATES = TableSpec(
     "block_rates",
@@ -52,30 +64,41 @@ OVERDUE_ALERTS = TableSpec(
     dated_by="queued_at",
 )
 # Unfinished operations whose deadline the clock has not passed yet.
-PENDING_ALERTS = TableSpec("pending_alerts", OVERDUE_ALERTS.fields)
+PENDING_ALERTS = replace(OVERDUE_ALERTS, name="pending_alerts", dated_by=None)
 
 
 def stream_completion_match(
-    events: DataFrame, folder: str, run: StreamRun, within: timedelta = timedelta(hours=24)
+    warehouse: Warehouse, events: DataFrame, run: StreamRun, within: timedelta = timedelta(hours=24)
 ) -> StreamingQuery:
     """Append each pair of a 'queued' and a timely 'done' event, whichever of them arrives first."""
+    seen, completions = warehouse.table(SEEN_MILESTONES), warehouse.table(COMPLETIONS)
+    reach = timedelta(days=math.ceil(within / timedelta(days=1)))
 
-    def times(status: str, name: str) -> DataFrame:
-        chosen = events.where(has_status(status) & all_present(STATUS_EVENT))
-        return chosen.select("operation_id", F.col("transaction_dt").alias(name)).dropDuplicates()
+    def match(new: Arrivals) -> None:
+        nearby = {day for own in new.days for day in days_between(own - reach, own + reach)}
+        earlier = screened(seen.read(nearby), new.rows, ["operation_id"])
+        completions.append(_new_pairs(new.rows, earlier, within), new.stamp, gather=False)
 
+    return run.for_new_rows(status_events(events).where(has_status(QUEUED, DONE)), seen, match)
+
+
+def _new_pairs(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+    known = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    queued, done = (
+        known.where(has_status(status))
+        .select("operation_id", "transaction_dt", "is_new")
+        .toDF("operation_id", f"{status}_at", f"{status}_is_new")
+        for status in (QUEUED, DONE)
+    )
     queued_at, done_at = F.col("queued_at"), F.col("done_at")
     latest = queued_at + F.lit(within)
     # The day is part of the join key, so an event meets only those that are near it in time.
-    possible_days = each_day(day_of("queued_at"), latest.cast("date"))
-    pairs = (
-        times(QUEUED, "queued_at")
-        .withColumn("day", possible_days)
-        .join(times(DONE, "done_at").withColumn("day", day_of("done_at")), ["operation_id", "day"])
-        .where(done_at.between(queued_at, latest))
-        .withColumn("latency_micros", epoch_micros("done_at") - epoch_micros("queued_at"))
+    return (
+        queued.withColumn("day", each_day(day_of("queued_at"), latest.cast("date")))
+        .join(done.withColumn("day", day_of("done_at")), ["operation_id", "day"])
+        .where(done_at.between(queued_at, latest) & (F.col("queued_is_new") | F.col("done_is_new")))
+        .withColumn("latency_micros", micros_between(queued_at, done_at))
     )
-    return run.append_to(pairs.drop("day"), folder)
 
 
 def stream_block_rate(
@@ -86,20 +109,24 @@ def stream_block_rate(
     slide: str = "15 minutes",
 ) -> StreamingQuery:
     """Keep the share of blocked among finished events, per country and sliding window."""
-    identity = [*STATUS_EVENT, "country"]
-    rates = (
-        events.where(has_status(DONE, BLOCKED) & all_present(identity))
-        .select(identity)
-        .dropDuplicates()
-        .groupBy(F.window("transaction_dt", length, slide).start.alias("window_start"), "country")
-        .agg(F.count("*").alias("finished"), F.count_if(has_status(BLOCKED)).alias("blocked"))
-        .withColumn("block_rate", F.col("blocked") / F.col("finished"))
-    )
+    rates = warehouse.table(BLOCK_RATES)
 
-    def update(windows: DataFrame, stamp: Stamp) -> None:
-        merge_rows(warehouse.table(BLOCK_RATES), windows, BLOCK_RATES.key, stamp=stamp)
+    def update(new: Arrivals) -> None:
+        start = F.window("transaction_dt", length, slide).start.alias("window_start")
+        growth = new.rows.groupBy(start, "country").agg(
+            F.count("*").alias("finished"), F.count_if(has_status(BLOCKED)).alias("blocked")
+        )
+        days = rates.days_of(growth)
+        windows = (
+            growth.unionByName(rates.read(days).drop("block_rate"))
+            .groupBy(*BLOCK_RATES.key)
+            .agg(F.sum("finished").alias("finished"), F.sum("blocked").alias("blocked"))
+            .withColumn("block_rate", F.col("blocked") / F.col("finished"))
+        )
+        rates.replace(windows, days, new.stamp)
 
-    return run.for_each_update(rates, update)
+    finished = events.where(has_status(DONE, BLOCKED)).dropna(subset=SEEN_OUTCOMES.columns)
+    return run.for_new_rows(finished, warehouse.table(SEEN_OUTCOMES), update)
 
 
 def stream_overdue_operations(
@@ -112,7 +139,7 @@ def stream_overdue_operations(
     """
     alerts, pending = warehouse.table(OVERDUE_ALERTS), warehouse.table(PENDING_ALERTS)
     operations = (
-        events.where(all_present(STATUS_EVENT))
+        status_events(events)
         .groupBy("operation_id")
         .agg(
             first_time_with(QUEUED).alias("queued_at"),
@@ -123,13 +150,19 @@ def stream_overdue_operations(
     )
     not_in_time = F.col("finished_at").isNull() | (F.col("finished_at") > F.col("deadline"))
 
-    def update(changed: DataFrame, stamp: Stamp) -> None:
-        seen = changed.agg(F.max("last_seen")).first()[0]
-        clock = max(seen, pending.manifest().notes.get("clock", seen))
+    def revise(changed: DataFrame, last_seen: int, stamp: Stamp) -> None:
+        clock = max(last_seen, pending.manifest().notes.get("clock", last_seen))
         passed = epoch_micros("deadline") < clock
         quiet = pending.read().join(changed, "operation_id", "left_anti")
         watched = quiet.unionByName(changed.drop("last_seen"))
         merge_rows(alerts, watched, OVERDUE_ALERTS.key, not_in_time & passed, stamp)
         pending.replace(watched.where(not_in_time & ~passed), stamp=stamp, notes={"clock": clock})
 
-    return run.for_each_update(operations, update)
+    def update(batch: DataFrame, stamp: Stamp) -> None:
+        # Saving the changed operations moves the state once, however often they are then read.
+        with Scratch(warehouse.spark) as scratch:
+            changed = scratch.save(batch, last_seen=F.max("last_seen"))
+            if changed.count:
+                revise(changed.rows, changed.figures["last_seen"], stamp)
+
+    return run.for_each_batch(operations, update, "update")

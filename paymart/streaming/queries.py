@@ -1,20 +1,22 @@
 """Each stream, fed with a snapshot in several batches and returning its final output."""
 
-import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paymart import schema
 from paymart.functions import money
 from paymart.plans.detail import as_events
-from paymart.sources import csv_lines
-from paymart.sources.snapshot import Snapshot, read_events
-from paymart.storage.files import Folder
+from paymart.sources import text_files
+from paymart.sources.snapshot import Snapshot
 from paymart.storage.scratch import new_location
 from paymart.storage.warehouse import Warehouse
 from paymart.streaming import bursts, loads, monitors
-from paymart.streaming.feed import StreamRun, replay_events
+from paymart.streaming.feed import files_per_batch, replay_events
+from paymart.streaming.run import StreamRun
 
 BATCHES = 3
 
@@ -22,9 +24,9 @@ BATCHES = 3
 def stream_stage_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The lines staged and rejected per file, after the extracts were staged as they landed."""
     warehouse, inbox, run = _open(spark)
-    csv_lines.write_lines(Snapshot(spark, folder).read(schema.EXTRACT_LINES), inbox)
-    files = len(Folder(spark, inbox).names("*/*.txt"))
-    lines = csv_lines.watch_lines(spark, inbox, max(math.ceil(files / BATCHES), 1))
+    text_files.write_lines(Snapshot(spark, folder).read(schema.EXTRACT_LINES), inbox)
+    batch_size = files_per_batch(text_files.read_lines(spark, inbox), BATCHES)
+    lines = text_files.watch_lines(spark, inbox, batch_size)
     loads.stream_stage_extracts(warehouse, lines, run).awaitTermination()
     return (
         warehouse.read(schema.STAGED_EVENTS)
@@ -40,54 +42,39 @@ def stream_stage_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct source event once, although the feed repeats rows."""
-    warehouse, events, run = _replay(spark, folder)
-    output = f"{warehouse.root}/distinct_events"
-    loads.stream_dedup_events(events, output, run).awaitTermination()
-    return spark.read.schema(schema.EVENTS.schema).parquet(output)
+    return _replay(spark, folder, loads.stream_dedup_events).read(loads.DISTINCT_EVENTS)
 
 
 def stream_detail_load(spark: SparkSession, folder: str) -> DataFrame:
     """The facts of a warehouse that was loaded continuously, in natural values."""
-    warehouse, events, run = _replay(spark, folder)
-    loads.stream_detail_load(warehouse, events, run).awaitTermination()
+    warehouse = _replay(spark, folder, loads.stream_detail_load)
     return as_events(warehouse.read(schema.FACTS), warehouse)
 
 
 def stream_global_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """A daily mart that was kept current, and restated where events came late."""
-    warehouse, events, run = _replay(spark, folder)
-    mart = warehouse.table(schema.MART)
-    loads.stream_global_metrics(mart, events, Snapshot(spark, folder), run).awaitTermination()
-    return mart.read()
+    start = partial(loads.stream_global_metrics, staging=Snapshot(spark, folder))
+    return _replay(spark, folder, start).read(loads.RUNNING_MART).select(schema.MART.columns)
 
 
 def stream_completion_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each completion paired with the queueing of its operation up to a day before."""
-    warehouse, events, run = _replay(spark, folder)
-    output = f"{warehouse.root}/completions"
-    monitors.stream_completion_match(events, output, run).awaitTermination()
-    return spark.read.schema(monitors.COMPLETIONS_SCHEMA).parquet(output)
+    return _replay(spark, folder, monitors.stream_completion_match).read(monitors.COMPLETIONS)
 
 
 def stream_overdue_operations(spark: SparkSession, folder: str) -> DataFrame:
     """The standing alerts for operations not finished within an hour of being queued."""
-    warehouse, events, run = _replay(spark, folder)
-    monitors.stream_overdue_operations(warehouse, events, run).awaitTermination()
-    return warehouse.read(monitors.OVERDUE_ALERTS)
+    return _replay(spark, folder, monitors.stream_overdue_operations).read(monitors.OVERDUE_ALERTS)
 
 
 def stream_block_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The share of blocked operations per country, in overlapping one-hour windows."""
-    warehouse, events, run = _replay(spark, folder)
-    monitors.stream_block_rate(warehouse, events, run).awaitTermination()
-    return warehouse.read(monitors.BLOCK_RATES)
+    return _replay(spark, folder, monitors.stream_block_rate).read(monitors.BLOCK_RATES)
 
 
 def stream_sender_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Each sender's bursts of submissions, for abuse monitoring."""
-    warehouse, events, run = _replay(spark, folder)
-    bursts.stream_sender_bursts(warehouse, events, run).awaitTermination()
-    return warehouse.read(bursts.BURSTS)
+    return _replay(spark, folder, bursts.stream_sender_bursts).read(bursts.BURSTS)
 
 
 def _open(spark: SparkSession) -> tuple[Warehouse, str, StreamRun]:
@@ -95,6 +82,13 @@ def _open(spark: SparkSession) -> tuple[Warehouse, str, StreamRun]:
     return Warehouse(spark, root), f"{root}/inbox", StreamRun(f"{root}/checkpoint")
 
 
-def _replay(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame, StreamRun]:
+def _replay(
+    spark: SparkSession,
+    folder: str,
+    start: Callable[[Warehouse, DataFrame, StreamRun], StreamingQuery],
+) -> Warehouse:
+    """Feed the snapshot's events to a stream, and return the new warehouse that it wrote to."""
     warehouse, inbox, run = _open(spark)
-    return warehouse, replay_events(read_events(spark, folder), inbox, BATCHES), run
+    events = replay_events(spark, Snapshot(spark, folder).location(schema.EVENTS), inbox, BATCHES)
+    start(warehouse, events, run).awaitTermination()
+    return warehouse

@@ -1,11 +1,24 @@
 import os
+from collections.abc import Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from paymart import limits
 from paymart.session import build_session
+from paymart.storage.table import Table
 from paymart.storage.warehouse import Warehouse
 
+# With these, a few rows take the paths that are meant for huge tables and hot keys.
+AS_IF_LARGE = {
+    limits.BROADCAST_ROWS.setting: "0",
+    limits.HOT_GROUP_ROWS.setting: "10",
+    limits.LARGE_TABLE_BYTES.setting: "100",
+    limits.SMALL_TABLE_BYTES.setting: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +34,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -30,6 +43,56 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
+    """The snapshot on which whole queries are checked."""
+    return str(data_dir / "sf0.01")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure) -> None:
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture
+def stopping_before():
+    """Gives a block that is stopped where it would first change the rows of the named table."""
+
+    @contextmanager
+    def block(table_name: str):
+        publish = Table.publish
+
+        def publish_or_stop(table, base, **change):
+            if table.spec.name == table_name and change:
+                raise RuntimeError("stopped by the test")
+            return publish(table, base, **change)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Table, "publish", publish_or_stop)
+            with pytest.raises(Exception, match="stopped by the test"):
+                yield
+
+    return block
