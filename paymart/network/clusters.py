@@ -15,13 +15,16 @@ def account_clusters(links: DataFrame) -> DataFrame:
     logarithmic number of iterations, each smaller than the last.
     """
     with Scratch(links.sparkSession) as scratch:
-        edges, merges = links.select("source", "target"), []
-        while True:
-            merges.append(scratch.save(_merge_targets(edges)).rows)
-            contracted = scratch.save(_contract(edges, merges[-1]))
-            if not contracted.count:
-                return name_groups(_follow(merges), ["level", "merged"], "cluster")
-            edges = contracted.rows
+        edges, merges = scratch.save(_undirected(links, "source", "target")), []
+        while edges.count or not merges:
+            merges.append(scratch.save(_merge_targets(edges.rows)).rows)
+            edges = scratch.save(_contract(edges.rows, merges[-1]))
+        return name_groups(_follow(merges), ["level", "merged"], "cluster")
+
+
+def _undirected(rows: DataFrame, one: str, other: str) -> DataFrame:
+    ends = F.least(one, other).alias("source"), F.greatest(one, other).alias("target")
+    return rows.where(F.col(one) != F.col(other)).select(*ends).distinct()
 
 
 def _merge_targets(edges: DataFrame) -> DataFrame:
@@ -32,13 +35,8 @@ def _merge_targets(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    return (
-        edges.join(merges.toDF("source", "one"), "source")
-        .join(merges.toDF("target", "other"), "target")
-        .where(F.col("one") != F.col("other"))
-        .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
-        .distinct()
-    )
+    sources, targets = merges.toDF("source", "one"), merges.toDF("target", "other")
+    return _undirected(edges.join(sources, "source").join(targets, "target"), "one", "other")
 
 
 def _follow(merges: list[DataFrame], level: int = 0) -> DataFrame:

@@ -62,9 +62,9 @@ def read_extracts(spark: SparkSession, folder: str, multi_line: bool = True) ->
 
     If no record spans lines, turn `multi_line` off: the files are then split and need no parsing.
     """
-    if not multi_line:
-        lines = spark.read.schema("line string, extract_day date").text(folder, lineSep="\n")
-        return lines.select("extract_day", "line")
+    lines = spark.read.text(folder, lineSep="\n")
+    if not multi_line and "extract_day" in lines.columns:
+        return lines.select(F.col("extract_day").cast("date"), F.col("value").alias("line"))
     texts = ", ".join([*(f"{name} string" for name in schema.EVENTS.columns), "extract_day date"])
     fields = spark.read.csv(folder, texts, escape='"', multiLine=True, lineSep="\n")
     return fields.select("extract_day", _record().alias("line"))

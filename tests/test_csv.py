@@ -149,6 +149,13 @@ def test_text_is_quoted_only_where_it_must_be(spark, tmp_path, country, field):
     assert listed(read) == [(october(1), record)]
 
 
+def test_nothing_is_written_for_days_without_rows(spark, tmp_path):
+    runs = DailyRuns(october(5), october(6))
+    assert csv_export.export_events(frame(spark, [PARSED]), str(tmp_path), runs).records == 0
+    assert extracts_in(tmp_path) == {}
+    assert csv_export.read_extracts(spark, str(tmp_path), multi_line=False).isEmpty()
+
+
 def test_exporting_a_day_again_replaces_only_that_day(spark, tmp_path):
     first = frame(spark, [event("old", "done", "01 08:00"), event("kept", "done", "02 08:00")])
     csv_export.export_events(first, str(tmp_path), DailyRuns(october(1), october(2)))
