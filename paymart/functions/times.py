@@ -1,5 +1,6 @@
 """Calendar arithmetic on zoneless timestamps. Nothing here depends on the session's time zone."""
 
+import math
 from collections.abc import Collection
 from datetime import date, timedelta
 
@@ -18,6 +19,15 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def days_around(
+    days: Collection[date], before: timedelta, after: timedelta = timedelta(0)
+) -> list[date]:
+    """The days that hold any time from `before` ahead of one of the days to `after` past it."""
+    back, forth = (math.ceil(reach / timedelta(days=1)) for reach in (before, after))
+    ordinals = {day.toordinal() + offset for day in days for offset in range(-back, forth + 1)}
+    return [date.fromordinal(day) for day in sorted(ordinals) if 1 <= day <= date.max.toordinal()]
+
+
 def each_day(first: Column | date, last: Column | date) -> Column:
     """Generate one row per day from `first` through `last`, and none if `last` is earlier."""
     first, last = F.lit(first), F.lit(last)

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MEBIBYTE = 2**20
 
@@ -17,15 +17,31 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# Rates are broadcast while the files of their table are no larger than this.
+# A table up to this size may be broadcast, and has no day too large for one task.
 SMALL_TABLE_BYTES = Limit("spark.paymart.smallTableBytes", 16 * MEBIBYTE)
 # Rows that a job has counted, such as the frontier of a search, are broadcast up to this number.
 BROADCAST_ROWS = Limit("spark.paymart.broadcastRows", 250_000)
 # A stored table above this size is thinned out by a Bloom filter before it is joined to a batch.
-LARGE_TABLE_BYTES = Limit("spark.paymart.largeTableBytes", 256 * MEBIBYTE)
+# For a batch of several million keys, it must be that many times as large.
+LARGE_TABLE_BYTES = Limit("spark.paymart.largeTableBytes", 128 * MEBIBYTE)
 # The most 64-bit words of such a filter, which bounds its broadcast whatever the batch.
 FILTER_WORDS = Limit("spark.paymart.filterWords", 4_000_000)
 # A group with about this many rows is spread over several tasks.
 HOT_GROUP_ROWS = Limit("spark.paymart.hotGroupRows", 50_000)
 
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from files that one task could easily hold."""
+    return _size_in_bytes(rows) <= SMALL_TABLE_BYTES.of(rows.sparkSession)
+
+
+def is_large(table: DataFrame, times: float = 1) -> bool:
+    """Whether a table, as read from its files, is worth extra steps to avoid shuffling it."""
+    return _size_in_bytes(table) > times * LARGE_TABLE_BYTES.of(table.sparkSession)
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` prints: that of the files, or after a join far more."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,18 +1,24 @@
 """Behavioural segments of senders."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.events import DONE, fact_has_status
+from paymart.session import concurrently
 from paymart.storage.scratch import save
 
 FIGURES = ("payments", "receivers", "mean_size")
 
 
-def segment_senders(facts: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Cluster senders by activity, reach and payment size, with k-means on standardised logs."""
+def segment_senders(facts: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+    """Cluster senders by activity, reach and payment size, with k-means on standardised logs.
+
+    A single run can spend a segment on one outlier, so the tightest of several starts is kept.
+    """
     profiles = (
         facts.where(fact_has_status(DONE))
         .groupBy(F.col("account_from").alias("account_id"))
@@ -32,5 +38,10 @@ def segment_senders(facts: DataFrame, segments: int = 5, seed: int = 0) -> DataF
         for name, (mean, deviation) in senders.figures.items()
     ]
     points = senders.rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
-    return learner.fit(points).transform(points).drop("features")
+    learners = [
+        KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
+        for seed in range(starts)
+    ]
+    models = concurrently(facts.sparkSession, [partial(each.fit, points) for each in learners])
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")

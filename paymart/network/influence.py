@@ -1,10 +1,12 @@
 """Weighted PageRank over the payment links."""
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.storage.scratch import Scratch, save
+from paymart.limits import BROADCAST_ROWS
+from paymart.operators.joins import broadcast_if_few
+from paymart.storage.scratch import Saved, Scratch, save
 
 LINKS_PER_SHARD = 10_000
 SHARD = ["source", "shard"]
@@ -20,35 +22,46 @@ def account_influence(
 
     A link weighs as much as its distinct operations. The links are partitioned once and stay
     where they are; only the scores move. A busy sender's links are dealt into shards, and each
-    shard gets a copy of its score.
+    shard gets a copy of its score. If there are few enough scores to broadcast, the links are
+    partitioned by receiver instead, and an iteration needs no shuffle at all.
     """
     spark = payments.sparkSession
-    weights = payments.dropna(subset="operation_id").groupBy("source", "target")
+    pairs = payments.dropna(subset="operation_id").groupBy("source", "target")
     with Scratch(spark) as scratch:
-        weights = scratch.save(weights.agg(F.count_distinct("operation_id").alias("weight"))).rows
-        accounts = save(_accounts(weights, links_per_shard))
+        weights = scratch.save(pairs.agg(F.count_distinct("operation_id").alias("weight"))).rows
+        accounts = scratch.save(_accounts(weights, links_per_shard))
+        layout = ["account"] if accounts.count <= BROADCAST_ROWS.of(spark) else SHARD
+        # The cache is filled from saved rows, so a lost executor's part is simply read again.
         links = scratch.save(_sharded_links(weights, accounts.rows)).rows
-        links = links.repartition(*SHARD).sortWithinPartitions(*SHARD)
+        links = links.repartition(*layout).sortWithinPartitions(*layout)
         links.persist(StorageLevel.MEMORY_AND_DISK)
-        # A score is what the account receives over links plus `base`, which is the same for all:
-        # an equal part of the restarts and of what accounts without outgoing links hold.
-        received = accounts.rows.select("account", "shards", F.lit(0.0).alias("received"))
-        base = equal_part = 1 / max(accounts.count, 1)
-        passed_on = F.coalesce(F.sum("received"), F.lit(0.0))
         try:
-            for _ in range(iterations):
-                step = scratch.save(_pass_on(links, received, base, damping), passed_on=passed_on)
-                received, base = step.rows, (1 - step.figures["passed_on"]) * equal_part
+            return save(_scores(accounts, links, iterations, damping, scratch)).rows
         finally:
             links.unpersist()
-        scores = accounts.rows.join(received, "account", "left").select(
-            F.col("account").alias("account_number"), _score(base).alias("score")
-        )
-        return save(scores).rows
 
 
-def _score(base: float) -> Column:
-    return F.coalesce("received", F.lit(0.0)) + base
+def _scores(
+    accounts: Saved, links: DataFrame, iterations: int, damping: float, scratch: Scratch
+) -> DataFrame:
+    """A score is what the account `received` over links plus a `base` that is the same for all.
+
+    The base is an equal part of the restarts and of what accounts without outgoing links hold. It
+    is kept out of the pass over the links, which can then reuse one piece of generated code.
+    """
+    received = accounts.rows.select("account", "shards", F.lit(0.0).alias("received"))
+    base = equal_part = 1 / max(accounts.count, 1)
+    for _ in range(iterations):
+        inflow = (F.col("passed_on") + F.col("shares") * base) * damping
+        step = scratch.save(
+            _pass_on(links, broadcast_if_few(received, accounts.count)),
+            inflow=F.coalesce(F.sum(inflow), F.lit(0.0)),
+        )
+        received = step.rows.select("account", "shards", inflow.alias("received"))
+        base = (1 - step.figures["inflow"]) * equal_part
+    score = F.coalesce("received", F.lit(0.0)) + base
+    scores = accounts.rows.join(received, "account", "left").select("account", score)
+    return scores.toDF("account_number", "score")
 
 
 def _accounts(weights: DataFrame, links_per_shard: int) -> DataFrame:
@@ -74,11 +87,12 @@ def _sharded_links(weights: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _pass_on(links: DataFrame, received: DataFrame, base: float, damping: float) -> DataFrame:
+def _pass_on(links: DataFrame, received: DataFrame) -> DataFrame:
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     senders = received.select(F.col("account").alias("source"), shard, "received")
+    passed_on = F.coalesce("received", F.lit(0.0)) * F.col("share")
     return (
         links.join(senders, SHARD, "left")
         .groupBy("account", "shards")
-        .agg((F.sum(_score(base) * F.col("share")) * damping).alias("received"))
+        .agg(F.sum(passed_on).alias("passed_on"), F.sum("share").alias("shares"))
     )

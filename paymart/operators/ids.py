@@ -23,7 +23,7 @@ def with_unique_ids(
 
     Among a billion keys two hashes are likely to collide. Hashing those keys again with a counter
     keeps ids unique without losing the row or blocking every later load. The new rows must be
-    saved and have distinct keys.
+    saved and have distinct keys. If no id is shared, the very same DataFrame is returned.
     """
     unchecked = rows
     for attempt in count(1):

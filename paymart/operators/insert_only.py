@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.functions.keys import hash_key
+from paymart.limits import is_large
 from paymart.operators.ids import with_unique_ids
-from paymart.operators.joins import is_large, screened
+from paymart.operators.joins import screened
 from paymart.operators.lookup import grouped_with_ids
 from paymart.operators.runs import DailyRuns, Outcome, known_on
 from paymart.storage.scratch import Saved, Scratch
@@ -87,8 +88,9 @@ class InsertOnly:
             if set(loaded) & set(candidates.figures["days_with_news"]):
                 is_first = F.col("load_day").isin(loaded) & ~_offered_in(loaded)
                 new = candidates.rows.where(is_first & ~F.col("is_stored"))
-                new = new.withColumn("load_range", F.lit(runs.label))
-                added = self._append(new, stored, scratch, many_days=len(runs.days_read) > 2)
+                new = new.withColumns({**self.audit.columns(), "load_range": F.lit(runs.label)})
+                gather = self._is_split_by_event_date and len(runs.days_read) > 2
+                added = self.table.append(with_unique_ids(new, stored, spec, scratch), None, gather)
         for day, reason in failures.items():
             log.warning("%s: the run of %s failed: %s", spec.name, day, reason)
         log.info("%s: %d rows added by %d runs", spec.name, added, len(loaded))
@@ -100,15 +102,30 @@ class InsertOnly:
         Where rows with one key differ, the earliest wins, then the one with the smallest measures.
         The rows must already satisfy the table's null and width constraints.
         """
-        if self.table.ensure().manifest().has(stamp):
+        table, spec, base = self.table, self.table.spec, self.table.ensure().manifest()
+        if base.has(stamp):
             return 0
-        spec, stored = self.table.spec, self.table.read()
-        with Scratch(self.table.spark) as scratch:
+        stored = table.read()
+        with Scratch(table.spark) as scratch:
             chosen = self._one_per_key(offers, _first_attributes(spec), stored, scratch)
             stored_keys = screened(stored.select(*spec.key), chosen, spec.key)
-            unstored = _join_on_key(chosen, stored_keys, spec, "left_anti")
-            new = scratch.save(unstored.select(_new_id(spec), *chosen.columns))
-            return self._append(new.rows, stored, scratch, stamp=stamp) if new.count else 0
+            new = _join_on_key(chosen, stored_keys, spec, "left_anti")
+            new = new.withColumns({spec.id: hash_key(*spec.key), **self.audit.columns()})
+            # Ids are checked on the written files, which are replaced only if two ids collide.
+            written = table.write_aside(new, gather=self._is_split_by_event_date)
+            if not written.row_count:
+                return 0
+            draft = table.scan(written.partitions)
+            if (unique := with_unique_ids(draft, stored, spec, scratch)) is not draft:
+                outdated, written = written, table.write_aside(unique, gather=False)
+                outdated.folder.discard()
+        table.publish(base, add=written.partitions, stamps=[stamp])
+        return written.row_count
+
+    @property
+    def _is_split_by_event_date(self) -> bool:
+        """Only facts are. All new rows of a dimension share the folder of the load date."""
+        return self.table.spec not in schema.DIMENSIONS
 
     def _one_per_key(
         self,
@@ -124,19 +141,6 @@ class InsertOnly:
         rows = grouped_with_ids(offers, self.dimensions, spec.foreign_keys, by, aggregates, runs)
         return scratch.save(rows).rows if is_large(stored) else rows
 
-    def _append(
-        self,
-        new: DataFrame,
-        stored: DataFrame,
-        scratch: Scratch,
-        many_days: bool = True,
-        stamp: Stamp | None = None,
-    ) -> int:
-        spec = self.table.spec
-        rows = with_unique_ids(new, stored, spec, scratch).withColumns(self.audit.columns())
-        # All new rows of a dimension share one folder, that of the load date.
-        return self.table.append(rows, stamp, gather=many_days and spec not in schema.DIMENSIONS)
-
 
 def _agreed_attributes(spec: TableSpec) -> list[Column]:
     """Aggregates: the attributes of a key, and a `conflict` if its rows lack one or differ."""
@@ -150,18 +154,14 @@ def _agreed_attributes(spec: TableSpec) -> list[Column]:
 
 
 def _first_attributes(spec: TableSpec) -> list[Column]:
-    """Aggregates: the attributes of a key's first row by time, then measures, then references."""
-    references = [link.column for link in spec.foreign_keys]
+    """Aggregates: the attributes of a key's first row by time, then measures, then ids."""
+    ids = [link.column for link in spec.foreign_keys]
     order = sorted(
-        spec.attributes, key=lambda name: (spec.field(name).type != schema.TIME, name in references)
+        spec.attributes, key=lambda name: (spec.field(name).type != schema.TIME, name in ids)
     )
     return [F.min(F.struct(*order))[name].alias(name) for name in order]
 
 
-def _new_id(spec: TableSpec) -> Column:
-    return hash_key(*spec.key).alias(spec.id)
-
-
 def _match_columns(spec: TableSpec) -> list[str]:
     return [f"{name}_or_null" if spec.field(name).nullable else name for name in spec.key]
 
@@ -197,7 +197,7 @@ def _save_candidates(
         .where(~(is_stored & known_on("load_day")))
         .withColumn("fault", F.coalesce(spec.violation(*spec.key), "conflict"))
         .select(
-            _new_id(spec),
+            hash_key(*spec.key).alias(spec.id),
             *spec.key,
             *spec.attributes,
             "load_day",

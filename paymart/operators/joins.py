@@ -6,26 +6,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.limits import BROADCAST_ROWS, FILTER_WORDS, LARGE_TABLE_BYTES, SMALL_TABLE_BYTES
+from paymart.limits import BROADCAST_ROWS, FILTER_WORDS, is_large, is_small
 from paymart.operators.bloom import BloomFilter
 
 # A filter that is fuller than this passes over a quarter of the rows that it should stop.
 MOST_KEYS_PER_WORD = 16
 
 
-def is_large(table: DataFrame) -> bool:
-    """Whether a table, as read from its files, is worth extra steps to avoid shuffling it."""
-    return _size_in_bytes(table) > LARGE_TABLE_BYTES.of(table.sparkSession)
-
-
 def broadcast_if_small(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Broadcast rows if the table that they were selected from is small; else leave it to Spark.
 
     Spark overestimates rows that have been through a join. It would find them small only after it
     has begun to shuffle the other side.
     """
-    is_small = _size_in_bytes(source) <= SMALL_TABLE_BYTES.of(source.sparkSession)
-    return F.broadcast(rows) if is_small else rows
+    return F.broadcast(rows) if is_small(source) else rows
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -37,14 +31,14 @@ def screened(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFra
     """The rows of a stored table that may match a batch in the columns `on`, and some others.
 
     A load joins a day to years of history. Screening the history with a Bloom filter of the batch
-    turns its shuffle into a scan. A small table, or one that meets a batch too big for the filter,
-    is returned whole. The batch is read twice, so it should come straight from files.
+    turns its shuffle into a scan. The table is returned whole if it is not much larger than the
+    batch, or the batch is too big for the filter. The batch is read twice, so it should be cheap.
     """
     if not is_large(history):
         return history
     keys = batch.select(*(F.col(name).cast(history.schema[name].dataType) for name in on))
     key_count, most_words = keys.count(), FILTER_WORDS.of(history.sparkSession)
-    if key_count > most_words * MOST_KEYS_PER_WORD:
+    if key_count > most_words * MOST_KEYS_PER_WORD or not is_large(history, key_count / 1e6):
         return history
     known = BloomFilter.of(keys, on, min(key_count + 1, most_words))
     return replace(known, words=F.broadcast(known.words)).keep(history, on)
@@ -64,8 +58,3 @@ def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-
-def _size_in_bytes(table: DataFrame) -> int:
-    """The size that `explain("cost")` prints. For a scan it is that of the files."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

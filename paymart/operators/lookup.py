@@ -11,7 +11,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.operators.joins import is_large, screened
+from paymart.limits import is_large
+from paymart.operators.joins import screened
 from paymart.operators.runs import DailyRuns, known_on
 from paymart.storage.spec import ForeignKey
 from paymart.storage.warehouse import Tables

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paymart.limits import SHUFFLE_PARTITIONS
+from paymart.limits import SHUFFLE_PARTITIONS, is_large
 from paymart.operators.skew import Transform, split_hot_groups
 from paymart.storage.scratch import save
 
@@ -150,6 +150,8 @@ def with_earlier_sums(
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the slices are saved before anything relies on them.
     # There are more slices than tasks because they are later dealt out to tasks by hash.
-    slices = 4 * SHUFFLE_PARTITIONS.of(rows.sparkSession)
-    ranged = rows.repartitionByRange(slices, *keys, *order)
+    tasks = SHUFFLE_PARTITIONS.of(rows.sparkSession)
+    if not is_large(rows):
+        tasks = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    ranged = rows.repartitionByRange(4 * tasks, *keys, *order)
     return save(ranged.withColumn("slice", F.spark_partition_id())).rows

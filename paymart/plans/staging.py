@@ -175,8 +175,8 @@ def _stage_files(warehouse: Warehouse, feed: Feed, location: str) -> LineCounts:
 def _append_runs(table: Table, rows: DataFrame, runs: DailyRuns, stamps: dict[date, Stamp]) -> None:
     base = table.manifest()
     if due := {day: stamp for day, stamp in stamps.items() if not base.has(stamp)}:
-        added, _ = table.write_aside(runs.assign(rows, "transaction_dt", only=due))
-        table.publish(base, add=added, notes=due.values())
+        written = table.write_aside(runs.assign(rows, "transaction_dt", only=due))
+        table.publish(base, add=written.partitions, stamps=due.values())
 
 
 def _empty_text_as_null() -> dict[str, Column]:

@@ -10,7 +10,7 @@ from paymart import schema
 from paymart.functions import money
 from paymart.functions.events import QUEUED, all_present, has_status, valid_accounts
 from paymart.functions.times import day_of, midnight
-from paymart.operators.joins import is_large
+from paymart.limits import is_large
 from paymart.operators.lookup import with_ids
 from paymart.operators.skew import summarise_groups
 from paymart.plans import turnover

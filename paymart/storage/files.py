@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,18 +44,21 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name}")
 
+    def date_in_name_order(self, pattern: str) -> None:
+        """Give the matching files ascending modification times, where the file system can."""
+        entries, now = self._fs.globStatus(self._child(pattern)), int(time.time())
+        for second, entry in enumerate(entries, now - len(entries)):
+            self._fs.setTimes(entry.getPath(), second * 1000, -1)
+
     def _child(self, name: str):
         return self._to_path(self._path, name)
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder below `parent` that is removed when its `with` block ends."""
-
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/temporary-{uuid4().hex}")
+class NewFolder(Folder):
+    """A folder below `parent` with a new, unique name. Only such a folder is ever removed."""
 
-    def __enter__(self):
-        return self
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        super().__init__(spark, f"{parent}/{prefix}{uuid4().hex}")
 
-    def __exit__(self, *error) -> None:
+    def discard(self) -> None:
         self._fs.delete(self._path, True)

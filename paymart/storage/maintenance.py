@@ -68,7 +68,7 @@ def finish_swap(left: Table, right: Table) -> list[str] | None:
     base, stamp = right.manifest(), Stamp(f"swap with {left.location}", swap.sequence)
     if base.has(stamp):
         return None
-    right.publish(base, add=swap.given, remove=swap.taken, notes=[stamp])
+    right.publish(base, add=swap.given, remove=swap.taken, stamps=[stamp])
     return swap.days
 
 
@@ -90,8 +90,8 @@ def _exchange(
     left: Table, right: Table, days: list[str], given: list[Partition], taken: list[Partition]
 ) -> None:
     base = left.manifest()
-    note = (f"swap to {right.location}", _Swap(base.version, days, given, taken))
-    left.publish(base, add=taken, remove=given, notes=[note])
+    note = {f"swap to {right.location}": _Swap(base.version, days, given, taken)}
+    left.publish(base, add=taken, remove=given, notes=note)
     finish_swap(left, right)
 
 
@@ -131,7 +131,7 @@ def compact_by_age(
     periods = [F.substring(day, 1, length) for length in PERIOD_LENGTHS.values()]
     group_of_row = F.coalesce(*(F.when(period.isin(due), period) for period in periods))
     old = [partition for group in due for partition in members[group]]
-    new, _ = table.write_aside(table.scan(old), group_of_row)
+    new = table.write_aside(table.scan(old), group_of_row).partitions
     table.publish(base, add=new, remove=old)
     return due
 

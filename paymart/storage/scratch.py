@@ -6,13 +6,13 @@ has a measured size, so Spark broadcasts it in a later join only if it really is
 
 import tempfile
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.storage.files import TemporaryFolder
+from paymart.storage.files import NewFolder
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,19 @@ def save(rows: DataFrame, **figures: Column) -> Saved:
     return _save_at(rows.sparkSession, new_location(rows.sparkSession, "saved"), rows, figures)
 
 
-class Scratch(TemporaryFolder):
+class Scratch(NewFolder):
     """Holds the intermediate results of one job until its `with` block ends."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, shared_folder(spark))
+        super().__init__(spark, shared_folder(spark), "scratch-")
         self._spark = spark
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
     def save(self, rows: DataFrame, **figures: Column) -> Saved:
         """Like `save`, for rows that are not read after the block."""
         return _save_at(self._spark, f"{self.location}/{uuid4().hex}", rows, figures)

@@ -13,14 +13,14 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any, NamedTuple, Self
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.functions.times import day_of, days_between, on_days
+from paymart.limits import is_small
 from paymart.session import default_settings
-from paymart.storage.files import Folder
+from paymart.storage.files import Folder, NewFolder
 from paymart.storage.spec import Field, TableSpec
 
 Days = Collection[date | None]
@@ -56,9 +56,11 @@ class Partition(NamedTuple):
         return [day for day in whole_year if day.isoformat().startswith(self.period)]
 
 
-class Written(NamedTuple):
-    """Folders that are complete but not yet part of a table, and the number of rows in them."""
+@dataclass(frozen=True)
+class Written:
+    """A write that is complete but not yet part of a table."""
 
+    folder: NewFolder
     partitions: list[Partition]
     row_count: int
 
@@ -101,15 +103,19 @@ class Table:
         self.spec = spec
         self._manifests = Folder(spark, f"{location}/{MANIFESTS}")
         self.location = self._manifests.location.removesuffix(f"/{MANIFESTS}")
+        self._last_seen = Manifest()
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The current version, or an earlier one. Version 0 is the table before it exists."""
-        name = self._manifests.last_name("*.json") if version is None else _file_name(version)
-        if name is None or version == 0:
-            return Manifest()
-        stored = json.loads(self._manifests.read_text(name))
-        partitions = tuple(Partition(*partition) for partition in stored["partitions"])
-        return Manifest(stored["version"], partitions, stored["notes"])
+        if version is None:
+            version = int((self._manifests.last_name("*.json") or "0").removesuffix(".json"))
+        # A version never changes, so the one last read or written need not be read again.
+        manifest = self._last_seen if version else Manifest()
+        if manifest.version != version:
+            stored = json.loads(self._manifests.read_text(_file_name(version)))
+            partitions = tuple(Partition(*partition) for partition in stored["partitions"])
+            manifest = self._last_seen = Manifest(version, partitions, stored["notes"])
+        return manifest
 
     def ensure(self) -> Self:
         """Create the table, empty, if it is absent. Any write does so too."""
@@ -138,9 +144,9 @@ class Table:
         base = self.manifest()
         if base.has(stamp):
             return 0
-        added, count = self.write_aside(rows, gather=gather)
-        self.publish(base, add=added, notes=[stamp] if stamp else [])
-        return count
+        written = self.write_aside(rows, gather=gather)
+        self.publish(base, add=written.partitions, stamps=[stamp])
+        return written.row_count
 
     def replace(
         self,
@@ -154,12 +160,12 @@ class Table:
         if self.manifest().has(stamp):
             return 0
         base = self.manifest() if days is None else self.isolate(days)
-        added, count = self.write_aside(rows, gather=gather)
+        written = self.write_aside(rows, gather=gather)
+        added = written.partitions
         if Manifest(partitions=tuple(added)).covering(days) != added:
             raise ValueError(f"rows for {self.spec.name} lie outside the days to replace")
-        all_notes = [*(notes or {}).items(), *([stamp] if stamp else [])]
-        self.publish(base, add=added, remove=base.covering(days), notes=all_notes)
-        return count
+        self.publish(base, add=added, remove=base.covering(days), stamps=[stamp], notes=notes)
+        return written.row_count
 
     def isolate(self, days: Days) -> Manifest:
         """Split the months and years that hold any of the days back into daily folders."""
@@ -167,7 +173,7 @@ class Table:
         groups = [partition for partition in base.covering(days) if partition.is_group]
         if not groups:
             return base
-        daily, _ = self.write_aside(self.scan(groups))
+        daily = self.write_aside(self.scan(groups)).partitions
         return self.publish(base, add=daily, remove=groups)
 
     def scan(self, partitions: Collection[Partition]) -> DataFrame:
@@ -186,30 +192,34 @@ class Table:
         `period` names each row's folder if that is not its day. Turning `gather` off saves the
         shuffle that keeps files large, for rows that fill their tasks and fall on a day or two.
         """
-        spec = self.spec
-        target = Folder(self.spark, f"{self.location}/data/{uuid4().hex}")
+        spec, target = self.spec, NewFolder(self.spark, f"{self.location}/data")
         absent = [column for column in spec.bookkeeping if column.name not in rows.columns]
         rows = self._conform(rows, absent)
         split_by = [spec.partition_name] if spec.dated_by else []
         if split_by:
             period = day_of(spec.dated_by) if period is None else period
             rows = rows.withColumn(spec.partition_name, period)
-        if spec.small_days:
+        if spec.small_days or (gather and split_by and is_small(rows)):
+            # Opening a file per day is then most of the work, and all cores should share it.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *split_by)
         elif gather:
             # Rebalancing gathers small days into one task and spreads a large day over many.
             rows = rows.hint("rebalance", *split_by)
-        written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
+        observed = Observation()
+        rows = rows.observe(observed, F.count("*").alias("rows"))
         if spec.sorted_by:
             rows = rows.sortWithinPartitions(*split_by, *spec.sorted_by)
         rows.write.partitionBy(*split_by).parquet(target.location)
 
-        count = written.get["rows"]
-        if not split_by:
-            return Written([Partition(UNDATED, target.location)] if count else [], count)
-        folders = target.paths(f"{spec.partition_name}=*")
-        return Written([Partition(path.rpartition("=")[2], path) for path in folders], count)
+        count = observed.get["rows"]
+        if split_by:
+            folders = target.paths(f"{spec.partition_name}=*")
+            partitions = [Partition(path.rpartition("=")[2], path) for path in folders]
+        else:
+            partitions = [Partition(UNDATED, target.location)] if count else []
+        if not partitions:
+            target.discard()
+        return Written(target, partitions, count)
 
     def written_folders(self) -> list[str]:
         """Every data folder below the table's location, whether or not a version lists it."""
@@ -223,12 +233,15 @@ class Table:
         base: Manifest,
         add: Iterable[Partition] = (),
         remove: Iterable[Partition] = (),
-        notes: Iterable[tuple[str, Any]] = (),
+        stamps: Iterable[Stamp | None] = (),
+        notes: Mapping[str, Any] | None = None,
     ) -> Manifest:
         """Write the version after `base`. Raises FileExistsError if another writer already has."""
         partitions = tuple(sorted(set(base.partitions).difference(remove).union(add)))
-        manifest = Manifest(base.version + 1, partitions, base.notes | dict(notes))
+        all_notes = {**base.notes, **dict(filter(None, stamps)), **(notes or {})}
+        manifest = Manifest(base.version + 1, partitions, all_notes)
         self._manifests.create_text(_file_name(manifest.version), json.dumps(vars(manifest)))
+        self._last_seen = manifest
         return manifest
 
     def _conform(self, rows: DataFrame, absent: Collection[Field]) -> DataFrame:

@@ -27,6 +27,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
     def working_copy(cls, source: Tables, *specs: TableSpec) -> Self:
@@ -45,7 +46,9 @@ class Warehouse:
         return [self.table(TableSpec(path.split("/")[-2], ())) for path in manifests]
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, spec, f"{self.root}/{spec.name}")
+        if spec not in self._tables:
+            self._tables[spec] = Table(self.spark, spec, f"{self.root}/{spec.name}")
+        return self._tables[spec]
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         return self.table(spec).read(days)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paymart import schema
 from paymart.analytics.accounts import submissions
-from paymart.functions.times import day_of, days_between, slot_of
+from paymart.functions.times import day_of, days_around, days_between, slot_of
 from paymart.operators.joins import screened
 from paymart.storage.scratch import Scratch
 from paymart.storage.spec import Field, TableSpec
@@ -50,7 +50,7 @@ def stream_sender_bursts(
     seen, bursts = warehouse.table(SEEN_SUBMISSIONS), warehouse.table(BURSTS)
 
     def update(new: Arrivals) -> None:
-        reach = new.days[0] - timedelta(days=gap.days + 1)
+        reach = days_around(new.days, before=gap)[0]
         stored = bursts.read([day for day in bursts.days() if day >= reach])
         stored = screened(stored, new.rows, ["account_number"])
         with Scratch(warehouse.spark) as scratch:

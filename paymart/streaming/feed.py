@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart import schema
+from paymart.storage.files import Folder
 
 
 def watch_events(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -24,6 +25,8 @@ def replay_events(spark: SparkSession, log: str, inbox: str, batches: int) -> Da
     if len(events.inputFiles()) <= batches:
         rows_per_file = events.count() // (batches * spark.sparkContext.defaultParallelism) + 1
         events.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+        # Spark takes the oldest files first, and the log should keep its order of arrival.
+        Folder(spark, inbox).date_in_name_order("*.parquet")
         log, events = inbox, reader.parquet(inbox)
     return watch_events(spark, log, files_per_batch(events, batches))
 

@@ -1,6 +1,5 @@
 """Live monitors of operations: settlement times, overdue alerts and the share that is blocked."""
 
-import math
 from dataclasses import replace
 from datetime import timedelta
 
@@ -11,7 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from paymart import schema
 from paymart.analytics.operations import STATUS_EVENT, status_events
 from paymart.functions.events import BLOCKED, DONE, QUEUED, first_time_with, has_status
-from paymart.functions.times import day_of, days_between, each_day, epoch_micros, micros_between
+from paymart.functions.times import (
+    MICROSECOND,
+    day_of,
+    days_around,
+    each_day,
+    epoch_micros,
+    micros_between,
+)
 from paymart.operators.joins import screened
 from paymart.storage.maintenance import merge_rows
 from paymart.storage.scratch import Scratch
@@ -72,10 +78,9 @@ def stream_completion_match(
 ) -> StreamingQuery:
     """Append each pair of a 'queued' and a timely 'done' event, whichever of them arrives first."""
     seen, completions = warehouse.table(SEEN_MILESTONES), warehouse.table(COMPLETIONS)
-    reach = timedelta(days=math.ceil(within / timedelta(days=1)))
 
     def match(new: Arrivals) -> None:
-        nearby = {day for own in new.days for day in days_between(own - reach, own + reach)}
+        nearby = days_around(new.days, before=within, after=within)
         earlier = screened(seen.read(nearby), new.rows, ["operation_id"])
         completions.append(_new_pairs(new.rows, earlier, within), new.stamp, gather=False)
 
@@ -105,18 +110,19 @@ def stream_block_rate(
     warehouse: Warehouse,
     events: DataFrame,
     run: StreamRun,
-    length: str = "1 hour",
-    slide: str = "15 minutes",
+    length: timedelta = timedelta(hours=1),
+    slide: timedelta = timedelta(minutes=15),
 ) -> StreamingQuery:
     """Keep the share of blocked among finished events, per country and sliding window."""
     rates = warehouse.table(BLOCK_RATES)
+    durations = [f"{duration // MICROSECOND} microseconds" for duration in (length, slide)]
+    start = F.window("transaction_dt", *durations).start.alias("window_start")
 
     def update(new: Arrivals) -> None:
-        start = F.window("transaction_dt", length, slide).start.alias("window_start")
         growth = new.rows.groupBy(start, "country").agg(
             F.count("*").alias("finished"), F.count_if(has_status(BLOCKED)).alias("blocked")
         )
-        days = rates.days_of(growth)
+        days = days_around(new.days, before=length)
         windows = (
             growth.unionByName(rates.read(days).drop("block_rate"))
             .groupBy(*BLOCK_RATES.key)

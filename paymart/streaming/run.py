@@ -70,9 +70,9 @@ class StreamRun:
             if base.has(stamp):
                 return
             earlier = seen.read(seen.days_of(batch) if base.partitions else [])
-            added, count = seen.write_aside(unseen(batch, earlier))
-            if count and handle:
+            added = seen.write_aside(unseen(batch, earlier)).partitions
+            if added and handle:
                 handle(Arrivals(seen.scan(added), days_in(added), stamp))
-            seen.publish(base, add=added, notes=[stamp])
+            seen.publish(base, add=added, stamps=[stamp])
 
         return self.for_each_batch(rows.select(seen.spec.columns), absorb)

@@ -12,6 +12,7 @@ from paymart.operators.runs import DailyRuns
 from paymart.plans import detail, queries
 from paymart.quality.warehouse import broken_foreign_keys
 from paymart.sources.snapshot import Snapshot
+from paymart.storage.maintenance import unused_folders
 from tests import two_days
 from tests.daily_loads import DailyLoads
 from tests.rows import Event, Quote, at, bag, event, frame, listed, october, quote
@@ -99,6 +100,21 @@ def test_new_rows_get_hash_ids_and_an_audit_stamp_and_a_replay_adds_nothing(ware
         assert bag(stamps) == {(True, audit.load_src, audit.load_dt): two_days.SIZES[spec.name][1]}
 
 
+@pytest.mark.parametrize("strictly", [True, False])
+def test_a_new_member_whose_hash_is_a_stored_id_gets_another(spark, warehouse, strictly):
+    hash_of_420, table = 257495381445265380, warehouse.table(schema.CURRENCIES)
+    table.append(frame(spark, [(hash_of_420, 999, at("01 00:00"), "old")], schema.CURRENCIES))
+    events = frame(spark, [event("a", "done", "01 09:00", currency=code) for code in (410, 420)])
+    target = InsertOnly(table, warehouse, Audit())
+    if strictly:
+        target.append_strictly(TWO_DAYS.assign(events, "transaction_dt"), TWO_DAYS)
+    else:
+        target.append_first(events)
+    ids = dict(listed(table.read(), "currency_code", "currency_id"))
+    assert len(set(ids.values())) == 3 and ids[999] == hash_of_420
+    assert unused_folders(warehouse) == []
+
+
 def test_a_failure_uncovers_faults_in_later_runs(warehouse):
     # Each day brings a sound operation, and two conflicting rows for that of the day before.
     events = [event("op-0", "queued", "01 07:00"), event("op-0", "queued", "01 08:00")]
