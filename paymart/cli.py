@@ -3,137 +3,18 @@
 A command exits with 1 if any day failed, after it has loaded all days that it could.
 """
 
-import argparse
-import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from paymart import schema
+from paymart import commands
 from paymart.operators.insert_only import Audit
-from paymart.operators.runs import DailyRuns, Outcome
-from paymart.plans import catch_up, detail, mart, staging
 from paymart.plans.turnover import RateMatch
-from paymart.registry import all_queries
-from paymart.session import build_session
-from paymart.sources import csv_export
-from paymart.sources.database import Connection, extract_events
-from paymart.sources.snapshot import Snapshot
-from paymart.storage import catalog, maintenance
-from paymart.storage.warehouse import Warehouse
-
-TABLES = {spec.name: spec for specs in schema.LAYERS.values() for spec in specs}
-
-Arguments = argparse.Namespace
-Parser = argparse.ArgumentParser
-
-
-def create_tables(args: Arguments) -> None:
-    """Create the absent tables of all layers, and show them in Spark's catalog."""
-    catalog.register_tables(_warehouse(args))
-
-
-def restore(args: Arguments) -> None:
-    """Fill a new warehouse with the rates, the detail layer and the mart of a snapshot."""
-    warehouse = _warehouse(args)
-    snapshot = Snapshot(warehouse.spark, args.location)
-    warehouse.restore(snapshot, *schema.STORED_STATE)
-
-
-def stage_events(args: Arguments) -> bool:
-    """Extract each day's events from the source, validate them and append them to staging."""
-    warehouse = _warehouse(args)
-    events = _source_events(warehouse.spark, args)
-    report = staging.stage_transactions(warehouse, events, _runs(args), args.again)
-    return any(run.outcome is Outcome.FAILED for run in report)
-
-
-def stage_extracts(args: Arguments) -> None:
-    """Bulk-load a folder of CSV extracts into staging, setting malformed lines aside."""
-    staging.load_transactions_csv(_warehouse(args), args.location)
-
-
-def stage_rates(args: Arguments) -> None:
-    """Append a rate history file to staging, setting malformed lines aside."""
-    staging.stage_rates(_warehouse(args), args.location)
-
-
-def resend_rejects(args: Arguments) -> None:
-    """Stage the rejected lines of both feeds whose faults can be mended mechanically."""
-    for feed in (staging.EVENT_FEED, staging.QUOTE_FEED):
-        staging.resend_rejects(_warehouse(args), feed)
-
-
-def export_events(args: Arguments) -> None:
-    """Write the source's events as one CSV extract per day."""
-    csv_export.export_events(_source_events(build_session(), args), args.location, _runs(args))
-
-
-def load_detail(args: Arguments) -> bool:
-    """Load the dimensions and facts from staging."""
-    loads = detail.backfill_detail(_warehouse(args), _runs(args), audit=Audit(args.load_src))
-    return any(load.failures for load in loads)
-
-
-def refresh_mart(args: Arguments) -> None:
-    """Rebuild days of the mart aside and swap them in."""
-    mart.backfill_mart(_warehouse(args), *_range(args), args.rate_match)
-
-
-def repair_mart(args: Arguments) -> None:
-    """Rebuild the days of the mart on which a placeholder row is still live."""
-    mart.repair_stopped_refreshes(_warehouse(args), args.rate_match)
-
-
-def roll_back_mart(args: Arguments) -> None:
-    """Undo the mart's latest publication."""
-    mart.roll_back(_warehouse(args))
-
-
-def run_all_layers(args: Arguments) -> bool:
-    """Run staging, the detail load and the mart for a day or a range of days."""
-    warehouse, audit = _warehouse(args), Audit(args.load_src)
-    events = _source_events(warehouse.spark, args)
-    done = catch_up.backfill_all_layers(
-        warehouse, events, _runs(args), args.rate_match, audit, args.again
-    )
-    return any(step.outcome is Outcome.FAILED for step in done.steps())
-
-
-def drop_days(args: Arguments) -> None:
-    """Remove a range of days from a table."""
-    maintenance.drop_partitions(_warehouse(args).table(TABLES[args.table]), *_range(args))
-
-
-def compact(args: Arguments) -> None:
-    """Regroup a table's old days into months and years."""
-    table = _warehouse(args).table(TABLES[args.table])
-    maintenance.compact_by_age(table, args.as_of, args.months, args.years)
-
-
-def list_unused(args: Arguments) -> None:
-    """Print the data folders that no table uses any more. Nothing is deleted."""
-    for folder in maintenance.unused_folders(_warehouse(args)):
-        print(folder)
-
-
-def list_queries(args: Arguments) -> None:
-    """Print the name and purpose of every ready-made query."""
-    for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__}")
-
-
-def run_query(args: Arguments) -> None:
-    """Run a ready-made query, and show its first rows or write all of them as Parquet."""
-    result = all_queries()[args.name](build_session(), args.location)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+from paymart.registry import DATED_TABLES, STREAMS, all_queries
+from paymart.storage import maintenance
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -145,73 +26,63 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1 if some_day_failed else 0
 
 
-def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
-
-
-def _range(args: Arguments) -> tuple[date, date]:
-    return args.day, args.through or args.day
-
-
-def _runs(args: Arguments) -> DailyRuns:
-    return DailyRuns(*_range(args), args.window_days)
-
-
-def _source_events(spark: SparkSession, args: Arguments) -> DataFrame:
-    if not args.connection:
-        return spark.read.schema(schema.EVENTS.schema).parquet(args.source)
-    connection, runs = Connection(**json.loads(args.connection.read_text())), _runs(args)
-    return extract_events(spark, connection, args.source, runs.first_day, runs.end).rows
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="paymart", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for command, options in _options_by_command().items():
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        subparser = subparsers.add_parser(name, parents=options, help=purpose, description=purpose)
+        subparser.set_defaults(command=command)
+    return parser
 
 
-def _parser() -> Parser:
+def _options_by_command() -> dict[commands.Command, list[ArgumentParser]]:
     warehouse = _option("--warehouse", required=True, help="the folder that holds the tables")
     location = _option("location", help="a path or URI that every executor can reach")
     day = _option("--day", required=True, type=date.fromisoformat, help="the (first) day")
     days = _option("--through", day, type=date.fromisoformat, help="the last day of a range")
     runs = _option("--window-days", days, type=int, default=1, help="the days that one run reads")
-    source = _option("--source", required=True, help="Parquet events, or a SQL table or query")
+    source = _option("--source", runs, required=True, help="Parquet files, a SQL table or query")
     source.add_argument("--connection", type=Path, help="JSON file with JDBC url and properties")
     again = _option("--again", action="store_true", help="extract days that are staged already")
     label = _option("--load-src", default=Audit.load_src, help="the source label of new rows")
     rule = _option("--rate-match", required=True, type=RateMatch, choices=list(RateMatch))
-    table = _option("table", choices=[name for name, spec in TABLES.items() if spec.dated_by])
-    ages = _option("--as-of", required=True, type=date.fromisoformat)
+    table = _option("table", choices=DATED_TABLES)
+    ages = _option("--as-of", required=True, type=date.fromisoformat, help="ages count from here")
     ages.add_argument("--months", type=int, default=maintenance.MONTHS_APART)
     ages.add_argument("--years", type=int, default=maintenance.YEARS_APART)
+    stream = _option("name", choices=STREAMS)
+    stream.add_argument("--interval", help="such as '1 minute'; without it, stop when up to date")
+    stream.add_argument("--files-per-batch", type=int, default=1000)
     query = _option("name", choices=all_queries(), metavar="name", help="see list-queries")
     query.add_argument("--output", help="a new folder for the result")
-
-    options: dict[Callable[[Arguments], bool | None], list[Parser]] = {
-        create_tables: [warehouse],
-        restore: [warehouse, location],
-        stage_events: [warehouse, source, runs, again],
-        stage_extracts: [warehouse, location],
-        stage_rates: [warehouse, location],
-        resend_rejects: [warehouse],
-        export_events: [source, runs, location],
-        load_detail: [warehouse, runs, label],
-        refresh_mart: [warehouse, days, rule],
-        repair_mart: [warehouse, rule],
-        roll_back_mart: [warehouse],
-        run_all_layers: [warehouse, source, runs, again, label, rule],
-        drop_days: [warehouse, table, days],
-        compact: [warehouse, table, ages],
-        list_unused: [warehouse],
-        list_queries: [],
-        run_query: [query, location],
+    return {
+        commands.create_tables: [warehouse],
+        commands.restore: [warehouse, location],
+        commands.rebuild: [warehouse, location, label, rule],
+        commands.stage_events: [warehouse, source, again],
+        commands.stage_extracts: [warehouse, location],
+        commands.stage_rates: [warehouse, location],
+        commands.resend_rejects: [warehouse],
+        commands.export_events: [source, location],
+        commands.load_detail: [warehouse, runs, label],
+        commands.refresh_mart: [warehouse, days, rule],
+        commands.repair_mart: [warehouse, rule],
+        commands.roll_back_mart: [warehouse],
+        commands.run_all_layers: [warehouse, source, again, label, rule],
+        commands.reload_late_days: [warehouse, source, label, rule],
+        commands.merge_corrections: [warehouse, source],
+        commands.run_stream: [warehouse, stream, location],
+        commands.drop_days: [warehouse, table, days],
+        commands.compact: [warehouse, table, ages],
+        commands.list_unused: [warehouse],
+        commands.list_queries: [],
+        commands.run_query: [query, location],
     }
-    parser = Parser(prog="paymart", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for command, parents in options.items():
-        name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        subparser = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
-        subparser.set_defaults(command=command)
-    return parser
 
 
-def _option(name: str, *parents: Parser, **declaration) -> Parser:
+def _option(name: str, *parents: ArgumentParser, **declaration) -> ArgumentParser:
     """A parser with one more argument than its parents, for commands to share."""
-    parser = Parser(add_help=False, parents=parents)
+    parser = ArgumentParser(add_help=False, parents=parents)
     parser.add_argument(name, **declaration)
     return parser

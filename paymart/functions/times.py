@@ -20,7 +20,7 @@ def days_between(first: date, last: date) -> list[date]:
 
 
 def days_around(
-    days: Collection[date], before: timedelta, after: timedelta = timedelta(0)
+    days: Collection[date], before: timedelta = timedelta(0), after: timedelta = timedelta(0)
 ) -> list[date]:
     """The days that hold any time from `before` ahead of one of the days to `after` past it."""
     back, forth = (math.ceil(reach / timedelta(days=1)) for reach in (before, after))

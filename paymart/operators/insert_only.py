@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.functions.keys import hash_key
-from paymart.limits import is_large
 from paymart.operators.ids import with_unique_ids
-from paymart.operators.joins import screened
+from paymart.operators.joins import fit_to_screen, screened
 from paymart.operators.lookup import grouped_with_ids
 from paymart.operators.runs import DailyRuns, Outcome, known_on
 from paymart.storage.scratch import Saved, Scratch
@@ -59,6 +58,7 @@ class InsertOnly:
     """Loads a detail table from rows on offer, whose natural values it looks up in `dimensions`.
 
     Offers may repeat each other and stored rows. One that names no member of a dimension drops out.
+    If another writer changes the table meanwhile, the load fails rather than risk a repeated key.
     """
 
     table: Table
@@ -74,23 +74,27 @@ class InsertOnly:
         fails, adding nothing, if any other row breaks a constraint or differs from another with
         its key; later runs go on.
         """
-        spec, stored = self.table.spec, self.table.ensure().read()
+        table, spec, base = self.table, self.table.spec, self.table.ensure().manifest()
         days = [day for day in runs.days if day not in skip]
         if not days:
             return TableLoad(spec.name)
         if skip:
             offers = offers.where(F.col("load_day").isin(days))
-        with Scratch(self.table.spark) as scratch:
-            per_run = self._one_per_key(offers, _agreed_attributes(spec), stored, scratch, runs)
+        stored = table.scan(base.partitions)
+        with Scratch(table.spark) as scratch:
+            per_run = self._one_per_key(offers, _agreed_attributes(spec), runs)
+            per_run = fit_to_screen(stored, per_run, scratch.save)
             candidates = _save_candidates(per_run, stored, spec, runs, scratch)
             failures = _failed_runs(candidates, days)
             loaded, added = [day for day in days if day not in failures], 0
             if set(loaded) & set(candidates.figures["days_with_news"]):
-                is_first = F.col("load_day").isin(loaded) & ~_offered_in(loaded)
-                new = candidates.rows.where(is_first & ~F.col("is_stored"))
+                new = _first_offers(candidates.rows, loaded)
                 new = new.withColumns({**self.audit.columns(), "load_range": F.lit(runs.label)})
-                gather = self._is_split_by_event_date and len(runs.days_read) > 2
-                added = self.table.append(with_unique_ids(new, stored, spec, scratch), None, gather)
+                new = with_unique_ids(new, stored, spec, scratch)
+                many_folders = self._is_split_by_event_date and len(runs.days_read) > 2
+                written = table.write_aside(new, gather=many_folders)
+                table.publish(base, add=written.partitions)
+                added = written.row_count
         for day, reason in failures.items():
             log.warning("%s: the run of %s failed: %s", spec.name, day, reason)
         log.info("%s: %d rows added by %d runs", spec.name, added, len(loaded))
@@ -105,9 +109,10 @@ class InsertOnly:
         table, spec, base = self.table, self.table.spec, self.table.ensure().manifest()
         if base.has(stamp):
             return 0
-        stored = table.read()
+        stored = table.scan(base.partitions)
         with Scratch(table.spark) as scratch:
-            chosen = self._one_per_key(offers, _first_attributes(spec), stored, scratch)
+            chosen = self._one_per_key(offers, _first_attributes(spec))
+            chosen = fit_to_screen(stored, chosen, scratch.save)
             stored_keys = screened(stored.select(*spec.key), chosen, spec.key)
             new = _join_on_key(chosen, stored_keys, spec, "left_anti")
             new = new.withColumns({spec.id: hash_key(*spec.key), **self.audit.columns()})
@@ -128,18 +133,12 @@ class InsertOnly:
         return self.table.spec not in schema.DIMENSIONS
 
     def _one_per_key(
-        self,
-        offers: DataFrame,
-        aggregates: Sequence[Column],
-        stored: DataFrame,
-        scratch: Scratch,
-        runs: DailyRuns | None = None,
+        self, offers: DataFrame, aggregates: Sequence[Column], runs: DailyRuns | None = None
     ) -> DataFrame:
-        """One row per key (and run). It is saved if a large table is going to be screened by it."""
+        """One row per key, or per key and run, with ids in place of natural values."""
         spec = self.table.spec
         by = [*spec.key, "load_day"] if runs else spec.key
-        rows = grouped_with_ids(offers, self.dimensions, spec.foreign_keys, by, aggregates, runs)
-        return scratch.save(rows).rows if is_large(stored) else rows
+        return grouped_with_ids(offers, self.dimensions, spec.foreign_keys, by, aggregates, runs)
 
 
 def _agreed_attributes(spec: TableSpec) -> list[Column]:
@@ -218,6 +217,12 @@ def _offered_in(days: list[date]) -> Column:
     return F.arrays_overlap("offered_before", F.lit(days).cast("array<date>"))
 
 
+def _first_offers(candidates: DataFrame, loaded: list[date]) -> DataFrame:
+    """For each key that is not stored, its row from the first of the runs that did not fail."""
+    is_first = F.col("load_day").isin(loaded) & ~_offered_in(loaded)
+    return candidates.where(is_first & ~F.col("is_stored"))
+
+
 def _failed_runs(candidates: Saved, days: list[date]) -> dict[date, str]:
     """A fault fails its run unless an earlier run that did not fail has stored the key.
 

@@ -58,12 +58,16 @@ class DailyRuns:
         days = each_day(self.first_day, self.last_day)
         return spark.range(1, numPartitions=1).select(days.alias("load_day"))
 
+    def covers(self, time: str) -> Column:
+        """Whether any of the runs reads a row with this time."""
+        return F.col(time).between(midnight(self.first_day), midnight(self.end))
+
     def assign(self, rows: DataFrame, time: str, only: Collection[date] | None = None) -> DataFrame:
         """Repeat each row once for every run that reads it, named in `load_day`."""
         load_day = F.col("load_day")
         wanted = load_day.between(self.first_day, self.last_day)
         return (
-            rows.where(F.col(time).between(midnight(self.first_day), midnight(self.end)))
+            rows.where(self.covers(time))
             .withColumn("load_day", F.explode(window_days_of(time, self.window_days)))
             .where(wanted if only is None else load_day.isin(list(only)))
         )

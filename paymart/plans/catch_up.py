@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart import schema
+from paymart.functions.times import on_days
 from paymart.operators.insert_only import Audit, TableLoad
 from paymart.operators.runs import DailyRuns, Outcome
 from paymart.plans.detail import backfill_detail
@@ -41,6 +42,10 @@ class CatchUp:
     detail: list[TableLoad]
     published: list[date]
 
+    @property
+    def has_failures(self) -> bool:
+        return any(step.outcome is Outcome.FAILED for step in self.steps())
+
     def steps(self) -> Iterator[Step]:
         """Every day's steps, in the order in which daily runs would take them."""
         for run in self.staging:
@@ -65,7 +70,9 @@ class CatchUp:
             rows.select("load_day", F.lit(spec.name).alias("table_name"))
             for spec, rows in written.items()
         ]
-        counts = reduce(DataFrame.union, tagged).groupBy("load_day", "table_name").count()
+        of_these_runs = on_days("load_day", [run.load_day for run in self.staging])
+        rows_of_runs = reduce(DataFrame.union, tagged).where(of_these_runs)
+        counts = rows_of_runs.groupBy("load_day", "table_name").count()
         return log.join(counts, ["load_day", "table_name"], "left").select(
             *log.columns, F.coalesce("count", F.lit(0)).alias("rows_written")
         )
@@ -107,6 +114,7 @@ def reload_late_days(
     """Run those loaded days again, through all layers, for which the source has sent late events.
 
     The days are found by comparing the source up to the midnight `loaded_until` with the facts.
+    An event that can never load, such as one whose operation was not queued, keeps its day late.
     """
     late = late_event_days(source, warehouse, loaded_until).where("needs_rerun")
     days = {day for (day,) in late.select("event_date").collect() if day < loaded_until}

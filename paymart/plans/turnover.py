@@ -1,5 +1,7 @@
 """The figures of the daily mart: completed turnover per currency, in the base currency."""
 
+from collections.abc import Collection
+from datetime import date, timedelta
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +10,10 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions import money
 from paymart.functions.events import DONE, fact_has_status
-from paymart.functions.times import day_of, window_days_of
+from paymart.functions.times import day_of, days_around, window_days_of
 from paymart.operators.joins import broadcast_if_small
 from paymart.operators.lookup import with_values
 from paymart.operators.runs import DailyRuns, known_on
-from paymart.storage.table import Days
 from paymart.storage.warehouse import Tables
 
 DAY_AND_CURRENCY = list(schema.MART.key)
@@ -30,7 +31,7 @@ class RateMatch(StrEnum):
     SAME_DAY = "same_day"
 
 
-def completed_payments(tables: Tables, days: Days | None = None) -> DataFrame:
+def completed_payments(tables: Tables, days: Collection[date] | None = None) -> DataFrame:
     """The 'done' facts in a known currency, with its code as `currency_from` and `date_update`."""
     done = tables.read(schema.FACTS, days).where(fact_has_status(DONE))
     return (
@@ -41,13 +42,16 @@ def completed_payments(tables: Tables, days: Days | None = None) -> DataFrame:
 
 
 def rates_to_base(
-    tables: Tables, base: int = schema.BASE_CURRENCY, runs: DailyRuns | None = None
+    tables: Tables,
+    base: int = schema.BASE_CURRENCY,
+    days: Collection[date] | None = None,
+    runs: DailyRuns | None = None,
 ) -> DataFrame:
     """The direct rates of other currencies into the base: `currency_from`, `rate_dt`, `rate`.
 
     With `runs`, each rate also tells from which of these runs it was known.
     """
-    stored = tables.read(schema.RATES)
+    stored = tables.read(schema.RATES, days)
     quotes = with_values(stored, tables, schema.RATES.foreign_keys)
     known_from = [runs.known_from().alias("known_from")] if runs else []
     rates = quotes_to_base(quotes.withColumnRenamed("update_dt", "date_update"), base, *known_from)
@@ -142,7 +146,7 @@ def with_mart_figures(
 def global_metrics(
     tables: Tables,
     rule: RateMatch,
-    days: Days | None = None,
+    days: Collection[date] | None = None,
     base: int = schema.BASE_CURRENCY,
     runs: DailyRuns | None = None,
 ) -> DataFrame:
@@ -151,5 +155,6 @@ def global_metrics(
     With `runs`, a day uses only the rates that were stored when its own run ended.
     """
     totals = daily_totals(completed_payments(tables, days))
-    rates = rates_to_base(tables, base, runs)
+    rate_days = None if days is None else days_around(days, after=timedelta(days=1))
+    rates = rates_to_base(tables, base, rate_days, runs)
     return with_mart_figures(totals, rates, rule, base).select(schema.MART.columns)

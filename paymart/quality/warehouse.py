@@ -11,6 +11,7 @@ from paymart.functions import money
 from paymart.functions.events import QUEUED, all_present, has_status, valid_accounts
 from paymart.functions.times import day_of, midnight
 from paymart.limits import is_large
+from paymart.operators.joins import fit_to_screen, screened
 from paymart.operators.lookup import with_ids
 from paymart.operators.skew import summarise_groups
 from paymart.plans import turnover
@@ -121,13 +122,13 @@ def late_event_days(events: DataFrame, tables: Tables, loaded_until: date) -> Da
     events = events.where(F.col("transaction_dt") <= midnight(loaded_until))
     ignored = ("country", "transaction_type")
     compared = [name for name in schema.EVENTS.columns if name not in ignored]
+    key, version = list(schema.FACTS.key), F.struct("transaction_dt", "amount")
+    stored = tables.read(schema.FACTS).select(*key, version.alias("stored"))
     versions = events.where(valid_accounts() & all_present(compared)).select(compared).distinct()
-    version = F.struct("transaction_dt", "amount")
-    stored = tables.read(schema.FACTS).select(*schema.FACTS.key, version.alias("stored"))
+    versions = with_ids(fit_to_screen(stored, versions, save), tables, schema.FACT_GRAIN, "left")
+    keyed = fit_to_screen(stored, versions.withColumnRenamed("status", "transaction_status"), save)
     return (
-        with_ids(versions, tables, schema.FACT_GRAIN, "left")
-        .withColumnRenamed("status", "transaction_status")
-        .join(stored, list(schema.FACTS.key), "left")
+        keyed.join(screened(stored, keyed, key), key, "left")
         .groupBy(day_of("transaction_dt").alias("event_date"))
         .agg(
             F.count_if(version == F.col("stored")).alias("loaded_events"),

@@ -1,14 +1,49 @@
-"""The ready-made queries by name. Each takes a session and a folder, and returns a DataFrame."""
+"""The library's queries, streams and tables by name."""
 
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from paymart import schema
+from paymart.plans import exports, merges
+from paymart.sources.text_files import watch_lines
+from paymart.storage.spec import TableSpec
+from paymart.storage.warehouse import Warehouse
+from paymart.streaming import bursts, loads, monitors
+from paymart.streaming.feed import watch_events
+from paymart.streaming.run import StreamRun
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = (
+
+class Stream(NamedTuple):
+    """How a stream reads a folder, and how it is started on those rows."""
+
+    watch: Callable[[SparkSession, str, int], DataFrame]
+    start: Callable[[Warehouse, DataFrame, StreamRun], StreamingQuery]
+
+
+STREAMS = {
+    "stage_extracts": Stream(watch_lines, loads.stream_stage_extracts),
+    "dedup_events": Stream(watch_events, loads.stream_dedup_events),
+    "detail_load": Stream(watch_events, loads.stream_detail_load),
+    "global_metrics": Stream(watch_events, loads.stream_global_metrics),
+    "completion_match": Stream(watch_events, monitors.stream_completion_match),
+    "overdue_operations": Stream(watch_events, monitors.stream_overdue_operations),
+    "block_rate": Stream(watch_events, monitors.stream_block_rate),
+    "sender_bursts": Stream(watch_events, bursts.stream_sender_bursts),
+}
+DATED_TABLES = {
+    spec.name: spec
+    for module in (schema, merges, exports, loads, monitors, bursts)
+    for spec in vars(module).values()
+    if isinstance(spec, TableSpec) and spec.dated_by
+}
+QUERY_PACKAGES = (
     "plans",
     "storage",
     "sources",
@@ -23,7 +58,7 @@ PACKAGES = (
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every package's `queries` module."""
-    modules = [import_module(f"paymart.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"paymart.{package}.queries") for package in QUERY_PACKAGES]
     return {
         name: member
         for module in modules

@@ -14,7 +14,7 @@ DETAIL_ID_WIDTH, DETAIL_LABEL_WIDTH = 60, 30
 TEXT, INTEGER, TIME, DATE, RATE = "string", "bigint", "timestamp_ntz", "date", "decimal(5,3)"
 
 
-def _event_fields(id_width: int | None = None, label_width: int | None = None):
+def _event_fields(id_width: int | None = None, label_width: int | None = None) -> tuple[Field, ...]:
     return (
         Field("operation_id", TEXT, id_width),
         Field("account_number_from", INTEGER),
@@ -89,7 +89,9 @@ def _detail(name: str, *fields: Field, **declaration) -> TableSpec:
     return TableSpec(name, fields + audit, bookkeeping=bookkeeping, **declaration)
 
 
-def _dimension(name: str, id_column: str, natural_key: Field, *attributes: Field, **declaration):
+def _dimension(
+    name: str, id_column: str, natural_key: Field, *attributes: Field, **declaration
+) -> TableSpec:
     key = (natural_key.name,)
     fields = (Field(id_column, INTEGER), natural_key, *attributes)
     return _detail(name, *fields, key=key, sorted_by=key, **declaration)

@@ -19,6 +19,8 @@ SETTINGS = {
     # calls to the JVM on recording where in Python each column expression was made.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One application serves one user, so sessions need no class loaders of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -1,14 +1,13 @@
 """Distinct counts, quantiles and heavy hitters of the event log, from mergeable sketches."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.functions.events import DONE, all_present, has_status, valid_account, valid_accounts
 from paymart.functions.times import day_of, each_period
-from paymart.limits import SHUFFLE_PARTITIONS
 from paymart.storage.spec import Field, TableSpec
 
 # 2^15 HyperLogLog registers: at most 32 KB a sketch, and a standard error of 0.6%.
@@ -17,6 +16,8 @@ HLL_BITS = 15
 KLL_SIZE = 8000
 # With this many counters, a frequent item's count is off by less than 0.03% of all rows.
 TRACKED_ACCOUNTS = 10_000
+# The sketches of up to a million input splits are merged in two steps of at most this many.
+MERGE_GROUPS = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 ROLES = {"sender": "account_number_from", "receiver": "account_number_to"}
 
@@ -38,14 +39,14 @@ def daily_activity(events: DataFrame) -> DataFrame:
     Late events need no recount: their sketches can be appended beside those stored for the day.
     """
     complete = all_present(["operation_id", "currency_code", "transaction_dt"])
-    return (
-        events.where(has_status(DONE) & valid_accounts() & complete)
-        .groupBy(day_of("transaction_dt").alias("event_date"), "currency_code")
-        .agg(
-            F.hll_sketch_agg("account_number_from", HLL_BITS).alias("senders"),
-            # Hashed first, because the sketch would pass over an empty id.
-            F.hll_sketch_agg(F.xxhash64("operation_id"), HLL_BITS).alias("operations"),
-        )
+    completed = events.where(has_status(DONE) & valid_accounts() & complete)
+    # The operation is hashed first, because the sketch would pass over an empty id.
+    values = {"senders": F.col("account_number_from"), "operations": F.xxhash64("operation_id")}
+    return _sketch(
+        completed.withColumn("event_date", day_of("transaction_dt")),
+        ["event_date", "currency_code"],
+        build=[F.hll_sketch_agg(value, HLL_BITS).alias(name) for name, value in values.items()],
+        merge=[F.hll_union_agg(name).alias(name) for name in values],
     )
 
 
@@ -64,17 +65,16 @@ def estimate_activity(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(events: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
     """Quantiles of completed payments' sizes per currency and type; each is a size that occurs."""
     group = ["currency_code", "transaction_type"]
-    sketch = F.kll_sketch_agg_bigint(F.abs("amount"), KLL_SIZE)
     estimates = [
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name)
         for name, rank in quantiles.items()
     ]
-    return (
-        events.where(has_status(DONE) & all_present([*group, "amount"]))
-        .groupBy(group)
-        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
-        .select(*group, "row_count", *estimates)
-    )
+    return _sketch(
+        events.where(has_status(DONE) & all_present([*group, "amount"])),
+        group,
+        build=[F.kll_sketch_agg_bigint(F.abs("amount"), KLL_SIZE).alias("sketch")],
+        merge=[F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch")],
+    ).select(*group, "row_count", *estimates)
 
 
 def heavy_accounts(events: DataFrame, least_share: float = 0.005) -> DataFrame:
@@ -89,22 +89,28 @@ def heavy_accounts(events: DataFrame, least_share: float = 0.005) -> DataFrame:
         .unpivot([], list(ROLES), "account_role", "account_number")
         .where(valid_account("account_number"))
     )
-    # Sketches are merged in two steps, so that no task receives one from every input split.
-    merge_groups = SHUFFLE_PARTITIONS.of(events.sparkSession)
+    sketches = _sketch(
+        accounts,
+        ["account_role"],
+        build=[F.expr(f"approx_top_k_accumulate(account_number, {counters}) AS sketch")],
+        merge=[F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")],
+    )
     return (
-        accounts.withColumn("merge_group", F.spark_partition_id() % merge_groups)
-        .groupBy("account_role", "merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(account_number, {counters}) AS sketch"),
-            F.count("*").alias("rows"),
-        )
-        .groupBy("account_role")
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
-            F.sum("rows").alias("total_rows"),
-        )
-        .select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {round(2 / bar)})")))
-        .where(F.col("count") >= bar * F.col("total_rows"))
-        .select("account_role", "item", "count", "total_rows")
-        .withColumnsRenamed({"item": "account_number", "count": "estimated_rows"})
+        sketches.select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {round(2 / bar)})")))
+        .where(F.col("count") >= bar * F.col("row_count"))
+        .select("account_role", "item", "count", "row_count")
+        .toDF("account_role", "account_number", "estimated_rows", "total_rows")
+    )
+
+
+def _sketch(
+    rows: DataFrame, group: Sequence[str], build: Sequence[Column], merge: Sequence[Column]
+) -> DataFrame:
+    """Sketches and a `row_count` per group, without any task receiving one from every split."""
+    return (
+        rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(*group, "merge_group")
+        .agg(F.count("*").alias("row_count"), *build)
+        .groupBy(*group)
+        .agg(F.sum("row_count").alias("row_count"), *merge)
     )

@@ -13,6 +13,7 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any, NamedTuple, Self
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,8 @@ class Table:
         self.spec = spec
         self._manifests = Folder(spark, f"{location}/{MANIFESTS}")
         self.location = self._manifests.location.removesuffix(f"/{MANIFESTS}")
+        # Manifests name folders relative to this one, so that a warehouse can be moved or copied.
+        self._root = self.location.rpartition("/")[0] + "/"
         self._last_seen = Manifest()
 
     def manifest(self, version: int | None = None) -> Manifest:
@@ -112,9 +115,7 @@ class Table:
         # A version never changes, so the one last read or written need not be read again.
         manifest = self._last_seen if version else Manifest()
         if manifest.version != version:
-            stored = json.loads(self._manifests.read_text(_file_name(version)))
-            partitions = tuple(Partition(*partition) for partition in stored["partitions"])
-            manifest = self._last_seen = Manifest(version, partitions, stored["notes"])
+            manifest = self._last_seen = self._read_manifest(version)
         return manifest
 
     def ensure(self) -> Self:
@@ -199,12 +200,8 @@ class Table:
         if split_by:
             period = day_of(spec.dated_by) if period is None else period
             rows = rows.withColumn(spec.partition_name, period)
-        if spec.small_days or (gather and split_by and is_small(rows)):
-            # Opening a file per day is then most of the work, and all cores should share it.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *split_by)
-        elif gather:
-            # Rebalancing gathers small days into one task and spreads a large day over many.
-            rows = rows.hint("rebalance", *split_by)
+        if gather or spec.small_days:
+            rows = self._gathered(rows, split_by)
         observed = Observation()
         rows = rows.observe(observed, F.count("*").alias("rows"))
         if spec.sorted_by:
@@ -240,10 +237,30 @@ class Table:
         partitions = tuple(sorted(set(base.partitions).difference(remove).union(add)))
         all_notes = {**base.notes, **dict(filter(None, stamps)), **(notes or {})}
         manifest = Manifest(base.version + 1, partitions, all_notes)
-        self._manifests.create_text(_file_name(manifest.version), json.dumps(vars(manifest)))
+        self._write_manifest(manifest)
         self._last_seen = manifest
         return manifest
 
+    def _read_manifest(self, version: int) -> Manifest:
+        stored = json.loads(self._manifests.read_text(_file_name(version)))
+        partitions = tuple(
+            Partition(period, path if urlparse(path).scheme else self._root + path)
+            for period, path in stored["partitions"]
+        )
+        return Manifest(version, partitions, stored["notes"])
+
+    def _write_manifest(self, manifest: Manifest) -> None:
+        folders = [(period, path.removeprefix(self._root)) for period, path in manifest.partitions]
+        text = json.dumps({"partitions": folders, "notes": manifest.notes})
+        self._manifests.create_text(_file_name(manifest.version), text)
+
+    def _gathered(self, rows: DataFrame, split_by: list[str]) -> DataFrame:
+        if split_by and (self.spec.small_days or is_small(rows)):
+            # Opening a file per day is then most of the work, and all cores should share it.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *split_by)
+        # Rebalancing gathers small days into one task and spreads a large day over many.
+        return rows.hint("rebalance", *split_by)
+
     def _conform(self, rows: DataFrame, absent: Collection[Field]) -> DataFrame:
         return rows.selectExpr(
             *(

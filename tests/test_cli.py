@@ -2,7 +2,7 @@ from paymart import schema
 from paymart.cli import main
 from paymart.registry import all_queries
 from tests import two_days
-from tests.rows import event, listed, write_file
+from tests.rows import event, listed, october, write_file
 
 
 def test_the_daily_jobs_run_from_the_command_line(spark, warehouse, tmp_path):
@@ -36,6 +36,40 @@ def test_a_failed_day_shows_in_the_exit_status(warehouse, tmp_path):
     assert main(["run-all-layers", "--rate-match", "window", *options]) == 1
 
 
+def test_late_events_and_corrections_reach_a_rebuilt_warehouse(warehouse, tmp_path, capsys):
+    snapshot, source = tmp_path / "snapshot", str(tmp_path / "source")
+    queued = [event(name, "queued", "01 09:00") for name in ("corrected", "late")]
+    events = [*queued, event("corrected", "done", "02 09:00")]
+    write_file(snapshot / "payment_events.parquet", events)
+    write_file(snapshot / "currency_rates.parquet", [], schema.QUOTES)
+    news = [event("corrected", "done", "02 09:00", amount=500), event("late", "done", "01 10:00")]
+    write_file(source, news)
+    tables, rule = ["--warehouse", warehouse.root], ["--rate-match", "same_day"]
+    days = ["--source", source, "--day", "2022-10-01", "--through", "2022-10-02"]
+
+    assert main(["rebuild", str(snapshot), *tables, *rule]) == 0
+    assert main(["reload-late-days", *tables, *days, *rule]) == 0
+    assert main(["merge-corrections", *tables, *days]) == 0
+    stale_day = capsys.readouterr().out.strip()
+    assert main(["refresh-mart", "--day", stale_day, *tables, *rule]) == 0
+    totals = listed(warehouse.read(schema.MART), "date_update", "amount_total")
+    assert totals == [(october(1), 100), (october(2), 500)]
+
+
+def test_exported_days_are_streamed_into_staging_and_dropped_again(warehouse, tmp_path, capsys):
+    events, inbox = str(tmp_path / "events"), str(tmp_path / "inbox")
+    write_file(events, [event("a", "done", "01 09:00"), event("b", "done", "02 09:00")])
+    tables = ["--warehouse", warehouse.root]
+    for day in ("2022-10-01", "2022-10-02"):
+        assert main(["export-events", inbox, "--source", events, "--day", day]) == 0
+        assert main(["run-stream", "stage_extracts", inbox, *tables]) == 0
+    assert main(["drop-days", "transactions", "--day", "2022-10-02", *tables]) == 0
+    assert listed(warehouse.read(schema.STAGED_EVENTS), "operation_id") == [("a",)]
+    assert main(["list-unused", *tables]) == 0
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert unused.endswith("event_date=2022-10-02")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list-queries"]) == 0
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

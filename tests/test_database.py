@@ -1,10 +1,13 @@
 """The JDBC extract, against Spark's bundled Derby: embedded, in memory and without a port."""
 
+import json
 from collections import Counter
 from datetime import datetime
 
 import pytest
 
+from paymart import schema
+from paymart.cli import main
 from paymart.sources.database import Connection, even_cuts, extract_events, scan_events
 from tests.rows import at, bag, event, october
 
@@ -63,6 +66,15 @@ def test_an_empty_window_gives_no_rows(spark):
     assert extract_events(spark, connection, "events", october(20), october(21)).count == 0
 
 
+def test_a_day_is_staged_straight_from_the_database(warehouse, tmp_path):
+    connection = tmp_path / "source.json"
+    connection.write_text(json.dumps({"url": URL, "properties": EMBEDDED}))
+    source = ["--connection", str(connection), "--source", "events", "--day", "2022-10-01"]
+    assert main(["stage-events", "--warehouse", warehouse.root, *source]) == 0
+    staged = bag(warehouse.read(schema.STAGED_EVENTS), "operation_id")
+    assert staged == {("first instant",): 1, ("repeated",): 2}
+
+
 def test_a_busy_day_is_divided_among_readers():
     volumes = [(october(1), 100), (october(2), 200), (october(3), 100)]
     assert even_cuts(volumes, 4) == [at("02 00:00"), at("02 12:00"), at("03 00:00")]

@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -53,6 +54,13 @@ def test_rows_come_back_unchanged_in_a_new_session(spark, warehouse, table):
     assert content(reopened.table(table.spec)) == Counter(EVENTS)
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, table, clone, tmp_path):
+    maintenance.swap_partitions(table, clone, october(1), october(1))
+    copy = Warehouse(spark, str(shutil.copytree(warehouse.root, tmp_path / "copy")))
+    assert content(copy.table(clone.spec)) == Counter(EVENTS[:3])
+    assert all(file.startswith(copy.root) for file in files(copy.read(clone.spec)))
+
+
 def test_a_day_is_read_from_its_own_sorted_files(table):
     (file,) = files(table.read([october(1)]))
     assert "event_date=2022-10-01" in file
