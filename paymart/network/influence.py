@@ -4,11 +4,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.limits import BROADCAST_ROWS
+from paymart.limits import BROADCAST_ROWS, SHUFFLE_PARTITIONS
 from paymart.operators.joins import broadcast_if_few
 from paymart.storage.scratch import Saved, Scratch, save
 
 LINKS_PER_SHARD = 10_000
+# Adaptive execution does not merge the partitions of a cache, so they are sized here.
+LEAST_LINKS_PER_TASK = 50_000
 SHARD = ["source", "shard"]
 
 
@@ -31,16 +33,21 @@ def account_influence(
         weights = scratch.save(pairs.agg(F.count_distinct("operation_id").alias("weight"))).rows
         accounts = scratch.save(_accounts(weights, links_per_shard))
         layout = ["account"] if accounts.count <= BROADCAST_ROWS.of(spark) else SHARD
-        # The cache is filled from saved rows, so a lost executor's part is simply read again.
-        links = scratch.save(_sharded_links(weights, accounts.rows)).rows
-        links = links.repartition(*layout).sortWithinPartitions(*layout)
-        links.persist(StorageLevel.MEMORY_AND_DISK)
+        links = _cached(scratch.save(_sharded_links(weights, accounts.rows)), layout)
         try:
             return save(_scores(accounts, links, iterations, damping, scratch)).rows
         finally:
             links.unpersist()
 
 
+def _cached(links: Saved, layout: list[str]) -> DataFrame:
+    """The cache is filled from saved rows, so a lost executor's part is simply read again."""
+    most_tasks = SHUFFLE_PARTITIONS.of(links.rows.sparkSession)
+    tasks = min(links.count // LEAST_LINKS_PER_TASK + 1, most_tasks)
+    arranged = links.rows.repartition(tasks, *layout).sortWithinPartitions(*layout)
+    return arranged.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _scores(
     accounts: Saved, links: DataFrame, iterations: int, damping: float, scratch: Scratch
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from paymart.network.links import name_groups
 from paymart.operators.joins import broadcast_if_few
 from paymart.storage.scratch import Saved, Scratch, save
 
-SMALLEST_BIGINT = -(2**63)
+BEST_RANK = -(2**63)
 
 Rank = Callable[[str], Column]
 
@@ -49,21 +49,29 @@ def _ranking(edges: DataFrame) -> Rank:
     """
     senders = edges.groupBy(F.xxhash64("source").alias("hash")).count()
     busiest = senders.orderBy(F.desc("count"), "hash").first()
-    mask = busiest.hash ^ SMALLEST_BIGINT if busiest else 0
+    mask = busiest.hash ^ BEST_RANK if busiest else 0
     return lambda vertex: F.xxhash64(vertex).bitwiseXOR(mask)
 
 
 def _colours(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Spread the best rank along the edges and against them until nothing changes."""
+    """Spread the best rank along the edges and against them until nothing changes.
+
+    A vertex that has passed on the best rank of all leaves the state. Most soon do, so the later
+    iterations shuffle and write little.
+    """
     rank = _ranking(edges)
     along = edges.select(F.lit(True).alias("along"), "source", F.col("target").alias("vertex"))
     arcs = along.union(edges.select(F.lit(False), "target", "source"))
-    state = _best_offers(_first_offers(arcs, rank), scratch)
+    state = start = _best_offers(_first_offers(arcs, rank), scratch)
     while state.figures["changes"]:
         state = _best_offers(_next_offers(state, arcs, rank), scratch)
-    return state.rows.groupBy("vertex").agg(
-        F.min(F.when(F.col("along"), F.col("colour"))).alias("forward"),
-        F.min(F.when(~F.col("along"), F.col("colour"))).alias("backward"),
+    return (
+        state.rows.union(start.rows.withColumn("colour", F.lit(BEST_RANK)))
+        .groupBy("vertex")
+        .agg(
+            F.max(F.when(F.col("along"), F.col("colour"))).alias("forward"),
+            F.max(F.when(~F.col("along"), F.col("colour"))).alias("backward"),
+        )
     )
 
 
@@ -77,24 +85,35 @@ def _first_offers(arcs: DataFrame, rank: Rank) -> DataFrame:
 
 
 def _next_offers(state: Saved, arcs: DataFrame, rank: Rank) -> DataFrame:
-    """A vertex whose colour changed tells its neighbours, and those that bear its own rank.
+    """Offer each vertex the new colours of its neighbours, and the colour of its colour's owner.
 
-    The second kind of listener lets a colour leap over a path that it has already crossed.
+    The second kind of offer lets a colour leap over a path that another has crossed. An owner that
+    changes tells those that bear its rank, and a vertex that changes asks its new owner.
     """
-    neighbours = arcs.select("along", rank("source").alias("speaker"), "vertex")
-    listeners = neighbours.union(state.rows.select("along", "colour", "vertex"))
-    news = state.rows.where("changed").select(
-        "along", rank("vertex").alias("speaker"), F.col("colour").alias("heard")
+    unfinished = state.rows.where(F.col("colour") != BEST_RANK)
+    speech = ["along", rank("vertex").alias("speaker"), F.col("colour").alias("heard")]
+    followers = unfinished.withColumnRenamed("colour", "speaker")
+
+    news = broadcast_if_few(state.rows.where("changed").select(speech), state.figures["changes"])
+    neighbours = arcs.select("along", "vertex", rank("source").alias("speaker"))
+    told = neighbours.unionByName(followers.drop("changed")).join(news, ["along", "speaker"])
+    answered = (
+        followers.where("changed")
+        .join(unfinished.select(speech), ["along", "speaker"], "left")
+        .select("along", "vertex", F.coalesce("heard", F.lit(BEST_RANK)).alias("heard"))
     )
-    heard = listeners.join(broadcast_if_few(news, state.figures["changes"]), ["along", "speaker"])
-    held = state.rows.select("along", "vertex", F.col("colour").alias("held"))
-    return held.unionByName(heard.drop("speaker"), allowMissingColumns=True)
+    held = unfinished.select("along", "vertex", F.col("colour").alias("held"))
+    return held.unionByName(answered.unionByName(told.drop("speaker")), allowMissingColumns=True)
 
 
 def _best_offers(offers: DataFrame, scratch: Scratch) -> Saved:
-    held, heard = F.min("held"), F.min("heard")
-    best = offers.groupBy("along", "vertex").agg(
-        F.least(held, heard).alias("colour"), (heard < held).alias("changed")
+    held, heard = F.col("held"), F.col("heard")
+    best = (
+        offers.groupBy("along", "vertex")
+        .agg(F.min(held).alias("held"), F.min(heard).alias("heard"))
+        .where(held.isNotNull())
+        .withColumns({"colour": F.least(held, heard), "changed": heard < held})
+        .drop("held", "heard")
     )
     return scratch.save(best, changes=F.count_if("changed"))
 

@@ -1,5 +1,7 @@
 """Following money forward in time from the accounts that received a reversed payment."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,17 @@ from paymart.network.links import payment_links
 from paymart.operators.joins import broadcast_if_few
 from paymart.storage.scratch import Saved, Scratch, save
 
+# Ordinary traffic settles in fewer iterations. Beyond them, money is passing down a long chain.
+ITERATIONS_BEFORE_SHORTCUTS = 20
+PATH = ["source", "target", "sent_at", "received_at"]
+
 
-def trace_funds(events: DataFrame) -> DataFrame:
+def trace_funds(events: DataFrame, patience: int = ITERATIONS_BEFORE_SHORTCUTS) -> DataFrame:
     """Every account that reversed money could have reached, and the earliest time it could.
 
     A completed payment exposes its receiver if its sender was exposed strictly earlier. Only the
-    accounts whose exposure has just moved earlier pass it on, until none moves.
+    accounts whose exposure has just moved earlier pass it on, until none moves. After `patience`
+    iterations, shortcuts are added that change the result in nothing but its speed.
     """
     events = events.dropna(subset="transaction_dt")
     sources = (
@@ -25,22 +32,25 @@ def trace_funds(events: DataFrame) -> DataFrame:
     payments = payment_links(events).where(F.col("amount") > 0)
     with Scratch(events.sparkSession) as scratch:
         payments = scratch.save(payments.select("source", "target", "transaction_dt")).rows
+        paths = payments.select("*", "transaction_dt").toDF(*PATH)
         exposed = scratch.save(sources, moved=F.count_if("moved"))
-        while exposed.figures["moved"]:
-            exposed = scratch.save(_spread(exposed, payments), moved=F.count_if("moved"))
-        return save(exposed.rows.drop("moved")).rows
+        for iteration in count():
+            if not exposed.figures["moved"]:
+                return save(exposed.rows.drop("moved")).rows
+            if iteration == patience:
+                paths = _with_shortcuts(paths, scratch)
+            exposed = scratch.save(_spread(exposed, paths), moved=F.count_if("moved"))
 
 
-def _spread(exposed: Saved, payments: DataFrame) -> DataFrame:
+def _spread(exposed: Saved, paths: DataFrame) -> DataFrame:
     moved = exposed.rows.where("moved")
     senders = moved.select(F.col("account_number").alias("source"), "exposed_at")
     reached = (
-        payments.join(broadcast_if_few(senders, exposed.figures["moved"]), "source")
-        .where(F.col("exposed_at") < F.col("transaction_dt"))
-        .select("target", "transaction_dt")
-        .toDF("account_number", "reached_at")
+        paths.join(broadcast_if_few(senders, exposed.figures["moved"]), "source")
+        .where(F.col("exposed_at") < F.col("sent_at"))
+        .select(F.col("target").alias("account_number"), "received_at")
     )
-    earliest = F.least(F.min("exposed_at"), F.min("reached_at"))
+    earliest = F.least(F.min("exposed_at"), F.min("received_at"))
     return (
         exposed.rows.unionByName(reached, allowMissingColumns=True)
         .groupBy("account_number")
@@ -50,3 +60,20 @@ def _spread(exposed: Saved, payments: DataFrame) -> DataFrame:
             (~F.equal_null(earliest, F.min("exposed_at"))).alias("moved"),
         )
     )
+
+
+def _with_shortcuts(paths: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the paths of 2, 4, 8 and more payments that go on with each account's last payment.
+
+    There is at most one of each length per account, and with them a chain of accounts that pass
+    money on is crossed in a logarithmic number of iterations.
+    """
+    last = F.max(F.struct("sent_at", "received_at", "target")).alias("last")
+    leaps = scratch.save(paths.groupBy("source").agg(last).select("source", "last.*").select(PATH))
+    while leaps.count:
+        first = leaps.rows.toDF("source", "via", "sent_at", "arrived_at")
+        second = leaps.rows.toDF("via", "target", "left_at", "received_at")
+        in_time = F.col("arrived_at") < F.col("left_at")
+        leaps = scratch.save(first.join(second, "via").where(in_time).select(PATH))
+        paths = paths.union(leaps.rows)
+    return paths

@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paymart import schema
 from paymart.functions import money
+from paymart.limits import SHUFFLE_PARTITIONS, is_large
 from paymart.plans.detail import as_events
+from paymart.session import default_settings
 from paymart.sources import text_files
 from paymart.sources.snapshot import Snapshot
 from paymart.storage.scratch import new_location
@@ -88,7 +90,11 @@ def _replay(
     start: Callable[[Warehouse, DataFrame, StreamRun], StreamingQuery],
 ) -> Warehouse:
     """Feed the snapshot's events to a stream, and return the new warehouse that it wrote to."""
-    warehouse, inbox, run = _open(spark)
-    events = replay_events(spark, Snapshot(spark, folder).location(schema.EVENTS), inbox, BATCHES)
-    start(warehouse, events, run).awaitTermination()
+    snapshot, (warehouse, inbox, run) = Snapshot(spark, folder), _open(spark)
+    events = replay_events(spark, snapshot.location(schema.EVENTS), inbox, BATCHES)
+    # A stream opens a state store per shuffle partition, and a short log needs only one per core.
+    per_core = {SHUFFLE_PARTITIONS.setting: str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, {} if is_large(snapshot.read(schema.EVENTS)) else per_core):
+        query = start(warehouse, events, run)
+    query.awaitTermination()
     return warehouse

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from paymart.network import clusters, influence, queries, rings, tracing
 from paymart.network.links import payment_links
 from paymart.sources.snapshot import read_events
+from paymart.storage.scratch import Scratch
 from tests.rows import at, event, frame, listed
 
 Edge = tuple[int, int]
@@ -57,6 +59,19 @@ def expected_rings(edges: list[Edge]) -> list[tuple]:
     return rows
 
 
+@pytest.fixture
+def saves(monkeypatch) -> list:
+    """Grows by one for every intermediate result that a job writes."""
+    written, save = [], Scratch.save
+
+    def counted(scratch, rows, **figures):
+        written.append(save(scratch, rows, **figures))
+        return written[-1]
+
+    monkeypatch.setattr(Scratch, "save", counted)
+    return written
+
+
 def test_clusters_are_the_sets_that_links_join(spark):
     reached = reachable(tangle() + [(target, source) for source, target in tangle()])
     expected = sorted((account, min(group), len(group)) for account, group in reached.items())
@@ -67,6 +82,13 @@ def test_rings_are_the_sets_that_reach_each_other(spark):
     assert listed(rings.payment_rings(links(spark, tangle()))) == expected_rings(tangle())
 
 
+def test_a_long_ring_takes_far_fewer_iterations_than_it_has_links(spark, saves):
+    ring = list(pairwise([*range(1, 2001), 1]))
+    found = listed(rings.payment_rings(links(spark, ring)))
+    assert found == [(account, 1, 2000, True) for account in range(1, 2001)]
+    assert len(saves) < 60
+
+
 def test_the_rings_of_the_sample(spark, sample):
     edges = listed(payment_links(read_events(spark, sample)), "source", "target")
     assert listed(queries.payment_rings(spark, sample)) == expected_rings(edges)
@@ -109,6 +131,18 @@ def test_exposure_travels_only_forward_in_time(spark):
     ]
 
 
+def test_shortcuts_cross_a_long_chain_but_not_a_step_back_in_time(spark, saves):
+    def paid(receiver, status="done"):
+        minute = receiver if receiver <= 700 else receiver - 1
+        row = event("any", status, "01 00:00", sender=receiver - 1, receiver=receiver)
+        return row._replace(time=row.time + timedelta(minutes=minute))
+
+    chain = [paid(2, "reversed"), *map(paid, range(3, 1000))]
+    exposed = listed(tracing.trace_funds(frame(spark, chain), patience=2))
+    assert exposed == [(row.receiver, row.time, row.receiver == 2) for row in chain[:699]]
+    assert len(saves) < 30
+
+
 @pytest.mark.parametrize("analysis", [clusters.account_clusters, rings.payment_rings])
 def test_no_links_give_no_groups(spark, analysis):
     assert analysis(links(spark, [])).isEmpty()
