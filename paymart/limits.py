@@ -43,5 +43,15 @@ def is_large(table: DataFrame, times: float = 1) -> bool:
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` prints: that of the files, or after a join far more."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The size that `explain("cost")` prints, but no more than that of all files read.
+
+    Spark takes a join to be as large as the product of its sides. The joins measured here are
+    lookups, which add no rows.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    estimate, *files = (
+        int(str(node.stats().sizeInBytes()))
+        for node in (plan, *map(scans.apply, range(scans.size())))
+    )
+    return min(estimate, sum(files))

@@ -12,6 +12,7 @@ from paymart.session import concurrently
 from paymart.storage.scratch import save
 
 FIGURES = ("payments", "receivers", "mean_size")
+ROUNDING_NOISE = 1e-12
 
 
 def segment_senders(facts: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
@@ -31,12 +32,14 @@ def segment_senders(facts: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     logs = {name: F.log1p(name) for name in FIGURES}
     moments = {name: F.array(F.avg(log), F.stddev_pop(log)) for name, log in logs.items()}
     senders = save(profiles, **moments)
-    if not senders.count:
-        return senders.rows.withColumn("segment", F.lit(0))
     scaled = [
-        (logs[name] - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (logs[name] - mean) / deviation
         for name, (mean, deviation) in senders.figures.items()
+        if senders.count and deviation > ROUNDING_NOISE
     ]
+    if not scaled:
+        # No figure tells the senders apart, and k-means fails on a single point.
+        return senders.rows.withColumn("segment", F.lit(0))
     points = senders.rows.withColumn("features", array_to_vector(F.array(*scaled)))
     learners = [
         KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")

@@ -182,15 +182,12 @@ def _save_candidates(
 ) -> Saved:
     """Save one row per run and key unknown to it, with its `fault` and `offered_before`.
 
-    `offered_before` lists the earlier runs that offer the key without a fault. A key can be unknown
-    to a run and yet be stored, if a later run of the same range added it before a restart.
+    A key can be unknown to a run and yet be stored, if a later run of the same range added it
+    before a restart.
     """
     stored_keys = stored.select(*spec.key, runs.known_from().alias("known_from"))
     stored_keys = screened(stored_keys, per_run, spec.key).withColumn("found", F.lit(True))
-    is_stored, is_sound = F.col("found").isNotNull(), F.col("fault").isNull()
-    in_date_order = Window.partitionBy(_match_columns(spec)).orderBy("load_day")
-    sound_offers = F.collect_list(F.when(is_sound, F.col("load_day")))
-    offered_before = sound_offers.over(in_date_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_stored = F.col("found").isNotNull()
     candidates = (
         _join_on_key(per_run, stored_keys, spec, "left")
         .where(~(is_stored & known_on("load_day")))
@@ -202,19 +199,32 @@ def _save_candidates(
             "load_day",
             "fault",
             is_stored.alias("is_stored"),
-            offered_before.alias("offered_before"),
+            _offered_before(spec, runs).alias("offered_before"),
         )
     )
     fault = F.struct("load_day", "fault", (F.size("offered_before") == 0).alias("certain"))
     return scratch.save(
         candidates,
-        faults=F.collect_set(F.when(~is_sound, fault)),
+        faults=F.collect_set(F.when(F.col("fault").isNotNull(), fault)),
         days_with_news=F.collect_set(F.when(~F.col("is_stored"), F.col("load_day"))),
     )
 
 
+def _offered_before(spec: TableSpec, runs: DailyRuns) -> Column:
+    """The earlier runs that offer the row's key without a fault. A single run needs no window."""
+    if runs.first_day == runs.last_day:
+        return _day_array([])
+    in_date_order = Window.partitionBy(_match_columns(spec)).orderBy("load_day")
+    sound_offers = F.collect_list(F.when(F.col("fault").isNull(), F.col("load_day")))
+    return sound_offers.over(in_date_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _offered_in(days: list[date]) -> Column:
-    return F.arrays_overlap("offered_before", F.lit(days).cast("array<date>"))
+    return F.arrays_overlap("offered_before", _day_array(days))
+
+
+def _day_array(days: list[date]) -> Column:
+    return F.lit(days).cast("array<date>")
 
 
 def _first_offers(candidates: DataFrame, loaded: list[date]) -> DataFrame:

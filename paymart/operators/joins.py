@@ -14,13 +14,13 @@ from paymart.storage.scratch import Saved
 MOST_KEYS_PER_WORD = 16
 
 
-def broadcast_if_small(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """Broadcast rows if the table that they were selected from is small; else leave it to Spark.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast rows if all files that they come from are small; else leave it to Spark.
 
-    Spark overestimates rows that have been through a join. It would find them small only after it
-    has begun to shuffle the other side.
+    Spark overestimates rows that have been through a lookup. It would find them small only after
+    it has begun to shuffle the other side.
     """
-    return F.broadcast(rows) if is_small(source) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:

@@ -51,11 +51,10 @@ def rates_to_base(
 
     With `runs`, each rate also tells from which of these runs it was known.
     """
-    stored = tables.read(schema.RATES, days)
-    quotes = with_values(stored, tables, schema.RATES.foreign_keys)
+    quotes = with_values(tables.read(schema.RATES, days), tables, schema.RATES.foreign_keys)
     known_from = [runs.known_from().alias("known_from")] if runs else []
     rates = quotes_to_base(quotes.withColumnRenamed("update_dt", "date_update"), base, *known_from)
-    return broadcast_if_small(rates, stored)
+    return broadcast_if_small(rates)
 
 
 def quotes_to_base(quotes: DataFrame, base: int = schema.BASE_CURRENCY, *also: Column) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.times import iso_timestamp
 from paymart.operators.runs import DailyRuns
+from paymart.operators.skew import spread_by_day
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +39,7 @@ def export_events(events: DataFrame, folder: str, runs: DailyRuns) -> Exported:
     """
     written = Observation()
     (
-        runs.assign(events, "transaction_dt")
-        .hint("rebalance", "load_day")
+        spread_by_day(runs.assign(events, "transaction_dt"), "load_day", "transaction_dt")
         .withColumn("transaction_dt", iso_timestamp("transaction_dt"))
         .select(F.col("load_day").alias("extract_day"), _record().alias("line"))
         .observe(

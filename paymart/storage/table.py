@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.functions.times import day_of, days_between, on_days
-from paymart.limits import is_small
+from paymart.operators.skew import spread_by_day
 from paymart.session import default_settings
 from paymart.storage.files import Folder, NewFolder
 from paymart.storage.spec import Field, TableSpec
@@ -200,8 +200,10 @@ class Table:
         if split_by:
             period = day_of(spec.dated_by) if period is None else period
             rows = rows.withColumn(spec.partition_name, period)
-        if gather or spec.small_days:
-            rows = self._gathered(rows, split_by)
+            if gather or spec.small_days:
+                rows = spread_by_day(rows, spec.partition_name, spec.dated_by, spec.small_days)
+        elif gather:
+            rows = rows.hint("rebalance")
         observed = Observation()
         rows = rows.observe(observed, F.count("*").alias("rows"))
         if spec.sorted_by:
@@ -254,13 +256,6 @@ class Table:
         text = json.dumps({"partitions": folders, "notes": manifest.notes})
         self._manifests.create_text(_file_name(manifest.version), text)
 
-    def _gathered(self, rows: DataFrame, split_by: list[str]) -> DataFrame:
-        if split_by and (self.spec.small_days or is_small(rows)):
-            # Opening a file per day is then most of the work, and all cores should share it.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *split_by)
-        # Rebalancing gathers small days into one task and spreads a large day over many.
-        return rows.hint("rebalance", *split_by)
-
     def _conform(self, rows: DataFrame, absent: Collection[Field]) -> DataFrame:
         return rows.selectExpr(
             *(

@@ -55,9 +55,15 @@ def stream_sender_bursts(
         stored = screened(stored, new.rows, ["account_number"])
         with Scratch(warehouse.spark) as scratch:
             span = F.struct(day_of("burst_start").alias("first"), day_of("burst_end").alias("last"))
-            pieces = scratch.save(_joined_pieces(stored, new.rows, gap), spans=F.collect_set(span))
-            days = {day for ends in pieces.figures["spans"] for day in days_between(*ends)}
-            grown = _recount(pieces.rows, seen.read(days).union(new.rows), gap)
+            pieces = scratch.save(
+                _joined_pieces(stored, new.rows, gap),
+                spans=F.collect_set(span),
+                last_days=F.collect_set(day_of("end")),
+            )
+            spanned = {day for ends in pieces.figures["spans"] for day in days_between(*ends)}
+            grown = _recount(pieces.rows, seen.read(spanned).union(new.rows), gap)
+            # A burst is stored under its last day, so the days that it spans are not rewritten.
+            days = pieces.figures["last_days"]
             absorbed = pieces.rows.where("is_stored").withColumn("burst_end", F.col("end"))
             untouched = bursts.read(days).join(absorbed, list(BURSTS.key), "left_anti")
             bursts.replace(untouched.unionByName(grown), days, new.stamp)

@@ -25,9 +25,12 @@ from paymart.storage.table import Stamp
 from paymart.storage.warehouse import Tables, Warehouse
 from paymart.streaming.run import Arrivals, StreamRun
 
+# Events that were let through are cleared from the table of held ones once in this many batches.
+BATCHES_PER_CLEARING = 100
+
 DISTINCT_EVENTS = TableSpec("distinct_events", schema.EVENTS.fields, dated_by="transaction_dt")
-WAITING_EVENTS = TableSpec(
-    "waiting_events",
+HELD_EVENTS = TableSpec(
+    "held_events",
     schema.EVENTS.fields,
     key=(*(link.source for link in schema.FACT_GRAIN), "status"),
 )
@@ -61,24 +64,24 @@ def stream_detail_load(
 
     An event waits in a table until its operation has been queued. Unusable events are quarantined.
     """
-    waiting, key = warehouse.table(WAITING_EVENTS), list(WAITING_EVENTS.key)
+    held, key = warehouse.table(HELD_EVENTS), list(HELD_EVENTS.key)
     quarantine, usable = warehouse.table(schema.QUARANTINED_EVENTS), F.col("reason").isNull()
 
     def load_usable(due: DataFrame, stamp: Stamp) -> None:
         load_clean_rows(warehouse, Intake(due), Audit(load_src), stamp)
-        queued = warehouse.read(schema.TRANSACTIONS).select("operation_id")
-        unqueued = due.join(screened(queued, due, ["operation_id"]), "operation_id", "left_anti")
-        waiting.replace(unqueued.dropDuplicates(key), stamp=stamp, gather=False)
+        early = _not_yet_queued(due.where("is_new"), warehouse)
+        held.append(early.dropDuplicates(key), stamp, gather=False)
+        if (stamp.sequence + 1) % BATCHES_PER_CLEARING == 0:
+            held.replace(waiting_events(warehouse))
 
     def load(batch: DataFrame, stamp: Stamp) -> None:
+        earlier = screened(held.read(), batch, ["operation_id"])
+        arrived = batch.withColumns({"reason": unusable_reason(), "is_new": F.lit(True)})
         # For each key, the event of the first batch that held any takes precedence.
-        held = waiting.read()
-        arrived = batch.withColumn("reason", unusable_reason())
-        is_held = [usable, *(arrived[name] == held[name] for name in key)]
+        is_held = [usable, *(arrived[name] == earlier[name] for name in key)]
+        arrived = arrived.join(earlier, is_held, "left_anti")
         with Scratch(warehouse.spark) as scratch:
-            rows = scratch.save(
-                held.unionByName(arrived.join(held, is_held, "left_anti"), allowMissingColumns=True)
-            ).rows
+            rows = scratch.save(earlier.unionByName(arrived, allowMissingColumns=True)).rows
             steps = [
                 partial(quarantine.append, rows.where(~usable), stamp),
                 partial(load_usable, rows.where(usable), stamp),
@@ -88,6 +91,11 @@ def stream_detail_load(
     return run.for_each_batch(events, load)
 
 
+def waiting_events(warehouse: Warehouse) -> DataFrame:
+    """The events that `stream_detail_load` is still holding back."""
+    return _not_yet_queued(warehouse.read(HELD_EVENTS), warehouse)
+
+
 def stream_global_metrics(
     warehouse: Warehouse, events: DataFrame, run: StreamRun, staging: Tables | None = None
 ) -> StreamingQuery:
@@ -117,6 +125,11 @@ def stream_global_metrics(
     return run.for_new_rows(events.where(completed), seen, publish)
 
 
+def _not_yet_queued(events: DataFrame, warehouse: Warehouse) -> DataFrame:
+    queued = warehouse.read(schema.TRANSACTIONS).select("operation_id")
+    return events.join(screened(queued, events, ["operation_id"]), "operation_id", "left_anti")
+
+
 def _growth(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """What new payments add to the daily totals. An operation or sender counts once in a day."""
     group = {"date_update": day_of("transaction_dt"), "currency_from": F.col("currency_code")}

@@ -1,6 +1,6 @@
 """The models, judged on rows that they were not trained on."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.analytics.operations import settlements
 from paymart.functions.times import days_between
-from paymart.models import anomalies, blocking, forecast, queries, segments
+from paymart.models import anomalies, blocking, forecast, queries, segments, settlement
 from paymart.sources.snapshot import Snapshot, read_events, read_facts
-from tests.rows import event, frame, listed, october
+from tests.rows import at, bag, event, frame, listed, october
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +20,16 @@ def history(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
+def fact(number: int, status: str | None, seconds: float = 0, sender: int = 1, amount: int = 5):
+    """A stored fact of transaction `number`, that many seconds after `started(number)`."""
+    time = started(number) + timedelta(seconds=seconds)
+    return (number, number, sender, number % 2, 1, 1, time, amount, status, time, "test")
+
+
+def started(number: int) -> datetime:
+    return at("03 09:00") if number < 100 else at("10 09:00")
+
+
 def test_blocked_operations_rank_high_and_probabilities_are_calibrated(spark, history, tmp_path):
     events = read_events(spark, history)
     scored, quality = blocking.predict_blocking(events, october(25), str(tmp_path / "model"))
@@ -44,6 +54,14 @@ def test_a_score_uses_only_the_queued_row_even_if_its_labels_are_unseen(spark, t
     assert 0 <= x_score == y_score <= 1
 
 
+@pytest.mark.parametrize(("outcome", "probability"), [("done", 0.0), ("blocked", 1.0)])
+def test_a_history_with_a_single_outcome_still_gives_scores(spark, tmp_path, outcome, probability):
+    past = [event("old", status, "01 09:00") for status in ("queued", outcome)]
+    events = frame(spark, [*past, event("new", "queued", "09 09:00")])
+    scored, _ = blocking.predict_blocking(events, october(5), str(tmp_path / "model"))
+    assert listed(scored) == [("new", False, probability)]
+
+
 def test_settlement_times_beat_the_training_mean_by_half(spark, history):
     transactions = Snapshot(spark, history).read(schema.TRANSACTIONS)
     settled = settlements(transactions, read_facts(spark, history))
@@ -55,6 +73,39 @@ def test_settlement_times_beat_the_training_mean_by_half(spark, history):
     assert np.mean((actual - predicted) ** 2) <= np.mean((actual - training_mean) ** 2) / 2
 
 
+def test_settlement_is_learned_per_type_from_first_completions(spark, tmp_path):
+    types = {number: number % 2 for number in range(102)} | {102: 7, 103: 0, 104: 0}
+    stored = [(n, f"op-{n}", kind, started(n), started(n), "test") for n, kind in types.items()]
+    facts = [fact(number, "done", 3000 if number % 2 else 2.5) for number in range(103)]
+    facts += [fact(100, "done", 9999), fact(103, "done", -1), fact(104, None)]
+    inputs = frame(spark, stored, schema.TRANSACTIONS), frame(spark, facts, schema.FACTS)
+    scored = settlement.predict_settlement(*inputs, october(5), str(tmp_path / "model"))
+    quick, slow, unseen = listed(scored)
+    assert quick == (100, 2.5, pytest.approx(2.5, rel=0.05))
+    assert slow == (101, 3000, pytest.approx(3000, rel=0.05))
+    assert unseen[0] == 102 and quick[2] < unseen[2] < slow[2]
+
+
+def test_a_single_settled_transaction_is_enough_to_predict(spark, tmp_path):
+    stored = [(n, f"op-{n}", n, started(n), started(n), "test") for n in (1, 100)]
+    facts = [fact(1, "done", 60), fact(100, "done", 0)]
+    inputs = frame(spark, stored, schema.TRANSACTIONS), frame(spark, facts, schema.FACTS)
+    scored = settlement.predict_settlement(*inputs, october(5), str(tmp_path / "model"))
+    assert listed(scored) == [(100, 0, pytest.approx(60))]
+
+
+def test_two_kinds_of_sender_give_two_segments(spark):
+    facts = [fact(n, "done", sender=n, amount=10 ** (n % 2)) for n in range(6)]
+    found = segments.segment_senders(frame(spark, facts, schema.FACTS))
+    assert len(bag(found, "mean_size", "segment")) == len(bag(found, "segment")) == 2
+
+
+def test_senders_that_are_all_alike_share_a_segment(spark):
+    facts = [fact(n, "done", sender=n // 3, amount=5 if n % 2 else -5) for n in range(6)]
+    found = listed(segments.segment_senders(frame(spark, [*facts, fact(9, None)], schema.FACTS)))
+    assert found == [(0, 3, 2, 5.0, 0), (1, 3, 2, 5.0, 0)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_five_segments_explain_most_of_the_variance(spark, data_dir, scale):
     senders = queries.account_segments(spark, str(data_dir / scale)).toPandas()
@@ -105,7 +156,8 @@ def test_a_sender_that_breaks_its_habits_ranks_above_one_that_has_none(spark, as
     roaming = [queued(20, day, receiver=day, country=f"land-{day}") for day in range(1, 12)]
     last_day = [queued(sender, 11) for sender in range(2, 14)]
     last_day.append(queued(1, 11, "03:00", receiver=99, country="abroad", amount=10**6))
-    scores = anomalies.anomaly_scores(frame(spark, steady + roaming + last_day * 2))
+    unusable = [queued(0, 11), queued(2, 11, country=None), event("no time", "queued", None)]
+    scores = anomalies.anomaly_scores(frame(spark, steady + roaming + last_day * 2 + unusable))
     scores = scores.where(F.col("activity_date") == october(11))
     first, *others = listed(scores, "rank_in_day", "account_number", "score")
     assert first == (1, 1, pytest.approx(4 * np.log(11)))

@@ -3,6 +3,7 @@ from dataclasses import astuple
 from paymart import schema
 from paymart.operators.runs import DailyRuns
 from paymart.plans.staging import stage_transactions
+from paymart.quality.source import INCOMPLETE_EVENTS, validate_transactions
 from tests.rows import event, frame, listed, october
 
 RUNS = DailyRuns(october(1), october(4))
@@ -65,6 +66,13 @@ def test_a_day_is_extracted_again_on_request(spark, warehouse):
     assert staged(warehouse) == [(october(3), "beside a null", "north")] * 2
 
 
+def test_validation_tells_beforehand_whether_an_input_would_pass(spark, warehouse):
+    quarantine = warehouse.table(INCOMPLETE_EVENTS)
+    assert not validate_transactions(frame(spark, [*SOUND, INCOMPLETE]), quarantine)
+    assert listed(quarantine.read(), "missing_fields") == [("amount",), ("transaction_dt",)]
+    assert validate_transactions(frame(spark, SOUND[:-1]), quarantine)
+
+
 def test_a_longer_window_reads_the_following_days(spark, warehouse):
     runs = DailyRuns(october(1), october(1), window_days=3)
     (run,) = stage_transactions(warehouse, frame(spark, SOUND), runs)

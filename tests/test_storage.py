@@ -1,6 +1,6 @@
 import shutil
 from collections import Counter
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -68,6 +68,15 @@ def test_a_day_is_read_from_its_own_sorted_files(table):
     assert content(table, [None]) == Counter(EVENTS[-1:])
 
 
+def test_a_large_day_is_split_into_sorted_files(spark, table, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    busy = [event("a", "done", f"09 {hour:02}:00") for hour in reversed(range(24))]
+    table.append(frame(spark, busy))
+    parts = [pq.ParquetFile(file).read() for file in files(table.read([october(9)]))]
+    assert len(parts) > 1 and sum(map(len, parts)) == 24
+    assert all(part == part.sort_by("transaction_dt") for part in parts)
+
+
 def test_a_write_that_fails_changes_nothing(spark, table):
     failing = frame(spark, EVENTS).repartition(4).withColumn("amount", F.raise_error("lost"))
     for write in (table.append, table.replace):
@@ -163,7 +172,7 @@ def test_compaction_keeps_every_row_and_happens_once(table, stopping_before):
     assert maintenance.compact_by_age(table, date(2023, 1, 1)) == []
     assert content(table) == Counter(EVENTS)
     (file,) = files(table.read([october(1)]))
-    times: list[datetime] = pq.ParquetFile(file).read()["transaction_dt"].to_pylist()
+    times = pq.ParquetFile(file).read()["transaction_dt"].to_pylist()
     assert times == sorted(row.time for row in EVENTS[:-1])
 
 

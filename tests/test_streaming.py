@@ -1,5 +1,6 @@
 """Each stream is started anew for every batch, and the second batch is first stopped halfway."""
 
+import random
 from collections import Counter
 from contextlib import nullcontext
 from decimal import Decimal
@@ -10,9 +11,10 @@ import pytest
 from paymart import schema
 from paymart.plans.detail import as_events
 from paymart.sources.text_files import watch_lines
-from paymart.streaming import bursts, loads, monitors
+from paymart.streaming import bursts, loads, monitors, queries
 from paymart.streaming.feed import replay_events, watch_events
 from paymart.streaming.run import StreamRun
+from tests.odd_snapshot import odd_events
 from tests.rows import at, bag, event, frame, listed, october, quote, write_file
 
 
@@ -70,21 +72,42 @@ def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, ware
     assert listed(warehouse.read(loads.DISTINCT_EVENTS)) == events
 
 
-def test_an_event_waits_for_its_operation_and_the_first_version_wins(deliver, warehouse):
+def test_an_event_waits_until_queued_and_its_first_version_wins(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(loads, "BATCHES_PER_CLEARING", 2)
     early = [event("a", "done", "01 10:00", amount=7), event("bad", "done", "01 10:00", sender=0)]
     deliver(loads.stream_detail_load, early * 2)
     assert warehouse.read(schema.FACTS).isEmpty()
-    assert listed(warehouse.read(loads.WAITING_EVENTS)) == early[:1]
+    assert listed(loads.waiting_events(warehouse)) == early[:1]
     later = [event("a", "queued", "01 09:00"), event("a", "done", "01 09:30")]
     unusable = event("a", "done", None)
     deliver(loads.stream_detail_load, [*later, unusable], schema.FACTS)
     facts = listed(as_events(warehouse.read(schema.FACTS), warehouse), "status", "amount")
     assert facts == [("done", 7), ("queued", 100)]
-    assert warehouse.read(loads.WAITING_EVENTS).isEmpty()
+    assert warehouse.read(loads.HELD_EVENTS).isEmpty()
     quarantined = bag(warehouse.read(schema.QUARANTINED_EVENTS), "operation_id")
     assert quarantined == {("bad",): 2, ("a",): 1}
 
 
+def test_the_streamed_facts_of_odd_events_are_those_of_a_plain_pass(spark, tmp_path, as_if_large):
+    events = odd_events(random.Random(2))
+    write_file(tmp_path / "payment_events.parquet", events)
+    usable = [
+        row
+        for row in events
+        if None not in row and min(row.sender, row.receiver) > 0 and len(row.operation_id) <= 60
+        if max(map(len, (row.country, row.status, row.type))) <= 30
+    ]
+    queued = {row.operation_id for row in usable if row.status == "queued"}
+    versions = {
+        (*row[:4], row.status, row.country, row.amount, row.time)
+        for row in usable
+        if row.operation_id in queued
+    }
+    facts = listed(queries.stream_detail_load(spark, str(tmp_path)))
+    assert [fact[:5] for fact in facts] == sorted({version[:5] for version in versions})
+    assert versions.issuperset(facts)
+
+
 def test_a_late_payment_restates_its_day_and_no_other(spark, deliver, warehouse):
     rates = frame(spark, [quote("01 23:00", 410, "2")], schema.QUOTES)
     warehouse.table(schema.STAGED_QUOTES).append(rates)
