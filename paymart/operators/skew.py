@@ -1,4 +1,4 @@
-"""Keeping tasks even when a few groups, or a few days, hold much of the data.
+"""Keeping tasks even when a few groups hold much of the data.
 
 A sample decides which groups count as large. Results are exact whichever groups it picks.
 """
@@ -8,11 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.limits import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS, is_small
+from paymart.limits import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
 
 # The sample is sized to hold about this many rows of a group that is just large enough.
 SAMPLED_ROWS = 50
-HOURS_PER_FILE = 6
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -49,16 +48,3 @@ def summarise_groups(rows: DataFrame, keys: Sequence[str], summarise: Transform)
     ordinary, hot = split_hot_groups(rows, keys)
     summary = summarise(ordinary.repartition(*keys))
     return summary if hot is None else summary.unionByName(summarise(hot))
-
-
-def spread_by_day(rows: DataFrame, day: str, time: str, small: bool = False) -> DataFrame:
-    """Shuffle rows for a write that gives each `day` a folder.
-
-    Few rows, or `small` days, get one file per day; opening those is most of the work, and all
-    cores share it. Otherwise days are divided by the time of day, and adaptive execution gathers
-    small parts into one task and spreads a large part over many.
-    """
-    if small or is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day)
-    parts = rows.withColumn("part_of_day", F.floor(F.hour(time) / HOURS_PER_FILE))
-    return parts.hint("rebalance", day, "part_of_day").drop("part_of_day")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.times import days_between
 from paymart.plans.turnover import RateMatch, global_metrics
-from paymart.storage.maintenance import finish_swap, swap_days, undo_swap
+from paymart.storage.swaps import finish_swap, swap_days, undo_swap
 from paymart.storage.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.times import iso_timestamp
 from paymart.operators.runs import DailyRuns
-from paymart.operators.skew import spread_by_day
+from paymart.storage.layout import spread_by_day
 
 log = logging.getLogger(__name__)
 

@@ -1,32 +1,20 @@
-"""Work on whole days of a table: drop, clone and swap, compact, and merge rows into them."""
+"""Upkeep of a table's folders: dropping days, compacting old ones, and finding unused ones."""
 
-import dataclasses
 from collections import defaultdict
-from collections.abc import Collection, Sequence
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.times import day_of, days_between
-from paymart.operators.joins import screened
-from paymart.storage.table import PERIOD_LENGTHS, UNDATED, Partition, Stamp, Table
+from paymart.storage.swaps import given_away
+from paymart.storage.table import PERIOD_LENGTHS, UNDATED, Table
 from paymart.storage.warehouse import Warehouse
 
 # Days keep their own folders for this many calendar months, and months for this many years.
 MONTHS_APART, YEARS_APART = 3, 2
 
 
-class _Swap(NamedTuple):
-    """The note of a swap: its days, and the folders that the left table gave and took."""
-
-    sequence: int
-    days: list[str]
-    given: list[Partition]
-    taken: list[Partition]
-
-
 def drop_partitions(table: Table, first_day: date, last_day: date) -> None:
     """Remove a closed range of days. Other days are not rewritten; absent days are no error."""
     days = days_between(first_day, last_day)
@@ -35,74 +23,6 @@ def drop_partitions(table: Table, first_day: date, last_day: date) -> None:
         table.publish(base, remove=dropped)
 
 
-def clone_table(source: Table, name: str, location: str) -> Table:
-    """Create, if absent, an empty table with the columns and layout of `source`."""
-    return Table(source.spark, dataclasses.replace(source.spec, name=name), location).ensure()
-
-
-def swap_partitions(left: Table, right: Table, first_day: date, last_day: date) -> None:
-    """Exchange a closed range of days between two tables of one layout."""
-    swap_days(left, right, days_between(first_day, last_day))
-
-
-def swap_days(left: Table, right: Table, days: Collection[date]) -> None:
-    """Exchange days between two tables without moving a file.
-
-    Each table changes at once, `left` first, and `left` notes what `right` is owed. A swap that
-    stopped between the two is completed, not undone, by running it again.
-    """
-    if dataclasses.replace(left.spec, name=right.spec.name) != right.spec:
-        raise ValueError(f"{left.spec.name} and {right.spec.name} differ in columns or layout")
-    names = sorted(map(str, days))
-    if finish_swap(left, right) == names:
-        return
-    given, taken = left.isolate(days).covering(days), right.isolate(days).covering(days)
-    _exchange(left, right, names, given, taken)
-
-
-def finish_swap(left: Table, right: Table) -> list[str] | None:
-    """Hand `right` what the last swap still owes it; return that swap's days if it did."""
-    swap = _last_swap(left, right)
-    if swap is None:
-        return None
-    base, stamp = right.manifest(), Stamp(f"swap with {left.location}", swap.sequence)
-    if base.has(stamp):
-        return None
-    right.publish(base, add=swap.given, remove=swap.taken, stamps=[stamp])
-    return swap.days
-
-
-def undo_swap(left: Table, right: Table) -> list[date]:
-    """Reverse the last swap of two tables and return its days, unless they have changed since."""
-    swap = _last_swap(left, right)
-    if swap is None:
-        return []
-    finish_swap(left, right)
-    days = [date.fromisoformat(name) for name in swap.days]
-    held = left.manifest().covering(days), right.manifest().covering(days)
-    if held != (swap.taken, swap.given):
-        raise ValueError(f"the days last swapped into {left.spec.name} have been written to since")
-    _exchange(left, right, swap.days, swap.taken, swap.given)
-    return days
-
-
-def _exchange(
-    left: Table, right: Table, days: list[str], given: list[Partition], taken: list[Partition]
-) -> None:
-    base = left.manifest()
-    note = {f"swap to {right.location}": _Swap(base.version, days, given, taken)}
-    left.publish(base, add=taken, remove=given, notes=note)
-    finish_swap(left, right)
-
-
-def _last_swap(left: Table, right: Table) -> _Swap | None:
-    note = left.manifest().notes.get(f"swap to {right.location}")
-    if note is None:
-        return None
-    sequence, days, *sides = note
-    return _Swap(sequence, days, *([Partition(*entry) for entry in side] for side in sides))
-
-
 def age_group(period: str, as_of: date, months: int, years: int) -> str:
     """The year or month that a period joins once it is that many calendar years or months old."""
     year, month = period[: PERIOD_LENGTHS["year"]], period[: PERIOD_LENGTHS["month"]]
@@ -138,7 +58,7 @@ def compact_by_age(
 
 def with_stored_period(table: Table) -> DataFrame:
     """The table's rows with the `grain` and `bucket_start` of the folder that holds each."""
-    period = F.regexp_extract(F.input_file_name(), r"=([^/=]+)/[^/]+$", 1)
+    period = F.substring_index(F.substring_index(F.input_file_name(), "=", -1), "/", 1)
     grains = [F.when(F.length("period") == size, name) for name, size in PERIOD_LENGTHS.items()]
     return (
         table.read()
@@ -156,27 +76,7 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     that began before the last change.
     """
     tables = warehouse.stored_tables()
-    in_use = {partition.path for table in tables for partition in table.manifest().partitions}
+    # What a stopped swap has taken from one table and not yet handed to the other is in use too.
+    listed = [(*table.manifest().partitions, *given_away(table)) for table in tables]
+    in_use = {partition.path for partitions in listed for partition in partitions}
     return sorted({folder for table in tables for folder in table.written_folders()} - in_use)
-
-
-def merge_rows(
-    table: Table,
-    changes: DataFrame,
-    key: Sequence[str],
-    keep: Column | None = None,
-    stamp: Stamp | None = None,
-) -> list[date | None]:
-    """Insert or update rows by key, all at once; return the days rewritten.
-
-    Only days that gain or lose a row are rewritten. A change for which `keep` is not true deletes
-    its row. `changes` is read more than once, so pass saved rows.
-    """
-    dated_by, key = table.spec.dated_by, list(key)
-    kept = changes if keep is None else changes.where(keep)
-    outdated = screened(table.read(), changes, key).join(changes, key, "left_semi")
-    days = table.days_of(outdated.select(dated_by).union(kept.select(dated_by)))
-    if days:
-        untouched = table.read(days).join(changes, key, "left_anti")
-        table.replace(untouched.unionByName(kept.select(untouched.columns)), days, stamp)
-    return days

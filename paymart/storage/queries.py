@@ -12,7 +12,7 @@ from paymart.functions import money
 from paymart.functions.times import day_of
 from paymart.periods import CATCH_UP
 from paymart.sources.snapshot import Snapshot
-from paymart.storage import catalog, maintenance
+from paymart.storage import catalog, maintenance, swaps
 from paymart.storage.spec import TableSpec
 from paymart.storage.table import Table
 from paymart.storage.warehouse import Warehouse
@@ -69,13 +69,13 @@ def drop_partitions(
 
 
 def swap_partitions(
-    spark: SparkSession, folder: str, swaps: tuple[tuple[date, date], ...] = SEPTEMBER_SWAPS
+    spark: SparkSession, folder: str, ranges: tuple[tuple[date, date], ...] = SEPTEMBER_SWAPS
 ) -> DataFrame:
     """Which side holds each fact after ranges of days are exchanged with an empty clone."""
     live = _copy_of(spark, folder, schema.FACTS)
-    shadow = maintenance.clone_table(live, f"{live.spec.name}_copy", f"{live.location}_copy")
-    for first_day, last_day in swaps:
-        maintenance.swap_partitions(live, shadow, first_day, last_day)
+    shadow = swaps.clone_table(live, f"{live.spec.name}_copy", f"{live.location}_copy")
+    for first_day, last_day in ranges:
+        swaps.swap_partitions(live, shadow, first_day, last_day)
     sides = live.read().withColumn("side", F.lit("live"))
     sides = sides.union(shadow.read().withColumn("side", F.lit("shadow")))
     return sides.select("id", "side", day_of("transaction_dt").alias("event_date"), "amount")

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.functions.times import day_of, days_between, on_days
-from paymart.operators.skew import spread_by_day
 from paymart.session import default_settings
 from paymart.storage.files import Folder, NewFolder
+from paymart.storage.layout import spread_by_day
 from paymart.storage.spec import Field, TableSpec
 
 Days = Collection[date | None]

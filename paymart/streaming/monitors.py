@@ -19,7 +19,7 @@ from paymart.functions.times import (
     micros_between,
 )
 from paymart.operators.joins import screened
-from paymart.storage.maintenance import merge_rows
+from paymart.operators.merge import merge_rows
 from paymart.storage.scratch import Scratch
 from paymart.storage.spec import Field, TableSpec
 from paymart.storage.table import Stamp

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paymart import schema
-from paymart.storage import catalog, maintenance
+from paymart.storage import catalog, maintenance, swaps
 from paymart.storage.scratch import Scratch, save, shared_folder
 from paymart.storage.table import Stamp
 from paymart.storage.warehouse import Warehouse
@@ -37,7 +37,7 @@ def table(spark, warehouse):
 
 @pytest.fixture
 def clone(table, warehouse):
-    return maintenance.clone_table(table, "clone", f"{warehouse.root}/clone")
+    return swaps.clone_table(table, "clone", f"{warehouse.root}/clone")
 
 
 def content(table, days=None) -> Counter:
@@ -55,7 +55,7 @@ def test_rows_come_back_unchanged_in_a_new_session(spark, warehouse, table):
 
 
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, table, clone, tmp_path):
-    maintenance.swap_partitions(table, clone, october(1), october(1))
+    swaps.swap_partitions(table, clone, october(1), october(1))
     copy = Warehouse(spark, str(shutil.copytree(warehouse.root, tmp_path / "copy")))
     assert content(copy.table(clone.spec)) == Counter(EVENTS[:3])
     assert all(file.startswith(copy.root) for file in files(copy.read(clone.spec)))
@@ -124,29 +124,30 @@ def test_dropping_days_rewrites_no_other_and_deletes_nothing(warehouse, table):
 def test_a_swap_exchanges_days_without_rewriting_them(spark, table, clone):
     clone.append(frame(spark, [LATER]))
     before = files(table.read()) | files(clone.read())
-    maintenance.swap_partitions(table, clone, october(1), october(3))
+    swaps.swap_partitions(table, clone, october(1), october(3))
     assert content(table) == Counter([LATER, *EVENTS[-2:]])
     assert content(clone) == Counter(EVENTS[:-2])
     assert files(table.read()) | files(clone.read()) == before
 
 
-def test_a_stopped_swap_is_completed_by_running_it_again(table, clone, stopping_before):
+def test_a_stopped_swap_is_completed_by_running_it_again(warehouse, table, clone, stopping_before):
     with stopping_before("clone"):
-        maintenance.swap_partitions(table, clone, october(1), october(3))
-    maintenance.swap_partitions(table, clone, october(1), october(3))
+        swaps.swap_partitions(table, clone, october(1), october(3))
+    assert maintenance.unused_folders(warehouse) == []
+    swaps.swap_partitions(table, clone, october(1), october(3))
     assert (content(table), content(clone)) == (Counter(EVENTS[-2:]), Counter(EVENTS[:-2]))
 
 
 def test_a_swap_is_not_undone_over_later_writes(spark, table, clone):
-    maintenance.swap_partitions(table, clone, october(1), october(1))
+    swaps.swap_partitions(table, clone, october(1), october(1))
     clone.append(frame(spark, [LATER]))
     with pytest.raises(ValueError, match="written to since"):
-        maintenance.undo_swap(table, clone)
+        swaps.undo_swap(table, clone)
 
 
 def test_tables_of_different_layouts_are_not_swapped(warehouse, table):
     with pytest.raises(ValueError, match="differ"):
-        maintenance.swap_partitions(table, warehouse.table(schema.FACTS), october(1), october(1))
+        swaps.swap_partitions(table, warehouse.table(schema.FACTS), october(1), october(1))
 
 
 @pytest.mark.parametrize(
