@@ -25,11 +25,14 @@ class DailyRuns:
 
     A run reads the rows timed from its midnight through the midnight `window_days` later. Both
     ends are included, so two runs read a row that is stamped exactly at midnight.
+
+    `input_version` tells a restart of these runs from a rerun on rows that have changed since.
     """
 
     first_day: date
     last_day: date
     window_days: int = 1
+    input_version: str = ""
 
     def __post_init__(self):
         if self.last_day < self.first_day or self.window_days < 1:
@@ -51,7 +54,8 @@ class DailyRuns:
 
     @property
     def label(self) -> str:
-        return f"{self.first_day}/{self.last_day}/{self.window_days}"
+        """What the rows that these runs load are marked with, in `load_range`."""
+        return f"{self.first_day}/{self.last_day}/{self.window_days}/{self.input_version}"
 
     def calendar(self, spark: SparkSession) -> DataFrame:
         """One row per run, in `load_day`."""
@@ -75,7 +79,7 @@ class DailyRuns:
     def known_from(self) -> Column:
         """The first of these runs that may see a stored row; null if all of them may.
 
-        A row that this same range loaded is hidden from the runs before its own. That keeps a
+        A row that these same runs loaded is hidden from the runs before its own. That keeps a
         later stage, or a restart, from using what daily runs in order could not yet have known.
         """
         return F.when(F.col("load_range") == self.label, F.col("load_day"))

@@ -14,7 +14,7 @@ from paymart import schema
 from paymart.functions.times import on_days
 from paymart.operators.insert_only import Audit, TableLoad
 from paymart.operators.runs import DailyRuns, Outcome
-from paymart.plans.detail import backfill_detail
+from paymart.plans.detail import backfill_detail, on_current_input
 from paymart.plans.mart import publish_days
 from paymart.plans.staging import StagingRun, stage_transactions
 from paymart.plans.turnover import RateMatch, global_metrics
@@ -100,7 +100,8 @@ def backfill_all_layers(
     left_out = left_out.union(*(load.failures for load in loads))
     days = [day for day in runs.days if day not in left_out]
     if days:
-        publish_days(warehouse, global_metrics(warehouse, rule, days, runs=runs), days)
+        rows = global_metrics(warehouse, rule, days, runs=on_current_input(runs, warehouse))
+        publish_days(warehouse, rows, days)
     return CatchUp(staged, loads, days)
 
 

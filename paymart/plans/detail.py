@@ -1,9 +1,10 @@
 """The detail load: five dimensions and two facts, insert-only and safe to replay."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from hashlib import blake2s
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -72,8 +73,10 @@ def backfill_detail(
 
     When a table fails on a day, that day's later stages are skipped; its earlier stages stay and
     later days go on. Running the same range again finishes a stopped load and otherwise adds
-    nothing. Rows are read from the warehouse's own staging tables unless `staging` is given.
+    nothing, unless its staged rows have changed. Rows are read from the warehouse's own staging
+    tables, or from `staging`.
     """
+    runs = on_current_input(runs, staging or warehouse)
     intake, audit = Intake.of_runs(staging or warehouse, runs), audit or Audit()
 
     def load(spec: TableSpec, skipped: Collection[date]) -> TableLoad:
@@ -87,6 +90,17 @@ def backfill_detail(
     return loads
 
 
+def on_current_input(runs: DailyRuns, staging: Tables) -> DailyRuns:
+    """The runs, tied to the present state of the staged days that they read.
+
+    Once a day has been mended or has gained late rows, all that an earlier pass over the range
+    loaded is plain history. That day must then see members which later days brought in.
+    """
+    feeds = (schema.STAGED_EVENTS, schema.STAGED_QUOTES)
+    state = "\n".join(staging.state_of(spec, runs.days_read) for spec in feeds)
+    return replace(runs, input_version=blake2s(state.encode(), digest_size=8).hexdigest())
+
+
 def load_clean_rows(warehouse: Warehouse, intake: Intake, audit: Audit, stamp: Stamp) -> None:
     """Load rows known to satisfy the null and width constraints, settling conflicts over a key."""
 

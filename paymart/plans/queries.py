@@ -122,7 +122,7 @@ def backfill_detail(spark: SparkSession, folder: str, runs: DailyRuns = CATCH_UP
     """The facts that a backfill of the whole detail layer adds, in natural values."""
     snapshot, warehouse = _open(spark, folder, *schema.DETAIL)
     detail.backfill_detail(warehouse, runs, staging=snapshot)
-    added = warehouse.read(schema.FACTS, runs.days_read).where(F.col("load_range") == runs.label)
+    added = warehouse.read(schema.FACTS, runs.days_read).dropna(subset="load_day")
     return detail.as_events(added, warehouse, "load_day")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart import schema
 from paymart.functions.times import on_days
+from paymart.storage.files import Folder
 from paymart.storage.spec import TableSpec
 from paymart.storage.table import Days
 from paymart.storage.warehouse import Tables, Warehouse
@@ -32,6 +33,9 @@ class Snapshot:
         rows = self.spark.read.schema(spec.schema).parquet(self.location(spec))
         return rows if days is None else rows.where(on_days(spec.dated_by, days))
 
+    def state_of(self, spec: TableSpec, days: Days) -> str:
+        return Folder(self.spark, self.location(spec)).state()
+
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The live warehouse or the snapshot in a folder, whichever it holds."""

@@ -25,6 +25,11 @@ class Folder:
         entries = self._fs.globStatus(self._child(pattern))
         return entries[-1].getPath().getName() if entries else None
 
+    def state(self) -> str:
+        """The time of the last change and the total size, also if a file stands in its place."""
+        changed_at = self._fs.getFileStatus(self._path).getModificationTime()
+        return f"{changed_at} {self._fs.getContentSummary(self._path).getLength()}"
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -18,7 +18,11 @@ class Tables(Protocol):
 
     spark: SparkSession
 
-    def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame: ...
+    def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
+        """A table, or some of its days."""
+
+    def state_of(self, spec: TableSpec, days: Days) -> str:
+        """A text that changes whenever those days of a table do."""
 
 
 class Warehouse:
@@ -53,6 +57,9 @@ class Warehouse:
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         return self.table(spec).read(days)
 
+    def state_of(self, spec: TableSpec, days: Days) -> str:
+        return " ".join(folder.path for folder in self.table(spec).manifest().covering(days))
+
     def ensure_tables(self) -> None:
         """Create the tables of all three layers where they are absent."""
         for specs in schema.LAYERS.values():

@@ -23,6 +23,10 @@ def run(warehouse, events, first_day, last_day) -> catch_up.CatchUp:
     return catch_up.backfill_all_layers(warehouse, source, runs, RateMatch.WINDOW)
 
 
+def payment(name: str, day: int, **others) -> list:
+    return [event(name, status, f"0{day} 09:00", **others) for status in ("queued", "done")]
+
+
 def assert_sizes_after(day, warehouse):
     sizes = {spec.name: warehouse.read(spec).count() for spec in TABLES}
     assert sizes == {name: by_day[day - 1] for name, by_day in two_days.SIZES.items()}
@@ -62,10 +66,23 @@ def test_a_day_stops_at_its_first_failure_and_later_days_go_on(with_rates):
     assert steps[3, "global_metrics"] == ("loaded", None, 1)
 
 
-def test_only_days_with_late_events_are_reloaded(spark, with_rates):
-    def payment(name, day, **others):
-        return [event(name, status, f"0{day} 09:00", **others) for status in ("queued", "done")]
+def test_a_mended_day_finds_the_members_that_later_days_have_loaded(with_rates):
+    run(with_rates, payment("a", 1, amount=None) + payment("b", 2), 1, 2)
+    run(with_rates, payment("a", 1) + payment("b", 2), 1, 2)
+    totals = listed(with_rates.read(schema.MART), "date_update", "amount_total")
+    assert totals == [(october(1), 100), (october(2), 100)]
 
+
+def test_a_day_is_not_valued_at_a_rate_that_only_the_next_run_could_load(spark, warehouse):
+    # The base currency is first seen on the second day, so the first run drops this quote.
+    rates = frame(spark, [quote("02 00:00", 410, "2")], schema.QUOTES)
+    warehouse.table(schema.STAGED_QUOTES).append(rates)
+    run(warehouse, payment("a", 1, currency=410) + payment("b", 2, currency=410), 1, 2)
+    totals = listed(warehouse.read(schema.MART), "date_update", "amount_total")
+    assert totals == [(october(1), 0), (october(2), 200)]
+
+
+def test_only_days_with_late_events_are_reloaded(spark, with_rates):
     run(with_rates, payment("a", 1) + payment("b", 2) + payment("c", 3), 1, 3)
     corrected = payment("b", 2, amount=999)
     source = frame(spark, payment("late", 1) + corrected + payment("later", 3) + payment("new", 4))
