@@ -12,6 +12,7 @@ from paymart import schema
 from paymart.functions.events import all_present
 from paymart.operators.runs import DailyRuns, Outcome
 from paymart.sources import csv_lines, text_files
+from paymart.storage.maintenance import DROPPED_NOTE, dropped_days
 from paymart.storage.scratch import Scratch
 from paymart.storage.spec import Field, TableSpec
 from paymart.storage.table import Stamp, Table
@@ -94,18 +95,20 @@ def stage_transactions(
 ) -> list[StagingRun]:
     """Validate each run's extract as a whole, then append the extracts that pass, in one write.
 
-    Rows too wide for staging go to the quarantine, and empty text is staged as null. Days that
-    are staged already are skipped, so a range can be run again after a failure or a stop. Pass
-    `again` to extract those too, for late rows; the detail load ignores the repeats. Days in
-    `skip` are neither run nor reported.
+    Rows too wide for staging go to the quarantine, and empty text is staged as null.
+
+    Days that were staged, and not dropped since, are skipped, so a range can be run again after a
+    failure or a stop. Pass `again` to extract those too, for late rows; the detail load ignores
+    the repeats. Days in `skip` are neither run nor reported.
     """
     staging = warehouse.table(schema.STAGED_EVENTS).ensure()
     quarantine = warehouse.table(schema.QUARANTINED_EVENTS).ensure()
-    notes, report, stamps = staging.manifest().notes, [], {}
+    notes, dropped = staging.manifest().notes, dropped_days(staging.manifest())
+    report, stamps = [], {}
     for row in sorted(row for row in run_log(source, runs).collect() if row.load_day not in skip):
         run = StagingRun(**row.asDict() | {"outcome": Outcome(row.outcome)})
         writer = f"run of {run.load_day} over {runs.window_days} days"
-        if writer in notes and not again:
+        if writer in notes and run.load_day not in dropped and not again:
             run = replace(run, outcome=Outcome.SKIPPED, rows_rejected=0, rows_staged=0)
         if run.outcome is Outcome.LOADED:
             stamps[run.load_day] = Stamp(writer, notes.get(writer, -1) + 1)
@@ -135,10 +138,12 @@ def stage_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, stamp: Stamp
     staging, rejects = warehouse.table(feed.staged), warehouse.table(feed.rejected)
     is_good = F.col("reason").isNull()
     parsed = csv_lines.parse_lines(text_files.with_positions(lines), feed.layout)
+    parsed = parsed.withColumn("raw_line", F.when(~is_good, F.col("raw_line")))
     with Scratch(warehouse.spark) as scratch:
-        rows = scratch.save(parsed.withColumn("raw_line", F.when(~is_good, F.col("raw_line")))).rows
-        rejected = rejects.append(text_files.numbered(rows, ~is_good), stamp)
-        counts = LineCounts(staging.append(rows.where(is_good), stamp), rejected)
+        saved = scratch.save(parsed, accepted=F.count_if(is_good), rejected=F.count_if(~is_good))
+        rejects.append(text_files.numbered(saved.rows, ~is_good), stamp)
+        staging.append(saved.rows.where(is_good), stamp)
+    counts = LineCounts(**saved.figures)
     log.info("%s: %s", staging.spec.name, counts)
     return counts
 
@@ -176,7 +181,8 @@ def _append_runs(table: Table, rows: DataFrame, runs: DailyRuns, stamps: dict[da
     base = table.manifest()
     if due := {day: stamp for day, stamp in stamps.items() if not base.has(stamp)}:
         written = table.write_aside(runs.assign(rows, "transaction_dt", only=due))
-        table.publish(base, add=written.partitions, stamps=due.values())
+        notes = {DROPPED_NOTE: sorted(map(str, dropped_days(base) - due.keys()))}
+        table.publish(base, add=written.partitions, stamps=due.values(), notes=notes)
 
 
 def _empty_text_as_null() -> dict[str, Column]:

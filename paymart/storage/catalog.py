@@ -12,7 +12,7 @@ from paymart.storage.warehouse import Warehouse
 
 # A day that was appended to several times has several folders, and a catalog partition only one.
 FOLDER_NO = "folder_no"
-VERSION_PROPERTY = "paymart.version"
+SOURCE_PROPERTY, VERSION_PROPERTY = "paymart.source", "paymart.version"
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,11 @@ def _register(table: Table, name: str) -> None:
     sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({spec.schema}) USING parquet"
         f" PARTITIONED BY ({by_date}{FOLDER_NO} int) LOCATION {_literal(table.location)}"
+        f" TBLPROPERTIES ('{SOURCE_PROPERTY}' = {_literal(table.location)})"
     )
     properties = dict(sql(f"SHOW TBLPROPERTIES {name}").collect())
+    if properties.get(SOURCE_PROPERTY) != table.location:
+        raise ValueError(f"{name} exists already and is not the table at {table.location}")
     shown_version, current = int(properties.get(VERSION_PROPERTY, 0)), table.manifest()
     if shown_version == current.version:
         return

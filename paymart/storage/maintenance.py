@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from paymart.functions.times import day_of, days_between
 from paymart.storage.swaps import given_away
-from paymart.storage.table import PERIOD_LENGTHS, UNDATED, Table
+from paymart.storage.table import PERIOD_LENGTHS, UNDATED, Manifest, Table, days_in
 from paymart.storage.warehouse import Warehouse
 
 # Days keep their own folders for this many calendar months, and months for this many years.
 MONTHS_APART, YEARS_APART = 3, 2
+DROPPED_NOTE = "dropped days"
 
 
 def drop_partitions(table: Table, first_day: date, last_day: date) -> None:
@@ -20,7 +21,13 @@ def drop_partitions(table: Table, first_day: date, last_day: date) -> None:
     days = days_between(first_day, last_day)
     base = table.isolate(days)
     if dropped := base.covering(days):
-        table.publish(base, remove=dropped)
+        gone = dropped_days(base).union(days_in(dropped))
+        table.publish(base, remove=dropped, notes={DROPPED_NOTE: sorted(map(str, gone))})
+
+
+def dropped_days(manifest: Manifest) -> set[date]:
+    """The days that were dropped from a table, so that a job can tell that they need reloading."""
+    return set(map(date.fromisoformat, manifest.notes.get(DROPPED_NOTE, [])))
 
 
 def age_group(period: str, as_of: date, months: int, years: int) -> str:

@@ -111,7 +111,7 @@ def test_a_stopped_load_does_not_reject_twice(warehouse, stopping_before, tmp_pa
     file.write_text(f"{GOOD}\nbad\n")
     with stopping_before(schema.STAGED_EVENTS.name):
         staging.load_transactions_csv(warehouse, str(file))
-    staging.load_transactions_csv(warehouse, str(file))
+    assert staging.load_transactions_csv(warehouse, str(file)) == LineCounts(1, 1)
     assert warehouse.read(schema.STAGED_EVENTS).count() == 1
     assert warehouse.read(schema.REJECTED_EVENT_LINES).count() == 1
 

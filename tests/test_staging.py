@@ -4,6 +4,7 @@ from paymart import schema
 from paymart.operators.runs import DailyRuns
 from paymart.plans.staging import stage_transactions
 from paymart.quality.source import INCOMPLETE_EVENTS, validate_transactions
+from paymart.storage.maintenance import drop_partitions
 from tests.rows import event, frame, listed, october
 
 RUNS = DailyRuns(october(1), october(4))
@@ -66,6 +67,15 @@ def test_a_day_is_extracted_again_on_request(spark, warehouse):
     assert staged(warehouse) == [(october(3), "beside a null", "north")] * 2
 
 
+def test_a_dropped_day_is_reloaded_once(spark, warehouse):
+    source, runs = frame(spark, SOUND), DailyRuns(october(3), october(3))
+    stage_transactions(warehouse, source, runs)
+    drop_partitions(warehouse.table(schema.STAGED_EVENTS), october(3), october(3))
+    outcomes = [stage_transactions(warehouse, source, runs)[0].outcome for _ in range(2)]
+    assert outcomes == ["loaded", "skipped"]
+    assert staged(warehouse) == [(october(3), "beside a null", "north")]
+
+
 def test_validation_tells_beforehand_whether_an_input_would_pass(spark, warehouse):
     quarantine = warehouse.table(INCOMPLETE_EVENTS)
     assert not validate_transactions(frame(spark, [*SOUND, INCOMPLETE]), quarantine)

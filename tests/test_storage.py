@@ -2,7 +2,7 @@ import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -45,7 +45,7 @@ def content(table, days=None) -> Counter:
 
 
 def files(rows) -> set[str]:
-    return {urlparse(file).path for file in rows.inputFiles()}
+    return {unquote(urlparse(file).path) for file in rows.inputFiles()}
 
 
 def test_rows_come_back_unchanged_in_a_new_session(spark, warehouse, table):
@@ -56,7 +56,7 @@ def test_rows_come_back_unchanged_in_a_new_session(spark, warehouse, table):
 
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, table, clone, tmp_path):
     swaps.swap_partitions(table, clone, october(1), october(1))
-    copy = Warehouse(spark, str(shutil.copytree(warehouse.root, tmp_path / "copy")))
+    copy = Warehouse(spark, str(shutil.copytree(warehouse.root, tmp_path / "a copy, 100% é")))
     assert content(copy.table(clone.spec)) == Counter(EVENTS[:3])
     assert all(file.startswith(copy.root) for file in files(copy.read(clone.spec)))
 
@@ -193,6 +193,8 @@ def test_the_catalog_follows_appends_and_drops(spark, warehouse, table):
     maintenance.drop_partitions(table, october(2), october(2))
     catalog.register_tables(warehouse, namespaces)
     assert bag(spark.table(name), *schema.EVENTS.columns) == content(table)
+    with pytest.raises(ValueError, match="exists already"):
+        catalog.register_tables(Warehouse(spark, f"{warehouse.root}-other"), namespaces)
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark):
