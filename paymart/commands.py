@@ -147,8 +147,8 @@ def list_unused(args: Namespace) -> None:
 
 def list_queries(args: Namespace) -> None:
     """Print the name and purpose of every ready-made query."""
-    for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__.splitlines()[0]}")
+    lines = [f"{name}: {query.__doc__.splitlines()[0]}\n" for name, query in all_queries().items()]
+    print("".join(lines), end="")
 
 
 def run_query(args: Namespace) -> None:

@@ -40,7 +40,7 @@ operation_offers AS (
 ),
 operation_faults AS (
     SELECT load_day, faulty, list(load_day) OVER (PARTITION BY key) AS offered_on
-    FROM operation_offers
+    FROM (SELECT DISTINCT load_day, key, faulty FROM operation_offers)
     QUALIFY faulty
 ),
 operation_history (next_day, passed) AS (
@@ -93,7 +93,7 @@ offers AS (
 ),
 faults AS (
     SELECT load_day, faulty, list(load_day) OVER (PARTITION BY key) AS offered_on
-    FROM offers
+    FROM (SELECT DISTINCT load_day, key, faulty FROM offers)
     QUALIFY faulty
 ),
 history (next_day, passed) AS (

@@ -12,7 +12,7 @@ offers AS (
 ),
 faults AS (
     SELECT load_day, faulty, list(load_day) OVER (PARTITION BY key) AS offered_on
-    FROM offers
+    FROM (SELECT DISTINCT load_day, key, faulty FROM offers)
     QUALIFY faulty
 ),
 history (next_day, passed) AS (
