@@ -2,17 +2,16 @@
 
 A neighbour's neighbour is likely to be a neighbour too. Each iteration joins the edges to the
 vectors, brings together the nodes that are adjacent to one pivot, and lets each of them keep the
-nearest of those it meets. Nothing is broadcast or collected, and a task holds a few groups at once.
+nearest of those it meets. No vector is broadcast or collected, and the group around a hub is split.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.llm.arrays import (
@@ -27,22 +26,23 @@ from paymart.llm.arrays import (
     unpack_rows,
 )
 from paymart.llm.frames import Columns, map_batches, one_row_per_id, whole_groups, with_fields
+from paymart.operators.joins import broadcast_if_few
 from paymart.session import default_settings
 from paymart.storage.scratch import Saved, Scratch, save
 
 # Every iteration is saved, so the files of its shuffles can go as soon as it ends.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A score below every cosine.
+NO_FLOOR = -2.0
 
 _LIST_FIELDS = "node long, neighbours array<long>, scores array<float>, fresh array<boolean>"
-_PLANES = 48
-_NO_FLOOR = -2.0
 
 
 @dataclass(frozen=True)
 class GraphSettings:
     """Each node keeps `degree` neighbours and takes up to `proposals` from each group it is in.
 
-    The first groups come from `projections` orderings by random hyperplanes. The descent ends after
+    The first groups come from `projections` divisions by random hyperplanes. The descent ends after
     `max_iterations`, or when an iteration changes less than `settled_share` of the edges.
     """
 
@@ -52,6 +52,10 @@ class GraphSettings:
     max_iterations: int = 8
     settled_share: float = 0.2
 
+    @property
+    def group_size(self) -> int:
+        return 8 * self.degree
+
 
 @dataclass(frozen=True)
 class NeighbourIndex:
@@ -78,14 +82,16 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     with Scratch(spark) as scratch, default_settings(spark, FREE_SHUFFLES):
 
         def improve(groups: DataFrame, known: DataFrame | None) -> Saved:
-            offers = map_batches(groups, partial(_local_joins, settings=settings), _LIST_FIELDS)
+            in_order = groups.repartition("pivot").sortWithinPartitions("pivot")
+            offers = map_batches(in_order, partial(_local_joins, settings=settings), _LIST_FIELDS)
             lists = keep_nearest(offers if known is None else offers.union(known), settings.degree)
             fresh = F.size(F.array_remove("fresh", False))
             return scratch.save(lists, edges=F.sum(F.size("fresh")), fresh=F.sum(fresh))
 
-        graph = improve(_projection_groups(nodes, settings), None)
+        graph = improve(_projection_groups(nodes, settings, scratch), None)
         for _ in range(settings.max_iterations if graph.count else 0):
-            graph = improve(_pivot_groups(graph.rows, nodes, settings), as_known(graph.rows))
+            groups = _pivot_groups(graph.rows, nodes, settings, scratch)
+            graph = improve(groups, as_known(graph.rows))
             if graph.figures["fresh"] < settings.settled_share * graph.figures["edges"]:
                 break
         both_ways = save(_with_reverse_edges(graph.rows, settings.degree)).rows
@@ -123,6 +129,11 @@ def directions(codes: pa.Array) -> np.ndarray:
     return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
 
 
+def floor_of(count: int) -> Column:
+    """The score that a newcomer has to beat to enter a list which holds `count` at most."""
+    return F.coalesce(F.get("scores", count - 1), F.lit(NO_FLOOR).cast("float")).alias("floor")
+
+
 def as_known(lists: DataFrame) -> DataFrame:
     """The same lists with no entry marked as `fresh`."""
     return lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("fresh")))
@@ -158,67 +169,75 @@ def keep_nearest(lists: DataFrame, count: int) -> DataFrame:
     return map_batches(in_order, merge, _LIST_FIELDS).toDF(*lists.columns)
 
 
-def _projection_groups(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
+def _projection_groups(nodes: DataFrame, settings: GraphSettings, scratch: Scratch) -> DataFrame:
     """Groups of nodes that lie on the same sides of random hyperplanes, for a start."""
-    group_bits = (nodes.count() // (8 * settings.degree)).bit_length()
+    planes = max((2 * nodes.count() // settings.group_size).bit_length(), 1)
 
     def project(codes: pa.Array) -> Columns:
         vectors = directions(codes)
-        shape = vectors.shape[1], settings.projections * _PLANES
+        shape = vectors.shape[1], settings.projections * planes
         sides = vectors @ np.random.default_rng(0).standard_normal(shape) > 0
-        cells = sides.reshape(-1, _PLANES) @ 2 ** np.arange(_PLANES)
+        cells = sides.reshape(-1, planes) @ 2 ** np.arange(planes)
         return [pack_lists(cells, np.arange(len(codes) + 1) * settings.projections)]
 
-    pivot = F.xxhash64("pos", F.shiftright("col", _PLANES - group_bits)).alias("pivot")
-    return (
-        with_fields(nodes, project, [F.col("code")], "cells array<long>")
-        .select("node", "code", F.posexplode("cells"))
-        .select(pivot, "node", "code", "col")
-        .hint("rebalance", "pivot")
-        .sortWithinPartitions("pivot", "col", F.xxhash64("pivot", "node"))
-        .select("pivot", "node", "code", F.lit(_NO_FLOOR), F.lit(True))
-    )
+    # One more cell is drawn by lot, so that even a node that lies apart from all others meets some.
+    by_lot = F.pmod("node", F.lit(2 ** (planes - 1)))
+    cells = scratch.save(with_fields(nodes, project, [F.col("code")], "cells array<long>")).rows
+    members = cells.select("node", "code", F.posexplode(F.array_append("cells", by_lot)))
+    members = members.select(F.xxhash64("pos", "col").alias("pivot"), "node", "code")
+    return _split_crowds(members, settings, scratch).select("*", F.lit(NO_FLOOR), F.lit(True))
 
 
-def _pivot_groups(graph: DataFrame, nodes: DataFrame, settings: GraphSettings) -> DataFrame:
+def _pivot_groups(
+    graph: DataFrame, nodes: DataFrame, settings: GraphSettings, scratch: Scratch
+) -> DataFrame:
     """For each pivot, the nodes that it lists or that list it, with the score they need to beat."""
-    floor = F.coalesce(F.get("scores", settings.degree - 1), F.lit(_NO_FLOOR).cast("float"))
     edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "fresh")))
-    edges = edges.toDF("pivot", "node", "fresh")
-    details = nodes.join(graph.select("node", floor.alias("floor")), "node")
-    return (
-        edges.union(edges.select("node", "pivot", "fresh"))
-        .join(details, "node")
-        .repartition("pivot")
-        .sortWithinPartitions("pivot")
-        .select("pivot", "node", "code", "floor", "fresh")
-    )
+    members = edges.union(edges.select("neighbours", "node", "fresh")).toDF("pivot", "node", "fresh")
+    details = nodes.join(graph.select("node", floor_of(settings.degree)), "node")
+    # With this side saved, adaptive execution is free to split the join of a hub.
+    details = scratch.save(details).rows
+    groups = _split_crowds(members, settings, scratch).join(details, "node")
+    return groups.select("pivot", "node", "code", "floor", "fresh")
+
+
+def _split_crowds(members: DataFrame, settings: GraphSettings, scratch: Scratch) -> DataFrame:
+    """Deal the members of each overfull pivot to as many pivots as they need."""
+    parts = F.ceil(F.count("*") / settings.group_size).alias("parts")
+    crowds = scratch.save(members.groupBy("pivot").agg(parts).where(F.col("parts") > 1))
+    salted = F.xxhash64("pivot", F.pmod(F.xxhash64("pivot", "node"), F.col("parts")))
+    joined = members.join(broadcast_if_few(crowds.rows, crowds.count), "pivot", "left")
+    return joined.withColumn("pivot", salted).drop("parts")
 
 
 def _local_joins(batches: Iterator[Columns], settings: GraphSettings) -> Iterator[Columns]:
-    """Offer each member of a group its nearest fellows. A large group is cut into several."""
+    """Offer each member of a group those of its nearest fellows that beat its floor."""
     for pivots, nodes, codes, floors, fresh in whole_groups(batches):
         nodes, floors, vectors = nodes.to_numpy(), floors.to_numpy(), directions(codes)
         stale, offers = ~fresh.to_numpy(zero_copy_only=False), []
-        for start, end in pairwise([*np.flatnonzero(changes(pivots.to_numpy())), len(nodes)]):
-            distinct = start + np.sort(np.unique(nodes[start:end], return_index=True)[1])
-            for rows in np.array_split(distinct, len(distinct) // (8 * settings.degree) + 1):
-                scores = vectors[rows] @ vectors[rows].T
-                # Two nodes that were both in the group before have met already.
-                scores[stale[rows, None] & stale[rows]] = _NO_FLOOR
-                np.fill_diagonal(scores, _NO_FLOOR)
-                count = min(settings.proposals, len(rows))
-                nearest = np.argpartition(scores, -count, axis=1)[:, -count:]
-                scores = np.take_along_axis(scores, nearest, axis=1)
-                useful = scores > floors[rows, None]
-                offers.append((rows, useful.sum(axis=1), rows[nearest[useful]], scores[useful]))
+        group = np.cumsum(changes(pivots.to_numpy()))
+        order = np.lexsort([~stale, nodes, group])
+        distinct = order[changes(nodes[order]) | changes(group)]
+        for rows in np.split(distinct, np.flatnonzero(changes(group[distinct]))[1:]):
+            scores = vectors[rows] @ vectors[rows].T
+            # Two nodes that were both in the group before have met already.
+            scores[stale[rows, None] & stale[rows]] = NO_FLOOR
+            np.fill_diagonal(scores, NO_FLOOR)
+            count = min(settings.proposals, len(rows))
+            nearest = np.argpartition(scores, -count, axis=1)[:, -count:]
+            scores = np.take_along_axis(scores, nearest, axis=1)
+            useful = scores > floors[rows, None]
+            offers.append((rows, useful.sum(axis=1), rows[nearest[useful]], scores[useful]))
         rows, sizes, fellows, scores = map(np.concatenate, zip(*offers))
-        columns, bounds = (nodes[fellows], scores, scores > _NO_FLOOR), bounds_of(sizes[sizes > 0])
+        columns, bounds = (nodes[fellows], scores, scores > NO_FLOOR), bounds_of(sizes[sizes > 0])
         yield nodes[rows[sizes > 0]], *(pack_lists(column, bounds) for column in columns)
 
 
 def _with_reverse_edges(graph: DataFrame, degree: int) -> DataFrame:
     """Add the nearest nodes that list a node, so that a search can also reach unpopular ones."""
-    edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "scores", "fresh")))
-    reverse = edges.select("neighbours", *map(F.array, ["node", "scores", "fresh"]))
-    return keep_nearest(graph.union(reverse), 2 * degree).select("node", "neighbours")
+    edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "scores")))
+    nearest_first = Window.partitionBy("neighbours").orderBy(F.desc("scores"), "node")
+    reverse = edges.withColumn("place", F.row_number().over(nearest_first))
+    reverse = reverse.where(F.col("place") <= degree).select("neighbours", "node")
+    both_ways = edges.drop("scores").union(reverse)
+    return both_ways.groupBy("node").agg(F.collect_set("neighbours").alias("neighbours"))

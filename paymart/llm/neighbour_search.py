@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from paymart.llm.frames import Columns, with_fields
 from paymart.llm.neighbour_graph import (
     FREE_SHUFFLES,
+    NO_FLOOR,
     NeighbourIndex,
     as_known,
     directions,
+    floor_of,
     keep_nearest,
     usable_vectors,
     with_codes,
@@ -35,43 +37,40 @@ def search(
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
     vec_id. An empty index or no queries give no rows.
     """
-    spark = queries.sparkSession
+    spark, beam = queries.sparkSession, max(beam, k + 1)
     usable = usable_vectors(queries).where(F.size("embedding") == index.dimensions)
     with Scratch(spark) as scratch, default_settings(spark, FREE_SHUFFLES):
         queries = scratch.save(with_codes(usable).toDF("query_id", "query", "node", "query_code"))
         codes = broadcast_if_small(queries.rows.select("query_id", "query_code"))
-        entries = index.nodes.select("node").orderBy("node").take(_ENTRY_POINTS)
-        starts = F.array("node", *(F.lit(node) for (node,) in entries))
-        frontier = queries.rows.select("query_id", F.explode(starts).alias("node"))
-        size, beams = queries.count * (len(entries) + 1), None
+        fixed = index.nodes.select("node").orderBy("node").take(_ENTRY_POINTS)
+        starts = F.array("node", *(F.lit(node) for (node,) in fixed))
+        frontier = queries.rows.select("query_id", F.lit(NO_FLOOR), F.explode(starts))
+        size, beams = queries.count * (len(fixed) + 1), None
         for _ in range(max_hops):
-            reached = _step(broadcast_if_few(frontier, size), index, codes)
+            reached = _step(frontier.toDF("query_id", "floor", "node"), size, index, codes)
             merged = reached if beams is None else reached.union(as_known(beams))
             fresh = F.sum(F.size(F.array_remove("fresh", False)))
-            saved = scratch.save(keep_nearest(merged, max(beam, k + 1)), fresh=fresh)
+            saved = scratch.save(keep_nearest(merged, beam), fresh=fresh)
             beams, size = saved.rows, saved.figures["fresh"]
             if not size:
                 break
-            frontier = beams.select("query_id", F.inline(F.arrays_zip("neighbours", "fresh")))
-            frontier = frontier.where("fresh").select("query_id", F.col("neighbours").alias("node"))
+            nodes = F.inline(F.arrays_zip("neighbours", "fresh"))
+            frontier = beams.select("query_id", floor_of(beam), nodes).where("fresh").drop("fresh")
         found = beams.select("query_id", F.explode("neighbours").alias("node"))
         return save(_rank(found, queries.rows, index, k)).rows
 
 
-def _step(frontier: DataFrame, index: NeighbourIndex, codes: DataFrame) -> DataFrame:
-    """The nodes of the frontier and their neighbours, scored against their queries."""
+def _step(frontier: DataFrame, size: int, index: NeighbourIndex, codes: DataFrame) -> DataFrame:
+    """The nodes of the frontier and their neighbours, where they beat their query's floor."""
 
     def score(code: pa.Array, query_code: pa.Array) -> Columns:
         return [np.einsum("ij,ij->i", directions(code), directions(query_code))]
 
-    neighbours = index.graph.join(frontier, "node").select("query_id", F.explode("neighbours"))
-    pairs = (
-        frontier.union(neighbours)
-        .join(index.nodes, "node")
-        .join(codes, "query_id")
-    )
+    neighbours = index.graph.join(broadcast_if_few(frontier, size), "node")
+    neighbours = neighbours.select("query_id", "floor", F.explode("neighbours"))
+    pairs = frontier.union(neighbours).join(index.nodes, "node").join(codes, "query_id")
     scored = with_fields(pairs, score, [F.col("code"), F.col("query_code")], "score float")
-    return scored.select(
+    return scored.where(F.col("score") > F.col("floor")).select(
         "query_id",
         F.array("node").alias("neighbours"),
         F.array("score").alias("scores"),
@@ -85,11 +84,12 @@ def _rank(found: DataFrame, queries: DataFrame, index: NeighbourIndex, k: int) -
     members = index.members.withColumn("place", place).where(F.col("place") <= k + 1)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     lengths = F.sqrt(_dot("query", "query")) * F.sqrt(_dot("embedding", "embedding"))
+    cosine = F.try_divide(_dot("query", "embedding"), lengths)
     return (
         found.join(members, "node")
         .where(F.col("vec_id") != F.col("query_id"))
         .join(broadcast_if_small(queries.select("query_id", "query")), "query_id")
-        .select("query_id", "vec_id", F.try_divide(_dot("query", "embedding"), lengths).alias("score"))
+        .select("query_id", "vec_id", cosine.alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
