@@ -72,7 +72,10 @@ class NeighbourIndex:
 
 
 def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> NeighbourIndex:
-    """Index every usable row of (vec_id, embedding); see `usable_vectors`."""
+    """Index the rows of (vec_id, embedding) that `usable_vectors` keeps.
+
+    Vectors of any length but the commonest cannot be compared, and are left out too.
+    """
     spark = vectors.sparkSession
     sizes = usable_vectors(vectors).groupBy(F.size("embedding").alias("size")).count()
     commonest = sizes.orderBy(F.desc("count"), "size").first()
@@ -116,13 +119,18 @@ def with_codes(vectors: DataFrame) -> DataFrame:
     """Add the `code` of each `embedding`. All must have one length."""
 
     def encode(embeddings: pa.Array) -> Columns:
-        matrix = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
-        matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-        return [pack_rows((matrix / np.linalg.norm(matrix, axis=1)[:, None]).astype(np.float16))]
+        return [pack_rows(unit_vectors(embeddings).astype(np.float16))]
 
     return with_fields(vectors, encode, [F.col("embedding")], "code binary")
 
 
+def unit_vectors(embeddings: pa.Array) -> np.ndarray:
+    """Usable vectors of one length, scaled to length 1 without overflow."""
+    matrix = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def directions(codes: pa.Array) -> np.ndarray:
     """The unit vectors that codes stand for."""
     matrix = unpack_rows(codes, np.float16).astype(np.float32)

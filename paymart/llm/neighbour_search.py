@@ -1,11 +1,13 @@
 """Greedy search of a neighbour graph, for many queries at once."""
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymart.llm.frames import Columns, with_fields
+from paymart.llm.frames import Columns, map_chunks, with_fields
 from paymart.llm.neighbour_graph import (
     FREE_SHUFFLES,
     NO_FLOOR,
@@ -14,6 +16,7 @@ from paymart.llm.neighbour_graph import (
     directions,
     floor_of,
     keep_nearest,
+    unit_vectors,
     usable_vectors,
     with_codes,
 )
@@ -21,11 +24,31 @@ from paymart.operators.joins import broadcast_if_few, broadcast_if_small
 from paymart.session import default_settings
 from paymart.storage.scratch import Scratch, save
 
+log = logging.getLogger(__name__)
+
+BEAM = 192
 _ENTRY_POINTS = 8
 
 
+def search_to_recall(
+    index: NeighbourIndex, queries: DataFrame, k: int = 5, target: float = 0.93, doublings: int = 3
+) -> DataFrame:
+    """Like `search`, but double the beam while the measured recall is below `target`.
+
+    How wide a beam has to be depends on the data. If `doublings` are not enough, the last result is
+    returned with a warning.
+    """
+    for beam in (BEAM * 2**doubling for doubling in range(doublings + 1)):
+        found = search(index, queries, k, beam)
+        recall = measure_recall(index, queries, found, k)
+        log.log(logging.WARNING if recall < target else logging.INFO, "recall %.3f", recall)
+        if recall >= target:
+            break
+    return found
+
+
 def search(
-    index: NeighbourIndex, queries: DataFrame, k: int = 5, beam: int = 64, max_hops: int = 16
+    index: NeighbourIndex, queries: DataFrame, k: int = 5, beam: int = BEAM, max_hops: int = 32
 ) -> DataFrame:
     """The `k` nearest rows found for each query: query_id, rank, vec_id and score.
 
@@ -38,7 +61,7 @@ def search(
     vec_id. An empty index or no queries give no rows.
     """
     spark, beam = queries.sparkSession, max(beam, k + 1)
-    usable = usable_vectors(queries).where(F.size("embedding") == index.dimensions)
+    usable = _usable(queries, index)
     with Scratch(spark) as scratch, default_settings(spark, FREE_SHUFFLES):
         queries = scratch.save(with_codes(usable).toDF("query_id", "query", "node", "query_code"))
         codes = broadcast_if_small(queries.rows.select("query_id", "query_code"))
@@ -60,6 +83,47 @@ def search(
         return save(_rank(found, queries.rows, index, k)).rows
 
 
+def measure_recall(
+    index: NeighbourIndex, queries: DataFrame, found: DataFrame, k: int = 5, sample: int = 256
+) -> float:
+    """The share of the true `k` nearest that a search has `found`, by brute force.
+
+    At most `sample` queries, chosen by hash, are compared with every indexed row. A row that ties
+    with the true k-th counts as right. With nothing to find, the recall is 1.
+    """
+    chosen = _usable(queries, index).orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
+    if not chosen.num_rows:
+        return 1.0
+    query_ids = chosen["vec_id"].to_numpy()
+    probes = unit_vectors(chosen["embedding"].combine_chunks())
+
+    def nearest_in_chunk(embeddings: pa.Array, vec_ids: pa.Array) -> Columns:
+        scores = probes @ unit_vectors(embeddings).T
+        scores[query_ids[:, None] == vec_ids.to_numpy()] = NO_FLOOR
+        best = np.sort(scores, axis=1)[:, -k:]
+        return query_ids[np.nonzero(best > NO_FLOOR)[0]], best[best > NO_FLOOR]
+
+    members = index.members.select("embedding", "vec_id")
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("true_score")))
+    right, wanted = (
+        map_chunks(members, nearest_in_chunk, "query_id long, true_score double")
+        .withColumn("place", place)
+        .where(F.col("place") <= k)
+        .groupBy("query_id")
+        .agg(F.min("true_score").alias("least"), F.count("*").alias("wanted"))
+        .join(found, "query_id", "left")
+        .groupBy("query_id", "wanted")
+        .agg(F.count_if(F.col("score") >= F.col("least") - 1e-12).alias("right"))
+        .agg(F.sum("right"), F.sum("wanted"))
+        .first()
+    )
+    return right / wanted if wanted else 1.0
+
+
+def _usable(queries: DataFrame, index: NeighbourIndex) -> DataFrame:
+    return usable_vectors(queries).where(F.size("embedding") == index.dimensions)
+
+
 def _step(frontier: DataFrame, size: int, index: NeighbourIndex, codes: DataFrame) -> DataFrame:
     """The nodes of the frontier and their neighbours, where they beat their query's floor."""
 
