@@ -42,6 +42,9 @@ NOT_CONTENT_NAMES = frozenset(
 # Class names that describe a state or a topic, such as "has-sidebar", and not the element itself.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_UNFINISHED_MARKUP = re.compile("<[!/?a-zA-Z]")
+# A reference too long for `int`. It names no character anyway.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 
 # The share of the dense text that the main region holds, and of link text that makes a line a link.
 MAIN_SHARE = 0.6
@@ -66,7 +69,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.5) -> DataFrame:
 def main_text(html: str, sigma: float = 1.5) -> str:
     """The article of one page."""
     page = _LineReader()
-    page.feed(html)
+    page.feed(_ENDLESS_REFERENCE.sub("&#0", html))
     page.close()
     prose = np.array([line.prose for line in page.lines])
     if not prose.any():
@@ -180,7 +183,13 @@ class _LineReader(HTMLParser):
             if self._open_tags["a"] and element.block not in HEADINGS:
                 self._link_chars += len("".join(data.split()))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip `<![...>` as browsers do. The base class raises an error on an unknown keyword."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
+        if _UNFINISHED_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
         while len(self._open) > 1:
