@@ -39,6 +39,8 @@ _RANGES = "array<struct<start: int, end: int>>"
 # The base of a second polynomial, which gives a fingerprint its last 32 bits.
 _CHECK_BASE = 0xD1342543DE82EF95
 _SPANS_AT_ONCE = 2**19
+# Anchors only pick the windows to compare, so short names do, and they compress better.
+_ANCHOR_NAME_MASK = np.uint64(2**64 - 2**16)
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, long_symbol_words: int = 32) -> DataFrame:
@@ -54,7 +56,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, long_symbol_words: int = 3
     """
     docs = one_row_per_id(docs, "doc_id", preferring=F.col("text"))
     texts = docs.select(text_of().alias("text"), "doc_id")
-    nothing = F.lit(None).cast(_RANGES).alias("windows")
+    nothing = F.lit(None).cast("array<long>").alias("windows")
 
     symbols = partial(_symbol_spans, least_words=max(window, long_symbol_words))
     settled = _round(texts.select("*", nothing), symbols, window, later_only=True)
@@ -103,7 +105,7 @@ def _anchor_spans(words: Words, settled: np.ndarray, window: int) -> _Spans:
     starts, ends = (side[places] for side in window_anchors(hashes, words.bounds, window))
     after_gap = changes(places - np.arange(len(places)))
     first = np.flatnonzero(changes(starts) | changes(ends) | after_gap)
-    names = SpanHasher(hashes)(starts[first], ends[first])
+    names = SpanHasher(hashes)(starts[first], ends[first]) & _ANCHOR_NAME_MASK
     counts = np.diff(first, append=len(places))
     return _Spans(names, np.zeros_like(names), places[first], places[first] + counts)
 
@@ -126,7 +128,7 @@ def _round(texts: DataFrame, name_spans: _Namer, window: int, later_only: bool)
     spans = map_batches(
         texts.select("text", "doc_id", "windows"),
         lambda batches: (_combine(part, later_only) for part in _gathered(spans_of(batches))),
-        "name long, check int, start int, end int, doc_id long, known boolean",
+        "known boolean, check int, name long, span long, doc_id long",
     )
     holders, doc_id = Window.partitionBy("name", "check"), F.col("doc_id")
     found = F.col("known") | (F.min(doc_id).over(holders) < doc_id)
@@ -136,7 +138,7 @@ def _round(texts: DataFrame, name_spans: _Namer, window: int, later_only: bool)
         spans.withColumn("found", found)
         .where("found")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("windows"))
+        .agg(F.collect_list("span").alias("windows"))
     )
 
 
@@ -164,16 +166,26 @@ def _combine(spans: _Spans, later_only: bool) -> Columns:
     later = spans.doc_id > earliest[group]
     known = later if later_only else np.bincount(group[later], minlength=len(distinct))[group] > 0
     name = np.where(later, spans.doc_id, spans.name.view(np.int64))
-    check = pa.array(spans.check.astype(np.int32), mask=later)
-    return name, check, spans.start, spans.end, spans.doc_id, known
+    # A later holder's span that carries on the one before it becomes part of that.
+    goes_on = later & np.roll(later, 1) & ~changes(spans.doc_id)
+    goes_on &= spans.start == np.roll(spans.end, 1)
+    first, last = np.flatnonzero(~goes_on), np.flatnonzero(~np.roll(goes_on, -1))
+    check = pa.array(spans.check[first].astype(np.int32), mask=later[first])
+    packed = _pack(spans.start[first], spans.end[last])
+    return known[first], check, name[first], packed, spans.doc_id[first]
+
+
+def _pack(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A range as one number: its length above its start."""
+    return (ends - starts) << 32 | starts
 
 
 def _covered(words: Words, windows: pa.Array, reach: int = 0) -> np.ndarray:
     """Whether each word lies in one of its text's ranges, each made longer by `reach`."""
-    ranges, bounds = unpack_lists(windows)
-    offsets = words.bounds[owners(bounds)]
-    starts, ends = (side.to_numpy() + offsets for side in ranges.flatten())
-    return _inside(starts, ends + reach, len(words.starts))
+    packed, bounds = unpack_lists(windows)
+    lengths, starts = np.divmod(packed.to_numpy(), 2**32)
+    starts += words.bounds[owners(bounds)]
+    return _inside(starts, starts + lengths + reach, len(words.starts))
 
 
 def _inside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
