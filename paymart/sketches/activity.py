@@ -69,10 +69,12 @@ def amount_quantiles(events: DataFrame, quantiles: Mapping[str, float] = QUANTIL
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name)
         for name, rank in quantiles.items()
     ]
+    # The smallest bigint has no absolute value in its type, and counts as the largest.
+    size = F.abs(F.greatest("amount", F.lit(1 - 2**63)))
     return _sketch(
         events.where(has_status(DONE) & all_present([*group, "amount"])),
         group,
-        build=[F.kll_sketch_agg_bigint(F.abs("amount"), KLL_SIZE).alias("sketch")],
+        build=[F.kll_sketch_agg_bigint(size, KLL_SIZE).alias("sketch")],
         merge=[F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch")],
     ).select(*group, "row_count", *estimates)
 

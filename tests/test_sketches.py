@@ -107,3 +107,9 @@ def test_the_stored_operations_of_the_sample_are_recognised(spark, sample):
     known, new = answers.keys() & stored, answers.keys() - stored
     assert known and all(answers[operation] for operation in known)
     assert sum(answers[operation] for operation in new) <= 0.02 * len(new)
+
+
+def test_the_smallest_amount_counts_as_the_largest_size(spark):
+    events = frame(spark, [event("a", "done", None, amount=each) for each in (-5, 5, -(2**63))])
+    largest = 2**63 - 1
+    assert listed(activity.amount_quantiles(events)) == [(420, "transfer", 3, 5, largest, largest)]
