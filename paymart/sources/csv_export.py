@@ -5,11 +5,10 @@ Spark's CSV writer: minimal quoting, and decimals on a time only if it has any.
 """
 
 import logging
-from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paymart import schema
@@ -23,16 +22,8 @@ log = logging.getLogger(__name__)
 SPECIAL_CHARACTERS = ',"\r\n'
 
 
-@dataclass(frozen=True)
-class Exported:
-    """The records written, and how many of them have a line feed inside a quoted field."""
-
-    records: int
-    multi_line_records: int
-
-
-def export_events(events: DataFrame, folder: str, runs: DailyRuns) -> Exported:
-    """Write each run's events, unvalidated, to `<folder>/extract_day=<day>`.
+def export_events(events: DataFrame, folder: str, runs: DailyRuns) -> int:
+    """Write each run's events, unvalidated, to `<folder>/extract_day=<day>`; return how many.
 
     Exporting a day again replaces its extract and no other. For a day without rows nothing is
     written, and an earlier extract of it stays.
@@ -42,32 +33,36 @@ def export_events(events: DataFrame, folder: str, runs: DailyRuns) -> Exported:
         spread_by_day(runs.assign(events, "transaction_dt"), "load_day", "transaction_dt")
         .withColumn("transaction_dt", iso_timestamp("transaction_dt"))
         .select(F.col("load_day").alias("extract_day"), _record().alias("line"))
-        .observe(
-            written,
-            F.count("*").alias("records"),
-            F.count_if(F.col("line").contains("\n")).alias("multi_line_records"),
-        )
+        .observe(written, F.count("*").alias("records"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extract_day")
         .text(folder, lineSep="\n")
     )
-    exported = Exported(**written.get)
-    log.info("exported %d events to %s", exported.records, folder)
-    return exported
+    log.info("exported %d events to %s", written.get["records"], folder)
+    return written.get["records"]
 
 
-def read_extracts(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
-    """The `extract_day` and `line` of every exported record.
+def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The `extract_day` and `line` of every exported record, exactly as it was written.
 
-    If no record spans lines, turn `multi_line` off: the files are then split and need no parsing.
+    The files are read as lines. One that follows an odd number of quotes in its file continues the
+    record before it.
     """
-    lines = spark.read.text(folder, lineSep="\n")
-    if not multi_line and "extract_day" in lines.columns:
-        return lines.select(F.col("extract_day").cast("date"), F.col("value").alias("line"))
-    texts = ", ".join([*(f"{name} string" for name in schema.EVENTS.columns), "extract_day date"])
-    fields = spark.read.csv(folder, texts, escape='"', multiLine=True, lineSep="\n")
-    return fields.select("extract_day", _record().alias("line"))
+    lines = spark.read.schema("value string, extract_day string").text(folder, lineSep="\n")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    so_far = Window.partitionBy("file_path").orderBy("place")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    return (
+        lines.select("*", "_metadata.file_path", place.alias("place"))
+        .withColumn("opens_record", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
+        .withColumn("record", F.count_if("opens_record").over(so_far))
+        .groupBy("file_path", "extract_day", "record")
+        .agg(F.array_join(parts, "\n").alias("line"))
+        .select(F.col("extract_day").cast("date"), "line")
+    )
 
 
 def _record() -> Column:

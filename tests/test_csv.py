@@ -81,7 +81,7 @@ def test_a_rate_file_is_appended_each_time_it_is_loaded(warehouse, tmp_path):
     file.write_text("from,into,time,rate\n410,420,2022-10-01,0.9\n")
     for _ in range(2):
         assert staging.stage_rates(warehouse, str(file)) == LineCounts(accepted=1, rejected=1)
-    assert bag(warehouse.read(schema.STAGED_QUOTES)) == {quote("01 00:00", 410, "0.9"): 2}
+    assert bag(warehouse.table(schema.STAGED_QUOTES).read()) == {quote("01 00:00", 410, "0.9"): 2}
 
 
 def test_rejects_know_their_line_although_a_file_is_read_in_blocks(warehouse, configure, tmp_path):
@@ -142,18 +142,28 @@ def extracts_in(folder) -> dict[str, str]:
 )
 def test_text_is_quoted_only_where_it_must_be(spark, tmp_path, country, field):
     events = frame(spark, [PARSED._replace(country=country)])
-    exported = csv_export.export_events(events, str(tmp_path), DailyRuns(october(1), october(2)))
+    csv_export.export_events(events, str(tmp_path), DailyRuns(october(1), october(2)))
     record = GOOD.replace("north", field)
     assert extracts_in(tmp_path) == {"extract_day=2022-10-01": f"{record}\n"}
-    read = csv_export.read_extracts(spark, str(tmp_path), exported.multi_line_records > 0)
+    read = csv_export.read_extracts(spark, str(tmp_path))
     assert listed(read) == [(october(1), record)]
 
 
+def test_records_that_span_lines_are_read_back_whole_from_split_files(spark, tmp_path, configure):
+    countries = ["north", 'a\n"\n\nb', "\n", "south"] * 20
+    events = frame(spark, [PARSED._replace(country=text, type=text) for text in countries])
+    csv_export.export_events(events, str(tmp_path), DailyRuns(october(1), october(1)))
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    fields = [text if text.isalpha() else '"' + text.replace('"', '""') + '"' for text in countries]
+    records = [(GOOD.replace("north", field).replace(PARSED.type, field),) for field in fields]
+    assert bag(csv_export.read_extracts(spark, str(tmp_path)), "line") == Counter(records)
+
+
 def test_nothing_is_written_for_days_without_rows(spark, tmp_path):
     runs = DailyRuns(october(5), october(6))
-    assert csv_export.export_events(frame(spark, [PARSED]), str(tmp_path), runs).records == 0
+    assert csv_export.export_events(frame(spark, [PARSED]), str(tmp_path), runs) == 0
     assert extracts_in(tmp_path) == {}
-    assert csv_export.read_extracts(spark, str(tmp_path), multi_line=False).isEmpty()
+    assert csv_export.read_extracts(spark, str(tmp_path)).isEmpty()
 
 
 def test_exporting_a_day_again_replaces_only_that_day(spark, tmp_path):
