@@ -10,8 +10,8 @@ from paymart.network.links import payment_links
 from paymart.operators.joins import broadcast_if_few
 from paymart.storage.scratch import Saved, Scratch, save
 
-# Ordinary traffic settles in fewer iterations. Beyond them, money is passing down a long chain.
-ITERATIONS_BEFORE_SHORTCUTS = 20
+# After this many iterations most payments can change nothing any more, and chains are what is left.
+ITERATIONS_BEFORE_SHORTCUTS = 6
 PATH = ["source", "target", "sent_at", "received_at"]
 
 
@@ -20,7 +20,8 @@ def trace_funds(events: DataFrame, patience: int = ITERATIONS_BEFORE_SHORTCUTS)
 
     A completed payment exposes its receiver if its sender was exposed strictly earlier. Only the
     accounts whose exposure has just moved earlier pass it on, until none moves. After `patience`
-    iterations, shortcuts are added that change the result in nothing but its speed.
+    iterations, and whenever their number has doubled, the payments that can no longer matter are
+    dropped and shortcuts are built from the rest. That changes the result in nothing but its speed.
     """
     events = events.dropna(subset="transaction_dt")
     sources = (
@@ -32,13 +33,14 @@ def trace_funds(events: DataFrame, patience: int = ITERATIONS_BEFORE_SHORTCUTS)
     payments = payment_links(events).where(F.col("amount") > 0)
     with Scratch(events.sparkSession) as scratch:
         payments = scratch.save(payments.select("source", "target", "transaction_dt")).rows
-        paths = payments.select("*", "transaction_dt").toDF(*PATH)
+        paths = payments = payments.select("*", "transaction_dt").toDF(*PATH)
         exposed = scratch.save(sources, moved=F.count_if("moved"))
         for iteration in count():
             if not exposed.figures["moved"]:
                 return save(exposed.rows.drop("moved")).rows
             if iteration == patience:
-                paths = _with_shortcuts(paths, scratch)
+                payments = scratch.save(_still_useful(payments, exposed.rows)).rows
+                paths, patience = _with_shortcuts(payments, scratch), 2 * patience
             exposed = scratch.save(_spread(exposed, paths), moved=F.count_if("moved"))
 
 
@@ -62,18 +64,28 @@ def _spread(exposed: Saved, paths: DataFrame) -> DataFrame:
     )
 
 
-def _with_shortcuts(paths: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add the paths of 2, 4, 8 and more payments that go on with each account's last payment.
+def _still_useful(payments: DataFrame, exposed: DataFrame) -> DataFrame:
+    """The payments that arrive before their receiver is known to be exposed."""
+    receivers = exposed.select(F.col("account_number").alias("receiver"), "exposed_at")
+    too_late = [F.col("target") == F.col("receiver"), F.col("exposed_at") <= F.col("received_at")]
+    return payments.join(receivers, too_late, "left_anti")
 
-    There is at most one of each length per account, and with them a chain of accounts that pass
-    money on is crossed in a logarithmic number of iterations.
+
+def _with_shortcuts(payments: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add paths of 2, 4, 8 and more payments, to cross a chain in logarithmically many iterations.
+
+    One kind of path follows each account's last payment out, and the other its first payment in, so
+    a chain is found whether side payments leave it or enter it. There is at most one path of each
+    kind and length per account.
     """
-    last = F.max(F.struct("sent_at", "received_at", "target")).alias("last")
-    leaps = scratch.save(paths.groupBy("source").agg(last).select("source", "last.*").select(PATH))
+    path = F.struct("sent_at", "received_at", "source", "target")
+    last_out = payments.groupBy("source").agg(F.max(path).alias("path"), F.lit("out").alias("kind"))
+    first_in = payments.groupBy("target").agg(F.min(path).alias("path"), F.lit("in").alias("kind"))
+    paths, leaps = payments, scratch.save(last_out.union(first_in).select("kind", "path.*"))
     while leaps.count:
-        first = leaps.rows.toDF("source", "via", "sent_at", "arrived_at")
-        second = leaps.rows.toDF("via", "target", "left_at", "received_at")
-        in_time = F.col("arrived_at") < F.col("left_at")
-        leaps = scratch.save(first.join(second, "via").where(in_time).select(PATH))
-        paths = paths.union(leaps.rows)
+        first = leaps.rows.withColumnsRenamed({"target": "via", "received_at": "arrived_at"})
+        second = leaps.rows.withColumnsRenamed({"source": "via", "sent_at": "left_at"})
+        joined = first.join(second, ["kind", "via"]).where(F.col("arrived_at") < F.col("left_at"))
+        leaps = scratch.save(joined.select("kind", *PATH))
+        paths = paths.union(leaps.rows.select(PATH))
     return paths

@@ -143,6 +143,18 @@ def test_shortcuts_cross_a_long_chain_but_not_a_step_back_in_time(spark, saves):
     assert len(saves) < 30
 
 
+def test_shortcuts_cross_a_chain_whose_accounts_later_pay_others(spark, saves):
+    def paid(sender, receiver, minute, status="done"):
+        row = event("any", status, "01 00:00", sender=sender, receiver=receiver)
+        return row._replace(time=row.time + timedelta(minutes=minute))
+
+    chain = [paid(1, 2, 0, "reversed"), *(paid(link, link + 1, link) for link in range(2, 300))]
+    aside = [paid(link, 1000 + link, 1000 + link) for link in range(2, 300)]
+    exposed = listed(tracing.trace_funds(frame(spark, chain + aside)))
+    assert exposed == [(row.receiver, row.time, row.receiver == 2) for row in chain + aside]
+    assert len(saves) < 30
+
+
 @pytest.mark.parametrize("analysis", [clusters.account_clusters, rings.payment_rings])
 def test_no_links_give_no_groups(spark, analysis):
     assert analysis(links(spark, [])).isEmpty()
