@@ -25,21 +25,27 @@ def payment_rings(links: DataFrame) -> DataFrame:
     links = save(links.select("source", "target").distinct()).rows
     settled = F.col("forward") == F.col("backward")
     with Scratch(links.sparkSession) as scratch:
-        edges, found = scratch.save(_trim(links)), []
+        edges, found = scratch.save(between_relays(links, scratch)), []
         while edges.count or not found:
             colours = scratch.save(_colours(edges.rows, scratch)).rows
             found.append(colours.where(settled).withColumn("phase", F.lit(len(found))))
-            remaining = scratch.save(_within_colours(edges.rows, colours.where(~settled)))
-            edges = scratch.save(_trim(remaining.rows)) if remaining.count else remaining
+            edges = scratch.save(_within_colours(edges.rows, colours.where(~settled)))
+            if edges.count:
+                edges = scratch.save(between_relays(edges.rows, scratch))
         groups = name_groups(reduce(DataFrame.union, found), ["phase", "forward"], "ring")
     return _with_closure(groups.where(F.col("ring_size") > 1), links)
 
 
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop the edges that start where nothing arrives or end where nothing leaves."""
-    entered = edges.select(F.col("target").alias("source")).distinct()
-    left = edges.select(F.col("source").alias("target")).distinct()
-    return edges.join(entered, "source", "left_semi").join(left, "target", "left_semi")
+def between_relays(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The edges between accounts that both send and receive.
+
+    Those accounts are saved first, so that adaptive execution can split the join of a hot one.
+    """
+    ends = edges.select(F.posexplode(F.array("source", "target")).alias("side", "vertex"))
+    sides = ends.groupBy("vertex").agg((F.min("side") < F.max("side")).alias("relays"))
+    relays = scratch.save(sides.where("relays").select("vertex")).rows
+    from_relays = edges.join(relays.toDF("source"), "source", "left_semi")
+    return from_relays.join(relays.toDF("target"), "target", "left_semi")
 
 
 def _ranking(edges: DataFrame) -> Rank:
