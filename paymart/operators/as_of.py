@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.times import day_of, each_day
+from paymart.operators.joins import broadcast_if_few
+from paymart.storage.scratch import save
 
 
 def as_of_join(rows: DataFrame, series: DataFrame, key: str, at: str, valid_from: str) -> DataFrame:
@@ -11,16 +13,18 @@ def as_of_join(rows: DataFrame, series: DataFrame, key: str, at: str, valid_from
 
     The series is cut into validity intervals per calendar day, which makes this an equi-join on
     key and day: a row meets only its own day's entries, and the rows are never sorted. Rows later
-    than the whole series look at its last day.
+    than the whole series look at its last day. One far-off entry makes many intervals, so they are
+    counted before anything is broadcast.
     """
     history = Window.partitionBy(key).orderBy(valid_from)
-    last_days = series.groupBy(key).agg(F.max(day_of(valid_from)).alias("last_day"))
     last_valid_day = F.coalesce(day_of("valid_to"), day_of(valid_from))
-    intervals = (
+    intervals = save(
         series.withColumn("valid_to", F.lead(valid_from).over(history))
         .withColumn("valid_day", each_day(day_of(valid_from), last_valid_day))
         .withColumnRenamed(key, "series_key")
     )
+    by_key = intervals.rows.groupBy(F.col("series_key").alias(key))
+    last_days = by_key.agg(F.max("valid_day").alias("last_day"))
     covers = [
         F.col(key) == F.col("series_key"),
         F.least(day_of(at), "last_day") == F.col("valid_day"),
@@ -28,7 +32,7 @@ def as_of_join(rows: DataFrame, series: DataFrame, key: str, at: str, valid_from
         F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")),
     ]
     return (
-        rows.join(last_days, key, "left")
-        .join(intervals, covers, "left")
+        rows.join(broadcast_if_few(last_days, intervals.count), key, "left")
+        .join(broadcast_if_few(intervals.rows, intervals.count), covers, "left")
         .drop("last_day", "series_key", "valid_day", "valid_to")
     )
