@@ -18,7 +18,7 @@ from paymart.plans.turnover import (
     rates_to_base,
     value_in_base,
 )
-from paymart.storage.scratch import save
+from paymart.storage.scratch import Scratch, save
 from paymart.storage.warehouse import Tables
 
 
@@ -26,12 +26,17 @@ def turnover_cube(tables: Tables) -> DataFrame:
     """Converted turnover by month, country and type, with exact distinct counts in subtotals."""
     dimensions = ["month_start", "country_name", "trans_type"]
     converted = convert_to_base(tables, RateMatch.SAME_DAY)
-    payments = save(
+    payments = (
         with_values(converted, tables, [schema.COUNTRY, schema.OPERATION, schema.TYPE])
         .withColumn("month_start", F.trunc("date_update", "month"))
         .withColumnsRenamed({"country": "country_name", "transaction_type": "trans_type"})
         .select(*dimensions, "transaction_id", "account_from", "amount_base")
-    ).rows
+    )
+    with Scratch(tables.spark) as scratch:
+        return save(_cube(scratch.save(payments).rows, dimensions)).rows
+
+
+def _cube(payments: DataFrame, dimensions: list[str]) -> DataFrame:
     cells = payments.groupBy(dimensions).agg(F.sum("amount_base").alias("amount_total"))
     amounts = cells.cube(dimensions).agg(F.sum("amount_total").alias("amount_total"))
     transactions = cube_count_distinct(payments, dimensions, "transaction_id", "transactions")

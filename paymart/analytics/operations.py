@@ -31,7 +31,7 @@ from paymart.operators.ordered import OrderedGroups
 from paymart.operators.percentiles import exact_percentiles
 from paymart.operators.runs import DailyRuns
 from paymart.operators.skew import summarise_groups
-from paymart.storage.scratch import save
+from paymart.storage.scratch import Scratch, save
 from paymart.storage.warehouse import Tables
 
 STATUS_EVENT = ["operation_id", "status", "transaction_dt"]
@@ -175,10 +175,11 @@ def settlements(transactions: DataFrame, facts: DataFrame) -> DataFrame:
 def settlement_latency(tables: Tables) -> DataFrame:
     """Exact percentiles of the time from queueing to completion, per transaction type."""
     settled = settlements(_typed_transactions(tables), tables.read(schema.FACTS))
-    latencies = save(settled.select("trans_type", "latency")).rows
     percents = {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99, "max_micros": 100}
-    percentiles = exact_percentiles(latencies, ["trans_type"], "latency", percents)
-    return percentiles.withColumnRenamed("row_count", "transactions")
+    with Scratch(tables.spark) as scratch:
+        latencies = scratch.save(settled.select("trans_type", "latency")).rows
+        percentiles = exact_percentiles(latencies, ["trans_type"], "latency", percents)
+        return save(percentiles.withColumnRenamed("row_count", "transactions")).rows
 
 
 def _status_changes(events: DataFrame) -> OrderedGroups:
