@@ -9,6 +9,8 @@ from paymart import limits
 from paymart.session import build_session
 from paymart.storage.table import Table
 from paymart.storage.warehouse import Warehouse
+from tests.rows import listed
+from tests.small_snapshot import write_small_snapshot
 
 # With these, a few rows take the paths that are meant for huge tables and hot keys.
 AS_IF_LARGE = {
@@ -40,6 +42,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,6 +58,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Gives the sorted rows of a query over a small snapshot with the given tables."""
+    return lambda query, **tables: listed(query(spark, write_small_snapshot(tmp_path, **tables)))
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""
@@ -77,6 +87,18 @@ def as_if_large(configure) -> None:
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def plan_of(capsys, configure):
+    """Gives the physical plan of a DataFrame: the final one, if it has been run."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def explained(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return explained
+
+
 @pytest.fixture
 def stopping_before():
     """Gives a block that is stopped where it would first change the rows of the named table."""
@@ -86,7 +108,7 @@ def stopping_before():
         publish = Table.publish
 
         def publish_or_stop(table, base, **change):
-            if table.spec.name == table_name and change:
+            if table.spec.name == table_name and change.keys() & {"add", "remove"}:
                 raise RuntimeError("stopped by the test")
             return publish(table, base, **change)
 
