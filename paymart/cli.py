@@ -7,7 +7,7 @@ import logging
 import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from paymart import commands
@@ -51,6 +51,9 @@ def _options_by_command() -> dict[commands.Command, list[ArgumentParser]]:
     ages = _option("--as-of", required=True, type=date.fromisoformat, help="ages count from here")
     ages.add_argument("--months", type=int, default=maintenance.MONTHS_APART)
     ages.add_argument("--years", type=int, default=maintenance.YEARS_APART)
+    as_of = _option("--as-of", type=date.fromisoformat, help="default: the last day, or today")
+    moment = _option("--after", required=True, type=datetime.fromisoformat, help="a time in UTC")
+    segments = _option("--segments", type=int, help="default: by the size of table and cluster")
     stream = _option("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when up to date")
     stream.add_argument("--files-per-batch", type=int, default=1000)
@@ -59,18 +62,20 @@ def _options_by_command() -> dict[commands.Command, list[ArgumentParser]]:
     return {
         commands.create_tables: [warehouse],
         commands.restore: [warehouse, location],
-        commands.rebuild: [warehouse, location, label, rule],
-        commands.stage_events: [warehouse, source, again],
-        commands.stage_extracts: [warehouse, location],
-        commands.stage_rates: [warehouse, location],
+        commands.rebuild: [warehouse, location, label, rule, as_of],
+        commands.stage_events: [warehouse, source, again, as_of],
+        commands.stage_extracts: [warehouse, location, as_of],
+        commands.stage_rates: [warehouse, location, as_of],
         commands.resend_rejects: [warehouse],
         commands.export_events: [source, location],
-        commands.load_detail: [warehouse, runs, label],
-        commands.refresh_mart: [warehouse, days, rule],
+        commands.load_detail: [warehouse, runs, label, as_of],
+        commands.refresh_mart: [warehouse, days, rule, as_of],
         commands.repair_mart: [warehouse, rule],
         commands.roll_back_mart: [warehouse],
-        commands.run_all_layers: [warehouse, source, again, label, rule],
-        commands.reload_late_days: [warehouse, source, label, rule],
+        commands.roll_back_loads: [warehouse, moment, rule],
+        commands.distribute_by_key: [warehouse, segments],
+        commands.run_all_layers: [warehouse, source, again, label, rule, as_of],
+        commands.reload_late_days: [warehouse, source, label, rule, as_of],
         commands.merge_corrections: [warehouse, source],
         commands.run_stream: [warehouse, stream, location],
         commands.drop_days: [warehouse, table, days],

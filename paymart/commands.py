@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from paymart import schema
 from paymart.operators.insert_only import Audit
 from paymart.operators.runs import DailyRuns, Outcome
-from paymart.plans import catch_up, detail, mart, merges, staging
+from paymart.plans import catch_up, detail, distribution, mart, merges, rollback, staging
 from paymart.plans.rebuild import source_to_mart
 from paymart.registry import DATED_TABLES, STREAMS, all_queries
 from paymart.session import build_session
@@ -42,24 +42,26 @@ def rebuild(args: Namespace) -> None:
     warehouse = _warehouse(args)
     snapshot = Snapshot(warehouse.spark, args.location)
     events, quotes = snapshot.read(schema.EVENTS), snapshot.read(schema.QUOTES)
-    source_to_mart(warehouse, events, quotes, args.rate_match, Audit(args.load_src))
+    source_to_mart(warehouse, events, quotes, args.rate_match, Audit(args.load_src), _as_of(args))
 
 
 def stage_events(args: Namespace) -> bool:
     """Extract each day's events from the source, validate them and append them to staging."""
     with _source_events(args) as events:
-        report = staging.stage_transactions(_warehouse(args), events, _runs(args), args.again)
+        report = staging.stage_transactions(
+            _warehouse(args), events, _runs(args), args.again, as_of=_as_of(args)
+        )
     return any(run.outcome is Outcome.FAILED for run in report)
 
 
 def stage_extracts(args: Namespace) -> None:
     """Bulk-load a folder of CSV extracts into staging, setting malformed lines aside."""
-    staging.load_transactions_csv(_warehouse(args), args.location)
+    staging.load_transactions_csv(_warehouse(args), args.location, _as_of(args))
 
 
 def stage_rates(args: Namespace) -> None:
     """Append a rate history file to staging, setting malformed lines aside."""
-    staging.stage_rates(_warehouse(args), args.location)
+    staging.stage_rates(_warehouse(args), args.location, _as_of(args))
 
 
 def resend_rejects(args: Namespace) -> None:
@@ -76,13 +78,15 @@ def export_events(args: Namespace) -> None:
 
 def load_detail(args: Namespace) -> bool:
     """Load the dimensions and facts from staging."""
-    loads = detail.backfill_detail(_warehouse(args), _runs(args), audit=Audit(args.load_src))
+    loads = detail.backfill_detail(
+        _warehouse(args), _runs(args), audit=Audit(args.load_src), as_of=_as_of(args)
+    )
     return any(load.failures for load in loads)
 
 
 def refresh_mart(args: Namespace) -> None:
     """Rebuild days of the mart aside and swap them in."""
-    mart.backfill_mart(_warehouse(args), *_range(args), args.rate_match)
+    mart.backfill_mart(_warehouse(args), *_range(args), args.rate_match, as_of=_as_of(args))
 
 
 def repair_mart(args: Namespace) -> None:
@@ -95,19 +99,31 @@ def roll_back_mart(args: Namespace) -> None:
     mart.roll_back(_warehouse(args))
 
 
+def roll_back_loads(args: Namespace) -> None:
+    """Remove the detail rows loaded after a moment, and rebuild the mart days that they fed."""
+    rollback.roll_back_loads(_warehouse(args), args.after, args.rate_match)
+
+
+def distribute_by_key(args: Namespace) -> None:
+    """Index accounts, transactions and facts by key, so that loads do not shuffle their history."""
+    distribution.distribute_by_key(_warehouse(args), args.segments)
+
+
 def run_all_layers(args: Namespace) -> bool:
     """Run staging, the detail load and the mart for a day or a range of days."""
+    warehouse, audit = _warehouse(args), Audit(args.load_src)
     with _source_events(args) as events:
         return catch_up.backfill_all_layers(
-            _warehouse(args), events, _runs(args), args.rate_match, Audit(args.load_src), args.again
+            warehouse, events, _runs(args), args.rate_match, audit, args.again, as_of=_as_of(args)
         ).has_failures
 
 
 def reload_late_days(args: Namespace) -> bool:
     """Run those days of a loaded range again for which the source has since sent events."""
+    warehouse, audit = _warehouse(args), Audit(args.load_src)
     with _source_events(args) as events:
         return catch_up.reload_late_days(
-            _warehouse(args), events, _runs(args).end, args.rate_match, Audit(args.load_src)
+            warehouse, events, _runs(args).end, args.rate_match, audit, _as_of(args)
         ).has_failures
 
 
@@ -124,7 +140,11 @@ def run_stream(args: Namespace) -> None:
     """Run a stream over the files that land in a folder, resuming where it last stopped."""
     warehouse, stream = _warehouse(args), STREAMS[args.name]
     rows = stream.watch(warehouse.spark, args.location, args.files_per_batch)
-    run = StreamRun(f"{warehouse.root}/streams/{args.name}", args.interval)
+    run = StreamRun(
+        f"{warehouse.root}/streams/{args.name}",
+        args.interval,
+        upkeep=lambda: maintenance.regroup_written(warehouse, date.today()),
+    )
     stream.start(warehouse, rows, run).awaitTermination()
 
 
@@ -168,6 +188,11 @@ def _range(args: Namespace) -> tuple[date, date]:
     return args.day, args.through or args.day
 
 
+def _as_of(args: Namespace) -> date:
+    """The day from which ages count: as given, or else the job's last day, or else today."""
+    return args.as_of or (_range(args)[1] if "day" in args else date.today())
+
+
 def _runs(args: Namespace) -> DailyRuns:
     return DailyRuns(*_range(args), args.window_days)
 

@@ -15,6 +15,12 @@ def hash_key(*values: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, KEY_HEX_DIGITS), 16, 10).cast("bigint")
 
 
+def content_digest(*columns: str) -> Column:
+    """An aggregate that changes with the set of rows, but not with their order or repeats."""
+    values = [part for name in columns for part in (F.col(name), F.col(name).isNull())]
+    return F.sum_distinct(F.xxhash64(*values).cast("decimal(20,0)")).cast("string")
+
+
 def _with_length(value: Column | str) -> Column:
     text = (F.col(value) if isinstance(value, str) else value).cast("string")
     return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))

@@ -21,8 +21,8 @@ class Limit(NamedTuple):
 SMALL_TABLE_BYTES = Limit("spark.paymart.smallTableBytes", 16 * MEBIBYTE)
 # Rows that a job has counted, such as the frontier of a search, are broadcast up to this number.
 BROADCAST_ROWS = Limit("spark.paymart.broadcastRows", 250_000)
-# A stored table above this size is thinned out by a Bloom filter before it is joined to a batch.
-# For a batch of several million keys, it must be that many times as large.
+# A stored table above this size gets a key index, if it can have one. Any other is thinned out by a
+# Bloom filter before it is joined to a batch.
 LARGE_TABLE_BYTES = Limit("spark.paymart.largeTableBytes", 128 * MEBIBYTE)
 # The most 64-bit words of such a filter, which bounds its broadcast whatever the batch.
 FILTER_WORDS = Limit("spark.paymart.filterWords", 4_000_000)
@@ -37,9 +37,9 @@ def is_small(rows: DataFrame) -> bool:
     return _size_in_bytes(rows) <= SMALL_TABLE_BYTES.of(rows.sparkSession)
 
 
-def is_large(table: DataFrame, times: float = 1) -> bool:
+def is_large(table: DataFrame) -> bool:
     """Whether a table, as read from its files, is worth extra steps to avoid shuffling it."""
-    return _size_in_bytes(table) > times * LARGE_TABLE_BYTES.of(table.sparkSession)
+    return _size_in_bytes(table) > LARGE_TABLE_BYTES.of(table.sparkSession)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -7,17 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.keys import hash_key
-from paymart.operators.joins import screened
+from paymart.operators.history import History
 from paymart.storage.scratch import Scratch
-from paymart.storage.spec import TableSpec
 
 
 def with_unique_ids(
-    rows: DataFrame,
-    stored: DataFrame,
-    spec: TableSpec,
-    scratch: Scratch,
-    rehash: Callable[..., Column] = hash_key,
+    rows: DataFrame, history: History, scratch: Scratch, rehash: Callable[..., Column] = hash_key
 ) -> DataFrame:
     """Give another id to any new row that shares its id with a stored or a new row.
 
@@ -25,9 +20,9 @@ def with_unique_ids(
     keeps ids unique without losing the row or blocking every later load. The new rows must be
     saved and have distinct keys. If no id is shared, the very same DataFrame is returned.
     """
-    unchecked = rows
+    spec, unchecked = history.spec, rows
     for attempt in count(1):
-        shared = scratch.save(_shared_ids(rows, stored, unchecked, spec.id))
+        shared = scratch.save(_shared_ids(rows, history.ids_like(unchecked), spec.id))
         if not shared.count:
             return rows
         moved = rows.join(shared.rows, spec.id, "left_semi")
@@ -35,11 +30,10 @@ def with_unique_ids(
         rows = rows.join(shared.rows, spec.id, "left_anti").unionByName(unchecked)
 
 
-def _shared_ids(rows: DataFrame, stored: DataFrame, unchecked: DataFrame, name: str) -> DataFrame:
+def _shared_ids(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
     ids = rows.select(name, F.lit(True).alias("is_new")).union(stored.select(name, F.lit(False)))
     return (
-        screened(ids, unchecked, [name])
-        .groupBy(name)
+        ids.groupBy(name)
         .agg(((F.count("*") > 1) & F.bool_or("is_new")).alias("is_shared"))
         .where("is_shared")
         .select(name)

@@ -1,6 +1,7 @@
 """Appending to an insert-only, hash-keyed table: the first row loaded for a key stays for good."""
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -10,17 +11,21 @@ from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.functions.keys import hash_key
+from paymart.operators.history import History
 from paymart.operators.ids import with_unique_ids
-from paymart.operators.joins import fit_to_screen, screened
 from paymart.operators.lookup import grouped_with_ids
 from paymart.operators.runs import DailyRuns, Outcome, known_on
+from paymart.storage.manifest import Stamp
 from paymart.storage.scratch import Saved, Scratch
 from paymart.storage.spec import TableSpec
-from paymart.storage.table import Stamp, Table
+from paymart.storage.table import Table
 from paymart.storage.warehouse import Tables
 
 log = logging.getLogger(__name__)
 
+# The rows that each run of the latest range of runs has added, by the label of that range.
+COUNTS_NOTE = "rows loaded"
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -40,12 +45,16 @@ class Audit:
 
 @dataclass(frozen=True)
 class TableLoad:
-    """What a range of runs did to one table. `failures` gives the reason of each failed day."""
+    """What a range of runs did to one table. `failures` gives the reason of each failed day.
+
+    `rows_added` counts this call alone; `rows_by_day` includes what it added before a restart.
+    """
 
     table_name: str
     rows_added: int = 0
     loaded: tuple[date, ...] = ()
     failures: dict[date, str] = field(default_factory=dict)
+    rows_by_day: dict[date, int] = field(default_factory=dict)
 
     def outcome(self, day: date) -> Outcome:
         if day in self.failures:
@@ -74,31 +83,40 @@ class InsertOnly:
         fails, adding nothing, if any other row breaks a constraint or differs from another with
         its key; later runs go on.
         """
-        table, spec, base = self.table, self.table.spec, self.table.ensure().manifest()
+        table, spec = self.table.ensure(), self.table.spec
         days = [day for day in runs.days if day not in skip]
         if not days:
             return TableLoad(spec.name)
         if skip:
             offers = offers.where(F.col("load_day").isin(days))
-        stored = table.scan(base.partitions)
+        history = in_reach = History.for_writing(table)
+        if spec.dated_by in spec.key:
+            # A key that holds the time can only be stored on the days that the runs read.
+            in_reach = History.for_writing(table, runs.days_read)
+        base = table.manifest()
+        counts = Counter(base.notes.get(COUNTS_NOTE, {}).get(runs.label))
         with Scratch(table.spark) as scratch:
             per_run = self._one_per_key(offers, _agreed_attributes(spec), runs)
-            per_run = fit_to_screen(stored, per_run, scratch.save)
-            candidates = _save_candidates(per_run, stored, spec, runs, scratch)
+            per_run = in_reach.prepared(per_run, scratch)
+            candidates = _save_candidates(per_run, in_reach, runs, scratch)
             failures = _failed_runs(candidates, days)
             loaded, added = [day for day in days if day not in failures], 0
-            if set(loaded) & set(candidates.figures["days_with_news"]):
+            if with_news := set(loaded) & set(candidates.figures["days_with_news"]):
                 new = _first_offers(candidates.rows, loaded)
                 new = new.withColumns({**self.audit.columns(), "load_range": F.lit(runs.label)})
-                new = with_unique_ids(new, stored, spec, scratch)
+                new = with_unique_ids(new, history, scratch)
                 many_folders = self._is_split_by_event_date and len(runs.days_read) > 2
-                written = table.write_aside(new, gather=many_folders)
-                table.publish(base, add=written.partitions)
+                per_day = {str(day): F.count_if(F.col("load_day") == day) for day in with_news}
+                written = table.write_aside(new, gather=many_folders, **per_day)
+                counts.update(written.figures)
+                notes = {COUNTS_NOTE: {runs.label: counts}, **history.notes_for(written)}
+                table.extend(base, written.partitions, notes=notes)
                 added = written.row_count
         for day, reason in failures.items():
             log.warning("%s: the run of %s failed: %s", spec.name, day, reason)
         log.info("%s: %d rows added by %d runs", spec.name, added, len(loaded))
-        return TableLoad(spec.name, added, tuple(loaded), failures)
+        rows_by_day = {date.fromisoformat(day): count for day, count in counts.items()}
+        return TableLoad(spec.name, added, tuple(loaded), failures, rows_by_day)
 
     def append_first(self, offers: DataFrame, stamp: Stamp | None = None) -> int:
         """Append one of the offered rows for each key not yet stored; return how many.
@@ -106,14 +124,14 @@ class InsertOnly:
         Where rows with one key differ, the earliest wins, then the one with the smallest measures.
         The rows must already satisfy the table's null and width constraints.
         """
-        table, spec, base = self.table, self.table.spec, self.table.ensure().manifest()
-        if base.has(stamp):
+        table, spec = self.table.ensure(), self.table.spec
+        if table.manifest().has(stamp):
             return 0
-        stored = table.scan(base.partitions)
+        history = History.for_writing(table)
+        base = table.manifest()
         with Scratch(table.spark) as scratch:
-            chosen = self._one_per_key(offers, _first_attributes(spec))
-            chosen = fit_to_screen(stored, chosen, scratch.save)
-            stored_keys = screened(stored.select(*spec.key), chosen, spec.key)
+            chosen = history.prepared(self._one_per_key(offers, _first_attributes(spec)), scratch)
+            stored_keys = history.keys_like(chosen).select(*spec.key)
             new = _join_on_key(chosen, stored_keys, spec, "left_anti")
             new = new.withColumns({spec.id: hash_key(*spec.key), **self.audit.columns()})
             # Ids are checked on the written files, which are replaced only if two ids collide.
@@ -121,10 +139,10 @@ class InsertOnly:
             if not written.row_count:
                 return 0
             draft = table.scan(written.partitions)
-            if (unique := with_unique_ids(draft, stored, spec, scratch)) is not draft:
+            if (unique := with_unique_ids(draft, history, scratch)) is not draft:
                 outdated, written = written, table.write_aside(unique, gather=False)
                 outdated.folder.discard()
-        table.publish(base, add=written.partitions, stamps=[stamp])
+        table.extend(base, written.partitions, [stamp], history.notes_for(written))
         return written.row_count
 
     @property
@@ -178,15 +196,16 @@ def _join_on_key(rows: DataFrame, stored: DataFrame, spec: TableSpec, how: str)
 
 
 def _save_candidates(
-    per_run: DataFrame, stored: DataFrame, spec: TableSpec, runs: DailyRuns, scratch: Scratch
+    per_run: DataFrame, history: History, runs: DailyRuns, scratch: Scratch
 ) -> Saved:
     """Save one row per run and key unknown to it, with its `fault` and `offered_before`.
 
     A key can be unknown to a run and yet be stored, if a later run of the same range added it
     before a restart.
     """
-    stored_keys = stored.select(*spec.key, runs.known_from().alias("known_from"))
-    stored_keys = screened(stored_keys, per_run, spec.key).withColumn("found", F.lit(True))
+    spec, known_from = history.spec, runs.known_from().alias("known_from")
+    stored_keys = history.keys_like(per_run).select(*spec.key, known_from)
+    stored_keys = stored_keys.withColumn("found", F.lit(True))
     is_stored = F.col("found").isNotNull()
     candidates = (
         _join_on_key(per_run, stored_keys, spec, "left")

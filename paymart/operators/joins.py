@@ -1,6 +1,6 @@
 """Joins between sides of very different sizes, each decided by a measured size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from paymart.limits import BROADCAST_ROWS, FILTER_WORDS, is_large, is_small
 from paymart.operators.bloom import BloomFilter
-from paymart.storage.scratch import Saved
-
-# A filter that is fuller than this passes over a quarter of the rows that it should stop.
-MOST_KEYS_PER_WORD = 16
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -31,27 +27,16 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 def screened(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of a stored table that may match a batch in the columns `on`, and some others.
 
-    A load joins a day to years of history. Screening the history with a Bloom filter of the batch
-    turns its shuffle into a scan. The table is returned whole if it is not much larger than the
-    batch, or the batch is too big for the filter. The batch is read twice; see `fit_to_screen`.
+    This serves tables without a key index. A Bloom filter of the batch, of bounded size, stops most
+    of a large table before its shuffle. The batch is read twice.
     """
     if not is_large(history):
         return history
     keys = batch.select(*(F.col(name).cast(history.schema[name].dataType) for name in on))
-    key_count, most_words = keys.count(), FILTER_WORDS.of(history.sparkSession)
-    if key_count > most_words * MOST_KEYS_PER_WORD or not is_large(history, key_count / 1e6):
-        return history
-    known = BloomFilter.of(keys, on, min(key_count + 1, most_words))
+    known = BloomFilter.of(keys, on, min(keys.count() + 1, FILTER_WORDS.of(history.sparkSession)))
     return replace(known, words=F.broadcast(known.words)).keep(history, on)
 
 
-def fit_to_screen(
-    history: DataFrame, batch: DataFrame, save: Callable[[DataFrame], Saved]
-) -> DataFrame:
-    """A batch that is costly to compute, saved if the history is going to be screened by it."""
-    return save(batch).rows if is_large(history) else batch
-
-
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows that `seen` does not hold, nulls being equal.
 

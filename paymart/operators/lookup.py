@@ -1,7 +1,8 @@
 """Dimension lookups in both directions.
 
 No join is hinted. Spark broadcasts a dimension while its measured size allows it; accounts and
-transactions grow with the data and are then shuffled, and adaptive execution splits a hot key.
+transactions grow with the data, and only the members that a batch names are then shuffled.
+Adaptive execution splits a hot key.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,8 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.limits import is_large
-from paymart.operators.joins import screened
+from paymart.operators.history import History
 from paymart.operators.runs import DailyRuns, known_on
 from paymart.storage.spec import ForeignKey
 from paymart.storage.warehouse import Tables
@@ -28,14 +28,13 @@ class _Lookup:
 
     @classmethod
     def of(cls, batch: DataFrame, tables: Tables, link: ForeignKey, runs: DailyRuns | None) -> Self:
-        members = tables.read(link.parent).select(
+        history = History.of(tables, link.parent)
+        members = history.keys_like(batch.select(link.source).toDF(*link.parent.key)).select(
             F.col(link.parent.id).alias(link.column),
             F.col(*link.parent.key).alias(link.source),
             *([runs.known_from().alias("known_from")] if runs else []),
         )
-        if is_large(members):
-            return cls(link, screened(members, batch, [link.source]), is_large=True)
-        return cls(link, members, is_large=False)
+        return cls(link, members, history.is_large)
 
     def apply(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         rows = rows.join(self.members, self.link.source, how).drop(self.link.source)

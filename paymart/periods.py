@@ -9,3 +9,5 @@ CUTOVER = date(2022, 10, 1)
 CATCH_UP = DailyRuns(CUTOVER, date(2022, 11, 2))
 # The source still sends late events for the ten days before the cutover.
 LATE_CATCH_UP = DailyRuns(date(2022, 9, 21), CATCH_UP.last_day)
+# A day of the stored history whose mart rows are stale.
+REFRESHED_DAY = date(2022, 9, 27)

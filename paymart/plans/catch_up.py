@@ -3,15 +3,13 @@
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paymart import schema
-from paymart.functions.times import on_days
+from paymart.functions.keys import content_digest
 from paymart.operators.insert_only import Audit, TableLoad
 from paymart.operators.runs import DailyRuns, Outcome
 from paymart.plans.detail import backfill_detail, on_current_input
@@ -19,9 +17,15 @@ from paymart.plans.mart import publish_days
 from paymart.plans.staging import StagingRun, stage_transactions
 from paymart.plans.turnover import RateMatch, global_metrics
 from paymart.quality.warehouse import late_event_days
+from paymart.storage.maintenance import keep_up
 from paymart.storage.warehouse import Warehouse
 
-STEP_SCHEMA = "load_day date, layer string, table_name string, outcome string, reason string"
+LOG_SCHEMA = (
+    "load_day date, layer string, table_name string, outcome string, reason string, "
+    "rows_written bigint"
+)
+# For each day that was run again and is still late, its state then; null while that run is open.
+RELOADED_NOTE = "reloaded days"
 
 
 class Step(NamedTuple):
@@ -59,23 +63,17 @@ class CatchUp:
             yield Step(day, "mart", schema.MART.name, published)
 
     def log(self, warehouse: Warehouse) -> DataFrame:
-        """The steps, each with `rows_written`: the rows of its day that its table now holds."""
+        """The steps, each with the `rows_written` for its day, also before a restart."""
+        mart = warehouse.read(schema.MART, self.published).groupBy("date_update").count()
+        written = {
+            schema.STAGED_EVENTS.name: {run.load_day: run.rows_staged for run in self.staging},
+            **{load.table_name: load.rows_by_day for load in self.detail},
+            schema.MART.name: dict(mart.collect()),
+        }
         steps = list(self.steps())
         columns = {name: [getattr(step, name) for step in steps] for name in Step._fields}
-        log = warehouse.spark.createDataFrame(pa.table(columns), STEP_SCHEMA)
-        written = {spec: warehouse.read(spec) for spec in (schema.STAGED_EVENTS, *schema.DETAIL)}
-        mart = warehouse.read(schema.MART, self.published)
-        written[schema.MART] = mart.withColumnRenamed("date_update", "load_day")
-        tagged = [
-            rows.select("load_day", F.lit(spec.name).alias("table_name"))
-            for spec, rows in written.items()
-        ]
-        of_these_runs = on_days("load_day", [run.load_day for run in self.staging])
-        rows_of_runs = reduce(DataFrame.union, tagged).where(of_these_runs)
-        counts = rows_of_runs.groupBy("load_day", "table_name").count()
-        return log.join(counts, ["load_day", "table_name"], "left").select(
-            *log.columns, F.coalesce("count", F.lit(0)).alias("rows_written")
-        )
+        columns["rows_written"] = [written[step.table_name].get(step.load_day, 0) for step in steps]
+        return warehouse.spark.createDataFrame(pa.table(columns), LOG_SCHEMA)
 
 
 def backfill_all_layers(
@@ -86,22 +84,24 @@ def backfill_all_layers(
     audit: Audit | None = None,
     again: bool = False,
     skip: Collection[date] = (),
+    as_of: date | None = None,
 ) -> CatchUp:
     """Stage, load and publish each day, with the result of daily runs in date order.
 
     Rates must be staged beforehand. A day stops at its first failure and keeps its old mart rows;
     later days go on. After a stop, or once a day's null fields are mended in the source, call this
     again with the same range: work that is done is not doubled. See `stage_transactions` for
-    `again`.
+    `again`. With `as_of`, the job leaves the warehouse grouped by age.
     """
     staged = stage_transactions(warehouse, source, runs, again, skip)
     left_out = {*skip, *(run.load_day for run in staged if run.outcome is Outcome.FAILED)}
+    runs = on_current_input(runs, warehouse)
     loads = backfill_detail(warehouse, runs, audit=audit, skip=left_out)
     left_out = left_out.union(*(load.failures for load in loads))
     days = [day for day in runs.days if day not in left_out]
     if days:
-        rows = global_metrics(warehouse, rule, days, runs=on_current_input(runs, warehouse))
-        publish_days(warehouse, rows, days)
+        publish_days(warehouse, global_metrics(warehouse, rule, days, runs=runs), days)
+    keep_up(warehouse, as_of)
     return CatchUp(staged, loads, days)
 
 
@@ -111,16 +111,39 @@ def reload_late_days(
     loaded_until: date,
     rule: RateMatch,
     audit: Audit | None = None,
+    as_of: date | None = None,
 ) -> CatchUp:
     """Run those loaded days again, through all layers, for which the source has sent late events.
 
     The days are found by comparing the source up to the midnight `loaded_until` with the facts.
-    An event that can never load, such as one whose operation was not queued, keeps its day late.
+    A day stays late if it fails, or has an event whose operation was not queued. It is then left
+    alone until its source rows change or more of its late events could load.
     """
-    late = late_event_days(source, warehouse, loaded_until).where("needs_rerun")
-    days = {day for (day,) in late.select("event_date").collect() if day < loaded_until}
-    if not days:
+    staging = warehouse.table(schema.STAGED_EVENTS).ensure()
+    tried = staging.manifest().notes.get(RELOADED_NOTE, {})
+    states = _late_states(warehouse, source, loaded_until)
+    due = {day for day, state in states.items() if tried.get(day) != state}
+    due |= {day for day, state in tried.items() if state is None}
+    if not due:
         return CatchUp([], [], [])
+    staging.publish(staging.manifest(), notes={RELOADED_NOTE: tried | dict.fromkeys(due)})
+    days = set(map(date.fromisoformat, due))
     runs = DailyRuns(min(days), max(days))
     on_time = set(runs.days) - days
-    return backfill_all_layers(warehouse, source, runs, rule, audit, again=True, skip=on_time)
+    done = backfill_all_layers(warehouse, source, runs, rule, audit, True, on_time, as_of)
+    states = _late_states(warehouse, source, loaded_until)
+    settled = {day: state for day, state in tried.items() if day not in due}
+    settled |= {day: state for day, state in states.items() if day in due}
+    staging.publish(staging.manifest(), notes={RELOADED_NOTE: settled})
+    return done
+
+
+def _late_states(warehouse: Warehouse, source: DataFrame, loaded_until: date) -> dict[str, str]:
+    """For each day with late events, a text that changes whenever running it again could help."""
+    late = late_event_days(source, warehouse, loaded_until).where("needs_rerun").collect()
+    loadable = {row.event_date: row.queued_events for row in late if row.event_date < loaded_until}
+    if not loadable:
+        return {}
+    extracts = DailyRuns(min(loadable), max(loadable)).assign(source, "transaction_dt", loadable)
+    digests = extracts.groupBy("load_day").agg(content_digest(*schema.EVENTS.columns))
+    return {str(day): f"{digest} {loadable[day]}" for day, digest in digests.collect()}

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.functions.events import QUEUED, has_status, valid_account, valid_accounts
+from paymart.functions.keys import content_digest
 from paymart.functions.times import midnight
 from paymart.operators.insert_only import Audit, InsertOnly, TableLoad
 from paymart.operators.lookup import with_values
 from paymart.operators.runs import DailyRuns
 from paymart.session import concurrently
+from paymart.storage.maintenance import keep_up
+from paymart.storage.manifest import Stamp
 from paymart.storage.spec import TableSpec
-from paymart.storage.table import Stamp
 from paymart.storage.warehouse import Tables, Warehouse
 
 # The tables of one stage load side by side, and need only those of earlier stages.
@@ -57,9 +59,10 @@ def load_detail(
     window_days: int = 1,
     staging: Tables | None = None,
     audit: Audit | None = None,
+    as_of: date | None = None,
 ) -> list[TableLoad]:
     """The daily job: one run of `backfill_detail`. Run a day again to pick up its late rows."""
-    return backfill_detail(warehouse, DailyRuns(day, day, window_days), staging, audit)
+    return backfill_detail(warehouse, DailyRuns(day, day, window_days), staging, audit, as_of=as_of)
 
 
 def backfill_detail(
@@ -68,13 +71,14 @@ def backfill_detail(
     staging: Tables | None = None,
     audit: Audit | None = None,
     skip: Collection[date] = (),
+    as_of: date | None = None,
 ) -> list[TableLoad]:
     """Load a range of days with the result of daily runs in date order, writing each table once.
 
     When a table fails on a day, that day's later stages are skipped; its earlier stages stay and
     later days go on. Running the same range again finishes a stopped load and otherwise adds
     nothing, unless its staged rows have changed. Rows are read from the warehouse's own staging
-    tables, or from `staging`.
+    tables, or from `staging`. With `as_of`, the job leaves the warehouse grouped by age.
     """
     runs = on_current_input(runs, staging or warehouse)
     intake, audit = Intake.of_runs(staging or warehouse, runs), audit or Audit()
@@ -87,17 +91,27 @@ def backfill_detail(
     for stage in STAGES:
         skipped = set(skip).union(*(earlier.failures for earlier in loads))
         loads += concurrently(warehouse.spark, [partial(load, spec, skipped) for spec in stage])
+    keep_up(warehouse, as_of)
     return loads
 
 
 def on_current_input(runs: DailyRuns, staging: Tables) -> DailyRuns:
-    """The runs, tied to the present state of the staged days that they read.
+    """The runs, tied to the content of the staged rows that they read.
 
-    Once a day has been mended or has gained late rows, all that an earlier pass over the range
-    loaded is plain history. That day must then see members which later days brought in.
+    Where those rows are stored, how often, and what else is staged makes no difference, so a
+    restart carries on the same pass. But once a day has been mended or has gained late rows, all
+    that an earlier pass loaded is plain history, and that day must see the members which later days
+    brought in. A single run sees all stored rows anyway.
     """
+    if runs.input_version or runs.first_day == runs.last_day:
+        return runs
+
+    def digest(spec: TableSpec) -> str | None:
+        rows = staging.read(spec, runs.days_read).where(runs.covers(spec.dated_by))
+        return rows.agg(content_digest(*spec.columns)).first()[0]
+
     feeds = (schema.STAGED_EVENTS, schema.STAGED_QUOTES)
-    state = "\n".join(staging.state_of(spec, runs.days_read) for spec in feeds)
+    state = str(concurrently(staging.spark, [partial(digest, spec) for spec in feeds]))
     return replace(runs, input_version=blake2s(state.encode(), digest_size=8).hexdigest())
 
 

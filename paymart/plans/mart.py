@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paymart import schema
 from paymart.functions.times import days_between
 from paymart.plans.turnover import RateMatch, global_metrics
+from paymart.storage.maintenance import keep_up
 from paymart.storage.swaps import finish_swap, swap_days, undo_swap
 from paymart.storage.warehouse import Tables, Warehouse
 
@@ -21,10 +22,14 @@ class ConstraintError(ValueError):
 
 
 def refresh_mart(
-    warehouse: Warehouse, day: date, rule: RateMatch, detail: Tables | None = None
+    warehouse: Warehouse,
+    day: date,
+    rule: RateMatch,
+    detail: Tables | None = None,
+    as_of: date | None = None,
 ) -> None:
     """The daily job: rebuild one day from the warehouse's detail layer, or from `detail`."""
-    backfill_mart(warehouse, day, day, rule, detail)
+    backfill_mart(warehouse, day, day, rule, detail, as_of)
 
 
 def backfill_mart(
@@ -33,10 +38,15 @@ def backfill_mart(
     last_day: date,
     rule: RateMatch,
     detail: Tables | None = None,
+    as_of: date | None = None,
 ) -> None:
-    """Rebuild a range of days with one aggregate. A day without completed payments is cleared."""
+    """Rebuild a range of days with one aggregate. A day without completed payments is cleared.
+
+    With `as_of`, the job leaves the warehouse grouped by age.
+    """
     days = days_between(first_day, last_day)
     publish_days(warehouse, global_metrics(detail or warehouse, rule, days), days)
+    keep_up(warehouse, as_of)
 
 
 def repair_stopped_refreshes(

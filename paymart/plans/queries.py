@@ -1,20 +1,32 @@
 """Each warehouse job, run on a working copy of a snapshot and returning what it wrote."""
 
-from datetime import date
-from functools import reduce
+from datetime import date, datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.operators.insert_only import Audit, InsertOnly
 from paymart.operators.runs import DailyRuns
-from paymart.periods import CATCH_UP, CUTOVER, LATE_CATCH_UP
-from paymart.plans import catch_up, detail, exports, mart, merges, rebuild, staging, turnover
+from paymart.periods import CATCH_UP, CUTOVER, LATE_CATCH_UP, REFRESHED_DAY
+from paymart.plans import (
+    catch_up,
+    detail,
+    distribution,
+    exports,
+    mart,
+    merges,
+    rebuild,
+    rollback,
+    staging,
+    turnover,
+)
 from paymart.plans.turnover import RateMatch
 from paymart.sources import text_files
 from paymart.sources.snapshot import Snapshot, open_tables, read_events
-from paymart.storage.scratch import new_location
+from paymart.storage.catalog import Namespaces, register_tables
+from paymart.storage.scratch import new_location, save
 from paymart.storage.spec import TableSpec
 from paymart.storage.warehouse import Warehouse
 
@@ -37,7 +49,7 @@ def stage_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rate history after the waiting rate file is appended to it."""
     snapshot, warehouse = _open(spark, folder, schema.STAGED_QUOTES)
     staging.stage_rates(warehouse, _as_files(snapshot, schema.RATE_LINES))
-    return warehouse.read(schema.STAGED_QUOTES)
+    return warehouse.read(schema.STAGED_QUOTES).select(schema.QUOTES.columns)
 
 
 def load_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +165,7 @@ def convert_to_base(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def refresh_mart(spark: SparkSession, folder: str, day: date = date(2022, 9, 27)) -> DataFrame:
+def refresh_mart(spark: SparkSession, folder: str, day: date = REFRESHED_DAY) -> DataFrame:
     """The live mart after one day is rebuilt and swapped in."""
     snapshot, warehouse = _open(spark, folder, schema.MART)
     mart.refresh_mart(warehouse, day, RateMatch.WINDOW, detail=snapshot)
@@ -205,6 +217,65 @@ def reload_late_days(spark: SparkSession, folder: str, loaded_until: date = CUTO
     return done.log(warehouse)
 
 
+def unattended_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """What SQL readers find in every table after each of four jobs around the turn of a year."""
+    snapshot, warehouse = _open(spark, folder, *schema.STORED_STATE)
+    namespaces, old_year, new_year = Namespaces.unused(), date(2022, 12, 31), date(2023, 1, 1)
+    register_tables(warehouse, namespaces)
+    extracts, rates = map(partial(_as_files, snapshot), (schema.EXTRACT_LINES, schema.RATE_LINES))
+    audit = Audit(load_dt=datetime.combine(new_year, datetime.min.time()))
+    jobs = [
+        partial(staging.load_transactions_csv, warehouse, extracts, as_of=old_year),
+        partial(staging.stage_rates, warehouse, rates, as_of=old_year),
+        partial(detail.load_detail, warehouse, CUTOVER, audit=audit, as_of=new_year),
+        partial(mart.refresh_mart, warehouse, REFRESHED_DAY, RateMatch.WINDOW, as_of=new_year),
+    ]
+    specs = [spec for layer in schema.LAYERS.values() for spec in layer]
+    specs += [schema.REJECTED_EVENT_LINES, schema.REJECTED_QUOTE_LINES]
+    reports = []
+    for job in jobs:
+        job()
+        found = [
+            spark.table(namespaces.name_of(spec)).select(
+                F.lit(job.func.__name__).alias("job_name"),
+                F.lit(spec.name).alias("table_name"),
+                F.count("*").alias("row_count"),
+                F.lit(len(warehouse.table(spec).periods())).cast("bigint").alias("date_groups"),
+                _amount_in(spec).alias("amount_sum"),
+            )
+            for spec in specs
+        ]
+        reports.append(save(reduce(DataFrame.union, found)).rows)
+    return reduce(DataFrame.union, reports)
+
+
+def roll_back_loads(
+    spark: SparkSession, folder: str, moment: datetime = datetime(2022, 9, 28)
+) -> DataFrame:
+    """What each table loses and keeps when the loads made after a moment are undone."""
+    snapshot, warehouse = _open(spark, folder, *schema.DETAIL, schema.MART)
+    days = rollback.roll_back_loads(warehouse, moment, RateMatch.WINDOW)
+    removed = {spec: snapshot.read(spec).count() - F.count("*") for spec in schema.DETAIL}
+    removed[schema.MART] = F.lit(snapshot.read(schema.MART, days).count())
+    reports = [
+        warehouse.read(spec).select(
+            F.lit(spec.name).alias("table_name"),
+            rows_removed.cast("bigint").alias("rows_removed"),
+            F.count("*").alias("rows_after"),
+            _amount_in(spec).alias("amount_after"),
+        )
+        for spec, rows_removed in removed.items()
+    ]
+    return reduce(DataFrame.union, reports)
+
+
+def distribute_by_key(spark: SparkSession, folder: str, segments: int | None = None) -> DataFrame:
+    """Each account, transaction and status fact with its segment and the events that match it."""
+    snapshot, warehouse = _open(spark, folder, schema.CURRENCIES, *distribution.DISTRIBUTED)
+    distribution.distribute_by_key(warehouse, segments)
+    return distribution.match_events(warehouse, snapshot.read(schema.EVENTS))
+
+
 # Updates and derived tables
 
 
@@ -255,6 +326,13 @@ def _as_files(snapshot: Snapshot, lines: TableSpec) -> str:
     return location
 
 
+def _amount_in(spec: TableSpec) -> Column:
+    """An aggregate: the sum of a table's amounts, or 0 if it has none."""
+    amounts = [name for name in ("amount", "amount_total") if name in spec.columns]
+    totals = [F.sum(F.col(name).cast("decimal(28,2)")) for name in amounts]
+    return F.coalesce(*totals, F.lit(0).cast("decimal(38,2)"))
+
+
 def _load_alone(spark: SparkSession, folder: str, spec: TableSpec, runs: DailyRuns) -> DataFrame:
     """Load one table while the others stay as they are; `load_day` is null for its old rows."""
     snapshot, warehouse = _open(spark, folder, spec)

@@ -1,5 +1,6 @@
 """Building a whole warehouse from raw rows in one run, quarantining bad rows instead of failing."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,11 @@ from paymart.functions.events import valid_accounts
 from paymart.operators.insert_only import Audit
 from paymart.plans.detail import Intake, load_clean_rows
 from paymart.plans.mart import publish_days
+from paymart.plans.staging import stage_or_quarantine
 from paymart.plans.turnover import RateMatch, global_metrics
 from paymart.session import concurrently
-from paymart.storage.table import Stamp
+from paymart.storage.maintenance import keep_up
+from paymart.storage.manifest import Stamp
 from paymart.storage.warehouse import Warehouse
 
 REBUILD = Stamp("rebuild")
@@ -30,27 +33,31 @@ def source_to_mart(
     quotes: DataFrame,
     rule: RateMatch,
     audit: Audit | None = None,
+    as_of: date | None = None,
 ) -> None:
     """Fill an empty warehouse: staging, then detail, then the published mart.
 
-    Every table takes its rows once, so calling this again after a stop finishes the run.
+    Every table takes its rows once, so calling this again after a stop finishes the run. With
+    `as_of`, the job leaves the warehouse grouped by age.
     """
     warehouse.ensure_tables()
     _stage(warehouse, events, quotes)
     staged = Intake(warehouse.read(schema.STAGED_EVENTS), warehouse.read(schema.STAGED_QUOTES))
     load_clean_rows(warehouse, staged, audit or Audit(), REBUILD)
     publish_days(warehouse, global_metrics(warehouse, rule), warehouse.table(schema.FACTS).days())
+    keep_up(warehouse, as_of)
 
 
 def _stage(warehouse: Warehouse, events: DataFrame, quotes: DataFrame) -> None:
     events = events.withColumn("reason", unusable_reason())
     quotes = quotes.withColumn("reason", schema.QUOTES.violation())
-    usable = F.col("reason").isNull()
-    rows = {
-        schema.STAGED_EVENTS: events.where(usable),
-        schema.QUARANTINED_EVENTS: events.where(~usable),
-        schema.STAGED_QUOTES: quotes.where(usable),
-        schema.QUARANTINED_QUOTES: quotes.where(~usable),
-    }
-    appends = [partial(warehouse.table(spec).append, rows[spec], REBUILD) for spec in rows]
-    concurrently(warehouse.spark, appends)
+    feeds = [
+        (schema.STAGED_EVENTS, schema.QUARANTINED_EVENTS, events),
+        (schema.STAGED_QUOTES, schema.QUARANTINED_QUOTES, quotes),
+    ]
+    writes = [
+        partial(stage_or_quarantine, warehouse.table(good), warehouse.table(bad), rows, [REBUILD])
+        for good, bad, rows in feeds
+        if not warehouse.table(good).manifest().has(REBUILD)
+    ]
+    concurrently(warehouse.spark, writes)

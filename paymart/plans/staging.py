@@ -1,25 +1,31 @@
 """Staging: bring source events and CSV files into the warehouse, setting bad input aside."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart import schema
 from paymart.functions.events import all_present
+from paymart.functions.times import day_of
 from paymart.operators.runs import DailyRuns, Outcome
 from paymart.sources import csv_lines, text_files
-from paymart.storage.maintenance import DROPPED_NOTE, dropped_days
+from paymart.storage.maintenance import DROPPED_NOTE, dropped_days, keep_up
+from paymart.storage.manifest import UNDATED, Partition, Stamp
 from paymart.storage.scratch import Scratch
 from paymart.storage.spec import Field, TableSpec
-from paymart.storage.table import Stamp, Table
+from paymart.storage.table import Table
 from paymart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The folder in which a staging write leaves the rows that go to the quarantine.
+QUARANTINE_FOLDER = "quarantine"
+
 
 @dataclass(frozen=True)
 class StagingRun:
@@ -92,45 +98,79 @@ def stage_transactions(
     runs: DailyRuns,
     again: bool = False,
     skip: Collection[date] = (),
+    as_of: date | None = None,
 ) -> list[StagingRun]:
     """Validate each run's extract as a whole, then append the extracts that pass, in one write.
 
     Rows too wide for staging go to the quarantine, and empty text is staged as null.
 
-    Days that were staged, and not dropped since, are skipped, so a range can be run again after a
-    failure or a stop. Pass `again` to extract those too, for late rows; the detail load ignores
-    the repeats. Days in `skip` are neither run nor reported.
+    A day that was staged, and not dropped since, is left alone and reported as it ran then, so a
+    range can be run again after a failure or a stop. Pass `again` to extract such days too, for
+    late rows; the detail load ignores the repeats. Days in `skip` are neither run nor reported.
+    With `as_of`, this job and the two below leave the warehouse grouped by age.
     """
     staging = warehouse.table(schema.STAGED_EVENTS).ensure()
     quarantine = warehouse.table(schema.QUARANTINED_EVENTS).ensure()
-    notes, dropped = staging.manifest().notes, dropped_days(staging.manifest())
-    report, stamps = [], {}
+    earlier, dropped = staging.manifest().notes, dropped_days(staging.manifest())
+    report, stamps, notes = [], {}, {}
     for row in sorted(row for row in run_log(source, runs).collect() if row.load_day not in skip):
         run = StagingRun(**row.asDict() | {"outcome": Outcome(row.outcome)})
         writer = f"run of {run.load_day} over {runs.window_days} days"
-        if writer in notes and run.load_day not in dropped and not again:
-            run = replace(run, outcome=Outcome.SKIPPED, rows_rejected=0, rows_staged=0)
-        if run.outcome is Outcome.LOADED:
-            stamps[run.load_day] = Stamp(writer, notes.get(writer, -1) + 1)
+        if writer in earlier and run.load_day not in dropped and not again:
+            run = _as_staged(run, earlier.get(f"counts of {writer}", astuple(run)[2:]))
+        elif run.outcome is Outcome.LOADED:
+            stamps[run.load_day] = Stamp(writer, earlier.get(writer, -1) + 1)
+            notes[f"counts of {writer}"] = astuple(run)[2:]
         log.log(logging.WARNING if run.outcome is Outcome.FAILED else logging.INFO, "%s", run)
         report.append(run)
 
-    rows = source.select(*schema.EVENTS.columns, schema.STAGED_EVENTS.violation().alias("reason"))
-    fits = F.col("reason").isNull()
-    with_rejects = {run.load_day: stamps[run.load_day] for run in report if run.rows_rejected}
-    _append_runs(quarantine, rows.where(~fits), runs, with_rejects)
-    _append_runs(staging, rows.where(fits).withColumns(_empty_text_as_null()), runs, stamps)
+    if stamps:
+        reason, fits = schema.STAGED_EVENTS.violation().alias("reason"), F.col("reason").isNull()
+        rows = runs.assign(source.select(*schema.EVENTS.columns, reason), "transaction_dt", stamps)
+        quarantined = quarantine.manifest()
+        due = [day for day, stamp in stamps.items() if not quarantined.has(stamp)]
+        rows = rows.where(fits | F.col("load_day").isin(due)).withColumns(_empty_text_as_null(fits))
+        notes[DROPPED_NOTE] = sorted(map(str, dropped - stamps.keys()))
+        stage_or_quarantine(staging, quarantine, rows, stamps.values(), notes)
+    keep_up(warehouse, as_of)
     return report
 
 
-def load_transactions_csv(warehouse: Warehouse, folder: str) -> LineCounts:
+def load_transactions_csv(
+    warehouse: Warehouse, folder: str, as_of: date | None = None
+) -> LineCounts:
     """Bulk-load a folder of event extracts. Malformed lines are rejected and the load goes on."""
-    return _stage_files(warehouse, EVENT_FEED, folder)
+    return _stage_files(warehouse, EVENT_FEED, folder, as_of)
 
 
-def stage_rates(warehouse: Warehouse, location: str) -> LineCounts:
+def stage_rates(warehouse: Warehouse, location: str, as_of: date | None = None) -> LineCounts:
     """Append the good lines of a rate history file, even those that are staged already."""
-    return _stage_files(warehouse, QUOTE_FEED, location)
+    return _stage_files(warehouse, QUOTE_FEED, location, as_of)
+
+
+def stage_or_quarantine(
+    staging: Table,
+    quarantine: Table,
+    rows: DataFrame,
+    stamps: Collection[Stamp],
+    notes: Mapping[str, Any] | None = None,
+) -> None:
+    """Append the rows that have a `reason` to the quarantine and the rest to staging.
+
+    One write serves both tables, so the source is read once. The quarantine is published first, and
+    not again if it has all the stamps.
+    """
+    reason, spec = quarantine.spec.field("reason"), staging.spec
+    both = replace(spec, bookkeeping=(*spec.bookkeeping, reason))
+    day = day_of(spec.dated_by).cast("string")
+    folder = F.when(F.col("reason").isNull(), day).otherwise(QUARANTINE_FOLDER)
+    base, quarantined = staging.manifest(), quarantine.manifest()
+    written = Table(staging.spark, both, staging.location).write_aside(rows, folder).partitions
+    if not all(map(quarantined.has, stamps)):
+        bad = [Partition(UNDATED, path) for period, path in written if period == QUARANTINE_FOLDER]
+        quarantine.extend(quarantined, bad, stamps)
+    good = [partition for partition in written if partition.period != QUARANTINE_FOLDER]
+    staging.extend(base, good, stamps, notes)
 
 
 def stage_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, stamp: Stamp) -> LineCounts:
@@ -160,7 +200,7 @@ def resend_rejects(
     """Stage the rejected lines that `mend` makes good. The others stay rejected, unchanged."""
     staging, rejects = warehouse.table(feed.staged), warehouse.table(feed.rejected)
     # The version moves only once the mended lines are out, so a restart does not stage twice.
-    stamp = Stamp(f"mended {feed.rejected.name}", rejects.manifest().version)
+    stamp = Stamp(f"mended {feed.rejected.name}", rejects.manifest().rows_version)
     lines = rejects.read().select(
         "file_name", mend(F.col("raw_line")).alias("raw_line"), F.struct("*").alias("rejected")
     )
@@ -171,20 +211,24 @@ def resend_rejects(
     return counts
 
 
-def _stage_files(warehouse: Warehouse, feed: Feed, location: str) -> LineCounts:
-    # The version moves only once the good lines are in, so a restart does not reject twice.
-    stamp = Stamp(f"lines of {location}", warehouse.table(feed.staged).manifest().version)
-    return stage_lines(warehouse, feed, text_files.read_lines(warehouse.spark, location), stamp)
+def _stage_files(warehouse: Warehouse, feed: Feed, location: str, as_of: date | None) -> LineCounts:
+    # The count moves only once the good lines are in, so a restart does not reject twice.
+    writer = f"lines of {location}"
+    stamp = Stamp(writer, warehouse.table(feed.staged).manifest().notes.get(writer, -1) + 1)
+    counts = stage_lines(warehouse, feed, text_files.read_lines(warehouse.spark, location), stamp)
+    keep_up(warehouse, as_of)
+    return counts
 
 
-def _append_runs(table: Table, rows: DataFrame, runs: DailyRuns, stamps: dict[date, Stamp]) -> None:
-    base = table.manifest()
-    if due := {day: stamp for day, stamp in stamps.items() if not base.has(stamp)}:
-        written = table.write_aside(runs.assign(rows, "transaction_dt", only=due))
-        notes = {DROPPED_NOTE: sorted(map(str, dropped_days(base) - due.keys()))}
-        table.publish(base, add=written.partitions, stamps=due.values(), notes=notes)
+def _as_staged(run: StagingRun, counts: Sequence[int]) -> StagingRun:
+    """The line of the run that staged a day, with a warning if its extract has changed since."""
+    staged = StagingRun(run.load_day, Outcome.LOADED, *counts)
+    if run.rows_extracted != staged.rows_extracted:
+        message = "the extract of %s now has %d rows, but had %d when it was staged"
+        log.warning(message, run.load_day, run.rows_extracted, staged.rows_extracted)
+    return staged
 
 
-def _empty_text_as_null() -> dict[str, Column]:
+def _empty_text_as_null(where: Column) -> dict[str, Column]:
     texts = [field.name for field in schema.EVENTS.fields if field.type == schema.TEXT]
-    return {name: F.nullif(F.col(name), F.lit("")) for name in texts}
+    return {name: F.when(~where | (F.col(name) != ""), F.col(name)) for name in texts}

@@ -63,8 +63,8 @@ def dropped_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_event_days(spark: SparkSession, folder: str, loaded_until: date = CUTOVER) -> DataFrame:
     """The loaded days for which the source has since sent late events or corrections."""
-    events = read_events(spark, folder)
-    return warehouse.late_event_days(events, open_tables(spark, folder), loaded_until)
+    events, tables = read_events(spark, folder), open_tables(spark, folder)
+    return warehouse.late_event_days(events, tables, loaded_until).drop("queued_events")
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

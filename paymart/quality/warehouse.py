@@ -11,59 +11,66 @@ from paymart.functions import money
 from paymart.functions.events import QUEUED, all_present, has_status, valid_accounts
 from paymart.functions.times import day_of, midnight
 from paymart.limits import is_large
-from paymart.operators.joins import fit_to_screen, screened
+from paymart.operators.history import History
 from paymart.operators.lookup import with_ids
 from paymart.operators.skew import summarise_groups
 from paymart.plans import turnover
 from paymart.plans.turnover import DAY_AND_CURRENCY, RateMatch
-from paymart.storage.scratch import save
-from paymart.storage.spec import ForeignKey, TableSpec
+from paymart.storage.scratch import Scratch, save
+from paymart.storage.spec import TableSpec
 from paymart.storage.warehouse import Tables
 
+# What identifies a member of any dimension.
+MEMBER = ["table_name", "member_id"]
 
-def broken_foreign_keys(tables: Tables) -> DataFrame:
-    """One row per stored row and foreign key whose value has no parent."""
-
-    def orphans(child: TableSpec, link: ForeignKey) -> DataFrame:
-        parents = tables.read(link.parent).select(F.col(link.parent.id).alias("missing_id"))
-        children = tables.read(child).select(child.id, link.column).toDF("row_id", "missing_id")
-        return _without_parent(children, parents, "missing_id").select(
-            F.lit(child.name).alias("child_table"),
-            F.lit(link.column).alias("child_column"),
-            "row_id",
-            "missing_id",
-        )
-
-    checks = [orphans(child, link) for child in schema.DETAIL for link in child.foreign_keys]
-    return reduce(DataFrame.union, checks)
 
+def broken_foreign_keys(tables: Tables) -> DataFrame:
+    """One row per stored row and foreign key whose value has no parent.
 
-def _without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """An anti-join. Against a large parent only the distinct keys are shuffled, not the rows."""
-    if not is_large(parents):
-        return children.join(parents, key, "left_anti")
-    missing = save(children.select(key).distinct().join(parents, key, "left_anti"))
-    return children.join(missing.rows, key, "left_semi")
+    Against large dimensions only the distinct references are shuffled, not the rows.
+    """
+    references, members = _references(tables), _members(tables).select(MEMBER)
+    if is_large(members):
+        missing = save(references.select(MEMBER).distinct().join(members, MEMBER, "left_anti"))
+        orphans = references.join(missing.rows, MEMBER, "left_semi")
+    else:
+        orphans = references.join(members, MEMBER, "left_anti")
+    missing_id = F.col("member_id").alias("missing_id")
+    return orphans.select("child_table", "child_column", "row_id", missing_id)
 
 
 def unused_members(tables: Tables) -> DataFrame:
     """The dimension members that no stored row points to."""
+    return _members(tables).join(_references(tables).select(MEMBER).distinct(), MEMBER, "left_anti")
+
+
+def _references(tables: Tables) -> DataFrame:
+    """Every reference from a stored row to a member, from one scan of each table."""
 
-    def unused(dimension: TableSpec) -> DataFrame:
-        uses = [
-            tables.read(child).select(F.explode(F.array(*columns)).alias("member_id"))
-            for child in schema.DETAIL
-            if (columns := [key.column for key in child.foreign_keys if key.parent == dimension])
+    def of(child: TableSpec) -> DataFrame:
+        links = [
+            F.struct(
+                F.lit(link.column).alias("child_column"),
+                F.lit(link.parent.name).alias("table_name"),
+                F.col(link.column).alias("member_id"),
+            )
+            for link in child.foreign_keys
         ]
-        members = tables.read(dimension).select(
+        row = F.lit(child.name).alias("child_table"), F.col(child.id).alias("row_id")
+        return tables.read(child).select(*row, F.inline(F.array(*links)))
+
+    return reduce(DataFrame.union, [of(child) for child in schema.DETAIL if child.foreign_keys])
+
+
+def _members(tables: Tables) -> DataFrame:
+    def of(dimension: TableSpec) -> DataFrame:
+        return tables.read(dimension).select(
             F.lit(dimension.name).alias("table_name"),
             F.col(dimension.id).alias("member_id"),
             F.col(*dimension.key).cast("string").alias("natural_key"),
         )
-        used = reduce(DataFrame.union, uses).distinct()
-        return members.join(used, "member_id", "left_anti").select(members.columns)
 
-    return reduce(DataFrame.union, map(unused, schema.DIMENSIONS))
+    return reduce(DataFrame.union, map(of, schema.DIMENSIONS))
 
 
 def load_freshness(facts: DataFrame, usual_lag_days: int = 1) -> DataFrame:
@@ -117,26 +124,29 @@ def late_event_days(events: DataFrame, tables: Tables, loaded_until: date) -> Da
     """Per date, the events that are stored, stored with another time or amount, or missing.
 
     Only events through the midnight `loaded_until` are compared. Running a day again loads its
-    missing events, and ignores the corrected ones.
+    missing events, and ignores the corrected ones. `queued_events` counts the missing events whose
+    operation is stored.
     """
     events = events.where(F.col("transaction_dt") <= midnight(loaded_until))
     ignored = ("country", "transaction_type")
     compared = [name for name in schema.EVENTS.columns if name not in ignored]
     key, version = list(schema.FACTS.key), F.struct("transaction_dt", "amount")
-    stored = tables.read(schema.FACTS).select(*key, version.alias("stored"))
+    facts, is_late = History.of(tables, schema.FACTS), F.col("stored").isNull()
     versions = events.where(valid_accounts() & all_present(compared)).select(compared).distinct()
-    versions = with_ids(fit_to_screen(stored, versions, save), tables, schema.FACT_GRAIN, "left")
-    keyed = fit_to_screen(stored, versions.withColumnRenamed("status", "transaction_status"), save)
-    return (
-        keyed.join(screened(stored, keyed, key), key, "left")
-        .groupBy(day_of("transaction_dt").alias("event_date"))
-        .agg(
-            F.count_if(version == F.col("stored")).alias("loaded_events"),
-            F.count_if(version != F.col("stored")).alias("corrected_events"),
-            F.count_if(F.col("stored").isNull()).alias("late_events"),
-        )
-        .withColumn("needs_rerun", F.col("late_events") > 0)
-    )
+    with Scratch(tables.spark) as scratch:
+        versions = with_ids(facts.prepared(versions, scratch), tables, schema.FACT_GRAIN, "left")
+        keyed = facts.prepared(versions.withColumnRenamed("status", "transaction_status"), scratch)
+        return save(
+            keyed.join(facts.rows_like(keyed).select(*key, version.alias("stored")), key, "left")
+            .groupBy(day_of("transaction_dt").alias("event_date"))
+            .agg(
+                F.count_if(version == F.col("stored")).alias("loaded_events"),
+                F.count_if(version != F.col("stored")).alias("corrected_events"),
+                F.count_if(is_late).alias("late_events"),
+                F.count_if(is_late & F.col("transaction_id").isNotNull()).alias("queued_events"),
+            )
+            .withColumn("needs_rerun", F.col("late_events") > 0)
+        ).rows
 
 
 def reconcile_mart(tables: Tables, rule: RateMatch) -> DataFrame:

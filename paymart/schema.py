@@ -97,10 +97,10 @@ def _dimension(
     return _detail(name, *fields, key=key, sorted_by=key, **declaration)
 
 
-_BY_LOAD_DATE = {"dated_by": "load_dt", "partition_name": "load_date"}
+_LARGE_DIMENSION = {"dated_by": "load_dt", "partition_name": "load_date", "indexed": True}
 
 ACCOUNTS = _dimension(
-    "dm_accounts", "account_id", Field("account_number", INTEGER), **_BY_LOAD_DATE
+    "dm_accounts", "account_id", Field("account_number", INTEGER), **_LARGE_DIMENSION
 )
 COUNTRIES = _dimension(
     "dm_countries", "country_id", Field("country_name", TEXT, DETAIL_LABEL_WIDTH)
@@ -116,7 +116,7 @@ TRANSACTIONS = _dimension(
     Field("trans_type_id", INTEGER),
     Field("trans_start_ts", TIME),
     foreign_keys=(TYPE,),
-    **_BY_LOAD_DATE,
+    **_LARGE_DIMENSION,
 )
 
 OPERATION = ForeignKey("transaction_id", TRANSACTIONS, "operation_id")
@@ -155,6 +155,7 @@ FACTS = _detail(
     foreign_keys=(OPERATION, SENDER, RECEIVER, CURRENCY, COUNTRY),
     dated_by="transaction_dt",
     sorted_by=("transaction_dt", "transaction_status"),
+    indexed=True,
 )
 # The dimensions that, with the status, identify a fact.
 FACT_GRAIN = (OPERATION, SENDER, RECEIVER, CURRENCY)
@@ -185,4 +186,5 @@ DIMENSIONS = (ACCOUNTS, COUNTRIES, CURRENCIES, TYPES, TRANSACTIONS)
 DETAIL = (*DIMENSIONS, RATES, FACTS)
 # What a warehouse needs to carry on loading where another left off.
 STORED_STATE = (STAGED_QUOTES, *DETAIL, MART)
+SET_ASIDE = (REJECTED_EVENT_LINES, REJECTED_QUOTE_LINES, QUARANTINED_EVENTS, QUARANTINED_QUOTES)
 LAYERS = {"staging": (STAGED_EVENTS, STAGED_QUOTES), "detail": DETAIL, "mart": (MART, MART_SHADOW)}

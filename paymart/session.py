@@ -8,11 +8,12 @@ from threading import RLock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# One account can hold a third of the facts: split its join partition even at the price of another
+# shuffle. Opening a warehouse or a snapshot gives this to a caller's own session too.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
-    # One account can hold a third of the facts: split its join partition even at the price
-    # of another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sorts of a join once every partition of one side has been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load is many short, similar queries: keep their generated code, and do not spend several
@@ -35,13 +36,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def adopt_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` that the session leaves unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of `settings` that the session leaves unset."""
     with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        unset = adopt_settings(spark, settings)
         try:
             yield
         finally:

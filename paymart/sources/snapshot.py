@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart import schema
 from paymart.functions.times import on_days
-from paymart.storage.files import Folder
+from paymart.session import SKEW_SETTINGS, adopt_settings
+from paymart.storage.manifest import Days
 from paymart.storage.spec import TableSpec
-from paymart.storage.table import Days
 from paymart.storage.warehouse import Tables, Warehouse
 
 # Warehouse tables that a snapshot holds under another name.
@@ -23,6 +23,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        adopt_settings(spark, SKEW_SETTINGS)
 
     def location(self, spec: TableSpec) -> str:
         """The file, or folder of files, that holds a table."""
@@ -33,8 +34,8 @@ class Snapshot:
         rows = self.spark.read.schema(spec.schema).parquet(self.location(spec))
         return rows if days is None else rows.where(on_days(spec.dated_by, days))
 
-    def state_of(self, spec: TableSpec, days: Days) -> str:
-        return Folder(self.spark, self.location(spec)).state()
+    def key_index(self, spec: TableSpec) -> None:
+        """An export has no index."""
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
@@ -50,9 +51,9 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rate history of a snapshot or a warehouse."""
-    return open_tables(spark, folder).read(schema.STAGED_QUOTES)
+    return open_tables(spark, folder).read(schema.STAGED_QUOTES).select(schema.QUOTES.columns)
 
 
 def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored status facts of a snapshot or a warehouse."""
-    return open_tables(spark, folder).read(schema.FACTS)
+    return open_tables(spark, folder).read(schema.FACTS).select(schema.FACTS.columns)

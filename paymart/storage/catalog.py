@@ -1,18 +1,17 @@
 """Showing a warehouse in Spark's catalog, for SQL users and dashboards."""
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
+from uuid import uuid4
 
 from paymart import schema
 from paymart.session import concurrently
 from paymart.storage.spec import TableSpec
-from paymart.storage.table import Manifest, Table
 from paymart.storage.warehouse import Warehouse
 
-# A day that was appended to several times has several folders, and a catalog partition only one.
-FOLDER_NO = "folder_no"
-SOURCE_PROPERTY, VERSION_PROPERTY = "paymart.source", "paymart.version"
+STAGING_TABLES = (*schema.LAYERS["staging"], *schema.SET_ASIDE)
+SHOWN_TABLES = (*STAGING_TABLES, *schema.LAYERS["detail"], *schema.LAYERS["mart"])
 
 
 @dataclass(frozen=True)
@@ -22,63 +21,26 @@ class Namespaces:
     staging: str = "stg"
     warehouse: str = "dwh"
 
-    def name_of(self, layer: str, spec: TableSpec) -> str:
-        return f"`{self.staging if layer == 'staging' else self.warehouse}`.`{spec.name}`"
+    @classmethod
+    def unused(cls) -> Self:
+        """Namespaces for a working copy, which must not take the names of the live warehouse."""
+        copy = uuid4().hex
+        return cls(f"{cls.staging}_{copy}", f"{cls.warehouse}_{copy}")
+
+    def of(self, spec: TableSpec) -> str:
+        return self.staging if spec in STAGING_TABLES else self.warehouse
+
+    def name_of(self, spec: TableSpec) -> str:
+        return f"`{self.of(spec)}`.`{spec.name}`"
 
 
 def register_tables(warehouse: Warehouse, namespaces: Namespaces = Namespaces()) -> None:
-    """Create whichever namespaces and tables are absent, and point them at the current rows.
+    """Create whichever namespaces and tables are absent, and show all of them to SQL readers.
 
-    The catalog tables are external and meant for reading. Call this after a job to show its
-    result, and in every new session that has no metastore.
+    The tables remember this, so every later change reaches the catalog by itself. Only a reading
+    session without a metastore has to call this again.
     """
-    warehouse.ensure_tables()
-    for namespace in (namespaces.staging, namespaces.warehouse):
-        location = _literal(f"{warehouse.root}/{namespace}.db")
-        warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {location}")
     registrations = [
-        partial(_register, warehouse.table(spec), namespaces.name_of(layer, spec))
-        for layer, specs in schema.LAYERS.items()
-        for spec in specs
+        partial(warehouse.table(spec).register, namespaces.of(spec)) for spec in SHOWN_TABLES
     ]
     concurrently(warehouse.spark, registrations)
-
-
-def _register(table: Table, name: str) -> None:
-    sql, spec = table.spark.sql, table.spec
-    by_date = f"{spec.partition_name} date, " if spec.dated_by else ""
-    sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({spec.schema}) USING parquet"
-        f" PARTITIONED BY ({by_date}{FOLDER_NO} int) LOCATION {_literal(table.location)}"
-        f" TBLPROPERTIES ('{SOURCE_PROPERTY}' = {_literal(table.location)})"
-    )
-    properties = dict(sql(f"SHOW TBLPROPERTIES {name}").collect())
-    if properties.get(SOURCE_PROPERTY) != table.location:
-        raise ValueError(f"{name} exists already and is not the table at {table.location}")
-    shown_version, current = int(properties.get(VERSION_PROPERTY, 0)), table.manifest()
-    if shown_version == current.version:
-        return
-    shown, wanted = _locations(spec, table.manifest(shown_version)), _locations(spec, current)
-    if added := [f"{part} LOCATION {wanted[part]}" for part in wanted.keys() - shown.keys()]:
-        sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
-    for part in wanted.keys() & shown.keys():
-        if wanted[part] != shown[part]:
-            sql(f"ALTER TABLE {name} {part} SET LOCATION {wanted[part]}")
-    if dropped := shown.keys() - wanted.keys():
-        sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(dropped)}")
-    sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{current.version}')")
-
-
-def _locations(spec: TableSpec, manifest: Manifest) -> dict[str, str]:
-    """The location of each catalog partition. A month or year is shown under its first day."""
-    locations, folders = {}, Counter()
-    for partition in manifest.partitions:
-        day = f"'{partition.days[0]}'" if partition.days else "null"
-        folders[day] += 1
-        by_date = f"{spec.partition_name} = {day}, " if spec.dated_by else ""
-        locations[f"PARTITION ({by_date}{FOLDER_NO} = {folders[day]})"] = _literal(partition.path)
-    return locations
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

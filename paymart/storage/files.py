@@ -1,6 +1,5 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,15 +19,13 @@ class Folder:
         """The sorted, full paths of the entries that match a glob pattern."""
         return [entry.getPath().toString() for entry in self._fs.globStatus(self._child(pattern))]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if any does."""
-        entries = self._fs.globStatus(self._child(pattern))
-        return entries[-1].getPath().getName() if entries else None
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._fs.exists(self._child(name))
 
-    def state(self) -> str:
-        """The time of the last change and the total size, also if a file stands in its place."""
-        changed_at = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{changed_at} {self._fs.getContentSummary(self._path).getLength()}"
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -49,12 +46,6 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name}")
 
-    def date_in_name_order(self, pattern: str) -> None:
-        """Give the matching files ascending modification times, where the file system can."""
-        entries, now = self._fs.globStatus(self._child(pattern)), int(time.time())
-        for second, entry in enumerate(entries, now - len(entries)):
-            self._fs.setTimes(entry.getPath(), second * 1000, -1)
-
     def _child(self, name: str):
         return self._to_path(self._path, name)
 

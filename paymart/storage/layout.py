@@ -1,11 +1,15 @@
 """Dealing rows out to the tasks of a write, so that files are few and no day is a straggler."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.limits import is_small
 
 HOURS_PER_PART = 6
+# However often a period is appended to, it is left with at most this many folders.
+MOST_FOLDERS = 8
 
 
 def spread_by_day(rows: DataFrame, day: str, time: str, small: bool = False) -> DataFrame:
@@ -19,3 +23,20 @@ def spread_by_day(rows: DataFrame, day: str, time: str, small: bool = False) ->
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day)
     parts = rows.withColumn("part_of_day", F.floor(F.hour(time) / HOURS_PER_PART))
     return parts.hint("rebalance", day, "part_of_day").drop("part_of_day")
+
+
+def due_for_merging[T](sizes: Mapping[T, int]) -> list[T]:
+    """The folders to merge into one so that at most `MOST_FOLDERS` are left; usually none.
+
+    The smallest are taken, and then any that is no larger than those together. A large folder is
+    therefore not rewritten for the sake of a few new rows.
+    """
+    if len(sizes) <= MOST_FOLDERS:
+        return []
+    chosen, total = [], 0
+    for folder in sorted(sizes, key=sizes.get):
+        if len(sizes) - len(chosen) < MOST_FOLDERS and sizes[folder] > total:
+            break
+        chosen.append(folder)
+        total += sizes[folder]
+    return chosen

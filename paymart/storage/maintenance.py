@@ -1,14 +1,20 @@
 """Upkeep of a table's folders: dropping days, compacting old ones, and finding unused ones."""
 
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.times import day_of, days_between
-from paymart.storage.swaps import given_away
-from paymart.storage.table import PERIOD_LENGTHS, UNDATED, Manifest, Table, days_in
+from paymart import schema
+from paymart.functions.times import days_between
+from paymart.session import concurrently
+from paymart.storage.key_index import unused_parts
+from paymart.storage.manifest import PERIOD_LENGTHS, UNDATED, Manifest, Partition, days_in
+from paymart.storage.swaps import finish_swap, given_away
+from paymart.storage.table import Table
 from paymart.storage.warehouse import Warehouse
 
 # Days keep their own folders for this many calendar months, and months for this many years.
@@ -47,20 +53,47 @@ def compact_by_age(
     Groups that are one folder already are left alone, so a second run does nothing.
     """
     base = table.manifest()
-    members = defaultdict(list)
-    for partition in base.partitions:
-        if partition.period != UNDATED:
-            members[age_group(partition.period, as_of, months, years)].append(partition)
-    due = sorted(group for group, old in members.items() if [p.period for p in old] != [group])
-    if not due:
-        return []
-    day = day_of(table.spec.dated_by).cast("string")
-    periods = [F.substring(day, 1, length) for length in PERIOD_LENGTHS.values()]
-    group_of_row = F.coalesce(*(F.when(period.isin(due), period) for period in periods))
-    old = [partition for group in due for partition in members[group]]
-    new = table.write_aside(table.scan(old), group_of_row).partitions
-    table.publish(base, add=new, remove=old)
-    return due
+    groups = _age_groups(base.partitions, as_of, months, years)
+    folders = Counter(groups.values())
+    due = {old: group for old, group in groups.items() if old.period != group or folders[group] > 1}
+    if due:
+        table.regroup(base, due)
+    return sorted(set(due.values()))
+
+
+def regroup_by_age(table: Table, as_of: date) -> None:
+    """Move the folders that have aged, or were added to an old day, into their month or year.
+
+    Unlike `compact_by_age`, this does not rewrite what a group already holds.
+    """
+    base = table.manifest()
+    groups = _age_groups(base.partitions, as_of, MONTHS_APART, YEARS_APART)
+    if due := {old: group for old, group in groups.items() if old.period != group}:
+        table.regroup(base, due)
+        table.merge_small_folders()
+
+
+def keep_up(warehouse: Warehouse, as_of: date | None) -> None:
+    """End a job: group the tables of all layers by their age at `as_of`, if a date is given.
+
+    This also finishes any swap or update of the catalog that an earlier job was stopped in.
+    """
+
+    def tend(table: Table) -> None:
+        if as_of:
+            regroup_by_age(table, as_of)
+        table.update_catalog()
+
+    finish_swap(warehouse.table(schema.MART), warehouse.table(schema.MART_SHADOW))
+    specs = [spec for layer in (*schema.LAYERS.values(), schema.SET_ASIDE) for spec in layer]
+    concurrently(warehouse.spark, [partial(tend, warehouse.table(spec)) for spec in specs])
+
+
+def regroup_written(warehouse: Warehouse, today: date) -> None:
+    """End a stream's batch: group the tables that it writes by age, up to their own latest day."""
+    for table in warehouse.written_tables():
+        if days := table.days():
+            regroup_by_age(table, min(days[-1], today))
 
 
 def with_stored_period(table: Table) -> DataFrame:
@@ -77,13 +110,24 @@ def with_stored_period(table: Table) -> DataFrame:
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The data folders that no table's current version lists: replaced days and stopped writes.
+    """The data folders that neither a table nor the catalog reads: old days and stopped writes.
 
     No job deletes them. That can be done when no job is writing and no reader is still running
     that began before the last change.
     """
     tables = warehouse.stored_tables()
     # What a stopped swap has taken from one table and not yet handed to the other is in use too.
-    listed = [(*table.manifest().partitions, *given_away(table)) for table in tables]
+    listed = [
+        (*table.manifest().partitions, *table.shown_partitions(), *given_away(table))
+        for table in tables
+    ]
     in_use = {partition.path for partitions in listed for partition in partitions}
-    return sorted({folder for table in tables for folder in table.written_folders()} - in_use)
+    written = {folder for table in tables for folder in table.written_folders()}
+    return sorted(written.difference(in_use).union(*map(unused_parts, tables)))
+
+
+def _age_groups(
+    partitions: Iterable[Partition], as_of: date, months: int, years: int
+) -> dict[Partition, str]:
+    dated = [partition for partition in partitions if partition.period != UNDATED]
+    return {partition: age_group(partition.period, as_of, months, years) for partition in dated}

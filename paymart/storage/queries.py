@@ -2,7 +2,6 @@
 
 from datetime import date
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +22,18 @@ SEPTEMBER_SWAPS = ((date(2022, 9, 1), date(2022, 9, 20)), (date(2022, 9, 15), da
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The columns and size of every table after the set-up has run twice on stored data."""
     warehouse = Warehouse.working_copy(Snapshot(spark, folder), *schema.DETAIL, schema.MART)
-    copy = uuid4().hex
-    namespaces = catalog.Namespaces(f"stg_{copy}", f"dwh_{copy}")
+    namespaces = catalog.Namespaces.unused()
     catalog.register_tables(warehouse, namespaces)
     catalog.register_tables(warehouse, namespaces)
     listings = []
     for layer, specs in schema.LAYERS.items():
         for spec in specs:
-            layout = {spec.partition_name, catalog.FOLDER_NO, *(c.name for c in spec.bookkeeping)}
-            found = spark.table(namespaces.name_of(layer, spec)).columns
-            listing = warehouse.read(spec).select(
+            layout = {spec.partition_name, *(field.name for field in spec.bookkeeping)}
+            found = spark.table(namespaces.name_of(spec))
+            listing = found.select(
                 F.lit(layer).alias("layer"),
                 F.lit(spec.name).alias("table_name"),
-                F.lit([name for name in found if name not in layout]).alias("columns"),
+                F.lit([name for name in found.columns if name not in layout]).alias("columns"),
                 F.count("*").alias("row_count"),
             )
             listings.append(listing)

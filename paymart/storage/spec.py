@@ -45,6 +45,7 @@ class TableSpec:
         partition_name: the name of that date in folder names and in the catalog.
         sorted_by: the order of rows within each file.
         small_days: a day's rows are bounded by the number of currencies, so one file holds them.
+        indexed: once the table is large, its writers keep a bucketed index of its key.
         bookkeeping: nullable columns for the jobs themselves, such as the run that wrote a row.
     """
 
@@ -56,6 +57,7 @@ class TableSpec:
     partition_name: str = "event_date"
     sorted_by: tuple[str, ...] = ()
     small_days: bool = False
+    indexed: bool = False
     bookkeeping: tuple[Field, ...] = ()
 
     @property
@@ -71,6 +73,11 @@ class TableSpec:
         """The columns of a detail table besides its id, its key and the audit columns."""
         return [name for name in self.columns if name not in (self.id, *self.key, *AUDIT_COLUMNS)]
 
+    @property
+    def date_column(self) -> str:
+        """The column of a dated table on which a filter spares Spark the folders of other days."""
+        return self.dated_by if self.field(self.dated_by).type == "date" else self.partition_name
+
     @property
     def stored_fields(self) -> tuple[Field, ...]:
         return self.fields + self.bookkeeping

@@ -8,53 +8,29 @@ files are never changed or removed, so a running reader keeps the version that i
 A table takes one writer at a time.
 """
 
-import json
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import date
-from typing import Any, NamedTuple, Self
-from urllib.parse import urlparse
+from functools import reduce
+from itertools import groupby
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.functions.times import day_of, days_between, on_days
+from paymart.functions.times import day_of, on_days
 from paymart.session import default_settings
 from paymart.storage.files import Folder, NewFolder
-from paymart.storage.layout import spread_by_day
+from paymart.storage.layout import MOST_FOLDERS, due_for_merging, spread_by_day
+from paymart.storage.manifest import UNDATED, Days, Manifest, Manifests, Partition, Stamp, days_in
 from paymart.storage.spec import Field, TableSpec
+from paymart.storage.views import show_folders
 
-Days = Collection[date | None]
-
-MANIFESTS = "manifests"
-# What Spark calls the folder of rows whose partition value is null.
-UNDATED = "__HIVE_DEFAULT_PARTITION__"
-# A period is named by the start of an ISO date: 2022, 2022-10 or 2022-10-05.
-PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 # Listing a few months of folders directly is quicker than starting a job to list them.
 LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
-
-
-class Partition(NamedTuple):
-    """A folder with rows of one period: a day or, after compaction, a month or year."""
-
-    period: str
-    path: str
-
-    @property
-    def is_group(self) -> bool:
-        return len(self.period) < PERIOD_LENGTHS["day"]
-
-    @property
-    def days(self) -> list[date]:
-        """The days of the period; none for the folder of undated rows."""
-        if self.period == UNDATED:
-            return []
-        if not self.is_group:
-            return [date.fromisoformat(self.period)]
-        year = int(self.period[: PERIOD_LENGTHS["year"]])
-        whole_year = days_between(date(year, 1, 1), date(year, 12, 31))
-        return [day for day in whole_year if day.isoformat().startswith(self.period)]
+# Where a table is shown to SQL readers, and which version they were last given.
+CATALOG_NOTE = "catalog"
 
 
 @dataclass(frozen=True)
@@ -64,36 +40,7 @@ class Written:
     folder: NewFolder
     partitions: list[Partition]
     row_count: int
-
-
-class Stamp(NamedTuple):
-    """Names a change, so that a writer which is restarted does not make it twice."""
-
-    writer: str
-    sequence: int = 0
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table: its folders, and the notes that writers left with their changes."""
-
-    version: int = 0
-    partitions: tuple[Partition, ...] = ()
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    def covering(self, days: Days | None) -> list[Partition]:
-        """The folders that can hold rows of the days, or all folders."""
-        if days is None:
-            return list(self.partitions)
-        periods = {
-            day.isoformat()[:length] if day else UNDATED
-            for day in days
-            for length in PERIOD_LENGTHS.values()
-        }
-        return [partition for partition in self.partitions if partition.period in periods]
-
-    def has(self, stamp: Stamp | None) -> bool:
-        return stamp is not None and self.notes.get(stamp.writer, -1) >= stamp.sequence
+    figures: dict[str, Any]
 
 
 class Table:
@@ -102,21 +49,13 @@ class Table:
     def __init__(self, spark: SparkSession, spec: TableSpec, location: str):
         self.spark = spark
         self.spec = spec
-        self._manifests = Folder(spark, f"{location}/{MANIFESTS}")
-        self.location = self._manifests.location.removesuffix(f"/{MANIFESTS}")
-        # Manifests name folders relative to this one, so that a warehouse can be moved or copied.
-        self._root = self.location.rpartition("/")[0] + "/"
-        self._last_seen = Manifest()
-
-    def manifest(self, version: int | None = None) -> Manifest:
-        """The current version, or an earlier one. Version 0 is the table before it exists."""
-        if version is None:
-            version = int((self._manifests.last_name("*.json") or "0").removesuffix(".json"))
-        # A version never changes, so the one last read or written need not be read again.
-        manifest = self._last_seen if version else Manifest()
-        if manifest.version != version:
-            manifest = self._last_seen = self._read_manifest(version)
-        return manifest
+        self._manifests = Manifests(spark, location)
+        self.location = self._manifests.location
+        self.was_written = False
+
+    def manifest(self) -> Manifest:
+        """The current version. Version 0 is the table before it exists."""
+        return self._manifests.current()
 
     def ensure(self) -> Self:
         """Create the table, empty, if it is absent. Any write does so too."""
@@ -132,10 +71,31 @@ class Table:
             return rows.where(on_days(self.spec.dated_by, days))
         return rows
 
+    def read_with_date(self, days: Days | None = None) -> DataFrame:
+        """Like `read`, with the table's `date_column`, on which a filter lets Spark skip folders.
+
+        Daily folders are pruned as partitions. Months and years are sorted by time, and the filter
+        reaches their Parquet statistics.
+        """
+        if not self.spec.dated_by:
+            return self.read()
+        dated_by, partitions = self.spec.dated_by, self.manifest().covering(days)
+        daily = sorted(partition.path for partition in partitions if not partition.is_group)
+        by_owner = groupby(daily, lambda path: path.rsplit("/", 2)[0])
+        scans = [self._scan_days(owner, paths) for owner, paths in by_owner]
+        if (groups := [partition for partition in partitions if partition.is_group]) or not scans:
+            rows = self.scan(groups).withColumn(self.spec.date_column, day_of(dated_by))
+            scans.append(rows if days is None else rows.where(on_days(dated_by, days)))
+        return reduce(DataFrame.union, scans)
+
     def days(self) -> list[date]:
         """The days for which the table can hold rows, known without reading any."""
         return days_in(self.manifest().partitions)
 
+    def periods(self) -> set[str]:
+        """The days, months and years that a dated table has folders for."""
+        return {period for period, _ in self.manifest().partitions if self.spec.dated_by}
+
     def days_of(self, rows: DataFrame) -> list[date | None]:
         """The days on which the rows would be stored; None stands for rows without a date."""
         return [day for (day,) in rows.select(day_of(self.spec.dated_by)).distinct().collect()]
@@ -146,9 +106,43 @@ class Table:
         if base.has(stamp):
             return 0
         written = self.write_aside(rows, gather=gather)
-        self.publish(base, add=written.partitions, stamps=[stamp])
+        self.extend(base, written.partitions, [stamp])
         return written.row_count
 
+    def extend(
+        self,
+        base: Manifest,
+        added: Collection[Partition],
+        stamps: Iterable[Stamp | None] = (),
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Publish folders that were written aside, and keep the number of folders bounded."""
+        self.publish(base, add=added, stamps=stamps, notes=notes)
+        self.merge_small_folders()
+
+    def merge_small_folders(self) -> None:
+        """Merge the smallest folders of every period that has too many."""
+        base, small = self.manifest(), []
+        for period, count in Counter(period for period, _ in base.partitions).items():
+            if count > MOST_FOLDERS:
+                crowd = [partition for partition in base.partitions if partition.period == period]
+                sizes = {each: Folder(self.spark, each.path).size() for each in crowd}
+                small += due_for_merging(sizes)
+        if small:
+            self.regroup(base, {partition: partition.period for partition in small})
+
+    def regroup(self, base: Manifest, periods: Mapping[Partition, str]) -> None:
+        """Rewrite some folders as one folder for each period that they map to. No row changes."""
+        if not self.spec.dated_by:
+            merged = self.write_aside(self.scan(periods))
+        else:
+            day, scans = day_of(self.spec.dated_by).cast("string"), []
+            for length in set(map(len, periods.values())):
+                alike = [partition for partition in periods if len(periods[partition]) == length]
+                scans.append(self.scan(alike).withColumn("period", F.substring(day, 1, length)))
+            merged = self.write_aside(reduce(DataFrame.union, scans), F.col("period"))
+        self.publish(base, add=merged.partitions, remove=periods, same_rows=True)
+
     def replace(
         self,
         rows: DataFrame,
@@ -175,7 +169,7 @@ class Table:
         if not groups:
             return base
         daily = self.write_aside(self.scan(groups)).partitions
-        return self.publish(base, add=daily, remove=groups)
+        return self.publish(base, add=daily, remove=groups, same_rows=True)
 
     def scan(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows in some folders."""
@@ -186,31 +180,32 @@ class Table:
             return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
     def write_aside(
-        self, rows: DataFrame, period: Column | None = None, gather: bool = True
+        self, rows: DataFrame, period: Column | None = None, gather: bool = True, **figures: Column
     ) -> Written:
         """Write rows in the table's layout where no reader sees them yet.
 
         `period` names each row's folder if that is not its day. Turning `gather` off saves the
         shuffle that keeps files large, for rows that fill their tasks and fall on a day or two.
+        `figures` are small aggregates that are gathered during the write.
         """
         spec, target = self.spec, NewFolder(self.spark, f"{self.location}/data")
         absent = [column for column in spec.bookkeeping if column.name not in rows.columns]
-        rows = self._conform(rows, absent)
         split_by = [spec.partition_name] if spec.dated_by else []
         if split_by:
             period = day_of(spec.dated_by) if period is None else period
-            rows = rows.withColumn(spec.partition_name, period)
+            rows = self._conform(rows.withColumn(spec.partition_name, period), absent, *split_by)
             if gather or spec.small_days:
                 rows = spread_by_day(rows, spec.partition_name, spec.dated_by, spec.small_days)
-        elif gather:
-            rows = rows.hint("rebalance")
-        observed = Observation()
-        rows = rows.observe(observed, F.count("*").alias("rows"))
+        else:
+            rows = self._conform(rows.hint("rebalance") if gather else rows, absent)
+        observed, named = Observation(), [figure.alias(name) for name, figure in figures.items()]
+        rows = rows.observe(observed, F.count("*").alias("rows"), *named)
         if spec.sorted_by:
             rows = rows.sortWithinPartitions(*split_by, *spec.sorted_by)
         rows.write.partitionBy(*split_by).parquet(target.location)
 
-        count = observed.get["rows"]
+        found = dict(observed.get)
+        count = found.pop("rows")
         if split_by:
             folders = target.paths(f"{spec.partition_name}=*")
             partitions = [Partition(path.rpartition("=")[2], path) for path in folders]
@@ -218,7 +213,7 @@ class Table:
             partitions = [Partition(UNDATED, target.location)] if count else []
         if not partitions:
             target.discard()
-        return Written(target, partitions, count)
+        return Written(target, partitions, count, found)
 
     def written_folders(self) -> list[str]:
         """Every data folder below the table's location, whether or not a version lists it."""
@@ -234,42 +229,68 @@ class Table:
         remove: Iterable[Partition] = (),
         stamps: Iterable[Stamp | None] = (),
         notes: Mapping[str, Any] | None = None,
+        same_rows: bool = False,
     ) -> Manifest:
-        """Write the version after `base`. Raises FileExistsError if another writer already has."""
+        """Write the version after `base`, and then show it to SQL readers if it has any.
+
+        Raises FileExistsError if another writer already has.
+        """
         partitions = tuple(sorted(set(base.partitions).difference(remove).union(add)))
         all_notes = {**base.notes, **dict(filter(None, stamps)), **(notes or {})}
-        manifest = Manifest(base.version + 1, partitions, all_notes)
-        self._write_manifest(manifest)
-        self._last_seen = manifest
-        return manifest
-
-    def _read_manifest(self, version: int) -> Manifest:
-        stored = json.loads(self._manifests.read_text(_file_name(version)))
-        partitions = tuple(
-            Partition(period, path if urlparse(path).scheme else self._root + path)
-            for period, path in stored["partitions"]
-        )
-        return Manifest(version, partitions, stored["notes"])
+        unchanged = same_rows or partitions == base.partitions
+        rows_version = base.rows_version if unchanged else base.version + 1
+        self._manifests.write(Manifest(base.version + 1, partitions, all_notes, rows_version))
+        self.was_written = True
+        return self.update_catalog()
+
+    def register(self, namespace: str) -> Manifest:
+        """Show the table to SQL readers in a namespace, now and after every later change."""
+        base = self.ensure().manifest()
+        shown = self.shown_partitions()
+        show_folders(self.spark, namespace, self.spec, self.location, base.partitions, shown)
+        if namespace == self._catalog_note(base).get("namespace") and shown == {*base.partitions}:
+            return base
+        note = {"location": self.location, "namespace": namespace, "version": base.version}
+        noted = replace(base, version=base.version + 1, notes={**base.notes, CATALOG_NOTE: note})
+        self._manifests.write(noted)
+        return noted
 
-    def _write_manifest(self, manifest: Manifest) -> None:
-        folders = [(period, path.removeprefix(self._root)) for period, path in manifest.partitions]
-        text = json.dumps({"partitions": folders, "notes": manifest.notes})
-        self._manifests.create_text(_file_name(manifest.version), text)
+    def update_catalog(self) -> Manifest:
+        """Bring a registered table's SQL readers to the current version, and return that."""
+        base = self.manifest()
+        note = self._catalog_note(base)
+        if note and self._manifests.read(note["version"]).partitions != base.partitions:
+            return self.register(note["namespace"])
+        return base
+
+    def shown_partitions(self) -> set[Partition]:
+        """The folders that the catalog may be reading, also if a job stopped while updating it."""
+        base = self.manifest()
+        first = self._catalog_note(base).get("version", base.version + 1)
+        versions = map(self._manifests.read, range(first, base.version + 1))
+        return {partition for manifest in versions for partition in manifest.partitions}
+
+    def _catalog_note(self, manifest: Manifest) -> dict[str, Any]:
+        """A copy of a warehouse does not take over the name of the original."""
+        note = manifest.notes.get(CATALOG_NOTE, {})
+        return note if note.get("location") == self.location else {}
+
+    def _scan_days(self, owner: str, paths: Iterable[str]) -> DataFrame:
+        """Daily folders of several writes below `owner`, read as partitions of one table."""
+        spec = self.spec
+        reader = self.spark.read.schema(f"{spec.schema}, {spec.partition_name} date")
+        with default_settings(self.spark, LISTING):
+            rows = reader.options(basePath=owner, ignoreInvalidPartitionPaths=True).parquet(*paths)
+        if spec.date_column == spec.partition_name:
+            return rows
+        return rows.withColumn(spec.dated_by, F.col(spec.partition_name)).drop(spec.partition_name)
 
-    def _conform(self, rows: DataFrame, absent: Collection[Field]) -> DataFrame:
+    def _conform(self, rows: DataFrame, absent: Collection[Field], *also: str) -> DataFrame:
         return rows.selectExpr(
             *(
                 f"CAST({'NULL' if column in absent else column.name} AS {column.type})"
                 f" AS {column.name}"
                 for column in self.spec.stored_fields
-            )
+            ),
+            *also,
         )
-
-
-def days_in(partitions: Iterable[Partition]) -> list[date]:
-    """The days that some folders cover."""
-    return sorted({day for partition in partitions for day in partition.days})
-
-
-def _file_name(version: int) -> str:
-    return f"{version:012}.json"

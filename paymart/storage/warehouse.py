@@ -6,11 +6,13 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart import schema
-from paymart.session import concurrently
+from paymart.session import SKEW_SETTINGS, adopt_settings, concurrently
 from paymart.storage.files import Folder
+from paymart.storage.key_index import KeyIndex
+from paymart.storage.manifest import MANIFESTS, Days, Stamp
 from paymart.storage.scratch import new_location
 from paymart.storage.spec import TableSpec
-from paymart.storage.table import MANIFESTS, Days, Stamp, Table
+from paymart.storage.table import Table
 
 
 class Tables(Protocol):
@@ -21,8 +23,8 @@ class Tables(Protocol):
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         """A table, or some of its days."""
 
-    def state_of(self, spec: TableSpec, days: Days) -> str:
-        """A text that changes whenever those days of a table do."""
+    def key_index(self, spec: TableSpec) -> KeyIndex | None:
+        """The bucketed index of a table's key, if there is one that is up to date."""
 
 
 class Warehouse:
@@ -32,6 +34,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._tables: dict[TableSpec, Table] = {}
+        adopt_settings(spark, SKEW_SETTINGS)
 
     @classmethod
     def working_copy(cls, source: Tables, *specs: TableSpec) -> Self:
@@ -55,10 +58,15 @@ class Warehouse:
         return self._tables[spec]
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
-        return self.table(spec).read(days)
+        """A table, or some of its days. A filter on its `date_column` prunes folders too."""
+        return self.table(spec).read_with_date(days)
 
-    def state_of(self, spec: TableSpec, days: Days) -> str:
-        return " ".join(folder.path for folder in self.table(spec).manifest().covering(days))
+    def key_index(self, spec: TableSpec) -> KeyIndex | None:
+        return KeyIndex.current(self.table(spec))
+
+    def written_tables(self) -> list[Table]:
+        """The tables that were changed through this object."""
+        return [table for table in self._tables.values() if table.was_written]
 
     def ensure_tables(self) -> None:
         """Create the tables of all three layers where they are absent."""

@@ -5,15 +5,16 @@ cut into slots as long as the gap, so that rows of one slot always share a burst
 has at most one row per slot to put in order, however busy it is.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paymart import schema
 from paymart.analytics.accounts import submissions
 from paymart.functions.times import day_of, days_around, days_between, slot_of
+from paymart.operators.history import History
 from paymart.operators.joins import screened
 from paymart.storage.scratch import Scratch
 from paymart.storage.spec import Field, TableSpec
@@ -27,7 +28,9 @@ SEEN_SUBMISSIONS = TableSpec(
         Field("operation_id", schema.TEXT),
         Field("queued_at", schema.TIME),
     ),
+    key=("account_number", "operation_id"),
     dated_by="queued_at",
+    indexed=True,
 )
 BURSTS = TableSpec(
     "sender_bursts",
@@ -54,14 +57,17 @@ def stream_sender_bursts(
         stored = bursts.read([day for day in bursts.days() if day >= reach])
         stored = screened(stored, new.rows, ["account_number"])
         with Scratch(warehouse.spark) as scratch:
-            span = F.struct(day_of("burst_start").alias("first"), day_of("burst_end").alias("last"))
+            span = F.struct(day_of("start").alias("first"), day_of("end").alias("last"))
             pieces = scratch.save(
                 _joined_pieces(stored, new.rows, gap),
-                spans=F.collect_set(span),
+                cores=F.collect_set(F.when(F.col("is_core"), span)),
+                others=F.collect_set(F.when(F.col("is_stored") & ~F.col("is_core"), span)),
                 last_days=F.collect_set(day_of("end")),
             )
-            spanned = {day for ends in pieces.figures["spans"] for day in days_between(*ends)}
-            grown = _recount(pieces.rows, seen.read(spanned).union(new.rows), gap)
+            beside_cores = seen.read(_days_in(pieces.figures["others"])).union(new.rows)
+            cores = History.of(warehouse, SEEN_SUBMISSIONS, _days_in(pieces.figures["cores"]))
+            joining = cores.prepared(_joining(pieces.rows, beside_cores, gap), scratch)
+            grown = _counted(joining, cores.rows_like(joining))
             # A burst is stored under its last day, so the days that it spans are not rewritten.
             days = pieces.figures["last_days"]
             absorbed = pieces.rows.where("is_stored").withColumn("burst_end", F.col("end"))
@@ -72,36 +78,63 @@ def stream_sender_bursts(
 
 
 def _joined_pieces(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """The new slots and the stored bursts that they touch, each with the burst it now is in."""
+    """The new slots and the stored bursts that they touch, each with the burst it now is in.
+
+    A burst's `core` is the longest stored burst in it, if there is any.
+    """
     slots = arrived.groupBy("account_number", slot_of("queued_at", gap)).agg(
         F.min("queued_at").alias("start"), F.max("queued_at").alias("end")
     )
-    pieces = slots.select("account_number", "start", "end", F.lit(False).alias("is_stored")).union(
-        stored.select(*BURST, F.lit(True))
-    )
+    slots = slots.select("account_number", "start", "end", F.lit(0).alias("operations"))
+    pieces = slots.union(stored.select(BURSTS.columns))
+    length = F.col("end") - F.col("start")
+    as_core = F.when(F.col("is_stored"), F.struct(length, "start", "end", "operations"))
     in_order = Window.partitionBy("account_number").orderBy("start", "is_stored")
     end_so_far = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > end_so_far + F.lit(gap), F.lit(True))
     burst = Window.partitionBy("account_number", "burst_no")
     return (
-        pieces.withColumn("opens", opens)
+        pieces.withColumn("is_stored", F.col("operations") > 0)
+        .withColumn("opens", opens)
         .withColumn("burst_no", F.count_if("opens").over(in_order))
         .withColumns(
             {
                 "burst_start": F.min("start").over(burst),
                 "burst_end": F.max("end").over(burst),
+                "core": F.max(as_core).over(burst),
                 "untouched": F.bool_and("is_stored").over(burst),
             }
         )
         .where(~F.col("untouched"))
-        .select(*BURST, "end", "is_stored", "opens")
+        .withColumn("is_core", F.col("is_stored") & (F.col("start") == F.col("core.start")))
+        .select(*BURST, "core", "start", "end", "is_stored", "is_core")
     )
 
 
-def _recount(pieces: DataFrame, history: DataFrame, gap: timedelta) -> DataFrame:
-    """Count anew, because an operation that was retried can lie in two bursts that now join."""
-    covered = F.explode(F.sequence(slot_of("burst_start", gap), slot_of("burst_end", gap)))
-    slots, place = pieces.where("opens").withColumn("slot", covered), ["account_number", "slot"]
-    rows = screened(history.withColumn("slot", slot_of("queued_at", gap)), slots, place)
-    operations = F.count_distinct("operation_id").alias("operations")
-    return slots.join(rows, place).groupBy(BURST).agg(operations)
+def _joining(pieces: DataFrame, rows: DataFrame, gap: timedelta) -> DataFrame:
+    """The distinct operations of each burst's pieces other than its core."""
+    covered = F.explode(F.sequence(slot_of("start", gap), slot_of("end", gap)))
+    slots = pieces.where(~F.col("is_core")).select(*BURST, "core", covered.alias("slot"))
+    place = ["account_number", "slot"]
+    rows = screened(rows.withColumn("slot", slot_of("queued_at", gap)), slots, place)
+    return slots.join(rows, place).select(*BURST, "core", "operation_id").distinct()
+
+
+def _counted(joining: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add to each core's count the operations that it lacks, so that it is never read again.
+
+    A retried operation can be in the core already. It is looked up by key among `earlier`.
+    """
+    earlier = earlier.select(SEEN_SUBMISSIONS.columns).toDF("sender", "operation", "queued_at")
+    in_core = [
+        F.col("account_number") == F.col("sender"),
+        F.col("operation_id") == F.col("operation"),
+        F.col("queued_at").between(F.col("core.start"), F.col("core.end")),
+    ]
+    in_core_before = F.coalesce(F.max("core.operations"), F.lit(0))
+    operations = in_core_before + F.count_if(F.col("operation").isNull())
+    return joining.join(earlier, in_core, "left").groupBy(BURST).agg(operations.alias("operations"))
+
+
+def _days_in(spans: list[Row]) -> set[date]:
+    return {day for first, last in spans for day in days_between(first, last)}

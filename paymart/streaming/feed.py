@@ -1,34 +1,48 @@
 """Streams of events: from files as they land, or from a stored log."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paymart import schema
-from paymart.storage.files import Folder
+from paymart.operators.joins import broadcast_if_few
+from paymart.storage.scratch import Scratch
 
 
-def watch_events(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def watch_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files of events that land in a folder."""
-    reader = spark.readStream.schema(schema.EVENTS.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema.EVENTS.schema).options(**limit).parquet(folder)
 
 
-def replay_events(spark: SparkSession, log: str, inbox: str, batches: int) -> DataFrame:
-    """Stream a stored log, unchanged, in about that many batches, to bring a stream up to date.
+def replay_events(
+    spark: SparkSession,
+    log: str,
+    inbox: str,
+    batches: int,
+    start: Callable[[DataFrame], StreamingQuery],
+) -> None:
+    """Bring a stream up to date with a stored log, in equal batches that keep its order of arrival.
 
-    A batch consists of whole files. The log is read in place if it has enough of them, and is
-    otherwise first cut into smaller files in the new folder `inbox`.
+    Each part of the log lands in the new folder `inbox`, and the stream that `start` resumes works
+    it off. The parts depend on the order of the rows, and not on how many files hold them.
     """
-    reader = spark.read.schema(schema.EVENTS.schema)
-    events = reader.parquet(log)
-    if len(events.inputFiles()) <= batches:
-        rows_per_file = events.count() // (batches * spark.sparkContext.defaultParallelism) + 1
-        events.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-        # Spark takes the oldest files first, and the log should keep its order of arrival.
-        Folder(spark, inbox).date_in_name_order("*.parquet")
-        log, events = inbox, reader.parquet(inbox)
-    return watch_events(spark, log, files_per_batch(events, batches))
+    events = spark.read.schema(schema.EVENTS.schema).parquet(log)
+    events = events.select("*", "_metadata.file_path", "_metadata.row_index")
+    rows_before = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
+    with Scratch(spark) as scratch:
+        files = events.groupBy("file_path").count().withColumn("rows_before", rows_before)
+        files = scratch.save(files, total=F.sum("count"))
+        placed = events.join(broadcast_if_few(files.rows, files.count), "file_path")
+        place, total = F.col("rows_before") + F.col("row_index"), files.figures["total"] or 0
+        for batch in range(batches):
+            first, end = batch * total // batches, (batch + 1) * total // batches
+            part = placed.where(place.between(first, end - 1)).select(schema.EVENTS.columns)
+            part.write.mode("append").parquet(inbox)
+            start(watch_events(spark, inbox)).awaitTermination()
 
 
 def files_per_batch(stored: DataFrame, batches: int) -> int:

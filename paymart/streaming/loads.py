@@ -11,6 +11,7 @@ from paymart import schema
 from paymart.functions import money
 from paymart.functions.events import DONE, all_present, has_status, valid_accounts
 from paymart.functions.times import day_of
+from paymart.operators.history import History
 from paymart.operators.insert_only import Audit
 from paymart.operators.joins import screened, unseen
 from paymart.plans import turnover
@@ -19,9 +20,9 @@ from paymart.plans.rebuild import unusable_reason
 from paymart.plans.staging import EVENT_FEED, stage_lines
 from paymart.plans.turnover import DAY_AND_CURRENCY
 from paymart.session import concurrently
+from paymart.storage.manifest import Stamp
 from paymart.storage.scratch import Scratch
 from paymart.storage.spec import Field, TableSpec
-from paymart.storage.table import Stamp
 from paymart.storage.warehouse import Tables, Warehouse
 from paymart.streaming.run import Arrivals, StreamRun
 
@@ -126,8 +127,8 @@ def stream_global_metrics(
 
 
 def _not_yet_queued(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    queued = warehouse.read(schema.TRANSACTIONS).select("operation_id")
-    return events.join(screened(queued, events, ["operation_id"]), "operation_id", "left_anti")
+    queued = History.of(warehouse, schema.TRANSACTIONS).keys_like(events)
+    return events.join(queued.select("operation_id"), "operation_id", "left_anti")
 
 
 def _growth(new: DataFrame, earlier: DataFrame) -> DataFrame:

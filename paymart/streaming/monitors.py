@@ -18,11 +18,13 @@ from paymart.functions.times import (
     epoch_micros,
     micros_between,
 )
+from paymart.limits import SHUFFLE_PARTITIONS
 from paymart.operators.joins import screened
 from paymart.operators.merge import merge_rows
+from paymart.operators.skew import split_hot_groups
+from paymart.storage.manifest import Stamp
 from paymart.storage.scratch import Scratch
 from paymart.storage.spec import Field, TableSpec
-from paymart.storage.table import Stamp
 from paymart.storage.warehouse import Warehouse
 from paymart.streaming.run import Arrivals, StreamRun
 
@@ -68,9 +70,10 @@ OVERDUE_ALERTS = TableSpec(
     ),
     key=("operation_id",),
     dated_by="queued_at",
+    indexed=True,
 )
 # Unfinished operations whose deadline the clock has not passed yet.
-PENDING_ALERTS = replace(OVERDUE_ALERTS, name="pending_alerts", dated_by=None)
+PENDING_ALERTS = replace(OVERDUE_ALERTS, name="pending_alerts", dated_by=None, indexed=False)
 
 
 def stream_completion_match(
@@ -89,6 +92,13 @@ def stream_completion_match(
 
 def _new_pairs(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
     known = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    ordinary, hot = split_hot_groups(known, ["operation_id"])
+    pairs, tasks = _pairs(ordinary, within, 1), SHUFFLE_PARTITIONS.of(new.sparkSession)
+    return pairs if hot is None else pairs.union(_pairs(hot, within, tasks))
+
+
+def _pairs(known: DataFrame, within: timedelta, salts: int) -> DataFrame:
+    """Pair events, with the completions of each operation dealt over `salts` join keys."""
     queued, done = (
         known.where(has_status(status))
         .select("operation_id", "transaction_dt", "is_new")
@@ -97,10 +107,12 @@ def _new_pairs(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFra
     )
     queued_at, done_at = F.col("queued_at"), F.col("done_at")
     latest = queued_at + F.lit(within)
+    done = done.withColumns({"day": day_of("done_at"), "salt": F.pmod(F.hash(done_at), salts)})
     # The day is part of the join key, so an event meets only those that are near it in time.
     return (
         queued.withColumn("day", each_day(day_of("queued_at"), latest.cast("date")))
-        .join(done.withColumn("day", day_of("done_at")), ["operation_id", "day"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(done, ["operation_id", "day", "salt"])
         .where(done_at.between(queued_at, latest) & (F.col("queued_is_new") | F.col("done_is_new")))
         .withColumn("latency_micros", micros_between(queued_at, done_at))
     )
@@ -161,7 +173,7 @@ def stream_overdue_operations(
         passed = epoch_micros("deadline") < clock
         quiet = pending.read().join(changed, "operation_id", "left_anti")
         watched = quiet.unionByName(changed.drop("last_seen"))
-        merge_rows(alerts, watched, OVERDUE_ALERTS.key, not_in_time & passed, stamp)
+        merge_rows(alerts, watched, not_in_time & passed, stamp)
         pending.replace(watched.where(not_in_time & ~passed), stamp=stamp, notes={"clock": clock})
 
     def update(batch: DataFrame, stamp: Stamp) -> None:

@@ -9,9 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paymart import schema
 from paymart.functions import money
-from paymart.limits import SHUFFLE_PARTITIONS, is_large
 from paymart.plans.detail import as_events
-from paymart.session import default_settings
 from paymart.sources import text_files
 from paymart.sources.snapshot import Snapshot
 from paymart.storage.scratch import new_location
@@ -44,7 +42,8 @@ def stream_stage_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct source event once, although the feed repeats rows."""
-    return _replay(spark, folder, loads.stream_dedup_events).read(loads.DISTINCT_EVENTS)
+    warehouse = _replay(spark, folder, loads.stream_dedup_events)
+    return warehouse.table(loads.DISTINCT_EVENTS).read()
 
 
 def stream_detail_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,22 +60,26 @@ def stream_global_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_completion_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each completion paired with the queueing of its operation up to a day before."""
-    return _replay(spark, folder, monitors.stream_completion_match).read(monitors.COMPLETIONS)
+    warehouse = _replay(spark, folder, monitors.stream_completion_match)
+    return warehouse.table(monitors.COMPLETIONS).read()
 
 
 def stream_overdue_operations(spark: SparkSession, folder: str) -> DataFrame:
     """The standing alerts for operations not finished within an hour of being queued."""
-    return _replay(spark, folder, monitors.stream_overdue_operations).read(monitors.OVERDUE_ALERTS)
+    warehouse = _replay(spark, folder, monitors.stream_overdue_operations)
+    return warehouse.table(monitors.OVERDUE_ALERTS).read()
 
 
 def stream_block_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The share of blocked operations per country, in overlapping one-hour windows."""
-    return _replay(spark, folder, monitors.stream_block_rate).read(monitors.BLOCK_RATES)
+    warehouse = _replay(spark, folder, monitors.stream_block_rate)
+    return warehouse.table(monitors.BLOCK_RATES).read()
 
 
 def stream_sender_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Each sender's bursts of submissions, for abuse monitoring."""
-    return _replay(spark, folder, bursts.stream_sender_bursts).read(bursts.BURSTS)
+    warehouse = _replay(spark, folder, bursts.stream_sender_bursts)
+    return warehouse.table(bursts.BURSTS).read()
 
 
 def _open(spark: SparkSession) -> tuple[Warehouse, str, StreamRun]:
@@ -91,10 +94,6 @@ def _replay(
 ) -> Warehouse:
     """Feed the snapshot's events to a stream, and return the new warehouse that it wrote to."""
     snapshot, (warehouse, inbox, run) = Snapshot(spark, folder), _open(spark)
-    events = replay_events(spark, snapshot.location(schema.EVENTS), inbox, BATCHES)
-    # A stream opens a state store per shuffle partition, and a short log needs only one per core.
-    per_core = {SHUFFLE_PARTITIONS.setting: str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, {} if is_large(snapshot.read(schema.EVENTS)) else per_core):
-        query = start(warehouse, events, run)
-    query.awaitTermination()
+    log = snapshot.location(schema.EVENTS)
+    replay_events(spark, log, inbox, BATCHES, lambda events: start(warehouse, events, run))
     return warehouse

@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from paymart.operators.history import History
 from paymart.operators.joins import unseen
 from paymart.session import default_settings
-from paymart.storage.table import Stamp, Table, days_in
+from paymart.storage.manifest import Stamp, days_in
+from paymart.storage.table import Table
 
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,11 +36,12 @@ class StreamRun:
     """Where a stream keeps its progress, and how often it looks for input.
 
     Without an `interval`, such as "1 minute", it works off what has arrived and stops. Starting it
-    again with the same checkpoint resumes where it left off.
+    again with the same checkpoint resumes where it left off. `upkeep` is called after every batch.
     """
 
     checkpoint: str
     interval: str | None = None
+    upkeep: Callable[[], object] | None = None
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, Stamp], object], mode: str = "append"
@@ -50,6 +53,8 @@ class StreamRun:
             # The query's id lives as long as its checkpoint, and so as long as its batch numbers.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, Stamp(f"stream {query_id}", batch_id))
+            if self.upkeep:
+                self.upkeep()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
@@ -66,13 +71,13 @@ class StreamRun:
         """
 
         def absorb(batch: DataFrame, stamp: Stamp) -> None:
-            base = seen.manifest()
-            if base.has(stamp):
+            if seen.manifest().has(stamp):
                 return
-            earlier = seen.read(seen.days_of(batch) if base.partitions else [])
-            added = seen.write_aside(unseen(batch, earlier)).partitions
-            if added and handle:
+            days = seen.days_of(batch) if seen.manifest().partitions else []
+            earlier = History.for_writing(seen, days)
+            base, written = seen.manifest(), seen.write_aside(unseen(batch, earlier.rows))
+            if (added := written.partitions) and handle:
                 handle(Arrivals(seen.scan(added), days_in(added), stamp))
-            seen.publish(base, add=added, stamps=[stamp])
+            seen.extend(base, added, [stamp], earlier.notes_for(written))
 
         return self.for_each_batch(rows.select(seen.spec.columns), absorb)
