@@ -1,11 +1,14 @@
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from paymart import schema
 from paymart.operators.runs import DailyRuns
-from paymart.plans import catch_up, rebuild
+from paymart.plans import catch_up, queries, rebuild, staging
 from paymart.plans.turnover import RateMatch
+from paymart.storage.maintenance import compact_by_age
+from paymart.storage.warehouse import Warehouse
 from tests import two_days
 from tests.rows import event, frame, listed, october, quote
 
@@ -47,6 +50,44 @@ def test_a_stopped_catch_up_ends_like_daily_runs(with_rates, stopping_before):
     assert listed(with_rates.read(schema.MART)) == two_days.WINDOW_MART
 
 
+# The first day cannot load the completion of "a", which is queued only on the second.
+QUEUED_LATE = [
+    event("a", "done", "01 09:00"),
+    event("a", "queued", "02 09:00"),
+    event("b", "queued", "01 10:00"),
+    event("at midnight", "queued", "03 00:00"),
+    event("next day", "queued", "03 12:00"),
+]
+
+
+def facts_and_log(warehouse) -> tuple[list, list]:
+    log = run(warehouse, QUEUED_LATE, 1, 2).log(warehouse)
+    return listed(warehouse.read(schema.FACTS), "id", "transaction_status", "load_day"), listed(log)
+
+
+@pytest.fixture(scope="module")
+def unbroken(spark, tmp_path_factory):
+    facts, log = facts_and_log(Warehouse(spark, str(tmp_path_factory.mktemp("unbroken"))))
+    assert [status for _, status, _ in facts] == ["queued"] * 3
+    return facts, log
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [schema.STAGED_EVENTS, schema.ACCOUNTS, schema.TRANSACTIONS, schema.FACTS, schema.MART],
+    ids=lambda spec: spec.name,
+)
+def test_a_restart_is_not_misled_by_other_changes_to_staging(
+    spark, warehouse, stopping_before, unbroken, stop
+):
+    with stopping_before(stop.name):
+        run(warehouse, QUEUED_LATE, 1, 2)
+    next_day = DailyRuns(october(3), october(3))
+    staging.stage_transactions(warehouse, frame(spark, QUEUED_LATE), next_day)
+    compact_by_age(warehouse.table(schema.STAGED_EVENTS), date(2023, 1, 1))
+    assert facts_and_log(warehouse) == unbroken
+
+
 def test_a_day_stops_at_its_first_failure_and_later_days_go_on(with_rates):
     events = [
         event("null", "queued", "01 09:00", amount=None),
@@ -94,6 +135,41 @@ def test_only_days_with_late_events_are_reloaded(spark, with_rates):
     assert again.log(with_rates).isEmpty()
 
 
+def test_a_day_that_stays_late_is_reloaded_only_when_that_could_help(spark, with_rates):
+    def reloaded(events) -> list[date]:
+        source = frame(spark, events)
+        done = catch_up.reload_late_days(with_rates, source, october(3), RateMatch.WINDOW)
+        return [run.load_day for run in done.staging]
+
+    stuck = [event("unqueued", "done", "01 09:00"), *payment("a", 1), *payment("b", 2)]
+    incomplete = event("c", "done", "02 10:00", amount=None)
+    assert reloaded([*stuck, incomplete]) == [october(1), october(2)]
+    assert reloaded([*stuck, incomplete]) == []
+    run(with_rates, [event("unqueued", "queued", "03 09:00")], 3, 3)
+    assert reloaded(stuck) == [october(1), october(2)]
+    assert with_rates.read(schema.FACTS).count() == 6
+
+
+@pytest.mark.parametrize("query", [queries.backfill_all_layers, queries.reload_late_days])
+def test_the_log_of_a_run_onto_stored_tables_counts_what_they_gained(
+    spark, sample, query, monkeypatch
+):
+    copies, working_copy = [], Warehouse.working_copy
+
+    def recording_copy(*arguments) -> Warehouse:
+        copies.append(working_copy(*arguments))
+        return copies[-1]
+
+    monkeypatch.setattr(Warehouse, "working_copy", recording_copy)
+    log = query(spark, sample).where("rows_written > 0 AND layer != 'mart'")
+    gained = [
+        (spec.name, day, count)
+        for spec in (schema.STAGED_EVENTS, *schema.DETAIL)
+        for day, count in copies[0].read(spec).groupBy("load_day").count().dropna().collect()
+    ]
+    assert gained and listed(log, "table_name", "load_day", "rows_written") == sorted(gained)
+
+
 def test_a_rebuild_sets_bad_rows_aside_and_survives_a_stop(spark, warehouse, stopping_before):
     events = [
         event("a", "done", "01 09:00", currency=410, amount=30),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paymart import limits, schema
 from paymart.operators.as_of import as_of_join
 from paymart.operators.cube import cube_count_distinct
+from paymart.operators.history import History
 from paymart.operators.ids import with_unique_ids
 from paymart.operators.joins import screened, unseen
 from paymart.operators.ordered import OrderedGroups, with_earlier_sums
@@ -113,10 +114,10 @@ def test_screening_keeps_every_match_and_few_other_rows(spark, as_if_large):
     assert len(kept) < 1100
 
 
-def test_a_batch_too_big_for_the_filter_screens_nothing(spark, as_if_large, configure):
-    configure({limits.FILTER_WORDS.setting: "10"})
-    history = spark.range(1000)
-    assert screened(history, spark.range(500), ["id"]) is history
+def test_a_filter_at_its_size_limit_still_keeps_every_match(spark, as_if_large, configure):
+    configure({limits.FILTER_WORDS.setting: "25"})
+    kept = {row.id for row in screened(spark.range(10_000), spark.range(500), ["id"]).collect()}
+    assert kept >= set(range(500)) and len(kept) < 10_000
 
 
 def test_unseen_rows_are_distinct_and_nulls_are_equal(spark, as_if_large):
@@ -132,7 +133,8 @@ def test_ids_that_collide_are_replaced_until_all_are_unique(spark):
     new = spark.range(16).select(weak_hash("id"), "id").toDF("account_id", "account_number")
     assert new.select("account_id").union(stored).distinct().count() < 24
     with Scratch(spark) as scratch:
-        unique = with_unique_ids(new, stored, schema.ACCOUNTS, scratch, weak_hash).collect()
+        history = History(schema.ACCOUNTS, stored)
+        unique = with_unique_ids(new, history, scratch, weak_hash).collect()
     assert sorted(row.account_number for row in unique) == list(range(16))
     assert len({row.account_id for row in unique} | set(range(8))) == 24
 

@@ -1,30 +1,29 @@
 """What the jobs ask Spark to do, where it decides whether they scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from paymart import limits, schema
 from paymart.analytics import queries as analytics
+from paymart.network.rings import between_relays
+from paymart.operators.as_of import as_of_join
 from paymart.operators.lookup import grouped_with_ids, with_ids
 from paymart.plans import queries as plans
 from paymart.plans import turnover
+from paymart.quality import queries as quality
 from paymart.sources.snapshot import Snapshot, read_events
-from tests.rows import october
+from paymart.storage.scratch import Scratch
+from tests.rows import event, frame, october, quote
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def explained(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return explained
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.shuffle.partitions": "64",
+}
 
 
 def test_the_mart_reads_only_its_columns_and_pushes_its_filters(spark, sample, plan_of):
@@ -52,12 +51,7 @@ def test_a_top_k_is_cut_before_its_shuffle(spark, sample, plan_of, query):
 
 
 def test_the_lookup_of_a_hot_account_is_split(spark, sample, plan_of, configure):
-    adaptive = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    configure(NO_AUTOMATIC_BROADCAST | adaptive)
+    configure(NO_AUTOMATIC_BROADCAST | SMALL_SKEW_LIMITS)
     sender = F.when(F.col("id") % 3 == 0, 900001).otherwise(F.col("id"))
     events = spark.range(100_000).withColumn("account_number_from", sender)
     resolved = with_ids(events, Snapshot(spark, sample), [schema.SENDER])
@@ -82,3 +76,31 @@ def test_a_large_dimension_is_screened_and_meets_only_aggregated_rows(
 def test_ordinary_groups_are_shuffled_once_and_stay_in_the_jvm(spark, sample, plan_of, query):
     plan = plan_of(query(spark, sample))
     assert plan.count("Exchange") == 1 and "Python" not in plan
+
+
+def test_the_edges_of_a_hot_sender_are_split_when_a_graph_is_trimmed(spark, plan_of, configure):
+    configure(NO_AUTOMATIC_BROADCAST | SMALL_SKEW_LIMITS)
+    sender = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).alias("source")
+    edges = spark.range(100_000).select(sender, (F.col("id") + 1).alias("target"))
+    with Scratch(spark) as scratch:
+        trimmed = between_relays(edges, scratch)
+        trimmed.collect()
+        assert "skew=true" in plan_of(trimmed)
+
+
+def test_a_series_is_counted_by_its_days_before_it_is_broadcast(spark, plan_of, configure):
+    configure(NO_AUTOMATIC_BROADCAST | {limits.BROADCAST_ROWS.setting: "1000"})
+    rows, near = frame(spark, [event("a", "done", "02 09:00")]), quote("01 00:00", 420, "1")
+
+    def plan_with_quote_in(year: int) -> str:
+        quotes = frame(spark, [near, near._replace(time=datetime(year, 1, 1))], schema.QUOTES)
+        series = F.broadcast(quotes)
+        return plan_of(as_of_join(rows, series, "currency_code", "transaction_dt", "date_update"))
+
+    assert "Broadcast" in plan_with_quote_in(2023)
+    assert "Broadcast" not in plan_with_quote_in(2100)
+
+
+@pytest.mark.parametrize("query", [quality.check_foreign_keys, quality.unused_dimension_members])
+def test_all_references_are_checked_in_one_scan_of_the_facts(spark, sample, plan_of, query):
+    assert plan_of(query(spark, sample)).count(f"{schema.FACTS.name}.parquet") == 1

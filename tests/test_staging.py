@@ -50,6 +50,13 @@ def test_running_the_range_again_stages_only_the_mended_day(spark, warehouse):
     assert len(quarantined(warehouse)) == 1
 
 
+def test_a_staged_day_is_reported_as_it_ran_and_its_growth_is_warned_of(spark, warehouse, caplog):
+    first = stage_transactions(warehouse, frame(spark, SOUND), RUNS)
+    grown = frame(spark, [*SOUND, event("late", "done", "01 10:00")])
+    assert stage_transactions(warehouse, grown, RUNS) == first
+    assert "the extract of 2022-10-01 now has 3 rows, but had 2" in caplog.text
+
+
 def test_a_stopped_run_stages_nothing_and_can_be_run_again(spark, warehouse, stopping_before):
     source = frame(spark, [*SOUND, INCOMPLETE])
     with stopping_before(schema.STAGED_EVENTS.name):
@@ -71,8 +78,8 @@ def test_a_dropped_day_is_reloaded_once(spark, warehouse):
     source, runs = frame(spark, SOUND), DailyRuns(october(3), october(3))
     stage_transactions(warehouse, source, runs)
     drop_partitions(warehouse.table(schema.STAGED_EVENTS), october(3), october(3))
-    outcomes = [stage_transactions(warehouse, source, runs)[0].outcome for _ in range(2)]
-    assert outcomes == ["loaded", "skipped"]
+    (reloaded,), (repeated,) = (stage_transactions(warehouse, source, runs) for _ in range(2))
+    assert astuple(reloaded) == astuple(repeated) == (october(3), "loaded", 1, 0, 0, 1)
     assert staged(warehouse) == [(october(3), "beside a null", "north")]
 
 

@@ -1,20 +1,22 @@
+import re
 import shutil
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import unquote, urlparse
-from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from paymart import schema
-from paymart.storage import catalog, maintenance, swaps
+from paymart.registry import all_queries
+from paymart.storage import layout, maintenance, swaps
+from paymart.storage.files import Folder
+from paymart.storage.manifest import UNDATED, Stamp
 from paymart.storage.scratch import Scratch, save, shared_folder
-from paymart.storage.table import Stamp
 from paymart.storage.warehouse import Warehouse
-from tests.rows import bag, event, frame, october
+from tests.rows import bag, event, frame, listed, october
 
 EVENTS = [
     event("c", "done", "01 12:00"),
@@ -184,17 +186,51 @@ def test_single_days_of_a_compacted_month_can_still_be_read_and_dropped(table):
     assert content(table) == Counter(EVENTS[-2:])
 
 
-def test_the_catalog_follows_appends_and_drops(spark, warehouse, table):
-    namespaces = catalog.Namespaces(f"stg_{uuid4().hex}", f"dwh_{uuid4().hex}")
-    name = namespaces.name_of("staging", table.spec)
-    catalog.register_tables(warehouse, namespaces)
-    assert bag(spark.table(name), *schema.EVENTS.columns) == Counter(EVENTS)
+def test_a_swap_can_be_undone_after_its_days_were_regrouped(table, clone):
+    swaps.swap_partitions(table, clone, october(1), october(1))
+    for side in (table, clone):
+        maintenance.regroup_by_age(side, date(2023, 1, 1))
+    assert swaps.undo_swap(table, clone) == [october(1)]
+    assert (content(table), content(clone)) == (Counter(EVENTS), Counter())
+
+
+def test_a_row_for_an_old_day_joins_its_group_without_a_rewrite_of_that(spark, table):
+    maintenance.regroup_by_age(table, date(2023, 1, 1))
+    before = files(table.read())
     table.append(frame(spark, [LATER]))
-    maintenance.drop_partitions(table, october(2), october(2))
-    catalog.register_tables(warehouse, namespaces)
-    assert bag(spark.table(name), *schema.EVENTS.columns) == content(table)
-    with pytest.raises(ValueError, match="exists already"):
-        catalog.register_tables(Warehouse(spark, f"{warehouse.root}-other"), namespaces)
+    maintenance.regroup_by_age(table, date(2023, 1, 1))
+    assert table.periods() == {"2022-10", UNDATED} and before < files(table.read())
+    assert content(table) == Counter([*EVENTS, LATER])
+
+
+def test_a_date_filter_prunes_folders_before_and_after_compaction(spark, warehouse, table, plan_of):
+    december = LATER._replace(time=datetime(2022, 12, 24))
+    table.append(frame(spark, [LATER, december, december._replace(time=datetime(2022, 12, 25))]))
+    for _ in ("daily folders", "October as one folder"):
+        rows = warehouse.read(table.spec)
+        one_day = rows.where(F.col("event_date") == date(2022, 12, 24))
+        assert re.search(r"PartitionFilters: \[[^]]*= 2022-12-24", plan_of(one_day))
+        assert listed(one_day, *schema.EVENTS.columns) == [december]
+        second = rows.where(F.col("event_date") == october(2))
+        assert listed(second, *schema.EVENTS.columns) == EVENTS[3:5]
+        maintenance.compact_by_age(table, date(2023, 1, 1))
+    assert "GreaterThanOrEqual(transaction_dt,2022-10-02T00:00)" in plan_of(second)
+
+
+@pytest.mark.parametrize(
+    ("sizes", "merged"),
+    [([5] * 8, 0), ([5] * 9, 9), ([1000, *[5] * 8], 8), ([10**power for power in range(9)], 2)],
+)
+def test_small_folders_are_merged_and_large_ones_left(sizes, merged):
+    due = layout.due_for_merging(dict(enumerate(sizes)))
+    assert [sizes[folder] for folder in due] == sorted(sizes)[:merged]
+
+
+def test_the_current_version_is_found_without_listing_all(spark, warehouse, table, monkeypatch):
+    for number in range(100):
+        table.publish(table.manifest(), notes={"number": number})
+    monkeypatch.delattr(Folder, "paths")
+    assert Warehouse(spark, warehouse.root).table(table.spec).manifest().notes == {"number": 99}
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark):
@@ -204,3 +240,12 @@ def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark):
         (passing,) = files(scratch.save(spark.range(1, numPartitions=1)).rows)
     assert passing.startswith(shared_folder(spark))
     assert Path(kept).exists() and not Path(passing).exists()
+
+
+@pytest.mark.parametrize("name", ["turnover_cube", "settlement_latency", "late_event_days"])
+def test_a_small_report_leaves_no_full_size_rows_behind(spark, sample, as_if_large, name):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    result = all_queries()[name](spark, sample)
+    left = [file for folder in set(shared.iterdir()) - before for file in folder.rglob("*.parquet")]
+    assert sum(pq.read_metadata(file).num_rows for file in left) <= 5 * result.count()

@@ -4,13 +4,15 @@ import random
 from collections import Counter
 from contextlib import nullcontext
 from decimal import Decimal
-from itertools import count
+from itertools import batched, count
 
 import pytest
 
 from paymart import schema
 from paymart.plans.detail import as_events
 from paymart.sources.text_files import watch_lines
+from paymart.storage.layout import MOST_FOLDERS
+from paymart.storage.table import Table
 from paymart.streaming import bursts, loads, monitors, queries
 from paymart.streaming.feed import replay_events, watch_events
 from paymart.streaming.run import StreamRun
@@ -57,7 +59,7 @@ def test_a_repeat_is_dropped_however_late_and_a_correction_is_kept(deliver, ware
     corrected = first[0]._replace(amount=101)
     deliver(loads.stream_dedup_events, first * 2)
     deliver(loads.stream_dedup_events, [*first[:2], corrected], loads.DISTINCT_EVENTS)
-    assert bag(warehouse.read(loads.DISTINCT_EVENTS)) == Counter([*first, corrected])
+    assert bag(warehouse.table(loads.DISTINCT_EVENTS).read()) == Counter([*first, corrected])
 
 
 def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, warehouse, tmp_path):
@@ -69,7 +71,7 @@ def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, ware
         query = loads.stream_dedup_events(warehouse, feed, run)
         query.awaitTermination()
         assert f"stream {query.id}" in warehouse.table(loads.DISTINCT_EVENTS).manifest().notes
-    assert listed(warehouse.read(loads.DISTINCT_EVENTS)) == events
+    assert listed(warehouse.table(loads.DISTINCT_EVENTS).read()) == events
 
 
 def test_an_event_waits_until_queued_and_its_first_version_wins(deliver, warehouse, monkeypatch):
@@ -170,20 +172,60 @@ def test_a_late_row_joins_two_bursts_and_a_retry_counts_once(deliver, warehouse)
     assert warehouse.read(bursts.BURSTS).count() == 4
     bridge = event("b", "queued", "02 00:15")
     deliver(bursts.stream_sender_bursts, [bridge], bursts.SEEN_SUBMISSIONS)
-    assert listed(warehouse.read(bursts.BURSTS)) == [
+    assert listed(warehouse.table(bursts.BURSTS).read()) == [
         (1, at("01 23:45"), at("02 00:45"), 2),
         (1, apart[2].time, apart[2].time, 1),
         (7, at("01 23:50"), at("01 23:50"), 1),
     ]
 
 
-@pytest.mark.parametrize(("files", "is_copied"), [(1, True), (6, False)])
-def test_a_stored_log_is_replayed_in_several_batches(spark, tmp_path, files, is_copied):
-    rows_of_file = [event("a", "done", None)] * (6 // files)
-    for number in range(files):
-        write_file(tmp_path / "log" / f"{number}.parquet", rows_of_file)
-    feed, sizes = replay_events(spark, str(tmp_path / "log"), str(tmp_path / "inbox"), 3), []
-    run = StreamRun(str(tmp_path / "checkpoint"))
-    run.for_each_batch(feed, lambda batch, _: sizes.append(batch.count())).awaitTermination()
-    assert sizes == [2, 2, 2]
-    assert (tmp_path / "inbox").exists() == is_copied
+def test_a_growing_burst_rereads_only_the_days_of_its_retried_operations(
+    deliver, warehouse, as_if_large, monkeypatch
+):
+    def all_day(day: int) -> list:
+        times = [f"0{day} {minute // 60:02}:{minute % 60:02}" for minute in range(0, 1440, 30)]
+        return [event(time, "queued", time) for time in times]
+
+    deliver(bursts.stream_sender_bursts, all_day(1) + all_day(2) + all_day(3))
+    opened, scan = set(), Table.scan
+
+    def recording_scan(table, partitions):
+        if table.spec is bursts.SEEN_SUBMISSIONS:
+            opened.update(partition.period for partition in partitions)
+        return scan(table, partitions)
+
+    deliver(bursts.stream_sender_bursts, all_day(4))
+    monkeypatch.setattr(Table, "scan", recording_scan)
+    deliver(bursts.stream_sender_bursts, [*all_day(5), event("02 12:00", "queued", "05 12:10")])
+    assert opened == {"2022-10-02", "2022-10-05"}
+    only_burst = (1, at("01 00:00"), at("05 23:30"), 5 * 48)
+    assert listed(warehouse.table(bursts.BURSTS).read()) == [only_burst]
+
+
+def test_many_small_batches_leave_a_bounded_number_of_folders(spark, warehouse, tmp_path):
+    events = [event(f"op-{number:02}", "done", "01 09:00") for number in range(MOST_FOLDERS + 4)]
+    for row in events:
+        write_file(tmp_path / "inbox" / f"{row.operation_id}.parquet", [row])
+    table, folders = warehouse.table(loads.DISTINCT_EVENTS), []
+    run = StreamRun(
+        str(tmp_path / "checkpoint"),
+        upkeep=lambda: folders.append(len(table.manifest().partitions)),
+    )
+    feed = watch_events(spark, str(tmp_path / "inbox"), files_per_batch=1)
+    loads.stream_dedup_events(warehouse, feed, run).awaitTermination()
+    assert len(folders) == len(events) and max(folders) == MOST_FOLDERS
+    assert listed(table.read()) == events
+
+
+@pytest.mark.parametrize("files", [1, 3, 4])
+def test_a_stored_log_gives_the_same_batches_from_any_number_of_files(spark, tmp_path, files):
+    events, batches = [event("a", "done", None, amount=amount) for amount in range(12)], []
+    for number, rows in enumerate(batched(events, len(events) // files)):
+        write_file(tmp_path / "log" / f"{number}.parquet", rows)
+
+    def start(feed):
+        run = StreamRun(str(tmp_path / "checkpoint"))
+        return run.for_each_batch(feed, lambda batch, _: batches.append(listed(batch)))
+
+    replay_events(spark, str(tmp_path / "log"), str(tmp_path / "inbox"), 3, start)
+    assert batches == [events[:4], events[4:8], events[8:]]
