@@ -12,14 +12,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paymart.llm.arrays import bounds_of, changes
+from paymart.session import SKEW_SETTINGS, adopt_settings
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 CHUNK_SIZE = 2**20
 # What a row counts for besides its content. It bounds the number of short rows in a chunk.
 ROW_OVERHEAD = 256
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 # A task passes its counts on once it holds this many distinct values.
 _TALLY_ROWS = 2**20
 
@@ -166,10 +167,8 @@ def _other_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
 
 
 def _prepare(rows: DataFrame, fields: str) -> pa.Schema:
-    """Keep Arrow batches small unless the session says otherwise, and parse the output's fields."""
-    settings = rows.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    """Give the session the settings that it leaves open, and parse the output's fields."""
+    adopt_settings(rows.sparkSession, SMALL_BATCHES | SKEW_SETTINGS)
     return to_arrow_schema(StructType.fromDDL(fields))
 
 

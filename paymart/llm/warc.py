@@ -77,7 +77,7 @@ def write_archive(
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
-    if _is_committed(target):
+    if target.has(MANIFEST):
         raise FileExistsError(f"{target.location} already holds an archive")
     page_id, url = F.col("page_id").cast("long"), text_of("url")
     pages = pages.select(
@@ -105,7 +105,7 @@ def write_archive(
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a finished archive, with its size, checksum and range of URLs."""
     source = Folder(spark, folder)
-    if not _is_committed(source):
+    if not source.has(MANIFEST):
         raise FileNotFoundError(f"{source.location} holds no finished archive")
     return spark.read.json(f"{source.location}/{source.read_text(MANIFEST)}", MANIFEST_FIELDS)
 
@@ -132,10 +132,6 @@ class _Entry(NamedTuple):
     payload: bytes | None
 
 
-def _is_committed(folder: Folder) -> bool:
-    return f"{folder.location}/{MANIFEST}" in folder.paths(f"{MANIFEST}*")
-
-
 def _revisit_notices(summary: DataFrame, revisit_bytes: int) -> DataFrame:
     large = summary.where((F.col("size") >= revisit_bytes) & F.col("page_id").isNotNull())
     latest = (
