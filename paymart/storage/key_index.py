@@ -73,7 +73,7 @@ class KeyIndex:
         return index
 
     def notes_for(self, rows: DataFrame) -> dict[str, Any]:
-        """Index rows that the table's next version adds, and return the notes to publish with it."""
+        """Index rows that the table's next version adds; return the notes to publish with it."""
         index = self._with_part(self._entries_of(rows))
         if small := due_for_merging(index.parts):
             others = {name: size for name, size in index.parts.items() if name not in small}

@@ -1,7 +1,6 @@
 import re
 from datetime import date
 
-import pytest
 from pyspark.sql import DataFrameWriter
 
 from paymart import limits, schema

@@ -49,7 +49,7 @@ def test_a_move_made_twice_counts_its_operation_once(answer):
 
 def test_the_backlog_is_cut_strictly_before_midnight(answer):
     events = [event("a", "queued", "02 00:00"), event("a", "blocked", "04 00:00")]
-    events += [event("closed first", "queued", "02 09:00"), event("closed first", "done", "01 09:00")]
+    events += [event("backwards", "queued", "02 09:00"), event("backwards", "done", "01 09:00")]
     assert answer(queries.open_operation_backlog, events=events)[:4] == [
         (october(1), 0, 0, None),
         (october(2), 1, 0, at("02 00:00")),
@@ -121,7 +121,8 @@ def test_an_unusual_amount_is_strictly_over_three_times_the_earlier_mean(answer)
 
 def test_a_sender_leaves_each_rolling_window_after_its_last_day(answer):
     september = event("a", "done", None, sender=3)._replace(time=datetime(2022, 9, 4))
-    found = answer(queries.rolling_active_senders, events=[september, event("b", "done", "01 00:00")])
+    events = [september, event("b", "done", "01 00:00")]
+    found = answer(queries.rolling_active_senders, events=events)
     counts = [(1, 1, 2)] + [(0, 1, 1)] * 6 + [(0, 0, 1)] * 21 + [(0, 0, 0)] * 5
     assert [row[2:] for row in found] == counts
 
@@ -216,7 +217,8 @@ def test_a_month_counts_a_sender_of_two_weeks_once(answer):
 
 
 def test_a_reversal_is_set_against_the_day_of_its_own_payment(answer):
-    facts = [fact("01 09:00"), fact("01 09:00", 30, receiver=3), fact("09 09:00", status="reversed")]
+    facts = [fact("01 09:00"), fact("01 09:00", 30, receiver=3)]
+    facts += [fact("09 09:00", status="reversed")]
     assert answer(queries.net_turnover, facts=facts) == [(october(1), 420, 2, 1, 130, 30)]
 
 
