@@ -81,7 +81,7 @@ class Mixer:
         return nats.reshape(-1, 8).sum(axis=1) / np.log(2)
 
     def learn(self, grams: np.ndarray, occurrences: np.ndarray) -> None:
-        """Take one AdaGrad step on grams that were counted, each predicted without its own count."""
+        """Take one AdaGrad step on counted grams, each predicted without its own count."""
         found, amounts = self._predict(grams, own_count=1), np.repeat(occurrences, 8)
         mixer_error = amounts * (_squash(found.mixed) - found.bits)
         map_error = amounts * (_squash(found.refined) - found.bits)

@@ -201,7 +201,8 @@ def _pivot_groups(
 ) -> DataFrame:
     """For each pivot, the nodes that it lists or that list it, with the score they need to beat."""
     edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "fresh")))
-    members = edges.union(edges.select("neighbours", "node", "fresh")).toDF("pivot", "node", "fresh")
+    edges = edges.toDF("pivot", "node", "fresh")
+    members = edges.union(edges.select("node", "pivot", "fresh"))
     details = nodes.join(graph.select("node", floor_of(settings.degree)), "node")
     # With this side saved, adaptive execution is free to split the join of a hub.
     details = scratch.save(details).rows

@@ -59,7 +59,8 @@ counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP B
 totals AS (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
     (SELECT train_tokens FROM totals) AS train_tokens,
-    sum(log10((coalesce(seen, 0) + 1) / (SELECT train_tokens + kinds + 1 FROM totals))) AS base_score
+    sum(log10((coalesce(seen, 0) + 1) / (SELECT train_tokens + kinds + 1 FROM totals)))
+        AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """

@@ -88,7 +88,7 @@ class _Spans(NamedTuple):
         return self._replace(start=start, end=end, doc_id=doc_ids.to_numpy()[text])
 
 
-# Names the spans of a chunk, given its words, the windows that the last round marked and their size.
+# Names the spans of a chunk, given its words, the windows marked so far and the window size.
 _Namer = Callable[[Words, np.ndarray, int], _Spans]
 
 
@@ -118,7 +118,7 @@ def _window_spans(words: Words, suspect: np.ndarray, window: int) -> _Spans:
 
 
 def _round(texts: DataFrame, name_spans: _Namer, window: int, later_only: bool) -> DataFrame:
-    """Each doc_id with the `windows` whose name another document has; if `later_only`, an earlier."""
+    """Each doc_id with the `windows` whose name another, or just an earlier, document has."""
 
     def spans_of(batches: Iterator[Columns]) -> Iterator[_Spans]:
         for chunk, doc_ids, windows in chunks(batches):

@@ -4,9 +4,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tiktoken import Encoding
 
 from paymart.llm import bpe, queries
 from paymart.llm.arrays import unpack_bytes
@@ -24,9 +24,9 @@ def vocabulary() -> bpe.Vocabulary:
 
 
 @pytest.fixture(scope="module")
-def library(vocabulary) -> tiktoken.Encoding:
+def library(vocabulary) -> Encoding:
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def merged_plainly(piece: bytes, tokens: list[bytes]) -> list[int]:
@@ -55,7 +55,7 @@ def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(merges, piece, cop
 
 
 def test_odd_rows_encode_as_in_tiktoken_and_decode_to_themselves(spark, vocabulary, library):
-    draw, characters = random.Random(1), "aeth sld'1٣²\t\n\r\0\x1c\x85\xa0 ́é漢😀.<|>"
+    draw, characters = random.Random(1), "aeth sld'1٣²\t\n\r\0\x1c\x85\xa0\u2028\u0301é漢😀.<|>"
     texts = [None, "", "<|endoftext|>", "it's  THEY'LL ", "a" * 30_001, prose(1, 120_000)]
     texts += ["".join(draw.choices(characters, k=40)) for _ in range(300)]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
@@ -74,7 +74,7 @@ def test_tables_without_rows_or_without_text_give_no_tokens(spark, vocabulary):
 def test_null_and_unknown_ids_decode_as_documented(spark):
     ids = spark.createDataFrame([(None,), ([97, None, -1, 256],)], "token_ids array<int>")
     decoded = bpe.decode(ids, bpe.Vocabulary(tuple(SINGLE_BYTES)))
-    assert listed(decoded, "decoded") == [(b"",), (("a" + "�" * 3).encode(),)]
+    assert listed(decoded, "decoded") == [(b"",), (("a" + "\ufffd" * 3).encode(),)]
 
 
 def test_an_incomplete_vocabulary_is_refused(tmp_path):

@@ -63,7 +63,8 @@ def test_odd_rows_have_the_documented_results(spark):
     shouted = f"{prose(2, 200_000)}\n{item.upper().replace(' ', ', ')}!"
     docs = [(None, item), (1, None), (2, ""), (3, "too short"), (4, shouted), (5, prose(3, 20))]
     docs, items = with_clashes(table(spark, docs + docs[2:])), with_clashes(benchmark(spark, items))
-    assert listed(find_overlaps(docs, items)) == [(4, 3, 13, 200_000, 200_020), (5, None, 13, 0, 20)]
+    found = listed(find_overlaps(docs, items))
+    assert found == [(4, 3, 13, 200_000, 200_020), (5, None, 13, 0, 20)]
     assert listed(remove_contaminated(docs, items), "doc_id") == [(1,), (2,), (2,), (3,), (3,)]
 
 

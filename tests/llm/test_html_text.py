@@ -37,7 +37,7 @@ def test_the_article_is_found_in_many_layouts(page):
 
 
 def test_references_are_decoded_and_only_blocks_break_lines():
-    page = "<p> Fish &amp;\n\tch<b>ip</b>s, <a href=x>caf&eacute;</a> &#x263A; &lt;p&gt;<br>next</p>"
+    page = "<p> Fish &amp;\n\tch<b>ip</b>s, <a href=x>caf&eacute;</a> &#x263A; &lt;p&gt;<br>next"
     assert main_text(page) == "Fish & chips, café ☺ <p>\nnext"
 
 

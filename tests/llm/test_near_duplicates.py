@@ -45,7 +45,7 @@ def classes_by_brute_force(docs: dict[int, str]) -> list[tuple[int, int]]:
 
 
 def families() -> dict[int, str]:
-    """Families of edited copies, around the threshold, in which many are linked by one pair only."""
+    """Families of edited copies, around the threshold, many of which one pair alone links."""
     draw, texts = random.Random(1), []
     for family, size in enumerate([1, 2, 5, 30, 110]):
         members = [words(family, 80)]

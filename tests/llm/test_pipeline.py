@@ -44,7 +44,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     ]
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts))
     kept = [(0, clean), (6, first_holder), (7, own_part), (10, long)]
-    found = listed(result, "doc_id", "text", "n_chars", "round_trip", "row", "lang_score", "n_words")
+    extras = "row", "lang_score", "n_words"
+    found = listed(result, "doc_id", "text", "n_chars", "round_trip", *extras)
     assert found == [(key, text, len(text), True, *["extra"] * 3) for key, text in kept]
     assert result.where("n_tokens = size(token_ids) AND n_tokens > 0").count() == len(kept)
 
