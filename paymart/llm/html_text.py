@@ -2,16 +2,18 @@
 
 Parser events cut a page into lines, one per block. Each line's ratio of text to tags is smoothed
 with a Gaussian kernel, and two-means clustering finds the threshold above which a line is dense.
-The content is the region that holds most of the dense text, taken up to the edges of its element so
-that headings and short paragraphs stay. Text that the markup itself calls a menu, an advert or the
-like counts as markup.
+The content is the dense region under the headline, or else the one with most of the dense text. It
+is taken up to the edges of its element, so that headings and short paragraphs stay. Text that the
+markup itself calls a menu, an advert or the like counts as markup.
 """
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from typing import NamedTuple
+from itertools import count
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +48,9 @@ _UNFINISHED_MARKUP = re.compile("<[!/?a-zA-Z]")
 # A reference too long for `int`. It names no character anyway.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 
-# The share of the dense text that the main region holds, and of link text that makes a line a link.
-MAIN_SHARE = 0.6
+# The share of the dense text that makes a region the main one, without and with the headline.
+MAIN_SHARE, HEADLINED_SHARE = 0.6, 0.2
+# The share of link text that makes a line a link rather than prose.
 LINK_SHARE = 0.8
 
 
@@ -68,16 +71,17 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.5) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.5) -> str:
     """The article of one page."""
-    page = _LineReader()
-    page.feed(_ENDLESS_REFERENCE.sub("&#0", html))
-    page.close()
+    page = _LineReader().read(html)
+    if page.wrappers and not any(line.prose for line in page.lines):
+        # Some sites put the whole page into a form, or into an element named after its sidebar.
+        page = _LineReader(trusted=page.wrappers).read(html)
     prose = np.array([line.prose for line in page.lines])
     if not prose.any():
         return ""
     ratios = prose / np.array([max(line.tags, 1) for line in page.lines])
     density = _smooth(np.log1p(ratios), sigma)
     threshold = min(_two_means_threshold(density), density[prose > 0].max())
-    chosen = _content_lines(page.regions, prose, dense=density >= threshold)
+    chosen = _content_lines(page.regions, prose, density >= threshold, page.headline)
     return "\n".join(page.lines[number].text for number in np.flatnonzero(chosen & (prose > 0)))
 
 
@@ -99,6 +103,8 @@ class _Element:
     end: int = 0
     is_content: bool = True
     block: str = ""
+    number: int = 0
+    paragraphs: int = 0
 
 
 def _smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -115,7 +121,9 @@ def _two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(offsets**2 / (below * below[::-1]))]
 
 
-def _content_lines(regions: list[_Element], prose: np.ndarray, dense: np.ndarray) -> np.ndarray:
+def _content_lines(
+    regions: list[_Element], prose: np.ndarray, dense: np.ndarray, headline: int | None
+) -> np.ndarray:
     """Mark the lines of the main region, and of the dense regions that are styled like it.
 
     `regions` lists inner elements before outer ones, and the whole page last.
@@ -129,30 +137,54 @@ def _content_lines(regions: list[_Element], prose: np.ndarray, dense: np.ndarray
     def has_several_blocks(region: _Element) -> bool:
         return blocks_before[region.end] - blocks_before[region.start] > 1
 
-    around = [region for region in regions if dense_text(region) >= MAIN_SHARE * dense_before[-1]]
-    articles = [region for region in around if region.tag == "article"]
-    main = [*articles, *filter(has_several_blocks, around), around[-1]][0]
+    def has_headline(region: _Element) -> bool:
+        return headline is not None and region.start <= headline < region.end
+
+    def may_be_main(region: _Element) -> bool:
+        if has_headline(region) and region.tag == "article":
+            return True
+        share = HEADLINED_SHARE if has_headline(region) and region.paragraphs > 1 else MAIN_SHARE
+        return dense_text(region) >= share * dense_before[-1]
+
+    around = sorted(filter(may_be_main, regions), key=lambda region: region.tag != "article")
+    whole = (region for region in around if region.tag == "article" or has_several_blocks(region))
+    main = next(whole, around[0])
     chosen = np.zeros(len(prose), bool)
+    chosen[main.start : main.end] = True
     for region in regions:
-        alike = (region.tag, region.css_class) == (main.tag, main.css_class)
-        apart = region.end <= main.start or region.start >= main.end
-        if region is main or (alike and apart and dense_text(region)):
-            chosen[region.start : region.end] = True
+        if region.end <= main.start or region.start >= main.end:
+            alike = (region.tag, region.css_class) == (main.tag, main.css_class)
+            if alike and dense_text(region) and (main.css_class or not has_headline(main)):
+                chosen[region.start : region.end] = True
+        elif main.tag in ("body", "page") and not (dense_text(region) or has_headline(region)):
+            chosen[region.start : region.end] = False
     return chosen
 
 
 class _LineReader(HTMLParser):
-    """Collects a page's lines and container elements from parser events, without a tree."""
+    """Collects a page's lines and container elements from parser events, without a tree.
 
-    def __init__(self):
+    Elements are numbered as they open. `wrappers` are those around the first h1, and `trusted` ones
+    count as content whatever they are called. `headline` is the line of the first h1 in content.
+    """
+
+    def __init__(self, trusted: Collection[int] = ()):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.regions: list[_Element] = []
+        self.headline: int | None = None
+        self.wrappers: set[int] | None = None
+        self._trusted, self._numbers = trusted, count(1)
         self._open = [_Element("page")]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = self._tags = 0
 
+    def read(self, html: str) -> Self:
+        self.feed(_ENDLESS_REFERENCE.sub("&#0", html))
+        self.close()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             block = self._open[-1].block
@@ -163,10 +195,16 @@ class _LineReader(HTMLParser):
         if tag in VOID:
             return
         parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        is_content = tag == "main" or (parent.is_content and self._may_be_content(tag, attributes))
-        block = tag if tag in BLOCKS else parent.block
-        css_class, start = attributes.get("class", ""), len(self.lines)
-        self._open.append(_Element(tag, css_class, start, start, is_content, block))
+        element = _Element(tag, attributes.get("class", ""), len(self.lines))
+        element.block, element.number = tag if tag in BLOCKS else parent.block, next(self._numbers)
+        if tag != "main" and element.number not in self._trusted:
+            element.is_content = parent.is_content and self._may_be_content(tag, attributes)
+        if tag == "h1" and self.wrappers is None:
+            self.wrappers = {each.number for each in self._open if each.tag in ("div", "form")}
+        if tag == "h1" and self.headline is None and element.is_content:
+            self.headline = element.start
+        parent.paragraphs += tag == "p"
+        self._open.append(element)
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

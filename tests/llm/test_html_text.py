@@ -29,8 +29,13 @@ LINKS = "<ul>" + "<li><a href='/x'>Some section</a></li>" * 6 + "</ul>"
         f"<article>{BODY.replace('<h2>', '<div class=ad>Buy now</div><h2>')}</article>",
         f"<article><header>{BODY.replace('</h1>', '</h1></header>').replace('</p>', '')}",
         f"<title>x</title><script>'</p>{ASIDE}'</script><!--{ASIDE}-->{BODY}<p hidden>{ASIDE}",
+        f"<form><div id=content-sidebar-wrap>{BODY}<div class=widget>{ASIDE}</div></div></form>",
+        f"<div>{BODY}</div><div>{f'<div><b>A reader</b><p>{ASIDE}</div>' * 3}</div>",
+        f"<article>{BODY}</article><section><article><p>{ASIDE} {ASIDE}</article></section>",
+        f"<body><div>Welcome{LINKS}</div>{BODY}<div>{LINKS}All rights reserved</div></body>",
+        f"<div class=part>{BODY.replace('<h2>', f'</div>{LINKS}<div class=part><h2>')}</div>",
     ],
-    ids=range(9),
+    ids=range(14),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == ARTICLE
