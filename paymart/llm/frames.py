@@ -122,8 +122,8 @@ def count_values(
     return partial_counts.groupBy(partial_counts.columns[0]).agg(totals)
 
 
-def sum_vectors(parts: DataFrame) -> dict:
-    """Add up (key, vector of packed doubles) rows by key. All sums together must be small."""
+def sum_vectors(parts: DataFrame, most_keys: int = 4096) -> dict:
+    """Add up (key, vector of packed doubles) rows by key. More than `most_keys` are an error."""
 
     def add(batches: Iterator[Columns]) -> Iterator[Columns]:
         totals: dict = {}
@@ -135,7 +135,10 @@ def sum_vectors(parts: DataFrame) -> dict:
 
     name, kind = parts.dtypes[0]
     summed = map_batches(parts.repartition(name), add, f"key {kind}, vector binary")
-    return {key: np.frombuffer(vector) for key, vector in summed.collect()}
+    totals = summed.take(most_keys + 1)
+    if len(totals) > most_keys:
+        raise ValueError(f"{name} has more than {most_keys} distinct values")
+    return {key: np.frombuffer(vector) for key, vector in totals}
 
 
 def one_row_per_id(rows: DataFrame, id_column: str, preferring: Column) -> DataFrame:
