@@ -1,5 +1,6 @@
 """Following money forward in time from the accounts that received a reversed payment."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,8 @@ def trace_funds(events: DataFrame, patience: int = ITERATIONS_BEFORE_SHORTCUTS)
 
     A completed payment exposes its receiver if its sender was exposed strictly earlier. Only the
     accounts whose exposure has just moved earlier pass it on, until none moves. After `patience`
-    iterations, and whenever their number has doubled, the payments that can no longer matter are
-    dropped and shortcuts are built from the rest. That changes the result in nothing but its speed.
+    iterations, and again from time to time, the payments that can no longer matter are dropped and
+    shortcuts are built from the rest. That changes the result in nothing but its speed.
     """
     events = events.dropna(subset="transaction_dt")
     sources = (
@@ -35,12 +36,15 @@ def trace_funds(events: DataFrame, patience: int = ITERATIONS_BEFORE_SHORTCUTS)
         payments = scratch.save(payments.select("source", "target", "transaction_dt")).rows
         paths = payments = payments.select("*", "transaction_dt").toDF(*PATH)
         exposed = scratch.save(sources, moved=F.count_if("moved"))
+        next_build = patience
         for iteration in count():
             if not exposed.figures["moved"]:
                 return save(exposed.rows.drop("moved")).rows
-            if iteration == patience:
+            if iteration == next_build:
                 payments = scratch.save(_still_useful(payments, exposed.rows)).rows
-                paths, patience = _with_shortcuts(payments, scratch), 2 * patience
+                shortcuts = _shortcuts(payments, scratch)
+                paths = reduce(DataFrame.union, shortcuts, payments)
+                next_build += patience + 2 * len(shortcuts)
             exposed = scratch.save(_spread(exposed, paths), moved=F.count_if("moved"))
 
 
@@ -71,8 +75,8 @@ def _still_useful(payments: DataFrame, exposed: DataFrame) -> DataFrame:
     return payments.join(receivers, too_late, "left_anti")
 
 
-def _with_shortcuts(payments: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add paths of 2, 4, 8 and more payments, to cross a chain in logarithmically many iterations.
+def _shortcuts(payments: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """Paths of 2, 4, 8 and more payments, to cross a chain in logarithmically many iterations.
 
     One kind of path follows each account's last payment out, and the other its first payment in, so
     a chain is found whether side payments leave it or enter it. There is at most one path of each
@@ -81,11 +85,11 @@ def _with_shortcuts(payments: DataFrame, scratch: Scratch) -> DataFrame:
     path = F.struct("sent_at", "received_at", "source", "target")
     last_out = payments.groupBy("source").agg(F.max(path).alias("path"), F.lit("out").alias("kind"))
     first_in = payments.groupBy("target").agg(F.min(path).alias("path"), F.lit("in").alias("kind"))
-    paths, leaps = payments, scratch.save(last_out.union(first_in).select("kind", "path.*"))
+    paths, leaps = [], scratch.save(last_out.union(first_in).select("kind", "path.*"))
     while leaps.count:
         first = leaps.rows.withColumnsRenamed({"target": "via", "received_at": "arrived_at"})
         second = leaps.rows.withColumnsRenamed({"source": "via", "sent_at": "left_at"})
         joined = first.join(second, ["kind", "via"]).where(F.col("arrived_at") < F.col("left_at"))
         leaps = scratch.save(joined.select("kind", *PATH))
-        paths = paths.union(leaps.rows.select(PATH))
+        paths.append(leaps.rows.select(PATH))
     return paths

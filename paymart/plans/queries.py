@@ -305,7 +305,7 @@ def denormalize_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The flat fact table for dashboards, with readable values from all five dimensions."""
     snapshot, warehouse = _open(spark, folder)
     exports.denormalize_facts(warehouse, snapshot)
-    return warehouse.read(exports.FLAT_FACTS)
+    return warehouse.table(exports.FLAT_FACTS).read()
 
 
 def portable_hash_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,9 @@ def broken_foreign_keys(tables: Tables) -> DataFrame:
 
 def unused_members(tables: Tables) -> DataFrame:
     """The dimension members that no stored row points to."""
-    return _members(tables).join(_references(tables).select(MEMBER).distinct(), MEMBER, "left_anti")
+    used = _references(tables).select(MEMBER).distinct().withColumn("is_used", F.lit(True))
+    # Spark would repeat an anti-join, and so the scans, for each dimension.
+    return _members(tables).join(used, MEMBER, "left").where("is_used IS NULL").drop("is_used")
 
 
 def _references(tables: Tables) -> DataFrame:
