@@ -17,6 +17,8 @@ from paymart.llm.merge_tree import MergeRanks, merge_pieces
 
 # The pattern that cuts a text into the pieces within which GPT-2 style vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The larger a chunk, the fewer of its pieces are distinct.
+_ENCODED_AT_ONCE = 2 * BATCH_BYTES
 
 
 @dataclass(frozen=True)
@@ -43,19 +45,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     no tokens. Of equally ranked pairs the leftmost merges first. An existing `token_ids` column is
     replaced. Each distinct piece of a chunk is merged once.
     """
-    tokens, ranks = pa.array(vocabulary.tokens, pa.binary()), MergeRanks(vocabulary.tokens)
-    pattern = vocabulary.pattern
-
-    def encode_chunk(texts: pa.Array) -> Columns:
-        split = regex.compile(pattern).findall
-        matches = [pa.array(split(text), pa.binary()) for text in texts.to_pylist()]
-        pieces = pa.concat_arrays(matches).dictionary_encode()
-        whole = pc.index_in(pieces.dictionary, tokens).fill_null(-1).to_numpy()
-        merged = pack_lists(*merge_pieces(*unpack_bytes(pieces.dictionary), whole, ranks))
-        ids, piece_bounds = unpack_lists(merged.take(pieces.indices))
-        return [pack_lists(ids, piece_bounds[bounds_of(np.array([*map(len, matches)]))])]
-
-    return with_fields(docs, encode_chunk, [text_of()], "token_ids array<int>", 2 * BATCH_BYTES)
+    encoder = _Encoder(vocabulary)
+    return with_fields(docs, encoder, [text_of()], "token_ids array<int>", _ENCODED_AT_ONCE)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -63,15 +54,49 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty list gives no bytes. A null or unknown id gives the bytes of U+FFFD.
     """
-    unknown = len(vocabulary.tokens)
-    replacement = "\N{REPLACEMENT CHARACTER}".encode()
-    tokens = pa.array([*vocabulary.tokens, replacement], pa.large_binary())
+    return with_fields(encoded, _Decoder(vocabulary), [F.col("token_ids")], "decoded binary")
 
-    def decode_chunk(lists: pa.Array) -> Columns:
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """The same as `encode` followed by `decode`, with one Python worker per task instead of two.
+
+    If `packed`, `token_ids` holds little-endian unsigned 32-bit integers, as training files do.
+    """
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+
+    def both(texts: pa.Array) -> Columns:
+        (lists,) = encoder(texts)
         ids, bounds = unpack_lists(lists)
+        as_bytes = ids.to_numpy().astype("<u4").view(np.uint8)
+        return pack_bytes(as_bytes, 4 * bounds) if packed else lists, *decoder(lists)
+
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+    return with_fields(docs, both, [text_of()], fields, _ENCODED_AT_ONCE)
+
+
+class _Encoder:
+    def __init__(self, vocabulary: Vocabulary):
+        self._tokens = pa.array(vocabulary.tokens, pa.binary())
+        self._ranks, self._pattern = MergeRanks(vocabulary.tokens), vocabulary.pattern
+
+    def __call__(self, texts: pa.Array) -> Columns:
+        split = regex.compile(self._pattern).findall
+        matches = [pa.array(split(text), pa.binary()) for text in texts.to_pylist()]
+        pieces = pa.concat_arrays(matches).dictionary_encode()
+        whole = pc.index_in(pieces.dictionary, self._tokens).fill_null(-1).to_numpy()
+        merged = pack_lists(*merge_pieces(*unpack_bytes(pieces.dictionary), whole, self._ranks))
+        ids, piece_bounds = unpack_lists(merged.take(pieces.indices))
+        return [pack_lists(ids, piece_bounds[bounds_of(np.array([*map(len, matches)]))])]
+
+
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary):
+        replacement = "\N{REPLACEMENT CHARACTER}".encode()
+        self._tokens = pa.array([*vocabulary.tokens, replacement], pa.large_binary())
+
+    def __call__(self, lists: pa.Array) -> Columns:
+        (ids, bounds), unknown = unpack_lists(lists), len(self._tokens) - 1
         ids = ids.fill_null(unknown).to_numpy()
         known = (ids >= 0) & (ids < unknown)
-        data, token_bounds = unpack_bytes(tokens.take(np.where(known, ids, unknown)))
+        data, token_bounds = unpack_bytes(self._tokens.take(np.where(known, ids, unknown)))
         return [pack_bytes(data, token_bounds[bounds])]
-
-    return with_fields(encoded, decode_chunk, [F.col("token_ids")], "decoded binary")

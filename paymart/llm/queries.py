@@ -1,18 +1,13 @@
 """Each corpus operator applied to a whole table of a folder, with a compact result per row."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.llm import bpe, warc
-from paymart.llm.arrays import unpack_lists
 from paymart.llm.context_mixing import fit_byte_model, score_bytes
 from paymart.llm.corpus import in_fold, multilingual_vocabulary, read_table
 from paymart.llm.decontamination import flag_contaminated
-from paymart.llm.frames import Columns, text_of, with_fields
+from paymart.llm.frames import text_of
 from paymart.llm.html_text import extract_main_text
 from paymart.llm.language import fit_profiles, identify_language
 from paymart.llm.near_duplicates import near_duplicate_classes
@@ -84,12 +79,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of BPE tokens and digests of their ids and of the decoded bytes."""
-    vocabulary = multilingual_vocabulary()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    decoded = bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256))
-    counted = decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-    digested = with_fields(counted, _digest_ids, [F.col("token_ids")], "ids_sha256 string")
-    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    docs = read_table(spark, folder, "documents")
+    return bpe.encode_and_decode(docs, multilingual_vocabulary(), packed=True).select(
+        "doc_id",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +105,3 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archive(read_table(spark, folder, "pages"), archive)
     records = warc.read_archive(spark, archive)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-
-
-def _digest_ids(lists: pa.Array) -> Columns:
-    ids, bounds = unpack_lists(lists)
-    ids = ids.to_numpy().astype("<u4")
-    return [[hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)]]

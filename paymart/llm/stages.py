@@ -72,8 +72,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add to every row `token_ids`, `n_tokens` and `round_trip`: whether they decode to the text."""
-    vocabulary = multilingual_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, multilingual_vocabulary())
     round_trip = F.col("decoded") == text_of().cast("binary")
     figures = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}
     return decoded.withColumns(figures).drop("decoded")
