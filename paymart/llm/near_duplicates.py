@@ -9,6 +9,8 @@ threshold. A class is a connected component of links. No bucket is capped and no
    of near copies is connected after this, at linear cost.
 4. A text that still shares a bucket with a larger class is a stray. Any link that is still missing
    has a stray at one end, so each block of strays meets all blocks of texts from such buckets.
+   Texts that share too little with all other classes together, such as one common passage, are
+   spared that.
 """
 
 from collections.abc import Iterator
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.limits import MEBIBYTE, SHUFFLE_PARTITIONS
-from paymart.llm.arrays import GOLDEN, changes, pack_rows, unpack_rows
+from paymart.llm.arrays import GOLDEN, changes, owners, pack_rows, sums, unpack_rows
 from paymart.llm.components import components
 from paymart.llm.frames import (
     Columns,
@@ -77,15 +79,8 @@ def near_duplicate_classes(
         firsts = scratch.save(signed.groupBy("digest").agg(F.min("doc_id").alias("first"))).rows
         distinct = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id")
         buckets = _shared_buckets(distinct, settings, scratch)
-        members = _members(docs, signed, components(buckets.drop("bucket"), scratch), scratch)
-
-        classes = components(_link(_first_tiles(members, settings, scratch), settings), scratch)
-        unsettled = scratch.save(_unsettled(buckets, classes, scratch))
-        if unsettled.count:
-            roles = broadcast_if_few(unsettled.rows, unsettled.count)
-            tiles = _stray_tiles(members.join(roles, "doc_id"), settings, scratch)
-            classes = components(classes.union(_link(tiles, settings)), scratch)
-
+        groups = components(buckets.drop("bucket"), scratch)
+        classes = _classes(_members(docs, signed, groups, scratch), buckets, settings, scratch)
         return save(
             sketches.join(firsts, "digest", "left")
             .withColumn("first", F.coalesce("first", "doc_id"))
@@ -135,7 +130,9 @@ def _shared_buckets(
     return scratch.save(entries.join(broadcast_if_few(shared.rows, shared.count), "bucket")).rows
 
 
-def _members(docs: DataFrame, sketches: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+def _members(
+    docs: DataFrame, sketches: DataFrame, groups: DataFrame, scratch: Scratch
+) -> DataFrame:
     """The `group`, signature and text of each document that shares a bucket."""
     groups = broadcast_if_few(groups.toDF("doc_id", "group"), groups.count())
     texts = docs.select("doc_id", text_of().alias("text")).join(groups, "doc_id")
@@ -149,6 +146,24 @@ def _members(docs: DataFrame, sketches: DataFrame, groups: DataFrame, scratch: S
     ).rows
 
 
+def _classes(
+    members: DataFrame, buckets: DataFrame, settings: NearDuplicateSettings, scratch: Scratch
+) -> DataFrame:
+    """Each member that has a link, with the `root` of its class."""
+    counts = members.groupBy("group").agg(_block_count(F.col("size"), settings).alias("blocks"))
+    counts = scratch.save(counts.where(F.col("blocks") > 1))
+    crowded = broadcast_if_few(counts.rows, counts.count)
+    tiles = _first_tiles(members.join(crowded, "group", "left").fillna({"blocks": 1}))
+    classes = components(_link(tiles, settings), scratch)
+    if not counts.count:
+        return classes
+    roles = scratch.save(_unsettled(buckets, classes, scratch))
+    unsettled = members.join(crowded, "group")
+    unsettled = unsettled.join(broadcast_if_few(roles.rows, roles.count), "doc_id")
+    tiles = _stray_tiles(_able_to_link(unsettled, settings, scratch), settings, scratch)
+    return components(classes.union(_link(tiles, settings)), scratch)
+
+
 def _block_count(size: Column, settings: NearDuplicateSettings) -> Column:
     return F.ceil(F.coalesce(F.sum(size), F.lit(0)) / settings.block_bytes)
 
@@ -157,14 +172,12 @@ def _block_among(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.greatest(count, F.lit(1)))
 
 
-def _first_tiles(members: DataFrame, settings: NearDuplicateSettings, scratch: Scratch) -> DataFrame:
+def _first_tiles(members: DataFrame) -> DataFrame:
     """A tile for each block, in which its texts are `probing` and the first block's take part."""
-    counts = members.groupBy("group").agg(_block_count(F.col("size"), settings).alias("blocks"))
-    counts, block = scratch.save(counts), _block_among("blocks")
+    block = _block_among("blocks")
     tiles = F.sequence(block, F.when(block == 0, F.col("blocks") - 1).otherwise(block))
     return (
-        members.join(broadcast_if_few(counts.rows, counts.count), "group")
-        .withColumn("tile", F.explode(tiles))
+        members.withColumn("tile", F.explode(tiles))
         .withColumns({"probing": F.col("tile") == block, "root": F.col("doc_id")})
         .withColumn("probed", F.lit(True))
     )
@@ -188,7 +201,36 @@ def _unsettled(buckets: DataFrame, classes: DataFrame, scratch: Scratch) -> Data
     )
 
 
-def _stray_tiles(members: DataFrame, settings: NearDuplicateSettings, scratch: Scratch) -> DataFrame:
+def _able_to_link(
+    members: DataFrame, settings: NearDuplicateSettings, scratch: Scratch
+) -> DataFrame:
+    """The members with at least the threshold of their weight in shingles of other classes.
+
+    No similarity can exceed the share of a text's weight that the other text has too.
+    """
+
+    def weigh(texts: pa.Array, doc_ids: pa.Array, roots: pa.Array) -> Columns:
+        hashes, weights, bounds = shingles_of(texts, settings.shingle_words)
+        text = owners(bounds)
+        shares = weights / sums(weights, bounds)[text]
+        return hashes.view(np.int64), doc_ids.take(text), roots.take(text), shares
+
+    fields = "shingle long, doc_id long, root long, share double"
+    shingles = map_chunks(members.select("text", "doc_id", "root"), weigh, fields)
+    holders = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("several"))
+    shared = scratch.save(holders.where("several").select("shingle"))
+    able = scratch.save(
+        shingles.join(broadcast_if_few(shared.rows, shared.count), "shingle")
+        .groupBy("doc_id")
+        .agg(F.sum("share").alias("shared_weight"))
+        .where(F.col("shared_weight") >= settings.threshold - 1e-9)
+    )
+    return members.join(broadcast_if_few(able.rows, able.count), "doc_id")
+
+
+def _stray_tiles(
+    members: DataFrame, settings: NearDuplicateSettings, scratch: Scratch
+) -> DataFrame:
     """A tile for each block of strays, which is `probing`, and each block from there on."""
     stray, size, block = F.col("stray"), F.col("size"), F.col("block")
     counts = scratch.save(
