@@ -14,13 +14,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.arrays import GOLDEN, pack_rows, unpack_rows
-from paymart.llm.frames import Columns, chunks, map_batches, text_of, with_fields
+from paymart.llm.arrays import GOLDEN, pack_lists
+from paymart.llm.frames import Columns, chunks, map_batches, text_of
 from paymart.llm.words import NOT_PUNCTUATION, hash_words, split_words
 from paymart.operators.joins import broadcast_if_few
 from paymart.storage.scratch import Scratch, save
@@ -130,14 +129,17 @@ def _seeds_of(
                 at, text = at[whole], text[whole]
                 places = at[:, None] + np.arange(len(mask) - seeds.window, seeds.window)
                 begins, ends = words.bounds[text, None], words.bounds[text + 1, None]
-                around = tokens.take(places, mode="clip") * ((places >= begins) & (places < ends))
+                outside = ((places < begins) | (places >= ends)).ravel()
+                near = tokens.take(places.ravel(), mode="clip").view(np.int64)
+                bounds = np.arange(len(at) + 1) * places.shape[1]
+                around = pack_lists(pa.array(near, mask=outside), bounds)
                 start, masks = (places - begins)[:, 0], np.full(len(at), number)
-                yield ids.take(text), hashes[at].view(np.int64), masks, start, pack_rows(around)
+                yield ids.take(text), hashes[at].view(np.int64), masks, start, around
 
     return map_batches(
         rows.select(text_of(), id_column),
         lambda batches: (found for chunk in chunks(batches) for found in seeds_of_chunk(*chunk)),
-        f"{id_column} long, seed long, mask int, start long, around binary",
+        f"{id_column} long, seed long, mask int, start long, around array<long>",
     )
 
 
@@ -162,23 +164,20 @@ def _passing(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 
 
 def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Keep the hits that lie in an overlap, with the extent of their best window."""
-
-    def compare(around: pa.Array, around_test: pa.Array, start: pa.Array) -> Columns:
-        most, first, end = np.zeros((3, len(around)), np.int64)
-        widths = pc.binary_length(around).to_numpy()
-        for width in np.unique(widths):
-            rows = np.flatnonzero(widths == width)
-            own, test = (unpack_rows(side.take(rows), np.uint64) for side in (around, around_test))
-            windows = sliding_window_view((own == test) & (own != 0), seeds.window, axis=1)
-            shift = windows.sum(axis=2).argmax(axis=1)
-            equal = windows[np.arange(len(rows)), shift]
-            most[rows] = equal.sum(axis=1)
-            first[rows] = shift + equal.argmax(axis=1)
-            end[rows] = shift + seeds.window - equal[:, ::-1].argmax(axis=1)
-        return most, start.to_numpy() + first, start.to_numpy() + end
-
-    inputs = [F.col("around"), F.col("around_test"), F.col("start")]
-    fields = "equal_tokens int, first_token long, end_token long"
-    compared = with_fields(hits, compare, inputs, fields)
-    return compared.where(F.col("equal_tokens") >= seeds.window - seeds.substitutions)
+    """The windows around the hits that are overlaps, with the extent of their equal tokens."""
+
+    def window_at(shift: Column) -> Column:
+        marks = F.substring("marks", shift + 1, F.lit(seeds.window))
+        return F.struct(
+            F.length(F.replace(marks, F.lit(" "))).alias("equal_tokens"),
+            (F.col("start") + shift + F.instr(marks, "=") - 1).alias("first_token"),
+            (F.col("start") + shift + F.length(F.rtrim(marks))).alias("end_token"),
+        )
+
+    equal = F.zip_with("around", "around_test", lambda own, test: F.when(own == test, "="))
+    shifts = F.sequence(F.lit(0), F.length("marks") - seeds.window)
+    return (
+        hits.withColumn("marks", F.array_join(equal, "", null_replacement=" "))
+        .select("doc_id", "item_id", F.inline(F.transform(shifts, window_at)))
+        .where(F.col("equal_tokens") >= seeds.window - seeds.substitutions)
+    )
