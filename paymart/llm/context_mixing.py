@@ -9,17 +9,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm.arrays import GOLDEN, numbered, sums
+from paymart.llm.arrays import GOLDEN, changes, numbered, sums
 from paymart.llm.bit_mixer import Mixer, count_bits, grams_of
-from paymart.llm.frames import Columns, count_values, map_batches, sum_vectors, text_of, with_fields
+from paymart.llm.frames import Columns, chunks, map_batches, sum_vectors, text_of, with_fields
 from paymart.storage.scratch import Saved, Scratch
 
 _GRAMS_PER_STEP = 1024
 _GRAMS_PER_LEARNER = 2**19
 _GRAMS_AT_ONCE = 2**13
+_TALLIED_BYTES, _TALLIED_GRAMS = 2**22, 2**20
 _TABLE_SLICES = 64
 _MEMO_BITS = 22
 
@@ -40,8 +41,8 @@ def fit_byte_model(docs: DataFrame, slot_bits: int = 22) -> ByteModel:
     model spends 8 bits on every byte. Other columns are ignored.
     """
     with Scratch(docs.sparkSession) as scratch:
-        counted = count_values(docs, lambda texts: pa.array(grams_of(texts)[0]), "gram long")
-        grams = scratch.save(counted)
+        tallies = map_batches(docs.select(text_of()), _tally_grams, "gram long, occurrences long")
+        grams = scratch.save(tallies.groupBy("gram").agg(F.sum("occurrences").alias("total")))
         if not grams.count:
             counts = np.zeros((2**slot_bits, 2), np.float32)
             return ByteModel(counts, Mixer(counts).parameters)
@@ -56,15 +57,53 @@ def score_bytes(docs: DataFrame, model: ByteModel) -> DataFrame:
     the texts that it scores, so a score depends on no other row. Repeated rows and null ids stay.
     Columns with the two new names are replaced.
     """
-    counts, parameters = docs.sparkSession.sparkContext.broadcast(model.counts), model.parameters
-    memo = _CostMemo()
+    scorer = ByteScorer(docs.sparkSession, model)
+    return with_fields(docs, scorer, [text_of()], scorer.fields)
 
-    def score(texts: pa.Array) -> Columns:
+
+class ByteScorer:
+    """Scores chunks of texts, keeping the costs of the latest grams in a table of fixed size."""
+
+    fields = "bits double, bits_per_byte double"
+
+    def __init__(self, spark: SparkSession, model: ByteModel):
+        self._counts = spark.sparkContext.broadcast(model.counts)
+        self._parameters, self._memo = model.parameters, None
+
+    def __call__(self, texts: pa.Array) -> Columns:
         grams, bounds = grams_of(texts)
-        bits = sums(memo.costs(grams, Mixer(counts.value, parameters)), bounds)
+        bits = sums(self._costs(grams), bounds)
         return bits, bits / np.diff(bounds)
 
-    return with_fields(docs, score, [text_of()], "bits double, bits_per_byte double")
+    def _costs(self, grams: np.ndarray) -> np.ndarray:
+        if self._memo is None:
+            self._memo = np.full(2**_MEMO_BITS, -1, [("gram", np.int64), ("cost", np.float64)])
+        places = (grams.view(np.uint64) * GOLDEN >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
+        entries = self._memo.take(places)
+        missed = np.flatnonzero(entries["gram"] != grams)
+        if len(missed):
+            mixer = Mixer(self._counts.value, self._parameters)
+            distinct, numbers = numbered(grams[missed])
+            parts = np.array_split(distinct, len(distinct) // _GRAMS_AT_ONCE + 1)
+            entries["gram"][missed] = grams[missed]
+            entries["cost"][missed] = np.concatenate([*map(mixer.costs, parts)])[numbers]
+            self._memo[places[missed]] = entries[missed]
+        return entries["cost"]
+
+
+def _tally_grams(batches: Iterator[Columns]) -> Iterator[Columns]:
+    """Count the grams of a partition, passing the counts on whenever there are too many."""
+    grams = counts = nothing = np.zeros(0, np.int64)
+    for (texts,) in chunks(batches, _TALLIED_BYTES):
+        new, new_counts = np.unique(grams_of(texts)[0], return_counts=True)
+        grams, counts = np.append(grams, new), np.append(counts, new_counts)
+        order = np.argsort(grams, kind="stable")
+        firsts = np.flatnonzero(changes(grams[order]))
+        grams, counts = grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+        if len(grams) > _TALLIED_GRAMS:
+            yield from zip(np.array_split(grams, 16), np.array_split(counts, 16))
+            grams = counts = nothing
+    yield from zip(np.array_split(grams, 16), np.array_split(counts, 16))
 
 
 def _dealt(grams: Saved) -> DataFrame:
@@ -77,11 +116,10 @@ def _count_table(grams: Saved, slot_count: int) -> np.ndarray:
         for values, occurrences in batches:
             count_bits(table, values.to_numpy(), occurrences.to_numpy())
         for number, part in enumerate(np.array_split(table, _TABLE_SLICES)):
-            yield [number], [part.tobytes()]
+            yield [number], [part.astype(np.float32).tobytes()]
 
-    slices = sum_vectors(map_batches(_dealt(grams), count, "slice int, vector binary"))
-    in_order = [slices[number] for number in range(_TABLE_SLICES)]
-    return np.concatenate(in_order, dtype=np.float32).reshape(-1, 2)
+    slices = sum_vectors(map_batches(_dealt(grams), count, "slice int, vector binary"), np.float32)
+    return np.concatenate([slices[number] for number in range(_TABLE_SLICES)]).reshape(-1, 2)
 
 
 def _train_mixer(grams: Saved, counts: np.ndarray) -> np.ndarray:
@@ -99,24 +137,3 @@ def _train_mixer(grams: Saved, counts: np.ndarray) -> np.ndarray:
     totals = sum_vectors(map_batches(shuffled, learn, "name string, vector binary"))
     shared.destroy()
     return totals["parameters"] / totals["learners"]
-
-
-class _CostMemo:
-    """The costs of the grams that a task has met lately, in a table of fixed size."""
-
-    def __init__(self):
-        self._entries: np.ndarray | None = None
-
-    def costs(self, grams: np.ndarray, mixer: Mixer) -> np.ndarray:
-        if self._entries is None:
-            self._entries = np.full(2**_MEMO_BITS, -1, [("gram", np.int64), ("cost", np.float64)])
-        places = (grams.view(np.uint64) * GOLDEN >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
-        entries = self._entries.take(places)
-        missed = np.flatnonzero(entries["gram"] != grams)
-        if len(missed):
-            distinct, numbers = numbered(grams[missed])
-            parts = np.array_split(distinct, len(distinct) // _GRAMS_AT_ONCE + 1)
-            entries["gram"][missed] = grams[missed]
-            entries["cost"][missed] = np.concatenate([*map(mixer.costs, parts)])[numbers]
-            self._entries[places[missed]] = entries[missed]
-        return entries["cost"]

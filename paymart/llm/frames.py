@@ -21,8 +21,6 @@ CHUNK_SIZE = 2**20
 ROW_OVERHEAD = 256
 BATCH_BYTES = 4 * 2**20
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
-# A task passes its counts on once it holds this many distinct values.
-_TALLY_ROWS = 2**20
 
 
 def text_of(column: str = "text") -> Column:
@@ -63,6 +61,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch.columns for batch in batches if batch.num_rows):
             yield _record_batch(columns, schema)
+        pa.default_memory_pool().release_unused()
 
     names = [f"input_{number}" for number in range(len(rows.columns))]
     return rows.toDF(*names).mapInArrow(run, fields)
@@ -91,54 +90,31 @@ def with_fields(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in chunks((batch.flatten() for batch in batches), size):
             yield _record_batch(compute(*chunk), schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(value.alias(f"input_{number}") for number, value in enumerate(inputs)))
     # A generator keeps the optimizer from copying the function into a filter on its results.
     return rows.select(*_other_columns(rows, schema.names), F.inline(F.array(computed(arguments))))
 
 
-def count_values(
-    docs: DataFrame, values_of: Callable[[pa.Array], pa.Array], field: str
-) -> DataFrame:
-    """Each distinct value that `values_of` finds in the texts, with its `occurrences`."""
-
-    def merged(tallies: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tallies).group_by("values", use_threads=False)
-        return groups.aggregate([("counts", "sum")]).rename_columns({"counts_sum": "counts"})
-
-    def count(batches: Iterator[Columns]) -> Iterator[Columns]:
-        tallies: list[pa.Table] = []
-        for (texts,) in chunks(batches, BATCH_BYTES):
-            tallies.append(pa.Table.from_struct_array(values_of(texts).value_counts()))
-            if sum(map(len, tallies[1:])) > _TALLY_ROWS:
-                tallies = [merged(tallies)]
-            if len(tallies[0]) > _TALLY_ROWS:
-                yield from (batch.columns for batch in tallies.pop(0).to_batches(2**16))
-        if tallies:
-            yield from (batch.columns for batch in merged(tallies).to_batches(2**16))
-
-    partial_counts = map_batches(docs.select(text_of()), count, f"{field}, occurrences long")
-    totals = F.sum("occurrences").alias("occurrences")
-    return partial_counts.groupBy(partial_counts.columns[0]).agg(totals)
-
-
-def sum_vectors(parts: DataFrame, most_keys: int = 4096) -> dict:
-    """Add up (key, vector of packed doubles) rows by key. More than `most_keys` are an error."""
+def sum_vectors(parts: DataFrame, dtype: type = np.float64, most_keys: int = 4096) -> dict:
+    """Add up (key, packed vector) rows by key, as doubles. More than `most_keys` are an error."""
 
     def add(batches: Iterator[Columns]) -> Iterator[Columns]:
         totals: dict = {}
         for keys, vectors in batches:
             for key, vector in zip(keys.to_pylist(), vectors):
-                totals[key] = totals.get(key, 0) + np.frombuffer(vector.as_buffer())
+                total = totals.get(key, np.float64(0))
+                totals[key] = total + np.frombuffer(vector.as_buffer(), dtype)
         for key, total in totals.items():
-            yield [key], [total.tobytes()]
+            yield [key], [total.astype(dtype).tobytes()]
 
     name, kind = parts.dtypes[0]
     summed = map_batches(parts.repartition(name), add, f"key {kind}, vector binary")
     totals = summed.take(most_keys + 1)
     if len(totals) > most_keys:
         raise ValueError(f"{name} has more than {most_keys} distinct values")
-    return {key: np.frombuffer(vector) for key, vector in totals}
+    return {key: np.frombuffer(vector, dtype) for key, vector in totals}
 
 
 def one_row_per_id(rows: DataFrame, id_column: str, preferring: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 The tokens of a text are its words, with A to Z in lower case, and one end.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
 
@@ -12,11 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.arrays import bounds_of, pack_lists, sums, unpack_lists
-from paymart.llm.frames import BATCH_BYTES, Columns, count_values, text_of, unused_name, with_fields
+from paymart.llm.arrays import bounds_of, pack_bytes, pack_lists, ranges, sums
+from paymart.llm.context_mixing import ByteScorer
+from paymart.llm.frames import Columns, chunks, map_batches, text_of, unused_name, with_fields
+from paymart.llm.words import hash_words, split_words
 from paymart.storage.scratch import Scratch, save
 
 _LONGEST_COMMON_WORD = 32
+_TALLIED_BYTES = 2**25
 
 
 @dataclass(frozen=True)
@@ -31,39 +35,46 @@ class UnigramModel:
 
 def fit_unigrams(docs: DataFrame) -> UnigramModel:
     """Count the tokens of every `text`. A null text is empty; a repeated row counts each time."""
-    counted = count_values(docs, lambda texts: _words_of(texts)[0], "word string")
+    tallies = map_batches(docs.select(text_of()), _tally_words, "word string, occurrences long")
+    total = F.sum("occurrences").alias("occurrences")
+    counted = tallies.where(F.col("word") != "").groupBy("word").agg(total)
     words, ends = save(counted, total=F.sum("occurrences")), docs.count()
     tokens = (words.figures["total"] or 0) + ends
     return UnigramModel(words.rows, ends, tokens, words.count + bool(ends))
 
 
-def score_unigrams(docs: DataFrame, model: UnigramModel, common_words: int = 2**18) -> DataFrame:
+def score_unigrams(
+    docs: DataFrame,
+    model: UnigramModel,
+    common_words: int = 2**18,
+    beside: ByteScorer | None = None,
+) -> DataFrame:
     """Replace `text` by `n_tokens`, `n_known` and `base_score`, its log10 probability.
 
     A null text is empty. Repeated rows, null ids and other columns stay, unless they have one of
     the new names. At most `common_words` short, frequent words are broadcast, which also keeps the
-    hot keys out of the join that looks up all others.
+    hot keys out of the join that looks up all others. A scorer given as `beside` adds its fields in
+    the same pass, without a second Python worker per task.
     """
-    common = (
-        model.words.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-        .orderBy(F.desc("occurrences"), "word")
-        .limit(common_words)
-        .toArrow()
-    )
-    log_counts = np.append(np.log10(common["occurrences"].to_numpy() + 1.0), 0)
-    shared = docs.sparkSession.sparkContext.broadcast((common["word"].combine_chunks(), log_counts))
+    shared = docs.sparkSession.sparkContext.broadcast(_common_table(model.words, common_words))
 
     def look_up(texts: pa.Array) -> Columns:
-        (words, bounds), (known, logs) = _words_of(texts), shared.value
-        places = pc.index_in(words, known).fill_null(-1).to_numpy()
-        rare = pack_lists(words.filter(places < 0), bounds_of(sums(places < 0, bounds)))
-        figures = [np.diff(bounds), sums(logs[places], bounds), rare]
-        return [pa.StructArray.from_arrays(figures, ["words", "log_counts", "rare"])]
+        words = split_words(pc.ascii_lower(texts))
+        hashes, table = hash_words(words), shared.value
+        entries = table.take(_slots(hashes, table))
+        is_rare = entries["hash"] != hashes
+        starts, sizes = words.starts[is_rare], (words.ends - words.starts)[is_rare]
+        spelled = pack_bytes(words.data[ranges(starts, sizes)], bounds_of(sizes))
+        rare = pack_lists(spelled, bounds_of(sums(is_rare, words.bounds)))
+        figures = [np.diff(words.bounds), sums(entries["log_count"] * ~is_rare, words.bounds), rare]
+        own = pa.StructArray.from_arrays(figures, ["words", "log_counts", "rare"])
+        return [own, *beside(texts)] if beside else [own]
 
     found = unused_name(docs)
     row, rest = f"{found}row", f"{found}rest"
     fields = f"{found} struct<words: long, log_counts: double, rare: array<string>>"
-    looked_up = with_fields(docs, look_up, [text_of()], fields, 2 * BATCH_BYTES).drop("text")
+    fields += f", {beside.fields}" if beside else ""
+    looked_up = with_fields(docs, look_up, [text_of()], fields).drop("text")
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.save(looked_up.withColumn(row, F.monotonically_increasing_id())).rows
         log_count = F.log10(F.col("occurrences") + 1)
@@ -86,7 +97,35 @@ def score_unigrams(docs: DataFrame, model: UnigramModel, common_words: int = 2**
         return save(scored.drop(found, row, rest)).rows
 
 
-def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    pieces, bounds = unpack_lists(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
-    is_word = pc.binary_length(pieces).to_numpy() > 0
-    return pieces if is_word.all() else pieces.filter(is_word), bounds_of(sums(is_word, bounds))
+def _tally_words(batches: Iterator[Columns]) -> Iterator[Columns]:
+    """Count the words of a partition, a bounded number of bytes at a time."""
+    waiting: list[pa.Array] = []
+    for (texts,) in chunks(batches):
+        waiting.append(pc.ascii_split_whitespace(pc.ascii_lower(texts)).flatten())
+        if sum(words.nbytes for words in waiting) >= _TALLIED_BYTES:
+            yield pa.chunked_array(waiting).value_counts().flatten()
+            waiting = []
+    yield pa.chunked_array(waiting, pa.string()).value_counts().flatten()
+
+
+def _common_table(words: DataFrame, most: int) -> np.ndarray:
+    """A hash table of the most frequent short words. Of two with one slot, the rarer is left out.
+
+    The words are chosen by a histogram of their counts, since a sort would end in one task.
+    """
+    short = words.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    band = F.floor(4 * F.log2("occurrences"))
+    bands = sorted(short.groupBy(band).count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([count for _, count in bands]), most, "right")
+    common = short.where(band.isin([number for number, _ in bands[:fitting]])).toArrow()
+    common = common.sort_by([("occurrences", "descending"), ("word", "ascending")])
+    table = np.zeros(4 * most, [("hash", np.uint64), ("log_count", np.float64)])
+    hashes = hash_words(split_words(common["word"].combine_chunks()))
+    slots, winners = np.unique(_slots(hashes, table), return_index=True)
+    table["hash"][slots] = hashes[winners]
+    table["log_count"][slots] = np.log10(common["occurrences"].to_numpy()[winners] + 1.0)
+    return table
+
+
+def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(len(table))).view(np.int64)
