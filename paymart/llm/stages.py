@@ -71,13 +71,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add to every row `token_ids`, `n_tokens` and `round_trip`: whether they decode to the text."""
-    decoded = bpe.encode_and_decode(docs, multilingual_vocabulary())
-    round_trip = F.col("decoded") == text_of().cast("binary")
-    figures = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}
-    return decoded.withColumns(figures).drop("decoded")
+    """Add `token_ids`, `n_tokens` and `round_trip`: whether the ids decode to the text.
+
+    Every row stays, and a null text has no tokens. Columns with the new names are replaced.
+    """
+    decoded = bpe.encode_and_decode(_boxed(docs), multilingual_vocabulary())
+    columns = {name: F.col("row")[name] for name in docs.columns} | {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trip": F.col("decoded") == text_of().cast("binary"),
+    }
+    return decoded.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The text beside the whole `row`, where no column of an operator can replace one of its own."""
+    """The text beside the whole `row`, where an operator cannot replace any of its columns."""
     return docs.select("text", F.struct("*").alias("row"))
