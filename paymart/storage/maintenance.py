@@ -76,7 +76,7 @@ def regroup_by_age(table: Table, as_of: date) -> None:
 def keep_up(warehouse: Warehouse, as_of: date | None) -> None:
     """End a job: group the tables of all layers by their age at `as_of`, if a date is given.
 
-    This also finishes any swap or update of the catalog that an earlier job was stopped in.
+    This also finishes any update of the catalog that an earlier job was stopped in.
     """
 
     def tend(table: Table) -> None:
@@ -84,7 +84,8 @@ def keep_up(warehouse: Warehouse, as_of: date | None) -> None:
             regroup_by_age(table, as_of)
         table.update_catalog()
 
-    finish_swap(warehouse.table(schema.MART), warehouse.table(schema.MART_SHADOW))
+    if as_of:
+        finish_swap(warehouse.table(schema.MART), warehouse.table(schema.MART_SHADOW))
     specs = [spec for layer in (*schema.LAYERS.values(), schema.SET_ASIDE) for spec in layer]
     concurrently(warehouse.spark, [partial(tend, warehouse.table(spec)) for spec in specs])
 
