@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from paymart import schema
+from paymart import limits, schema
 from paymart.registry import all_queries
 from paymart.storage import layout, maintenance, swaps
 from paymart.storage.files import Folder
@@ -243,7 +243,8 @@ def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark):
 
 
 @pytest.mark.parametrize("name", ["turnover_cube", "settlement_latency", "late_event_days"])
-def test_a_small_report_leaves_no_full_size_rows_behind(spark, sample, as_if_large, name):
+def test_a_small_report_leaves_no_full_size_rows_behind(spark, sample, configure, name):
+    configure({limits.LARGE_TABLE_BYTES.setting: "100"})
     shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
     result = all_queries()[name](spark, sample)
