@@ -125,8 +125,9 @@ def _round(texts: DataFrame, name_spans: _Namer, window: int, later_only: bool)
             words = split_words(chunk)
             yield name_spans(words, _covered(words, windows), window).in_documents(words, doc_ids)
 
+    # The order decides which spans are combined, and a task that is run again must do the same.
     spans = map_batches(
-        texts.select("text", "doc_id", "windows"),
+        texts.sortWithinPartitions("doc_id").select("text", "doc_id", "windows"),
         lambda batches: (_combine(part, later_only) for part in _gathered(spans_of(batches))),
         "known boolean, check int, name long, span long, doc_id long",
     )
