@@ -49,7 +49,8 @@ def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
     The files are read as lines. One that follows an odd number of quotes in its file continues the
     record before it.
     """
-    lines = spark.read.schema("value string, extract_day string").text(folder, lineSep="\n")
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    day = F.regexp_extract("file_path", "extract_day=([^/]+)/[^/]+$", 1).cast("date")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     so_far = Window.partitionBy("file_path").orderBy("place")
@@ -59,9 +60,9 @@ def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
         lines.select("*", "_metadata.file_path", place.alias("place"))
         .withColumn("opens_record", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
         .withColumn("record", F.count_if("opens_record").over(so_far))
-        .groupBy("file_path", "extract_day", "record")
+        .groupBy("file_path", "record")
         .agg(F.array_join(parts, "\n").alias("line"))
-        .select(F.col("extract_day").cast("date"), "line")
+        .select(day.alias("extract_day"), "line")
     )
 
 
