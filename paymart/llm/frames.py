@@ -1,18 +1,20 @@
 """Running array functions over the columns of a DataFrame, in chunks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paymart.llm.arrays import bounds_of, changes
-from paymart.session import SKEW_SETTINGS, adopt_settings
+from paymart.session import SKEW_SETTINGS, adopt_settings, default_settings
+from paymart.storage.scratch import Scratch
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -21,6 +23,7 @@ CHUNK_SIZE = 2**20
 ROW_OVERHEAD = 256
 BATCH_BYTES = 4 * 2**20
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def text_of(column: str = "text") -> Column:
@@ -117,6 +120,13 @@ def sum_vectors(parts: DataFrame, dtype: type = np.float64, most_keys: int = 409
     return {key: np.frombuffer(vector, dtype) for key, vector in totals}
 
 
+@contextmanager
+def saved_steps(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch space for a job that saves every step, and so can drop each step's shuffle files."""
+    with Scratch(spark) as scratch, default_settings(spark, FREE_SHUFFLES):
+        yield scratch
+
+
 def one_row_per_id(rows: DataFrame, id_column: str, preferring: Column) -> DataFrame:
     """Leave out rows without an id, and of those that share one keep the greatest `preferring`."""
     tie_break = F.struct(*_other_columns(rows, ["text"])).cast("string")

@@ -31,6 +31,7 @@ from paymart.llm.frames import (
     map_batches,
     map_chunks,
     one_row_per_id,
+    saved_steps,
     text_of,
     whole_groups,
 )
@@ -73,7 +74,7 @@ def near_duplicate_classes(
     null or has no word is a class of its own. Rows without a doc_id are left out. Of rows that
     share one, the text with the greatest digest counts. Other columns are ignored.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with saved_steps(docs.sparkSession) as scratch:
         sketches = scratch.save(_sketch(docs, settings)).rows
         signed = sketches.dropna(subset="signature")
         firsts = scratch.save(signed.groupBy("digest").agg(F.min("doc_id").alias("first"))).rows

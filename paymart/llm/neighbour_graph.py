@@ -25,13 +25,17 @@ from paymart.llm.arrays import (
     unpack_lists,
     unpack_rows,
 )
-from paymart.llm.frames import Columns, map_batches, one_row_per_id, whole_groups, with_fields
+from paymart.llm.frames import (
+    Columns,
+    map_batches,
+    one_row_per_id,
+    saved_steps,
+    whole_groups,
+    with_fields,
+)
 from paymart.operators.joins import broadcast_if_few
-from paymart.session import default_settings
 from paymart.storage.scratch import Saved, Scratch, save
 
-# Every iteration is saved, so the files of its shuffles can go as soon as it ends.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A score below every cosine.
 NO_FLOOR = -2.0
 
@@ -76,13 +80,12 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
 
     Vectors of any length but the commonest cannot be compared, and are left out too.
     """
-    spark = vectors.sparkSession
     sizes = usable_vectors(vectors).groupBy(F.size("embedding").alias("size")).count()
     commonest = sizes.orderBy(F.desc("count"), "size").first()
     dimensions = commonest["size"] if commonest else 0
     members = save(usable_vectors(vectors).where(F.size("embedding") == dimensions)).rows
     nodes = save(with_codes(members).groupBy("node").agg(F.min("code").alias("code"))).rows
-    with Scratch(spark) as scratch, default_settings(spark, FREE_SHUFFLES):
+    with saved_steps(vectors.sparkSession) as scratch:
 
         def improve(groups: DataFrame, known: DataFrame | None) -> Saved:
             in_order = groups.repartition("pivot").sortWithinPartitions("pivot")

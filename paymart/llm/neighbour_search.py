@@ -7,9 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymart.llm.frames import Columns, map_chunks, with_fields
+from paymart.llm.frames import Columns, map_chunks, saved_steps, with_fields
 from paymart.llm.neighbour_graph import (
-    FREE_SHUFFLES,
     NO_FLOOR,
     NeighbourIndex,
     as_known,
@@ -21,8 +20,7 @@ from paymart.llm.neighbour_graph import (
     with_codes,
 )
 from paymart.operators.joins import broadcast_if_few, broadcast_if_small
-from paymart.session import default_settings
-from paymart.storage.scratch import Scratch, save
+from paymart.storage.scratch import save
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +58,8 @@ def search(
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
     vec_id. An empty index or no queries give no rows.
     """
-    spark, beam = queries.sparkSession, max(beam, k + 1)
-    usable = _usable(queries, index)
-    with Scratch(spark) as scratch, default_settings(spark, FREE_SHUFFLES):
+    usable, beam = _usable(queries, index), max(beam, k + 1)
+    with saved_steps(queries.sparkSession) as scratch:
         queries = scratch.save(with_codes(usable).toDF("query_id", "query", "node", "query_code"))
         codes = broadcast_if_small(queries.rows.select("query_id", "query_code"))
         fixed = index.nodes.select("node").orderBy("node").take(_ENTRY_POINTS)
