@@ -12,7 +12,7 @@ from paymart.llm.html_text import extract_main_text
 from paymart.llm.language import fit_profiles, identify_language
 from paymart.llm.near_duplicates import near_duplicate_classes
 from paymart.llm.neighbour_graph import build_index
-from paymart.llm.neighbour_search import search
+from paymart.llm.neighbour_search import search_to_recall
 from paymart.llm.quality import fit_quality_model, score_quality
 from paymart.llm.substrings import remove_repeats
 from paymart.llm.unigrams import fit_unigrams, score_unigrams
@@ -43,7 +43,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings, by cosine, of each one whose vec_id is divisible by 50."""
     vectors = read_table(spark, folder, "embeddings")
-    return search(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    return search_to_recall(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
