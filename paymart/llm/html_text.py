@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import count
+from itertools import count, islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -29,21 +29,30 @@ BLOCKS = HEADINGS | CONTAINERS | frozenset(
     "footer form header hgroup hr html li menu nav ol p pre section summary table th tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+WRAPPERS = frozenset("article div form section".split())
 CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 NOT_CONTENT = frozenset(
-    "aside audio button canvas dialog footer form header iframe menu nav noscript object script "
-    "select style svg template textarea title video".split()
+    "aside audio button canvas dialog footer form iframe menu nav noscript object script select "
+    "style svg template textarea title video".split()
 )
 # Words in a class, id or ARIA role that mark an element as no part of an article.
 NOT_CONTENT_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus "
+    "footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo related replies reply share sidebar social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
+# Words in a class, id or role that mark an article, whose header is not that of the site.
+ARTICLE_NAMES = frozenset("article entry post story".split())
+# English, German, French and Spanish headings of a section of reader comments.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*((reader )?comments?|replies|kommentare?|commentaires?|comentarios?)[\W\d]*", re.I
+)
+_WORD_IN_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names that describe a state or a topic, such as "has-sidebar", and not the element itself.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+", re.I)
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _UNFINISHED_MARKUP = re.compile("<[!/?a-zA-Z]")
 # A reference too long for `int`. It names no character anyway.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
@@ -52,6 +61,10 @@ _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 MAIN_SHARE, HEADLINED_SHARE = 0.6, 0.2
 # The share of link text that makes a line a link rather than prose.
 LINK_SHARE = 0.8
+# The share of a page's prose above which a form or a "sidebar" around the headline is its frame.
+FRAME_SHARE = 0.75
+# How many lines, such as an author and a date, may stand between a headline and its article.
+BYLINES = 2
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.5) -> DataFrame:
@@ -71,10 +84,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.5) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.5) -> str:
     """The article of one page."""
-    page = _LineReader().read(html)
-    if page.wrappers and not any(line.prose for line in page.lines):
-        # Some sites put the whole page into a form, or into an element named after its sidebar.
-        page = _LineReader(trusted=page.wrappers).read(html)
+    page = _read_page(html)
     prose = np.array([line.prose for line in page.lines])
     if not prose.any():
         return ""
@@ -82,15 +92,17 @@ def main_text(html: str, sigma: float = 1.5) -> str:
     density = _smooth(np.log1p(ratios), sigma)
     threshold = min(_two_means_threshold(density), density[prose > 0].max())
     chosen = _content_lines(page.regions, prose, density >= threshold, page.headline)
-    return "\n".join(page.lines[number].text for number in np.flatnonzero(chosen & (prose > 0)))
+    numbers = _with_headline(np.flatnonzero(chosen & (prose > 0)).tolist(), page.lines)
+    return "\n".join(page.lines[number].text for number in numbers)
 
 
 class _Line(NamedTuple):
-    """A block's text, how many of its characters are prose, and the tags spent on it."""
+    """The text of a `block`, how many of its characters are prose, and the tags spent on it."""
 
     text: str
     prose: int
     tags: int
+    block: str
 
 
 @dataclass
@@ -102,9 +114,21 @@ class _Element:
     start: int = 0
     end: int = 0
     is_content: bool = True
+    in_article: bool = False
+    in_link: bool = False
     block: str = ""
     number: int = 0
     paragraphs: int = 0
+    prose_before: int = 0
+
+
+def _read_page(html: str) -> "_LineReader":
+    """Read a page, and once more if all of it is in a form or an element named for its sidebar."""
+    page = _LineReader().read(html)
+    if page.headline is not None or page.has_article or not page.wrappers:
+        return page
+    framed = _LineReader(trusted=page.wrappers).read(html)
+    return framed if framed.prose - page.prose > FRAME_SHARE * framed.prose else page
 
 
 def _smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -161,11 +185,36 @@ def _content_lines(
     return chosen
 
 
+def _with_headline(numbers: list[int], lines: list[_Line]) -> list[int]:
+    """Put the h1 that stands just above the chosen lines first, unless they open with a heading."""
+    if not numbers or lines[numbers[0]].block in HEADINGS:
+        return numbers
+    above = (number for number in reversed(range(numbers[0])) if lines[number].text)
+    nearby = [number for number in islice(above, BYLINES + 1) if lines[number].block == "h1"]
+    return nearby[:1] + numbers
+
+
+def _names_of(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The lower-case words in an element's class, id and role that say what it is."""
+    if not attributes or tag in ("html", "body"):
+        return set()
+    # A heading's id repeats its words, whatever they are.
+    labels = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    label = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(name, "") for name in labels))
+    return set(map(str.lower, _WORD_IN_NAME.findall(label)))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    styled = "style" in attributes and _HIDDEN_STYLE.search(attributes["style"]) is not None
+    return styled or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 class _LineReader(HTMLParser):
     """Collects a page's lines and container elements from parser events, without a tree.
 
     Elements are numbered as they open. `wrappers` are those around the first h1, and `trusted` ones
     count as content whatever they are called. `headline` is the line of the first h1 in content.
+    `prose` counts the characters of prose, and `has_article` tells if an article or main holds any.
     """
 
     def __init__(self, trusted: Collection[int] = ()):
@@ -174,6 +223,8 @@ class _LineReader(HTMLParser):
         self.regions: list[_Element] = []
         self.headline: int | None = None
         self.wrappers: set[int] | None = None
+        self.prose, self.has_article = 0, False
+        self._in_headlined_article, self._last_prose_block = False, ""
         self._trusted, self._numbers = trusted, count(1)
         self._open = [_Element("page")]
         self._open_tags: Counter[str] = Counter()
@@ -194,16 +245,13 @@ class _LineReader(HTMLParser):
         self._tags += 1
         if tag in VOID:
             return
-        parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        element = _Element(tag, attributes.get("class", ""), len(self.lines))
-        element.block, element.number = tag if tag in BLOCKS else parent.block, next(self._numbers)
-        if tag != "main" and element.number not in self._trusted:
-            element.is_content = parent.is_content and self._may_be_content(tag, attributes)
+        element = self._new_element(tag, {name: value or "" for name, value in attrs})
         if tag == "h1" and self.wrappers is None:
-            self.wrappers = {each.number for each in self._open if each.tag in ("div", "form")}
+            self.wrappers = {each.number for each in self._open if each.tag in WRAPPERS}
         if tag == "h1" and self.headline is None and element.is_content:
             self.headline = element.start
-        parent.paragraphs += tag == "p"
+            self._in_headlined_article = self._open_tags["article"] > 0
+        self._open[-1].paragraphs += tag == "p"
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -218,7 +266,7 @@ class _LineReader(HTMLParser):
         element = self._open[-1]
         if element.is_content:
             self._parts.append(data)
-            if self._open_tags["a"] and element.block not in HEADINGS:
+            if element.in_link and element.block not in HEADINGS:
                 self._link_chars += len("".join(data.split()))
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
@@ -234,28 +282,40 @@ class _LineReader(HTMLParser):
             self._close(self._open[-1].tag)
         self.regions.append(_Element("page", end=len(self.lines)))
 
-    def _may_be_content(self, tag: str, attributes: dict[str, str]) -> bool:
-        in_article = self._open_tags["article"] > 0
-        if tag in NOT_CONTENT and not (tag == "header" and in_article):
-            return False
-        if not attributes or tag in ("html", "body"):
-            return True
-        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        if hidden or _HIDDEN_STYLE.search(attributes.get("style", "")):
+    def _new_element(self, tag: str, attributes: dict[str, str]) -> _Element:
+        parent, names = self._open[-1], _names_of(tag, attributes)
+        is_article = tag in ("article", "main") or not names.isdisjoint(ARTICLE_NAMES)
+        element = _Element(
+            tag,
+            attributes.get("class", ""),
+            start=len(self.lines),
+            in_article=parent.in_article or is_article,
+            in_link="href" in attributes if tag == "a" else parent.in_link,
+            block=tag if tag in BLOCKS else parent.block,
+            number=next(self._numbers),
+            prose_before=self.prose,
+        )
+        if tag != "main" and element.number not in self._trusted:
+            is_shown = parent.is_content and not _is_hidden(attributes)
+            element.is_content = is_shown and self._may_be_content(element, names)
+        return element
+
+    def _may_be_content(self, element: _Element, names: set[str]) -> bool:
+        if element.tag in NOT_CONTENT or not names.isdisjoint(NOT_CONTENT_NAMES):
             return False
-        # A heading's id repeats its words, whatever they are.
-        labels = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-        label = " ".join(attributes.get(name, "") for name in labels).lower()
-        names = set(re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", label)))
-        return names.isdisjoint(NOT_CONTENT_NAMES) and (in_article or "header" not in names)
+        if element.tag == "article" and self._in_headlined_article:
+            # An article after paragraphs of the one around it is how HTML marks a comment.
+            return self._last_prose_block in HEADINGS
+        return element.in_article or not (element.tag == "header" or "header" in names)
 
     def _close(self, tag: str) -> None:
         """Close the innermost open `tag`, and all that was left open inside it."""
         while True:
+            if self._open[-1].tag in BLOCKS:
+                self._end_line()
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
-            if element.tag in BLOCKS:
-                self._end_line()
+            self._in_headlined_article &= self._open_tags["article"] > 0
             if element.tag in CONTAINERS:
                 element.end = len(self.lines)
                 self.regions.append(element)
@@ -267,5 +327,22 @@ class _LineReader(HTMLParser):
         if words or self._tags:
             chars = sum(map(len, words))
             prose = chars - self._link_chars if self._link_chars < LINK_SHARE * chars else 0
-            self.lines.append(_Line(" ".join(words), prose, self._tags))
+            self._add(_Line(" ".join(words), prose, self._tags, self._open[-1].block))
         self._parts, self._link_chars, self._tags = [], 0, 0
+
+    def _add(self, line: _Line) -> None:
+        if self._opens_comments(line):
+            self._open[-2].is_content, line = False, line._replace(text="", prose=0)
+        self.lines.append(line)
+        if line.prose:
+            self.prose, self._last_prose_block = self.prose + line.prose, line.block
+            self.has_article |= self._open_tags["article"] + self._open_tags["main"] > 0
+
+    def _opens_comments(self, line: _Line) -> bool:
+        """Whether the line is a heading such as "3 comments" that opens an element after prose."""
+        return (
+            self._open[-1].tag in HEADINGS
+            and len(self.lines) != self.headline
+            and 0 < self.prose == self._open[-2].prose_before
+            and _COMMENTS_HEADING.fullmatch(line.text) is not None
+        )

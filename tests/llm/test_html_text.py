@@ -4,6 +4,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from paymart.llm import queries
 from paymart.llm.corpus import read_table
@@ -15,6 +17,8 @@ FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 40), prose(3, 80)
 BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Part two</h2><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Title\n{FIRST}\nPart two\n{SECOND}\nEnd."
 LINKS = "<ul>" + "<li><a href='/x'>Some section</a></li>" * 6 + "</ul>"
+TAGS = "a article b body br div form h1 h2 header li main p section td".split()
+SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), " ", "Comments", FIRST, LINKS]
 
 
 @pytest.mark.parametrize(
@@ -41,6 +45,73 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [
+        f"<div class=userComments><p>{ASIDE}</div>",
+        f"<div id=GDPRNotice><p>{ASIDE}</div>",
+        f"<div id=disqus_thread><p>{ASIDE}</div>",
+        f"<div style='DISPLAY: none'>{ASIDE}</div>",
+        "<ins class=adsbygoogle>Buy now</ins>",
+        f"<div><h3>3 comments</h3><div><p>{ASIDE}</div></div>",
+        f"<section><h2><b>Kommentare</b> (1)</h2>{ASIDE}</section>",
+        f"<article><p>{ASIDE}</article><article><p>{ASIDE}</article>",
+    ],
+    ids=range(8),
+)
+def test_comments_notices_and_adverts_inside_the_article_are_left_out(extra):
+    assert main_text(f"<article>{BODY}{extra}<p>More.</article>") == f"{ARTICLE}\nMore."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article class='post comments-open'>{BODY}</article>",
+        f"<section class=content-and-sidebar>{BODY}</section><div>Copyright</div>",
+        f"<div class='layout sidebar-right'><article>{BODY}</article></div>Copyright",
+        f"Welcome<form><div>{BODY}</div></form>",
+        f"<div class=sidebar><h1>About</h1>{f'<p>{ASIDE}' * 9}</div><article>{BODY}</article>",
+        f"<article><a name=top>{BODY}</article>",
+        f"<article>{BODY.replace('</h1>', '</h1><article>')}</article></article>",
+    ],
+    ids=range(7),
+)
+def test_an_article_is_not_lost_to_the_element_around_it(page):
+    assert main_text(page) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "head",
+    [
+        "<header><h1>Title</h1></header>",
+        "<div class=entry-header><h1>Title</h1></div>",
+        "<h1>Title</h1><div>By someone</div><div>Monday</div>",
+    ],
+)
+def test_a_headline_above_the_body_belongs_to_the_article(head):
+    body = BODY.removeprefix("<h1>Title</h1>")
+    assert main_text(f"{LINKS}<div class=post>{head}<div class=text>{body}</div></div>") == ARTICLE
+
+
+def test_the_name_of_the_site_is_no_headline():
+    body = f"<div><p>{FIRST}<p>{SECOND}</div>"
+    for head in (f"<div><h1>Site</h1>{LINKS}</div>", "<div class=masthead><h1>Site</h1></div>"):
+        assert main_text(head + body) == f"{FIRST}\n{SECOND}"
+
+
+def test_an_article_may_be_about_comments():
+    page = f"Welcome<article>{BODY}</article>".replace("Title", "Comments")
+    expected = ARTICLE.replace("Title", "Comments").replace("Part two", "Replies")
+    assert main_text(page.replace("Part two", "Replies")) == expected
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(SOUP), max_size=30).map("".join))
+def test_any_tag_soup_gives_trimmed_blocks_without_markup(page):
+    blocks = main_text(page).splitlines()
+    assert all(block == " ".join(block.split()) != "" and "<" not in block for block in blocks)
+
+
 def test_references_are_decoded_and_only_blocks_break_lines():
     page = "<p> Fish &amp;\n\tch<b>ip</b>s, <a href=x>caf&eacute;</a> &#x263A; &lt;p&gt;<br>next"
     assert main_text(page) == "Fish & chips, café ☺ <p>\nnext"
