@@ -4,7 +4,8 @@ A seed is the hash of the tokens under a fixed mask; the mask's gaps are ignored
 chosen so that two windows which differ in only a few tokens always share a seed. The seeds of
 documents are joined to those of test items, and the tokens around each hit are then compared.
 
-Tokens are lower-cased words without ASCII punctuation.
+Tokens are lower-cased words. Punctuation and white space of any script separate them, so
+typographic quotes, dashes and no-break spaces hide no overlap.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,10 @@ from paymart.storage.scratch import Scratch, save
 # The screen has 2**10 bits for each test seed, but at most 2**28 bits, which is 32 MiB.
 _SCREEN_SPARE_BITS, _SCREEN_MOST_BITS = 10, 28
 _SEEDS_AT_ONCE = 2**15
+# The characters beyond ASCII that are neither letters, marks nor numbers.
+_WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
+# The columns that name a seed of the benchmark together with the tokens around it.
+_PASSAGE = ["seed", "mask", "around_test"]
 
 
 def _hashed_places(mask: str) -> list[int]:
@@ -65,23 +70,15 @@ def find_overlaps(
     the overlaps in the document. A place beyond either text counts as a substitution, so texts of
     fewer than `window - substitutions` tokens, null and empty ones included, overlap nothing.
     Rows with a null doc_id are left out, and rows that share one count as one document. Where items
-    hold the same passage, it is reported under the smallest item_id, which is null only if all are.
-    Other columns are ignored.
+    hold the same passage, it is reported under the smallest item_id, which is null only if all are;
+    `flag_leaked_items` names them all. Other columns are ignored.
 
     Only the seeds that pass a bit screen of bounded size leave a task. The screen never stops a
     true hit; a larger benchmark only lets more false ones through to the join.
     """
     with Scratch(docs.sparkSession) as scratch:
-        tests = scratch.save(
-            _seeds_of(benchmark, "item_id", seeds)
-            .groupBy("seed", "mask", F.col("around").alias("around_test"))
-            .agg(F.min("item_id").alias("item_id"))
-        )
-        screen = docs.sparkSession.sparkContext.broadcast(_screen(tests.rows, tests.count))
-        hits = _seeds_of(docs.dropna(subset="doc_id"), "doc_id", seeds, screen).join(
-            broadcast_if_few(tests.rows, tests.count), ["seed", "mask"]
-        )
-        overlaps = _verify(hits, seeds).groupBy("doc_id", "item_id").agg(
+        windows = _overlapping_windows(docs, _passages(benchmark, seeds), seeds, scratch)
+        overlaps = windows.groupBy("doc_id", "item_id").agg(
             F.max("equal_tokens").alias("equal_tokens"),
             F.min("first_token").alias("first_token"),
             F.max("end_token").alias("end_token"),
@@ -108,13 +105,50 @@ def remove_contaminated(
     return docs.dropna(subset="doc_id").join(contaminated, "doc_id", "left_anti")
 
 
+def flag_leaked_items(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+) -> DataFrame:
+    """For each item_id: whether it has `leaked`, and the smallest doc_id that overlaps it.
+
+    This tells which items to leave out when judging a model that has seen the documents. Items that
+    share a passage are all flagged, without pairing each with every document that quotes it. Null
+    ids are left out, rows that share an id count as one, and other columns are ignored.
+    """
+    items, first = benchmark.dropna(subset="item_id"), F.min("doc_id").alias("doc_id")
+    with Scratch(docs.sparkSession) as scratch:
+        passages = scratch.save(_passages(items, seeds)).rows
+        windows = _overlapping_windows(docs, passages, seeds, scratch)
+        quoted = scratch.save(windows.groupBy(_PASSAGE).agg(first)).rows
+        leaks = passages.join(quoted, _PASSAGE).groupBy("item_id").agg(first)
+        flagged = items.select("item_id").distinct().join(leaks, "item_id", "left")
+        leaked = F.col("doc_id").isNotNull().alias("leaked")
+        return save(flagged.select("item_id", leaked, "doc_id")).rows
+
+
+def _passages(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    return _seeds_of(benchmark, "item_id", seeds).withColumnRenamed("around", "around_test")
+
+
+def _overlapping_windows(
+    docs: DataFrame, passages: DataFrame, seeds: SpacedSeeds, scratch: Scratch
+) -> DataFrame:
+    """Join the seeds of documents to the distinct passages, and verify the hits."""
+    tests = scratch.save(passages.groupBy(_PASSAGE).agg(F.min("item_id").alias("item_id")))
+    screen = docs.sparkSession.sparkContext.broadcast(_screen(tests.rows, tests.count))
+    hits = _seeds_of(docs.dropna(subset="doc_id"), "doc_id", seeds, screen).join(
+        broadcast_if_few(tests.rows, tests.count), ["seed", "mask"]
+    )
+    return _verify(hits, seeds)
+
+
 def _seeds_of(
     rows: DataFrame, id_column: str, seeds: SpacedSeeds, screen: Broadcast | None = None
 ) -> DataFrame:
     """Each seed with the tokens `around` it that a window could reach, from token `start` on."""
 
     def seeds_of_chunk(texts: pa.Array, ids: pa.Array) -> Iterator[Columns]:
-        words = split_words(pc.utf8_lower(texts), NOT_PUNCTUATION)
+        plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
+        words = split_words(plain, NOT_PUNCTUATION)
         tokens = hash_words(words)
         for number, mask in enumerate(seeds.masks):
             hashes = np.zeros(max(len(tokens) - len(mask) + 1, 0), np.uint64)
@@ -178,6 +212,6 @@ def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     shifts = F.sequence(F.lit(0), F.length("marks") - seeds.window)
     return (
         hits.withColumn("marks", F.array_join(equal, "", null_replacement=" "))
-        .select("doc_id", "item_id", F.inline(F.transform(shifts, window_at)))
+        .select("doc_id", "item_id", *_PASSAGE, F.inline(F.transform(shifts, window_at)))
         .where(F.col("equal_tokens") >= seeds.window - seeds.substitutions)
     )

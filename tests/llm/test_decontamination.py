@@ -8,6 +8,7 @@ from paymart.llm.decontamination import (
     SpacedSeeds,
     find_overlaps,
     flag_contaminated,
+    flag_leaked_items,
     remove_contaminated,
 )
 from tests.llm.corpus import prose, table, with_clashes, words
@@ -68,6 +69,25 @@ def test_odd_rows_have_the_documented_results(spark):
     assert listed(remove_contaminated(docs, items), "doc_id") == [(1,), (2,), (2,), (3,), (3,)]
 
 
+def test_typographic_punctuation_hides_no_overlap(spark):
+    item = " ".join(f"{word}'s - \"é{word}\"" for word in words(1, 5))
+    typeset = item.translate(str.maketrans("'-\" ", "’—”\N{NO-BREAK SPACE}"))
+    docs = table(spark, [(1, typeset), (2, typeset.replace("é", "ü"))])
+    assert listed(find_overlaps(docs, benchmark(spark, [(7, item)]))) == [(1, 7, 13, 0, 15)]
+
+
+def test_all_items_that_share_a_quoted_passage_have_leaked(spark):
+    shared = prose(1, 40)
+    items = [(1, f"a b {shared}"), (2, f"c {shared} d"), (2, None), (3, prose(2, 20)), (4, "")]
+    items = with_clashes(benchmark(spark, [*items, (None, shared)]))
+    quote = " ".join(shared.split()[12:27])
+    docs = with_clashes(table(spark, [(9, quote), (8, quote), (7, None), (None, prose(2, 20))]))
+    clean = [(3, False, None), (4, False, None)]
+    assert listed(flag_leaked_items(docs, items)) == [(1, True, 8), (2, True, 8), *clean]
+    assert listed(flag_leaked_items(table(spark, []), items), "leaked") == [(False,)] * 4
+    assert listed(flag_leaked_items(docs, benchmark(spark, []))) == []
+
+
 def test_empty_tables_overlap_nothing(spark):
     text = [(1, prose(1, 20))]
     assert listed(flag_contaminated(table(spark, text), benchmark(spark, []))) == [(1, False, 0)]
