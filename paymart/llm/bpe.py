@@ -44,6 +44,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Works row by row with no shuffle, so repeated rows and null ids stay. A null or empty text has
     no tokens. Of equally ranked pairs the leftmost merges first. An existing `token_ids` column is
     replaced. Each distinct piece of a chunk is merged once.
+
+    The `regex` package decides what is a letter or a number. A tokenizer with older Unicode tables
+    may cut a text differently around the characters that it does not know yet.
     """
     encoder = _Encoder(vocabulary)
     return with_fields(docs, encoder, [text_of()], "token_ids array<int>", _ENCODED_AT_ONCE)
