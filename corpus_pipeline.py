@@ -1,8 +1,13 @@
 """From raw documents to token ids: the stages that prepare a corpus for training."""
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.llm import stages
+from paymart.session import build_session
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -16,3 +21,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in order to the `documents` of a folder, and return the encoded ones."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages as a Spark application, logging how many documents each one keeps."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(message)s")
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
