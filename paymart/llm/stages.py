@@ -3,6 +3,7 @@
 Every stage but `tokenize` returns the columns that it was given. An empty table passes through.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from paymart.llm.corpus import multilingual_vocabulary, read_table
 from paymart.llm.frames import column_named, text_of
 from paymart.storage.scratch import Scratch, save
 
+log = logging.getLogger(__name__)
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # Unrelated vectors of 1,024 dimensions have a cosine of 0 with a standard deviation of 0.03.
@@ -24,11 +27,13 @@ def run_stages(
 ) -> DataFrame:
     """Apply named stages to a folder's documents. Each result is written as Parquet and reread."""
     docs = read_table(spark, folder, "documents")
-    *earlier, last = (stage for _, stage in stages)
     with Scratch(spark) as scratch:
-        for stage in earlier:
-            docs = scratch.save(stage(spark, docs, folder)).rows
-        return save(last(spark, docs, folder)).rows
+        for number, (name, stage) in enumerate(stages, 1):
+            write = save if number == len(stages) else scratch.save
+            kept = write(stage(spark, docs, folder))
+            log.info("%s kept %d documents", name, kept.count)
+            docs = kept.rows
+    return docs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -62,3 +62,13 @@ def test_an_empty_table_passes_through_with_its_columns(spark, tmp_path, name, s
 def test_without_labels_no_document_is_judged_by_its_language(spark):
     docs = table(spark, [(1, "123", None, 3), (2, sentence(1, 5), None, None)], COLUMNS)
     assert listed(stages.keep_known_languages(spark, docs, "")) == listed(docs)
+
+
+def test_the_application_writes_the_result_and_logs_counts(spark, tmp_path, monkeypatch, caplog):
+    table(spark, [(1, "a"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    steps = [("all", lambda _, docs, __: docs), ("texts", lambda _, docs, __: docs.dropna())]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", steps)
+    with caplog.at_level("INFO", "paymart"):
+        corpus_pipeline.main([str(tmp_path), str(tmp_path / "encoded")])
+    assert listed(spark.read.parquet(str(tmp_path / "encoded"))) == [(1, "a")]
+    assert {"all kept 2 documents", "texts kept 1 documents"} <= set(caplog.messages)
