@@ -1,19 +1,19 @@
 """Predicting the bits of a byte by logistic context mixing (Mahoney, 2005).
 
 A gram is a byte with the bytes before it, in one integer whose lowest byte is the newest. Each
-context order hashes its bytes and the bits seen so far to a slot that counts zeros and ones. A
+context order has exact counts of the zeros and ones after its bytes and the bits seen so far. A
 mixer adds up their log odds with a set of weights that a gate picks, and an adaptive probability
 map refines the result. Both learn online: they predict a batch, then step down the gradient of its
 coding cost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from paymart.llm.arrays import mix, unpack_bytes
+from paymart.llm.arrays import bounds_of, unpack_bytes
 
 ORDERS = (0, 1, 2, 3, 4, 5)
 # UTF-8 never uses these two bytes. One fills the context before a text, and one ends the text.
@@ -43,11 +43,36 @@ def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, bounds
 
 
-def count_bits(counts: np.ndarray, grams: np.ndarray, occurrences: np.ndarray) -> None:
-    """Add the bits of the grams to `counts`, which has a row of (zeros, ones) for each slot."""
-    bits, amounts = _bits(grams), np.repeat(occurrences.astype(counts.dtype), 8)
-    for slots in _slots(grams, len(counts)):
-        np.add.at(counts.reshape(-1), (2 * slots + bits).ravel(), amounts)
+def context_of(grams: np.ndarray, order: int) -> np.ndarray:
+    """The `order` bytes before the last byte of each gram."""
+    return grams >> 8 & 256**order - 1
+
+
+class OrderCounts:
+    """How often each byte follows each context of one order.
+
+    Sorted by context and byte, the bytes that begin with the same bits are adjacent, so the count
+    of a bit is the difference of two running totals.
+    """
+
+    def __init__(self, order: int, grams: np.ndarray, occurrences: np.ndarray):
+        self._mask = 256 ** (order + 1) - 1
+        ranked = np.argsort(grams & self._mask, kind="stable")
+        self._keys, self._before = grams[ranked] & self._mask, bounds_of(occurrences[ranked])
+
+    def bit_counts(self, grams: np.ndarray) -> np.ndarray:
+        """The zeros, and the ones, counted in the context of every bit of the grams' last bytes."""
+        keys, numbers = np.unique(grams & self._mask, return_inverse=True)
+        counts, first = np.empty((2, len(keys), 8), np.float32), keys >> 8 << 8
+        low, high = self._total_below(first), self._total_below(first + 256)
+        for place, shift in enumerate(range(7, -1, -1)):
+            middle, is_one = self._total_below((keys >> shift | 1) << shift), keys >> shift & 1
+            counts[:, :, place] = middle - low, high - middle
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts.take(numbers, axis=1).reshape(2, -1)
+
+    def _total_below(self, keys: np.ndarray) -> np.ndarray:
+        return self._before[np.searchsorted(self._keys, keys)]
 
 
 class _Prediction(NamedTuple):
@@ -63,13 +88,16 @@ class _Prediction(NamedTuple):
 
 
 class Mixer:
-    """The gated weights and the probability map. `parameters` holds both, so it can be averaged."""
+    """The gated weights and the probability map. `parameters` holds both, so it can be averaged.
+
+    `counts` has an entry for each order, and need only cover the contexts of the grams at hand.
+    """
 
-    def __init__(self, counts: np.ndarray, parameters: np.ndarray | None = None):
+    def __init__(self, counts: Sequence[OrderCounts], parameters: np.ndarray | None = None):
         if parameters is None:
             weights = np.append(2.0 ** (np.arange(len(ORDERS)) - len(ORDERS)), 0)
             parameters = np.append(np.repeat(weights, _GATES), np.zeros(256 * _KNOTS))
-        self.parameters, self._counts = parameters, counts
+        self.parameters, self.counts = parameters, counts
         self._weights = parameters[: _INPUTS * _GATES].reshape(_INPUTS, _GATES)
         self._corrections = parameters[_INPUTS * _GATES :]
         self._squared_slopes = np.ones(len(parameters))
@@ -98,15 +126,12 @@ class Mixer:
 
     def _predict(self, grams: np.ndarray, own_count: int) -> _Prediction:
         bits = _bits(grams).ravel().astype(np.float32)
-        inputs, seen = np.ones((_INPUTS, len(bits)), np.float32), np.float32(np.inf)
-        for row, slots in zip(inputs, _slots(grams, len(self._counts))):
-            zeros, ones = self._counts.take(slots.ravel(), axis=0).T
+        inputs = np.ones((_INPUTS, len(bits)), np.float32)
+        for row, counts in zip(inputs[:-1], self.counts, strict=True):
+            zeros, ones = counts.bit_counts(grams)
             zeros, ones = zeros - own_count * (1 - bits), ones - own_count * bits
-            # A context cannot be more frequent than a part of it. Counts beyond that come from
-            # other contexts in the same slot, and the prediction is trusted that much less.
-            seen = np.minimum(seen, zeros + ones)
-            trust = (seen + _PRIOR_COUNT) / (zeros + ones + _PRIOR_COUNT)
-            row[:] = trust * np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
+            row[:] = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
+        seen = zeros + ones
         confidence = np.ceil(np.log2(seen + 1) / 2).astype(np.int64).clip(0, _CONFIDENCE_LEVELS - 1)
         gates = confidence * 8 + np.tile(np.arange(8), len(grams))
         mixed = sum(weights[gates] * row for weights, row in zip(self._weights, inputs))
@@ -127,16 +152,5 @@ def _bits_so_far(grams: np.ndarray) -> np.ndarray:
     return (grams[:, None] & 255 | 256) >> np.arange(8, 0, -1)
 
 
-def _slots(grams: np.ndarray, slot_count: int) -> Iterator[np.ndarray]:
-    """For each order, the slot of every bit. The slots of one half byte lie close together."""
-    so_far = _bits_so_far(grams)
-    so_far[:, 4:] = (grams[:, None] & 15 | 16) >> np.arange(4, 0, -1)
-    halves = np.column_stack([np.zeros_like(grams), grams >> 4 & 15 | 16])
-    for order in ORDERS:
-        context = (grams >> 8 & 256**order - 1) << 8 | order << 5
-        first = (mix(context[:, None] | halves) % np.uint64(slot_count - 16)).view(np.int64)
-        yield np.repeat(first, 4, axis=1) + so_far
-
-
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))

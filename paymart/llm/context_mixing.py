@@ -1,7 +1,8 @@
 """Training a context-mixing byte model on a whole corpus, and scoring texts in bits per byte.
 
 What the model does at a byte depends only on that byte's gram. Spark therefore counts the distinct
-grams of the corpus, and each is then handled once, weighted by its count.
+grams of the corpus, and each is then handled once, weighted by its count. The counts of long
+contexts grow with the corpus, so they stay in tables and are joined to the grams that need them.
 """
 
 from collections.abc import Iterator
@@ -9,45 +10,69 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm.arrays import GOLDEN, changes, numbered, sums
-from paymart.llm.bit_mixer import Mixer, count_bits, grams_of
-from paymart.llm.frames import Columns, chunks, map_batches, sum_vectors, text_of, with_fields
-from paymart.storage.scratch import Saved, Scratch
+from paymart.llm.arrays import GOLDEN, changes, owners, pack_lists, sums, unpack_lists
+from paymart.llm.bit_mixer import ORDERS, Mixer, OrderCounts, context_of, grams_of
+from paymart.llm.frames import (
+    Columns,
+    chunks,
+    map_batches,
+    saved_steps,
+    sum_vectors,
+    text_of,
+    unused_name,
+    with_fields,
+)
+from paymart.storage.scratch import Saved, Scratch, save
 
 _GRAMS_PER_STEP = 1024
 _GRAMS_PER_LEARNER = 2**19
 _GRAMS_AT_ONCE = 2**13
 _TALLIED_BYTES, _TALLIED_GRAMS = 2**22, 2**20
-_TABLE_SLICES = 64
-_MEMO_BITS = 22
+# The alphabet bounds the counts of the short orders, so they can be broadcast for any corpus.
+_SHORT_ORDERS, _LONG_ORDERS = ORDERS[:3], ORDERS[3:]
+_PROBES = 4
+
+
+@dataclass(frozen=True)
+class ContextCounts:
+    """The broadcast counts of the short orders, and a table for each long one.
+
+    A table has each `context` with its `followers`: at most 256 values of `256 * count + byte`.
+    """
+
+    short: Broadcast
+    long: tuple[DataFrame, ...]
 
 
 @dataclass(frozen=True)
 class ByteModel:
-    """The (zeros, ones) counted in every slot, and the parameters of the mixer."""
+    """The counts of all contexts, the mixer's parameters, and the most frequent grams."""
 
-    counts: np.ndarray
+    counts: ContextCounts
     parameters: np.ndarray
+    common: DataFrame
 
 
-def fit_byte_model(docs: DataFrame, slot_bits: int = 22) -> ByteModel:
-    """Learn from every byte of every `text`. The model takes `8 * 2**slot_bits` bytes.
+def fit_byte_model(docs: DataFrame, common_grams: int = 2**20) -> ByteModel:
+    """Learn from every byte of every `text`. Every context has counts of its own.
 
     The grams are dealt by hash to learners of bounded size. Each trains a mixer online, and the
     mixers are averaged. A null text is empty, and a repeated row counts each time. With no rows the
     model spends 8 bits on every byte. Other columns are ignored.
+
+    Scoring broadcasts the costs of at most `common_grams` frequent grams and finds all others by a
+    join, so that number changes the speed and no score.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with saved_steps(docs.sparkSession) as scratch:
         tallies = map_batches(docs.select(text_of()), _tally_grams, "gram long, occurrences long")
         grams = scratch.save(tallies.groupBy("gram").agg(F.sum("occurrences").alias("total")))
-        if not grams.count:
-            counts = np.zeros((2**slot_bits, 2), np.float32)
-            return ByteModel(counts, Mixer(counts).parameters)
-        counts = _count_table(grams, 2**slot_bits)
-        return ByteModel(counts, _train_mixer(grams, counts))
+        counts = _count_contexts(grams.rows)
+        parameters = _train_mixer(grams, counts) if grams.count else Mixer([]).parameters
+        return ByteModel(counts, parameters, save(_most_frequent(grams.rows, common_grams)).rows)
 
 
 def score_bytes(docs: DataFrame, model: ByteModel) -> DataFrame:
@@ -57,38 +82,44 @@ def score_bytes(docs: DataFrame, model: ByteModel) -> DataFrame:
     the texts that it scores, so a score depends on no other row. Repeated rows and null ids stay.
     Columns with the two new names are replaced.
     """
-    scorer = ByteScorer(docs.sparkSession, model)
-    return with_fields(docs, scorer, [text_of()], scorer.fields)
+    scorer, row = ByteScorer(docs.sparkSession, model), unused_name(docs)
+    looked_up = with_fields(docs, scorer, [text_of()], scorer.fields)
+    with Scratch(docs.sparkSession) as scratch:
+        rows = scratch.save(looked_up.withColumn(row, F.monotonically_increasing_id())).rows
+        return save(add_rare_grams(rows, row, model, scratch).drop(row)).rows
 
 
 class ByteScorer:
-    """Scores chunks of texts, keeping the costs of the latest grams in a table of fixed size."""
+    """Adds up the costs of each text's common grams, and lists the others for `add_rare_grams`."""
 
-    fields = "bits double, bits_per_byte double"
+    fields = "bits struct<common: double, rare: array<long>, bytes: long>"
 
     def __init__(self, spark: SparkSession, model: ByteModel):
-        self._counts = spark.sparkContext.broadcast(model.counts)
-        self._parameters, self._memo = model.parameters, None
+        self._table = spark.sparkContext.broadcast(_cost_table(model))
 
     def __call__(self, texts: pa.Array) -> Columns:
-        grams, bounds = grams_of(texts)
-        bits = sums(self._costs(grams), bounds)
-        return bits, bits / np.diff(bounds)
-
-    def _costs(self, grams: np.ndarray) -> np.ndarray:
-        if self._memo is None:
-            self._memo = np.full(2**_MEMO_BITS, -1, [("gram", np.int64), ("cost", np.float64)])
-        places = (grams.view(np.uint64) * GOLDEN >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
-        entries = self._memo.take(places)
-        missed = np.flatnonzero(entries["gram"] != grams)
-        if len(missed):
-            mixer = Mixer(self._counts.value, self._parameters)
-            distinct, numbers = numbered(grams[missed])
-            parts = np.array_split(distinct, len(distinct) // _GRAMS_AT_ONCE + 1)
-            entries["gram"][missed] = grams[missed]
-            entries["cost"][missed] = np.concatenate([*map(mixer.costs, parts)])[numbers]
-            self._memo[places[missed]] = entries[missed]
-        return entries["cost"]
+        (grams, bounds), table = grams_of(texts), self._table.value
+        places = _places(grams, table)
+        entries = table.take(places)
+        costs, rare = entries["cost"], np.flatnonzero(entries["gram"] != grams)
+        for probe in range(1, _PROBES):
+            entries = table.take(places[rare] + probe, mode="wrap")
+            costs[rare] = entries["cost"]
+            rare = rare[entries["gram"] != grams[rare]]
+        costs[rare] = 0
+        listed = pack_lists(grams[rare], np.searchsorted(rare, bounds))
+        figures = [sums(costs, bounds), listed, np.diff(bounds)]
+        return [pa.StructArray.from_arrays(figures, ["common", "rare", "bytes"])]
+
+
+def add_rare_grams(rows: DataFrame, row: str, model: ByteModel, scratch: Scratch) -> DataFrame:
+    """Turn a `ByteScorer`'s field into `bits` and `bits_per_byte`, in saved rows keyed by `row`."""
+    rare, rest = rows.select(row, F.explode("bits.rare").alias("gram")), unused_name(rows)
+    costs = scratch.save(_with_costs(rare.groupBy("gram").agg(F.count("*").alias("total")), model))
+    rare_bits = rare.join(costs.rows, "gram").groupBy(row).agg(F.sum("cost").alias(rest))
+    bits = F.col("bits.common") + F.coalesce(rest, F.lit(0))
+    figures = {"bits": bits, "bits_per_byte": bits / F.col("bits.bytes")}
+    return rows.join(rare_bits, row, "left").withColumns(figures).drop(rest)
 
 
 def _tally_grams(batches: Iterator[Columns]) -> Iterator[Columns]:
@@ -106,34 +137,97 @@ def _tally_grams(batches: Iterator[Columns]) -> Iterator[Columns]:
     yield from zip(np.array_split(grams, 16), np.array_split(counts, 16))
 
 
-def _dealt(grams: Saved) -> DataFrame:
-    return grams.rows.repartition(grams.count // _GRAMS_PER_LEARNER + 1, "gram")
+def _context(order: int) -> Column:
+    return F.shiftright("gram", 8).bitwiseAND(256**order - 1).alias("context")
+
+
+def _count_contexts(grams: DataFrame) -> ContextCounts:
+    def shortened(order: int) -> DataFrame:
+        ending = F.col("gram").bitwiseAND(256 ** (order + 1) - 1).alias("gram")
+        return grams.groupBy(ending).agg(F.sum("total").alias("total"))
+
+    endings, totals = (part.to_numpy() for part in shortened(max(_SHORT_ORDERS)).toArrow().columns)
+    short = [OrderCounts(order, endings, totals) for order in _SHORT_ORDERS]
+    followers = F.collect_list(256 * F.col("total") + F.col("gram") % 256).alias("followers")
+    long = (shortened(order).groupBy(_context(order)).agg(followers) for order in _LONG_ORDERS)
+    shared = grams.sparkSession.sparkContext.broadcast(short)
+    return ContextCounts(shared, tuple(save(table).rows for table in long))
 
 
-def _count_table(grams: Saved, slot_count: int) -> np.ndarray:
-    def count(batches: Iterator[Columns]) -> Iterator[Columns]:
-        table = np.zeros((slot_count, 2))
-        for values, occurrences in batches:
-            count_bits(table, values.to_numpy(), occurrences.to_numpy())
-        for number, part in enumerate(np.array_split(table, _TABLE_SLICES)):
-            yield [number], [part.astype(np.float32).tobytes()]
+def _with_followers(grams: DataFrame, counts: ContextCounts) -> DataFrame:
+    """Each gram and its total, with a column of followers for each long order."""
+    # The shorter a context, the more followers it has, so it is joined later and shuffled less.
+    for order, table in zip(_LONG_ORDERS[::-1], counts.long[::-1]):
+        table = table.withColumnRenamed("followers", f"followers_{order}")
+        grams = grams.withColumn("context", _context(order)).join(table, "context", "left")
+    return grams.select("gram", "total", *(f"followers_{order}" for order in _LONG_ORDERS))
 
-    slices = sum_vectors(map_batches(_dealt(grams), count, "slice int, vector binary"), np.float32)
-    return np.concatenate([slices[number] for number in range(_TABLE_SLICES)]).reshape(-1, 2)
 
+def _long_counts(grams: np.ndarray, followers: Columns) -> Iterator[OrderCounts]:
+    for order, lists in zip(_LONG_ORDERS, followers, strict=True):
+        contexts, firsts = np.unique(context_of(grams, order), return_index=True)
+        values, bounds = unpack_lists(lists.take(firsts))
+        totals, last_bytes = np.divmod(values.to_numpy(), 256)
+        yield OrderCounts(order, contexts[owners(bounds)] << 8 | last_bytes, totals)
 
-def _train_mixer(grams: Saved, counts: np.ndarray) -> np.ndarray:
-    shared = grams.rows.sparkSession.sparkContext.broadcast(counts)
+
+def _train_mixer(grams: Saved, counts: ContextCounts) -> np.ndarray:
+    short = counts.short
 
     def learn(batches: Iterator[Columns]) -> Iterator[Columns]:
-        mixer = Mixer(shared.value)
-        for values, occurrences in batches:
+        mixer = Mixer([])
+        for values, occurrences, *followers in batches:
+            mixer.counts = [*short.value, *_long_counts(values.to_numpy(), followers)]
             for first in range(0, len(values), _GRAMS_PER_STEP):
                 step = slice(first, first + _GRAMS_PER_STEP)
                 mixer.learn(values[step].to_numpy(), occurrences[step].to_numpy())
         yield ["parameters", "learners"], [mixer.parameters.tobytes(), np.ones(1).tobytes()]
 
-    shuffled = _dealt(grams).sortWithinPartitions(F.xxhash64("gram"))
+    learners = grams.count // _GRAMS_PER_LEARNER + 1
+    dealt = _with_followers(grams.rows, counts).repartition(learners, "gram")
+    shuffled = dealt.sortWithinPartitions(F.xxhash64("gram"))
     totals = sum_vectors(map_batches(shuffled, learn, "name string, vector binary"))
-    shared.destroy()
     return totals["parameters"] / totals["learners"]
+
+
+def _with_costs(grams: DataFrame, model: ByteModel) -> DataFrame:
+    short, parameters = model.counts.short, model.parameters
+
+    def price(batches: Iterator[Columns]) -> Iterator[Columns]:
+        for values, totals, *followers in batches:
+            values = values.to_numpy()
+            mixer = Mixer([*short.value, *_long_counts(values, followers)], parameters)
+            parts = np.array_split(values, len(values) // _GRAMS_AT_ONCE + 1)
+            yield values, totals, np.concatenate([*map(mixer.costs, parts)])
+
+    fields = "gram long, total long, cost double"
+    return map_batches(_with_followers(grams, model.counts), price, fields)
+
+
+def _most_frequent(grams: DataFrame, most: int) -> DataFrame:
+    """At most `most` grams, chosen by a histogram of counts, since a sort would end in one task."""
+    band = F.floor(4 * F.log2("total"))
+    bands = sorted(grams.groupBy(band).count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([count for _, count in bands]), most, "right")
+    return grams.where(band.isin([number for number, _ in bands[:fitting]]))
+
+
+def _cost_table(model: ByteModel) -> np.ndarray:
+    """A hash table of the common grams' costs. A gram that finds no place counts as a rare one."""
+    priced = _with_costs(model.common, model).toArrow()
+    grams, totals, costs = (column.to_numpy() for column in priced.columns)
+    table = np.full(2 << len(grams).bit_length(), -1, [("gram", np.int64), ("cost", np.float64)])
+    waiting = np.lexsort([grams, -totals])
+    for probe in range(_PROBES):
+        places = (_places(grams[waiting], table) + probe) % len(table)
+        places, firsts = np.unique(places, return_index=True)
+        is_free = table["gram"][places] < 0
+        places, winners = places[is_free], waiting[firsts[is_free]]
+        table["gram"][places], table["cost"][places] = grams[winners], costs[winners]
+        waiting = np.delete(waiting, firsts[is_free])
+    return table
+
+
+def _places(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
+    shift = np.uint64(65 - len(table).bit_length())
+    return (grams.view(np.uint64) * GOLDEN >> shift).view(np.int64)

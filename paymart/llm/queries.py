@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.llm import bpe, warc
-from paymart.llm.context_mixing import ByteScorer, fit_byte_model
+from paymart.llm.context_mixing import fit_byte_model
 from paymart.llm.corpus import in_fold, multilingual_vocabulary, read_table
 from paymart.llm.decontamination import flag_contaminated
 from paymart.llm.frames import text_of
@@ -64,7 +64,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document by context mixing, beside a unigram baseline."""
     docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), in_fold(2, 7)
     training = docs.where(~held_out)
-    unigrams, mixing = fit_unigrams(training), ByteScorer(spark, fit_byte_model(training))
+    unigrams, mixing = fit_unigrams(training), fit_byte_model(training)
     return score_unigrams(docs, unigrams, beside=mixing).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.arrays import bounds_of, pack_bytes, pack_lists, ranges, sums
-from paymart.llm.context_mixing import ByteScorer
+from paymart.llm.context_mixing import ByteModel, ByteScorer, add_rare_grams
 from paymart.llm.frames import Columns, chunks, map_batches, text_of, unused_name, with_fields
 from paymart.llm.words import hash_words, split_words
 from paymart.storage.scratch import Scratch, save
@@ -47,16 +47,17 @@ def score_unigrams(
     docs: DataFrame,
     model: UnigramModel,
     common_words: int = 2**18,
-    beside: ByteScorer | None = None,
+    beside: ByteModel | None = None,
 ) -> DataFrame:
     """Replace `text` by `n_tokens`, `n_known` and `base_score`, its log10 probability.
 
     A null text is empty. Repeated rows, null ids and other columns stay, unless they have one of
     the new names. At most `common_words` short, frequent words are broadcast, which also keeps the
-    hot keys out of the join that looks up all others. A scorer given as `beside` adds its fields in
+    hot keys out of the join that looks up all others. A model given as `beside` adds its scores in
     the same pass, without a second Python worker per task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_common_table(model.words, common_words))
+    scorer = ByteScorer(docs.sparkSession, beside) if beside else None
 
     def look_up(texts: pa.Array) -> Columns:
         words = split_words(pc.ascii_lower(texts))
@@ -68,12 +69,12 @@ def score_unigrams(
         rare = pack_lists(spelled, bounds_of(sums(is_rare, words.bounds)))
         figures = [np.diff(words.bounds), sums(entries["log_count"] * ~is_rare, words.bounds), rare]
         own = pa.StructArray.from_arrays(figures, ["words", "log_counts", "rare"])
-        return [own, *beside(texts)] if beside else [own]
+        return [own, *scorer(texts)] if scorer else [own]
 
     found = unused_name(docs)
     row, rest = f"{found}row", f"{found}rest"
     fields = f"{found} struct<words: long, log_counts: double, rare: array<string>>"
-    fields += f", {beside.fields}" if beside else ""
+    fields += f", {scorer.fields}" if scorer else ""
     looked_up = with_fields(docs, look_up, [text_of()], fields).drop("text")
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.save(looked_up.withColumn(row, F.monotonically_increasing_id())).rows
@@ -93,6 +94,7 @@ def score_unigrams(
             "n_known": known + int(model.ends > 0),
             "base_score": logs + log10(model.ends + 1) - (words + 1) * log_total,
         }
+        rows = add_rare_grams(rows, row, beside, scratch) if beside else rows
         scored = rows.join(rare_words, row, "left").withColumns(figures)
         return save(scored.drop(found, row, rest)).rows
 

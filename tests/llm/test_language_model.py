@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paymart.llm import queries, sql
-from paymart.llm.bit_mixer import END, START, Mixer, count_bits, grams_of
+from paymart.llm.bit_mixer import END, ORDERS, START, Mixer, OrderCounts, grams_of
 from paymart.llm.context_mixing import fit_byte_model, score_bytes
 from paymart.llm.unigrams import fit_unigrams, score_unigrams
 from tests.llm.corpus import table, with_clashes, words
@@ -18,12 +18,16 @@ def text(seed: int, count: int) -> str:
     return " ".join(words(seed, count, vocabulary=300))
 
 
+def counts_of(texts: list[str | None]) -> list[OrderCounts]:
+    grams, occurrences = np.unique(grams_of(pa.array(texts))[0], return_counts=True)
+    return [OrderCounts(order, grams, occurrences) for order in ORDERS]
+
+
 @pytest.fixture(scope="module")
 def mixers() -> tuple[Mixer, Mixer]:
     """An untrained and a trained mixer over the same counts."""
     grams, occurrences = np.unique(grams_of(pa.array([text(1, 20_000)]))[0], return_counts=True)
-    counts = np.zeros((2**20, 2), np.float32)
-    count_bits(counts, grams, occurrences)
+    counts = counts_of([text(1, 20_000)])
     trained = Mixer(counts)
     for step in np.array_split(np.random.default_rng(0).permutation(len(grams)), 100):
         trained.learn(grams[step], occurrences[step])
@@ -53,20 +57,45 @@ def test_online_training_lowers_the_cost_of_held_out_text(mixers):
 
 def test_odd_rows_cost_what_the_mixer_says_byte_by_byte(spark):
     training = [(1, text(1, 5000)), (None, text(2, 5000)), (3, None), (3, None)]
-    model = fit_byte_model(with_clashes(table(spark, training)), slot_bits=20)
+    model = fit_byte_model(with_clashes(table(spark, training)))
     usual = text(3, 200)
     rows = [(None, usual), (1, None), (2, ""), (3, usual), (3, usual), (4, usual[::-1])]
     scored = score_bytes(with_clashes(table(spark, [*rows, (5, text(4, 250_000))])), model)
     *found, (_, _, long_rate) = listed(scored, "doc_id", "bits", "bits_per_byte")
-    mixer = Mixer(model.counts, model.parameters)
+    mixer = Mixer(counts_of([content for _, content in training]), model.parameters)
     expected = [mixer.costs(grams_of(pa.array([row[1] or ""]))[0]).sum() for row in rows]
     assert [bits for _, bits, _ in found] == pytest.approx(expected)
     assert long_rate == pytest.approx(found[0][2], rel=0.1) and found[-1][2] > 2 * long_rate
 
 
+def test_bit_counts_are_those_of_a_plain_count():
+    training = [text(1, 300)]
+    seen, asked = grams_of(pa.array(training))[0], grams_of(pa.array([f"{text(1, 5)} é"]))[0]
+    for order, counts in zip(ORDERS, counts_of(training)):
+        size = 256 ** (order + 1)
+        expected = [
+            [np.sum(seen % size >> shift == (gram % size >> shift & ~1 | bit)) for bit in (0, 1)]
+            for gram in asked
+            for shift in range(7, -1, -1)
+        ]
+        assert counts.bit_counts(asked).T.tolist() == expected
+
+
+@pytest.mark.parametrize("options", [{}, {"common_grams": 0}, {"common_grams": 1000}])
+def test_millions_of_contexts_keep_counts_of_their_own(spark, options):
+    # Random characters, made up for the test: nearly every long context is a new one.
+    noise = np.random.default_rng(0).integers(33, 127, 150_000, np.uint8).tobytes().decode()
+    training, asked = [noise, text(1, 3000)], [noise[:500], noise[:500][::-1], text(2, 100)]
+    model = fit_byte_model(table(spark, enumerate(training)), **options)
+    found = listed(score_bytes(table(spark, enumerate(asked)), model), "doc_id", "bits")
+    mixer = Mixer(counts_of(training), model.parameters)
+    expected = [mixer.costs(grams_of(pa.array([content]))[0]).sum() for content in asked]
+    assert [bits for _, bits in found] == pytest.approx(expected)
+
+
 def test_models_of_an_empty_table_know_nothing(spark):
     nothing, docs = table(spark, []), table(spark, [(1, "ab")])
-    model, unigrams = fit_byte_model(nothing, slot_bits=10), fit_unigrams(nothing)
+    model, unigrams = fit_byte_model(nothing), fit_unigrams(nothing)
     assert score_bytes(docs, model).first().bits == pytest.approx(24)
     assert listed(score_unigrams(docs, unigrams)) == [(1, 2, 0, 0)]
     assert listed(score_unigrams(score_bytes(nothing, model), unigrams)) == []
