@@ -85,9 +85,8 @@ def _content_lines(
         return headline is not None and region.start <= headline < region.end
 
     def may_be_main(region: Element) -> bool:
-        if has_headline(region) and region.tag == "article":
-            return True
-        share = HEADLINED_SHARE if has_headline(region) and region.paragraphs > 1 else MAIN_SHARE
+        has_body = region.paragraphs > 1 or (region.tag == "article" and has_several_blocks(region))
+        share = HEADLINED_SHARE if has_headline(region) and has_body else MAIN_SHARE
         return dense_text(region) >= share * dense_before[-1]
 
     around = sorted(filter(may_be_main, regions), key=lambda region: region.tag != "article")

@@ -93,6 +93,12 @@ def test_a_headline_above_the_body_belongs_to_the_article(head):
     assert main_text(f"{LINKS}<div class=post>{head}<div class=text>{body}</div></div>") == ARTICLE
 
 
+@pytest.mark.parametrize("byline", ["", "<p>By someone<p>Monday"])
+def test_an_article_without_dense_text_does_not_displace_the_body(byline):
+    page = f"<article><h1>Title</h1>{byline}</article><div><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
 def test_the_name_of_the_site_is_no_headline():
     body = f"<div><p>{FIRST}<p>{SECOND}</div>"
     for head in (f"<div><h1>Site</h1>{LINKS}</div>", "<div class=masthead><h1>Site</h1></div>"):
