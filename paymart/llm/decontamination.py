@@ -3,12 +3,13 @@
 A seed is the hash of the tokens under a fixed mask; the mask's gaps are ignored. The masks are
 chosen so that two windows which differ in only a few tokens always share a seed. The seeds of
 documents are joined to those of test items, and the tokens around each hit are then compared.
+An item that is too short for such a window is one seed, and has to be quoted whole.
 
 Tokens are lower-cased words. Punctuation and white space of any script separate them, so
 typographic quotes, dashes and no-break spaces hide no overlap.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -60,6 +61,10 @@ class SpacedSeeds:
             if not any(placing.isdisjoint(changed) for placing in placings):
                 raise ValueError(f"no mask avoids substitutions at {changed}")
 
+    @property
+    def least_equal(self) -> int:
+        return self.window - self.substitutions
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
@@ -67,18 +72,20 @@ def find_overlaps(
     """One row for each doc_id and item_id whose whole texts overlap.
 
     `equal_tokens` counts the equal tokens of the best window. `first_token` and `end_token` bound
-    the overlaps in the document. A place beyond either text counts as a substitution, so texts of
-    fewer than `window - substitutions` tokens, null and empty ones included, overlap nothing.
-    Rows with a null doc_id are left out, and rows that share one count as one document. Where items
-    hold the same passage, it is reported under the smallest item_id, which is null only if all are;
-    `flag_leaked_items` names them all. Other columns are ignored.
+    the overlaps in the document. A place beyond either text counts as a substitution. An item of
+    fewer than `window - substitutions` tokens, even of one, overlaps the documents that hold all
+    its tokens in a row. Texts without a token overlap nothing. Rows with a null doc_id are left
+    out, and rows that share one count as one document. Items that hold the same passage are all
+    reported, and those with a null item_id count as one. Other columns are ignored.
 
     Only the seeds that pass a bit screen of bounded size leave a task. The screen never stops a
     true hit; a larger benchmark only lets more false ones through to the join.
     """
     with Scratch(docs.sparkSession) as scratch:
-        windows = _overlapping_windows(docs, _passages(benchmark, seeds), seeds, scratch)
-        overlaps = windows.groupBy("doc_id", "item_id").agg(
+        passages = scratch.save(_passages(benchmark, seeds).drop("start").distinct())
+        windows = _overlapping_windows(docs, passages.rows, seeds, scratch)
+        holders = broadcast_if_few(passages.rows, passages.count)
+        overlaps = windows.join(holders, _PASSAGE).groupBy("doc_id", "item_id").agg(
             F.max("equal_tokens").alias("equal_tokens"),
             F.min("first_token").alias("first_token"),
             F.max("end_token").alias("end_token"),
@@ -100,7 +107,9 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that have a doc_id which overlaps no test item."""
-    found = save(find_overlaps(docs, benchmark, seeds).select("doc_id").distinct())
+    with Scratch(docs.sparkSession) as scratch:
+        windows = _overlapping_windows(docs, _passages(benchmark, seeds), seeds, scratch)
+        found = save(windows.select("doc_id").distinct())
     contaminated = broadcast_if_few(found.rows, found.count)
     return docs.dropna(subset="doc_id").join(contaminated, "doc_id", "left_anti")
 
@@ -126,42 +135,60 @@ def flag_leaked_items(
 
 
 def _passages(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    return _seeds_of(benchmark, "item_id", seeds).withColumnRenamed("around", "around_test")
+    found = _seeds_of(benchmark, "item_id", seeds, range(1, seeds.least_equal))
+    return found.withColumnRenamed("around", "around_test")
 
 
 def _overlapping_windows(
     docs: DataFrame, passages: DataFrame, seeds: SpacedSeeds, scratch: Scratch
 ) -> DataFrame:
     """Join the seeds of documents to the distinct passages, and verify the hits."""
-    tests = scratch.save(passages.groupBy(_PASSAGE).agg(F.min("item_id").alias("item_id")))
+    short = F.collect_set(F.when(F.col("mask") < 0, -F.col("mask")))
+    tests = scratch.save(passages.select(_PASSAGE).distinct(), lengths=short)
+    lengths = sorted(tests.figures["lengths"])
     screen = docs.sparkSession.sparkContext.broadcast(_screen(tests.rows, tests.count))
-    hits = _seeds_of(docs.dropna(subset="doc_id"), "doc_id", seeds, screen).join(
+    hits = _seeds_of(docs.dropna(subset="doc_id"), "doc_id", seeds, lengths, screen).join(
         broadcast_if_few(tests.rows, tests.count), ["seed", "mask"]
     )
     return _verify(hits, seeds)
 
 
 def _seeds_of(
-    rows: DataFrame, id_column: str, seeds: SpacedSeeds, screen: Broadcast | None = None
+    rows: DataFrame,
+    id_column: str,
+    seeds: SpacedSeeds,
+    lengths: Sequence[int],
+    screen: Broadcast | None = None,
 ) -> DataFrame:
-    """Each seed with the tokens `around` it that a window could reach, from token `start` on."""
+    """Each seed with the tokens `around` it that a window could reach, from token `start` on.
+
+    Runs of tokens of the given `lengths` are seeds too, with the negated length as their `mask`:
+    those that pass the screen or, without a screen, those that are a whole text.
+    """
+    shapes = [(number, mask, seeds.window) for number, mask in enumerate(seeds.masks)]
+    shapes += [(-length, "1" * length, length) for length in lengths]
 
     def seeds_of_chunk(texts: pa.Array, ids: pa.Array) -> Iterator[Columns]:
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
         words = split_words(plain, NOT_PUNCTUATION)
         tokens = hash_words(words)
-        for number, mask in enumerate(seeds.masks):
+        for number, mask, window in shapes:
             hashes = np.zeros(max(len(tokens) - len(mask) + 1, 0), np.uint64)
             for place in _hashed_places(mask):
                 hashes += tokens[place : place + len(hashes)]
                 hashes *= GOLDEN
-            kept = _passing(hashes, screen.value) if screen else np.arange(len(hashes))
+            if screen:
+                kept = _passing(hashes, screen.value)
+            elif number < 0:
+                kept = words.bounds[:-1][np.diff(words.bounds) == window]
+            else:
+                kept = np.arange(len(hashes))
             for first in range(0, len(kept), _SEEDS_AT_ONCE):
                 at = kept[first : first + _SEEDS_AT_ONCE]
                 text = np.searchsorted(words.bounds, at, "right") - 1
                 whole = at + len(mask) <= words.bounds[text + 1]
                 at, text = at[whole], text[whole]
-                places = at[:, None] + np.arange(len(mask) - seeds.window, seeds.window)
+                places = at[:, None] + np.arange(len(mask) - window, window)
                 begins, ends = words.bounds[text, None], words.bounds[text + 1, None]
                 outside = ((places < begins) | (places >= ends)).ravel()
                 near = tokens.take(places.ravel(), mode="clip").view(np.int64)
@@ -199,9 +226,11 @@ def _passing(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 
 def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The windows around the hits that are overlaps, with the extent of their equal tokens."""
+    whole_item = F.when(F.col("mask") < 0, -F.col("mask"))
+    window = whole_item.otherwise(seeds.window)
 
     def window_at(shift: Column) -> Column:
-        marks = F.substring("marks", shift + 1, F.lit(seeds.window))
+        marks = F.substring("marks", shift + 1, window)
         return F.struct(
             F.length(F.replace(marks, F.lit(" "))).alias("equal_tokens"),
             (F.col("start") + shift + F.instr(marks, "=") - 1).alias("first_token"),
@@ -209,9 +238,9 @@ def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         )
 
     equal = F.zip_with("around", "around_test", lambda own, test: F.when(own == test, "="))
-    shifts = F.sequence(F.lit(0), F.length("marks") - seeds.window)
+    shifts = F.sequence(F.lit(0), F.length("marks") - window)
     return (
         hits.withColumn("marks", F.array_join(equal, "", null_replacement=" "))
-        .select("doc_id", "item_id", *_PASSAGE, F.inline(F.transform(shifts, window_at)))
-        .where(F.col("equal_tokens") >= seeds.window - seeds.substitutions)
+        .select("doc_id", *_PASSAGE, F.inline(F.transform(shifts, window_at)))
+        .where(F.col("equal_tokens") >= whole_item.otherwise(seeds.least_equal))
     )

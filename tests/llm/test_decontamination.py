@@ -65,8 +65,25 @@ def test_odd_rows_have_the_documented_results(spark):
     docs = [(None, item), (1, None), (2, ""), (3, "too short"), (4, shouted), (5, prose(3, 20))]
     docs, items = with_clashes(table(spark, docs + docs[2:])), with_clashes(benchmark(spark, items))
     found = listed(find_overlaps(docs, items))
-    assert found == [(4, 3, 13, 200_000, 200_020), (5, None, 13, 0, 20)]
-    assert listed(remove_contaminated(docs, items), "doc_id") == [(1,), (2,), (2,), (3,), (3,)]
+    both_holders = [(4, item_id, 13, 200_000, 200_020) for item_id in (3, 5)]
+    assert found == [(3, 6, 2, 0, 2), *both_holders, (5, None, 13, 0, 20)]
+    assert listed(remove_contaminated(docs, items), "doc_id") == [(1,), (2,), (2,)]
+
+
+def test_every_item_that_holds_a_quoted_passage_is_counted(spark):
+    items = benchmark(spark, [(number % 50, prose(1, 20)) for number in range(60)])
+    docs = table(spark, [(1, f"so {prose(1, 20)} on"), (2, prose(2, 20))])
+    assert listed(flag_contaminated(docs, items)) == [(1, True, 50), (2, False, 0)]
+
+
+def test_a_short_item_is_found_where_it_is_quoted_whole(spark):
+    items = [(length, prose(length, length)) for length in range(1, 13)]
+    quotes = [(length, f"so, {item.upper()}! on") for length, item in items]
+    parts = [(100 + length, f"so {prose(length, length - 1)} on") for length in range(1, 11)]
+    docs, items = table(spark, quotes + parts), benchmark(spark, items)
+    assert listed(find_overlaps(docs, items)) == [(n, n, n, 1, n + 1) for n in range(1, 13)]
+    assert listed(remove_contaminated(docs, items)) == parts
+    assert listed(flag_leaked_items(docs, items)) == [(n, True, n) for n in range(1, 13)]
 
 
 def test_typographic_punctuation_hides_no_overlap(spark):
