@@ -14,13 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.arrays import GOLDEN, bounds_of, mix, numbered, owners, sums
-from paymart.llm.frames import Columns, chunks, map_batches, sum_vectors, text_of, with_fields
+from paymart.llm.frames import (
+    Columns,
+    chunks,
+    map_batches,
+    map_chunks,
+    sum_vectors,
+    text_of,
+    with_fields,
+)
 
 UNDETERMINED = "und"
 
 _BLANK = ord(" ")
 _CHUNK_BYTES = 2**19
 _GRAMS_AT_ONCE = 4096
+# Texts are of similar length if their numbers of distinct n-grams lie in the same half octave.
+_BANDS, _SCORE_STEPS = 64, 200
+_LEAST_EXAMPLES = 20
+# An outlier has less than this share of the median score, and lies this many deviations below it.
+_OUTLIER_SHARE, _OUTLIER_DEVIATIONS = 0.5, 4
 
 
 @dataclass(frozen=True)
@@ -64,26 +77,75 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     null or has no letter is `und` with score 0, as is every text if no language was learned. A tie
     goes to the language that sorts first. Columns with the two new names are replaced.
     """
-    dimensions = profiles.prototypes.shape[1]
     names = np.array([*profiles.languages, UNDETERMINED], object)
-    directions = profiles.prototypes / np.linalg.norm(profiles.prototypes, axis=1, keepdims=True)
 
     def predict(texts: pa.Array) -> Columns:
         if not profiles.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        letters, bounds = _spell(texts)
-        bundles = np.zeros((len(texts), dimensions))
-        for weights, vectors in _gram_blocks(letters, bounds, profiles.gram_size, dimensions):
-            bundles += weights @ vectors
-        cosines = bundles @ directions.T / np.linalg.norm(bundles, axis=1, keepdims=True).clip(1)
-        has_letter = np.diff(bounds) > 1
-        nearest = np.where(has_letter, cosines.argmax(axis=1), -1)
-        return names[nearest], cosines.max(axis=1).clip(0, 1)
+        nearest, scores, _ = _compare(texts, profiles)
+        return names[nearest], scores
 
     fields = "lang_pred string, lang_score double"
     return with_fields(docs, predict, [text_of()], fields, _CHUNK_BYTES)
 
 
+def fit_thresholds(docs: DataFrame, profiles: LanguageProfiles) -> np.ndarray:
+    """For each language and band of lengths, the score that a text of that language must exceed.
+
+    Scores rise with length, so each bound comes from all rows with a `lang` that are nearest to the
+    language and of similar length. A band with few of them adds shorter ones, or else scales down
+    the bound of longer ones; both err towards keeping a text. At least one language must be known.
+    """
+
+    def place(texts: pa.Array) -> Columns:
+        nearest, scores, bands = _compare(texts, profiles)
+        return nearest, bands, (scores * _SCORE_STEPS).astype(np.int64)
+
+    labelled = docs.where(F.col("lang").isNotNull()).select(text_of())
+    cells = map_chunks(labelled, place, "nearest long, band long, step long", _CHUNK_BYTES)
+    histograms = np.zeros((len(profiles.languages), _BANDS, _SCORE_STEPS + 1), np.int64)
+    for *cell, count in cells.where("nearest >= 0").groupBy(cells.columns).count().collect():
+        histograms[*cell] = count
+    return np.array([[_threshold(own, band) for band in range(_BANDS)] for own in histograms])
+
+
+def flag_known_language(
+    docs: DataFrame, profiles: LanguageProfiles, thresholds: np.ndarray
+) -> DataFrame:
+    """Add or replace `lang_known`: whether `text` has a letter and beats its length's threshold."""
+
+    def judge(texts: pa.Array) -> Columns:
+        nearest, scores, bands = _compare(texts, profiles)
+        return [(nearest >= 0) & (scores > thresholds[nearest, bands])]
+
+    return with_fields(docs, judge, [text_of()], "lang_known boolean", _CHUNK_BYTES)
+
+
+def _threshold(histograms: np.ndarray, band: int) -> float:
+    pooled = np.cumsum(histograms[band::-1], axis=0)
+    below = np.cumsum(pooled[min(np.searchsorted(pooled.sum(axis=1), _LEAST_EXAMPLES), band)])
+    if not below[-1]:
+        # A cosine grows about as the square root of the number of n-grams, or more slowly.
+        longer = np.flatnonzero(histograms.any(axis=1))[:1]
+        return sum(_threshold(histograms, other) * 2 ** ((band - other) / 4) for other in longer)
+    # The deviation is taken above the median, where wrongly labelled texts do not widen it.
+    median, high = np.searchsorted(below, below[-1] * np.array([0.5, 0.84])) / _SCORE_STEPS
+    return max(min(_OUTLIER_SHARE * median, median - _OUTLIER_DEVIATIONS * (high - median)), 0)
+
+
+def _compare(texts: pa.Array, profiles: LanguageProfiles) -> Columns:
+    """Each text's nearest language (-1 without a letter), its cosine, and its band of lengths."""
+    (letters, bounds), dimensions = _spell(texts), profiles.prototypes.shape[1]
+    directions = profiles.prototypes / np.linalg.norm(profiles.prototypes, axis=1, keepdims=True)
+    bundles, distinct = np.zeros((len(texts), dimensions)), np.zeros(len(texts))
+    for weights, vectors in _gram_blocks(letters, bounds, profiles.gram_size, dimensions):
+        bundles += weights @ vectors
+        distinct += np.count_nonzero(weights, axis=1)
+    cosines = bundles @ directions.T / np.linalg.norm(bundles, axis=1, keepdims=True).clip(1)
+    nearest = np.where(np.diff(bounds) > 1, cosines.argmax(axis=1), -1)
+    return nearest, cosines.max(axis=1).clip(0, 1), (2 * np.log2(distinct.clip(1))).astype(np.int64)
+
+
 def _spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of each text's lower-case letters, with one blank around every word."""
     padded = [f" {text} " for text in texts.to_pylist()]

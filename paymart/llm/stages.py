@@ -18,9 +18,6 @@ log = logging.getLogger(__name__)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-# Unrelated vectors of 1,024 dimensions have a cosine of 0 with a standard deviation of 0.03.
-LEAST_LANGUAGE_SCORE = 0.1
-
 
 def run_stages(
     spark: SparkSession, folder: str, stages: Sequence[tuple[str, Stage]]
@@ -39,14 +36,15 @@ def run_stages(
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that resemble none of the languages learned from the `lang` labels.
 
-    Null texts and texts without a letter go. If no text has a label, nothing can be judged and all
-    documents stay.
+    A text is measured against the labelled ones of similar length. Null texts and texts without a
+    letter go. If no text has a label, nothing can be judged and all documents stay.
     """
     profiles = language.fit_profiles(docs)
     if not profiles.languages:
         return docs
-    judged = language.identify_language(_boxed(docs), profiles)
-    return judged.where(F.col("lang_score") >= LEAST_LANGUAGE_SCORE).select("row.*")
+    thresholds = language.fit_thresholds(docs, profiles)
+    judged = language.flag_known_language(_boxed(docs), profiles, thresholds)
+    return judged.where("lang_known").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,10 +1,12 @@
 import random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from paymart.llm import stages
+from paymart.llm.corpus import read_table
 from tests.llm.corpus import DOCUMENTS, table, with_clashes
 from tests.rows import listed
 
@@ -64,6 +66,25 @@ def test_without_labels_no_document_is_judged_by_its_language(spark):
     assert listed(stages.keep_known_languages(spark, docs, "")) == listed(docs)
 
 
+def test_long_texts_of_unlearned_languages_go_and_single_known_words_stay(spark, sample):
+    # The Finnish and Italian passages and the random letters are made up for the test.
+    draw = random.Random(1)
+    unlearned = [
+        "Aamulla kalastaja souti hiljaisen järven yli ja katseli, kuinka aurinko nousi metsän "
+        "takaa. Rannalla odottivat lapset, jotka olivat keränneet koriinsa marjoja ja sieniä. "
+        "Illalla koko perhe istui saunan portailla ja puhui tulevan talven pitkistä öistä.",
+        "Ogni mattina il pescatore attraversava il lago silenzioso e guardava il sole sorgere "
+        "dietro gli alberi. Sulla riva lo aspettavano i bambini, che avevano raccolto funghi e "
+        "frutti di bosco. Più tardi tutta la famiglia parlava a lungo del prossimo viaggio.",
+        " ".join("".join(draw.choices(ascii_lowercase, k=5)) for _ in range(2000)),
+    ]
+    known = ["Von.", "the", "und"]
+    rows = [(-1, text, None, None) for text in unlearned + known] + [(-1, unlearned[2], "en", None)]
+    docs = read_table(spark, sample, "documents").select(COLUMNS.names)
+    kept = stages.keep_known_languages(spark, docs.union(table(spark, rows, COLUMNS)), sample)
+    assert listed(kept.where("doc_id = -1"), "text") == [(text,) for text in known]
+
+
 def test_the_application_writes_the_result_and_logs_counts(spark, tmp_path, monkeypatch, caplog):
     table(spark, [(1, "a"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     steps = [("all", lambda _, docs, __: docs), ("texts", lambda _, docs, __: docs.dropna())]
