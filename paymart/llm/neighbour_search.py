@@ -1,13 +1,14 @@
 """Greedy search of a neighbour graph, for many queries at once."""
 
 import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymart.llm.frames import Columns, map_chunks, saved_steps, with_fields
+from paymart.llm.frames import Columns, map_batches, map_chunks, saved_steps, with_fields
 from paymart.llm.neighbour_graph import (
     NO_FLOOR,
     NeighbourIndex,
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 
 BEAM = 192
 _ENTRY_POINTS = 8
+# Cosines that differ by less than this may be equal but for rounding.
+_ROUNDING = 1e-12
 
 
 def search_to_recall(
@@ -33,21 +36,19 @@ def search_to_recall(
 ) -> DataFrame:
     """Like `search`, but double the beam while the measured recall is below `target`.
 
-    How wide a beam has to be depends on the data. If `doublings` are not enough, the last result is
-    returned with a warning.
+    How wide a beam has to be depends on the data. If `doublings` are not enough, the queries are
+    answered by `exact_search`.
     """
     for beam in (BEAM * 2**doubling for doubling in range(doublings + 1)):
         found = search(index, queries, k, beam)
         recall = measure_recall(index, queries, found, k)
         log.log(logging.WARNING if recall < target else logging.INFO, "recall %.3f", recall)
         if recall >= target:
-            break
-    return found
+            return found
+    return exact_search(index, queries, k)
 
 
-def search(
-    index: NeighbourIndex, queries: DataFrame, k: int = 5, beam: int = BEAM, max_hops: int = 32
-) -> DataFrame:
+def search(index: NeighbourIndex, queries: DataFrame, k: int = 5, beam: int = BEAM) -> DataFrame:
     """The `k` nearest rows found for each query: query_id, rank, vec_id and score.
 
     Queries are rows of (vec_id, embedding), left out by the same rules as the indexed ones. The row
@@ -66,7 +67,7 @@ def search(
         starts = F.array("node", *(F.lit(node) for (node,) in fixed))
         frontier = queries.rows.select("query_id", F.lit(NO_FLOOR), F.explode(starts))
         size, beams = queries.count * (len(fixed) + 1), None
-        for _ in range(max_hops):
+        while True:
             reached = _step(frontier.toDF("query_id", "floor", "node"), size, index, codes)
             merged = reached if beams is None else reached.union(as_known(beams))
             fresh = F.sum(F.size(F.array_remove("fresh", False)))
@@ -80,6 +81,46 @@ def search(
         return save(_rank(found, queries.rows, index, k)).rows
 
 
+def exact_search(
+    index: NeighbourIndex, queries: DataFrame, k: int = 5, block_size: int = 2**19
+) -> DataFrame:
+    """Like `search`, but compare every query with every node, so that no neighbour is missed.
+
+    Both sides are cut into blocks of about `block_size` components, and a task multiplies one pair
+    of blocks at a time. The work grows with the product of the two sides.
+    """
+
+    def pack(embeddings: pa.Array, ids: pa.Array) -> Columns:
+        return [ids.to_numpy().tobytes()], [unit_vectors(embeddings).tobytes()]
+
+    def unpack(ids: pa.Scalar, vectors: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.frombuffer(ids.as_py(), np.int64)
+        return ids, np.frombuffer(vectors.as_py()).reshape(len(ids), -1)
+
+    def nearest_in_tiles(batches: Iterator[Columns]) -> Iterator[Columns]:
+        for tile in (tile for columns in batches for tile in zip(*columns)):
+            (query_ids, probes), (nodes, vectors) = unpack(*tile[:2]), unpack(*tile[2:])
+            scores, count = probes @ vectors.T, min(k + 1, len(nodes))
+            least = np.partition(scores, -count, axis=1)[:, [-count]]
+            query, node = np.nonzero(scores >= least - _ROUNDING)
+            yield query_ids[query], nodes[node], scores[query, node]
+
+    with saved_steps(queries.sparkSession) as scratch:
+        queries = scratch.save(_usable(queries, index).toDF("query_id", "query", "node")).rows
+        nodes = index.members.select("embedding", "node").dropDuplicates(["node"])
+        query_blocks, node_blocks = (
+            scratch.save(map_chunks(side, pack, "ids binary, vectors binary", block_size)).rows
+            for side in (queries.select("query", "query_id"), nodes)
+        )
+        tiles = query_blocks.crossJoin(node_blocks)
+        offers = map_batches(tiles, nearest_in_tiles, "query_id long, node long, score double")
+        # One of the k + 1 nearest nodes may hold nothing but the query's own row.
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"))
+        least = F.coalesce(F.nth_value("score", k + 1).over(nearest_first), F.lit(NO_FLOOR))
+        best = offers.withColumn("least", least).where(F.col("score") >= F.col("least") - _ROUNDING)
+        return save(_rank(best.select("query_id", "node"), queries, index, k)).rows
+
+
 def measure_recall(
     index: NeighbourIndex, queries: DataFrame, found: DataFrame, k: int = 5, sample: int = 256
 ) -> float:
@@ -110,7 +151,7 @@ def measure_recall(
         .agg(F.min("true_score").alias("least"), F.count("*").alias("wanted"))
         .join(found, "query_id", "left")
         .groupBy("query_id", "wanted")
-        .agg(F.count_if(F.col("score") >= F.col("least") - 1e-12).alias("right"))
+        .agg(F.count_if(F.col("score") >= F.col("least") - _ROUNDING).alias("right"))
         .agg(F.sum("right"), F.sum("wanted"))
         .first()
     )

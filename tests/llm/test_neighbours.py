@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from paymart.llm import queries
 from paymart.llm.corpus import read_table
 from paymart.llm.neighbour_graph import GraphSettings, build_index
-from paymart.llm.neighbour_search import measure_recall, search, search_to_recall
+from paymart.llm.neighbour_search import exact_search, measure_recall, search, search_to_recall
 from tests.llm.corpus import table, with_clashes
 from tests.rows import listed
 
@@ -42,6 +44,27 @@ def test_descent_improves_the_graph_around_a_hub_and_search_walks_it(spark, as_i
     assert measure_recall(index, unseen, found.where("rank = 1")) <= 0.2
 
 
+def test_a_search_follows_a_long_path_to_its_end(spark):
+    arc = [[np.cos(angle), np.sin(angle)] for angle in np.linspace(0, 3, 100)]
+    index = build_index(table(spark, enumerate(arc), VECTORS), GraphSettings(max_iterations=0))
+    # The search enters at the eight smallest nodes; the path leads on from the last of them.
+    nodes, vec_ids = zip(*listed(index.members, "node", "vec_id")[7:42])
+    edges = pa.schema({"node": pa.int64(), "neighbours": pa.list_(pa.int64())})
+    path = table(spark, [(node, [after]) for node, after in zip(nodes, nodes[1:])], edges)
+    query = table(spark, [(100, [2 * value for value in arc[vec_ids[-1]]])], VECTORS)
+    assert listed(search(replace(index, graph=path), query, k=1), "vec_id") == [(vec_ids[-1],)]
+
+
+def test_a_graph_that_misses_the_recall_gives_way_to_an_exact_search(spark):
+    vectors = np.random.default_rng(2).normal(size=(120, 8))
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    index, asked = build_index(rows, GraphSettings(max_iterations=0)), rows.where("vec_id < 30")
+    index = replace(index, graph=index.graph.limit(1))
+    wanted = sorted(nearest_pairs(cosines_of(vectors), range(30), 5))
+    assert listed(search_to_recall(index, asked, doublings=0), "query_id", "vec_id") == wanted
+    assert listed(exact_search(index, asked, block_size=3000), "query_id", "vec_id") == wanted
+
+
 def test_odd_rows_have_the_documented_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [*enumerate(unusable, 100), (None, [1.0, 0.0]), (0, [3.0, 4.0]), (0, [3.0, 4.0])]
