@@ -34,6 +34,7 @@ from paymart.llm.frames import (
     with_fields,
 )
 from paymart.operators.joins import broadcast_if_few
+from paymart.operators.skew import split_hot_groups
 from paymart.storage.scratch import Saved, Scratch, save
 
 # A score below every cosine.
@@ -88,7 +89,7 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     with saved_steps(vectors.sparkSession) as scratch:
 
         def improve(groups: DataFrame, known: DataFrame | None) -> Saved:
-            in_order = groups.repartition("pivot").sortWithinPartitions("pivot")
+            in_order = groups.sortWithinPartitions("pivot")
             offers = map_batches(in_order, partial(_local_joins, settings=settings), _LIST_FIELDS)
             lists = keep_nearest(offers if known is None else offers.union(known), settings.degree)
             fresh = F.size(F.array_remove("fresh", False))
@@ -196,20 +197,30 @@ def _projection_groups(nodes: DataFrame, settings: GraphSettings, scratch: Scrat
     cells = scratch.save(with_fields(nodes, project, [F.col("code")], "cells array<long>")).rows
     members = cells.select("node", "code", F.posexplode(F.array_append("cells", by_lot)))
     members = members.select(F.xxhash64("pos", "col").alias("pivot"), "node", "code")
-    return _split_crowds(members, settings, scratch).select("*", F.lit(NO_FLOOR), F.lit(True))
+    groups = _split_crowds(members, settings, scratch).repartition("pivot")
+    return groups.select("*", F.lit(NO_FLOOR), F.lit(True))
 
 
 def _pivot_groups(
     graph: DataFrame, nodes: DataFrame, settings: GraphSettings, scratch: Scratch
 ) -> DataFrame:
-    """For each pivot, the nodes that it lists or that list it, with the score they need to beat."""
+    """For each pivot, the nodes that it lists or that list it, with the score they need to beat.
+
+    Each group comes in one partition. An overfull one is counted and split there, so its edges need
+    no lookup. Only the group of a hub, which is too large for one task, is split beforehand.
+    """
     edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "fresh")))
     edges = edges.toDF("pivot", "node", "fresh")
     members = edges.union(edges.select("node", "pivot", "fresh"))
     details = nodes.join(graph.select("node", floor_of(settings.degree)), "node")
     # With this side saved, adaptive execution is free to split the join of a hub.
     details = scratch.save(details).rows
-    groups = _split_crowds(members, settings, scratch).join(details, "node")
+    ordinary, hubs = split_hot_groups(members, ["pivot"])
+    parts = F.ceil(F.count("*").over(Window.partitionBy("pivot")) / settings.group_size)
+    groups = ordinary.join(details, "node").repartition("pivot").withColumn("pivot", _salted(parts))
+    if hubs is not None:
+        around_hubs = _split_crowds(hubs, settings, scratch).join(details, "node")
+        groups = groups.unionByName(around_hubs.repartition("pivot"))
     return groups.select("pivot", "node", "code", "floor", "fresh")
 
 
@@ -217,9 +228,13 @@ def _split_crowds(members: DataFrame, settings: GraphSettings, scratch: Scratch)
     """Deal the members of each overfull pivot to as many pivots as they need."""
     parts = F.ceil(F.count("*") / settings.group_size).alias("parts")
     crowds = scratch.save(members.groupBy("pivot").agg(parts).where(F.col("parts") > 1))
-    salted = F.xxhash64("pivot", F.pmod(F.xxhash64("pivot", "node"), F.col("parts")))
     joined = members.join(broadcast_if_few(crowds.rows, crowds.count), "pivot", "left")
-    return joined.withColumn("pivot", salted).drop("parts")
+    return joined.withColumn("pivot", _salted(F.col("parts"))).drop("parts")
+
+
+def _salted(parts: Column) -> Column:
+    """A member's pivot once its group has been dealt into so many parts."""
+    return F.xxhash64("pivot", F.pmod(F.xxhash64("pivot", "node"), parts))
 
 
 def _local_joins(batches: Iterator[Columns], settings: GraphSettings) -> Iterator[Columns]:

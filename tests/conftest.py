@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from paymart import limits
 from paymart.session import build_session
@@ -99,6 +100,20 @@ def plan_of(capsys, configure):
     return explained
 
 
+@pytest.fixture
+def written_plans(configure, monkeypatch) -> list[str]:
+    """Collects the physical plan of every Parquet write."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans
+
+
 @pytest.fixture
 def stopping_before():
     """Gives a block that is stopped where it would first change the rows of the named table."""

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from paymart import limits
 from paymart.llm import queries
 from paymart.llm.corpus import read_table
 from paymart.llm.neighbour_graph import GraphSettings, build_index
@@ -44,6 +45,22 @@ def test_descent_improves_the_graph_around_a_hub_and_search_walks_it(spark, as_i
     assert measure_recall(index, unseen, found.where("rank = 1")) <= 0.2
 
 
+def test_a_crowd_is_split_without_a_lookup_and_just_as_a_hub_is(spark, configure, written_plans):
+    vectors = np.random.default_rng(3).normal(size=(150, 32))
+    vectors[1:] = vectors[0] + 0.05 * vectors[1:]
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+
+    def edges() -> list[tuple]:
+        graph = build_index(rows, GraphSettings(2, projections=16, max_iterations=1)).graph
+        return listed(graph.select("node", F.explode("neighbours")))
+
+    split_in_place = edges()
+    (descent,) = [plan for plan in written_plans if "MapInArrow" in plan and "floor" in plan]
+    assert "LeftOuter" not in descent
+    configure({limits.HOT_GROUP_ROWS.setting: "10"})
+    assert edges() == split_in_place
+
+
 def test_a_search_follows_a_long_path_to_its_end(spark):
     arc = [[np.cos(angle), np.sin(angle)] for angle in np.linspace(0, 3, 100)]
     index = build_index(table(spark, enumerate(arc), VECTORS), GraphSettings(max_iterations=0))
