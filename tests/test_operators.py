@@ -120,6 +120,12 @@ def test_a_filter_at_its_size_limit_still_keeps_every_match(spark, as_if_large,
     assert kept >= set(range(500)) and len(kept) < 10_000
 
 
+def test_a_bulk_screens_only_a_table_that_dwarfs_it(spark, as_if_large, configure, plan_of):
+    configure({limits.BULK_ROWS.setting: "100"})
+    assert "Broadcast" not in plan_of(screened(spark.range(1000), spark.range(500), ["id"]))
+    assert 500 <= screened(spark.range(10_000), spark.range(500), ["id"]).count() < 600
+
+
 def test_unseen_rows_are_distinct_and_nulls_are_equal(spark, as_if_large):
     old, new = event("a", None, None), event("a", "", None)
     assert listed(unseen(frame(spark, [old, new, new]), frame(spark, [old]))) == [new]

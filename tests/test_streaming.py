@@ -8,7 +8,8 @@ from itertools import batched, count
 
 import pytest
 
-from paymart import schema
+from paymart import limits, schema
+from paymart.operators.bloom import BloomFilter
 from paymart.plans.detail import as_events
 from paymart.sources.text_files import watch_lines
 from paymart.storage.layout import MOST_FOLDERS
@@ -35,6 +36,17 @@ def deliver(spark, warehouse, stopping_before, tmp_path):
     return land_and_run
 
 
+@pytest.fixture
+def bulks_without_filters(as_if_large, configure, monkeypatch):
+    """Lets a few rows be a bulk, and fails a batch that sends a filter through the driver."""
+    configure({limits.BULK_ROWS.setting: "0"})
+
+    def refuse(*arguments):
+        raise AssertionError("a filter of the batch was built")
+
+    monkeypatch.setattr(BloomFilter, "of", refuse)
+
+
 def test_each_extract_is_staged_once(spark, warehouse, stopping_before, tmp_path):
     inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "checkpoint"))
     inbox.mkdir()
@@ -137,6 +149,15 @@ def test_a_completion_is_paired_once_whichever_event_comes_first(deliver, wareho
     ]
 
 
+def test_bulks_of_completions_are_paired_off_the_driver(deliver, warehouse, bulks_without_filters):
+    queued = [event(name, "queued", "01 09:00") for name in "abc"]
+    done = [event(name, "done", "01 09:00:01") for name in "bcd"]
+    deliver(monitors.stream_completion_match, queued)
+    deliver(monitors.stream_completion_match, queued + done)
+    pairs = listed(warehouse.read(monitors.COMPLETIONS), "operation_id", "latency_micros")
+    assert pairs == [("b", 10**6), ("c", 10**6)]
+
+
 def test_alerts_follow_the_clock_and_are_revised_by_late_events(deliver, warehouse):
     def alerts():
         return listed(warehouse.read(monitors.OVERDUE_ALERTS), "operation_id", "finished_at")
