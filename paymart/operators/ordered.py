@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paymart.limits import SHUFFLE_PARTITIONS, is_large
-from paymart.operators.skew import Transform, split_hot_groups
+from paymart.operators.skew import Transform, dealt_by, split_hot_groups
 from paymart.storage.scratch import save
 
 Windowed = Callable[[Column | str, WindowSpec], Column]
@@ -46,7 +46,7 @@ class OrderedGroups:
         """
         ordinary, hot = split_hot_groups(rows, keys)
         sliced = None if hot is None else _slices(condense(hot), keys, order)
-        return cls(keys, order, condense(ordinary.repartition(*keys)), sliced)
+        return cls(keys, order, condense(dealt_by(ordinary, keys)), sliced)
 
     @property
     def rows(self) -> DataFrame:

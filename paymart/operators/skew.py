@@ -3,12 +3,13 @@
 A sample decides which groups count as large. Results are exact whichever groups it picks.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.limits import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
+from paymart.limits import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS, TASK_ROWS, is_small
 
 # The sample is sized to hold about this many rows of a group that is just large enough.
 SAMPLED_ROWS = 50
@@ -39,6 +40,21 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to shuffle rows into, so that more rows make more tasks, not larger ones.
+
+    Adaptive execution sizes tasks by compressed bytes and never adds any, while each sort and
+    aggregation that follows keeps its own copy of a task's rows in memory.
+    """
+    spark = rows.sparkSession
+    return max(math.ceil(rows.count() / TASK_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
+
+
+def dealt_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle ordinary groups by their keys, into tasks of bounded size."""
+    return rows.repartition(*keys) if is_small(rows) else rows.repartition(tasks_for(rows), *keys)
+
+
 def summarise_groups(rows: DataFrame, keys: Sequence[str], summarise: Transform) -> DataFrame:
     """Apply a chain of aggregations that all group by at least `keys`.
 
@@ -46,5 +62,5 @@ def summarise_groups(rows: DataFrame, keys: Sequence[str], summarise: Transform)
     Large groups take a shuffle per step, in which each task combines its rows first.
     """
     ordinary, hot = split_hot_groups(rows, keys)
-    summary = summarise(ordinary.repartition(*keys))
+    summary = summarise(dealt_by(ordinary, keys))
     return summary if hot is None else summary.unionByName(summarise(hot))

@@ -16,7 +16,7 @@ from paymart.plans import turnover
 from paymart.quality import queries as quality
 from paymart.sources.snapshot import Snapshot, read_events
 from paymart.storage.scratch import Scratch
-from tests.rows import event, frame, october, quote
+from tests.rows import event, frame, october, quote, write_file
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW_LIMITS = {
@@ -104,3 +104,13 @@ def test_a_series_is_counted_by_its_days_before_it_is_broadcast(spark, plan_of,
 @pytest.mark.parametrize("query", [quality.check_foreign_keys, quality.unused_dimension_members])
 def test_all_references_are_checked_in_one_scan_of_the_facts(spark, sample, plan_of, query):
     assert plan_of(query(spark, sample)).count(f"{schema.FACTS.name}.parquet") == 1
+
+
+@pytest.mark.parametrize("query", [analytics.status_transitions, analytics.operation_lifecycle])
+def test_more_events_make_more_tasks_not_larger_ones(spark, tmp_path, plan_of, configure, query):
+    configure({limits.SMALL_TABLE_BYTES.setting: "0", limits.TASK_ROWS.setting: "5"})
+    for tasks in (300, 900):
+        events = [event(f"op-{number}", "done", "01 09:00") for number in range(5 * tasks)]
+        write_file(tmp_path / str(tasks) / "payment_events.parquet", events)
+        plan = plan_of(query(spark, str(tmp_path / str(tasks))))
+        assert re.search(rf"hashpartitioning\(operation_id#\d+, {tasks}\), REPARTITION", plan)
