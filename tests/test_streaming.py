@@ -74,6 +74,17 @@ def test_a_repeat_is_dropped_however_late_and_a_correction_is_kept(deliver, ware
     assert bag(warehouse.table(loads.DISTINCT_EVENTS).read()) == Counter([*first, corrected])
 
 
+def test_bulks_of_events_are_shuffled_once_and_deduplicated_off_the_driver(
+    deliver, warehouse, bulks_without_filters, written_plans
+):
+    first = [event(None, None, None), *(event("a", "done", f"0{day} 09:00") for day in (1, 2, 3))]
+    deliver(loads.stream_dedup_events, first * 2)
+    assert [plan.count("Exchange") for plan in written_plans] == [1]
+    rush = [event(f"op-{each}", "done", time) for each in range(20) for time in ("01 09:00", None)]
+    deliver(loads.stream_dedup_events, first + rush * 2, loads.DISTINCT_EVENTS)
+    assert bag(warehouse.table(loads.DISTINCT_EVENTS).read()) == Counter(first + rush)
+
+
 def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, warehouse, tmp_path):
     events = [event("a", "done", "01 09:00"), event("b", "done", "01 09:00")]
     for row in events:
