@@ -148,6 +148,15 @@ def test_a_late_payment_restates_its_day_and_no_other(spark, deliver, warehouse)
     assert warehouse.read(loads.RUNNING_MART, [october(9)]).inputFiles() == other_day
 
 
+def test_bulks_of_payments_are_counted_off_the_driver(deliver, warehouse, bulks_without_filters):
+    first = [event("a", "done", "01 09:00"), event("b", "done", "01 09:00", sender=5)]
+    late = [event("a", "done", "01 10:00"), event("c", "done", "01 10:00", sender=5)]
+    deliver(loads.stream_global_metrics, first)
+    deliver(loads.stream_global_metrics, first + late)
+    mart = listed(warehouse.read(loads.RUNNING_MART), *schema.MART.columns)
+    assert mart == [(october(1), 420, Decimal(400), 3, Decimal(2), 2)]
+
+
 def test_a_completion_is_paired_once_whichever_event_comes_first(deliver, warehouse):
     done = [event("a", "done", time) for time in ("01 08:59", "02 09:00", "02 09:00:00.000001")]
     both = [event("b", status, "05 09:00") for status in ("queued", "done")]
