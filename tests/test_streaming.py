@@ -207,6 +207,13 @@ def test_a_late_outcome_updates_its_four_windows_across_midnight(deliver, wareho
     ]
 
 
+def test_bulks_of_outcomes_are_counted_off_the_driver(deliver, warehouse, bulks_without_filters):
+    done = [event(name, "done", "01 09:00") for name in "abc"]
+    deliver(monitors.stream_block_rate, done)
+    deliver(monitors.stream_block_rate, [*done, event("d", "blocked", "01 09:01")])
+    assert bag(warehouse.read(monitors.BLOCK_RATES), "finished", "block_rate") == {(4, 0.25): 4}
+
+
 def test_a_late_row_joins_two_bursts_and_a_retry_counts_once(deliver, warehouse):
     apart = [event("a", "queued", time) for time in ("01 23:45", "02 00:45", "02 01:15:00.000001")]
     deliver(bursts.stream_sender_bursts, [*apart, event("other", "queued", "01 23:50", sender=7)])
