@@ -179,20 +179,21 @@ def _first_attributes(spec: TableSpec) -> list[Column]:
     return [F.min(F.struct(*order))[name].alias(name) for name in order]
 
 
-def _match_columns(spec: TableSpec) -> list[str]:
-    return [f"{name}_or_null" if spec.field(name).nullable else name for name in spec.key]
-
-
 def _join_on_key(rows: DataFrame, stored: DataFrame, spec: TableSpec, how: str) -> DataFrame:
     """Join with nulls matching each other.
 
     A nullable column is matched inside an array. Unlike a null-safe comparison, that leaves the
-    rows partitioned by plain columns, so a window over the key needs no further shuffle.
+    rows partitioned by the other columns alone. So a window over the key needs no further shuffle,
+    and the statuses of a payment stay side by side, where their common ids compress well.
     """
-    nullable = [name for name in spec.key if spec.field(name).nullable]
-    wrapped = {f"{name}_or_null": F.array(name) for name in nullable}
-    stored = stored.withColumns(wrapped).drop(*nullable)
-    return rows.withColumns(wrapped).join(stored, _match_columns(spec), how)
+    renamed = {name: f"stored_{name}" for name in spec.key}
+    same = [
+        F.size(F.array_distinct(F.array(name, other))) == 1
+        if spec.field(name).nullable
+        else F.col(name) == F.col(other)
+        for name, other in renamed.items()
+    ]
+    return rows.join(stored.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def _save_candidates(
@@ -233,7 +234,7 @@ def _offered_before(spec: TableSpec, runs: DailyRuns) -> Column:
     """The earlier runs that offer the row's key without a fault. A single run needs no window."""
     if runs.first_day == runs.last_day:
         return _day_array([])
-    in_date_order = Window.partitionBy(_match_columns(spec)).orderBy("load_day")
+    in_date_order = Window.partitionBy(*spec.key).orderBy("load_day")
     sound_offers = F.collect_list(F.when(F.col("fault").isNull(), F.col("load_day")))
     return sound_offers.over(in_date_order.rowsBetween(Window.unboundedPreceding, -1))
 

@@ -129,7 +129,9 @@ def load_clean_rows(warehouse: Warehouse, intake: Intake, audit: Audit, stamp: S
 
 def as_events(facts: DataFrame, dimensions: Tables, *also: str) -> DataFrame:
     """Read facts back through their dimensions, keeping the fact columns named in `also`."""
-    return with_values(facts, dimensions, schema.FACTS.foreign_keys).select(
+    # Text is looked up last, so that it does not go through the shuffles of the other lookups.
+    links = (schema.SENDER, schema.RECEIVER, schema.OPERATION, schema.CURRENCY, schema.COUNTRY)
+    return with_values(facts, dimensions, links).select(
         *(link.source for link in schema.FACT_GRAIN),
         F.col("transaction_status").alias("status"),
         "country",

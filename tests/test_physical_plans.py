@@ -16,7 +16,7 @@ from paymart.plans import turnover
 from paymart.quality import queries as quality
 from paymart.sources.snapshot import Snapshot, read_events
 from paymart.storage.scratch import Scratch
-from tests.rows import event, frame, october, quote, write_file
+from tests.rows import bag, event, frame, october, quote, write_file
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW_LIMITS = {
@@ -69,6 +69,16 @@ def test_a_large_dimension_is_screened_and_meets_only_aggregated_rows(
     assert steps == ["SortMergeJoin", "partial_count", "LeftSemi"]
 
 
+def test_one_shuffle_groups_events_and_finds_their_operations(spark, sample, plan_of, configure):
+    events, stored = read_events(spark, sample), Snapshot(spark, sample)
+    key, total = ["transaction_id", "status"], F.count("*")
+    plain = bag(with_ids(events, stored, [schema.OPERATION]).groupBy(key).agg(total))
+    configure(NO_AUTOMATIC_BROADCAST | {limits.SMALL_TABLE_BYTES.setting: "0"})
+    rows = grouped_with_ids(events, stored, [schema.OPERATION], key, [total.alias("events")])
+    assert plan_of(rows).split("payment_events")[0].count("Exchange") == 1
+    assert bag(rows, *key, "events") == plain
+
+
 @pytest.mark.parametrize(
     "query",
     [analytics.operation_lifecycle, analytics.status_history, analytics.duplicate_payments],
