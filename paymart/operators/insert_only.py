@@ -89,7 +89,7 @@ class InsertOnly:
             return TableLoad(spec.name)
         if skip:
             offers = offers.where(F.col("load_day").isin(days))
-        history = in_reach = History.for_writing(table)
+        history = in_reach = History.for_loading(table, offers)
         if spec.dated_by in spec.key:
             # A key that holds the time can only be stored on the days that the runs read.
             in_reach = History.for_writing(table, runs.days_read)
@@ -127,7 +127,7 @@ class InsertOnly:
         table, spec = self.table.ensure(), self.table.spec
         if table.manifest().has(stamp):
             return 0
-        history = History.for_writing(table)
+        history = History.for_loading(table, offers)
         base = table.manifest()
         with Scratch(table.spark) as scratch:
             chosen = history.prepared(self._one_per_key(offers, _first_attributes(spec)), scratch)

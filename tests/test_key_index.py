@@ -70,6 +70,17 @@ def test_a_daily_load_of_large_tables_shuffles_no_stored_row_that_it_does_not_na
         assert set(chain[: chain.index("ShuffledHashJoin")]) <= {"Filter", "Project"}
 
 
+def test_a_bulk_starts_no_index_but_keeps_up_one_that_exists(warehouse, as_if_large, configure):
+    configure({limits.BULK_ROWS.setting: "20"})
+    facts, replayed = schema.FACTS, [row._replace(time=at("02 10:00")) for row in payments(1)]
+    load(warehouse, 1, payments(1))
+    assert load(warehouse, 2, payments(2) + replayed)[facts.name] == 30
+    assert warehouse.key_index(facts) is None
+    KeyIndex.build(warehouse.table(facts), segments=2)
+    assert load(warehouse, 3, payments(3))[facts.name] == 30
+    assert warehouse.key_index(facts).entries().count() == 90
+
+
 def test_a_new_catalog_finds_a_key_in_its_own_segment(spark, warehouse, plan_of):
     table = warehouse.table(schema.ACCOUNTS)
     table.append(accounts(spark, *range(1, 100)))
