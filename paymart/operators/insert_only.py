@@ -133,9 +133,9 @@ class InsertOnly:
             chosen = history.prepared(self._one_per_key(offers, _first_attributes(spec)), scratch)
             stored_keys = history.keys_like(chosen).select(*spec.key)
             new = _join_on_key(chosen, stored_keys, spec, "left_anti")
-            new = new.withColumns({spec.id: hash_key(*spec.key), **self.audit.columns()})
+            new, ids = new.withColumns(self.audit.columns()), {spec.id: hash_key(*spec.key)}
             # Ids are checked on the written files, which are replaced only if two ids collide.
-            written = table.write_aside(new, gather=self._is_split_by_event_date)
+            written = table.write_aside(new, gather=self._is_split_by_event_date, derived=ids)
             if not written.row_count:
                 return 0
             draft = table.scan(written.partitions)

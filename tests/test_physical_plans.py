@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paymart import limits, schema
 from paymart.analytics import queries as analytics
+from paymart.functions.keys import hash_key
 from paymart.network.rings import between_relays
 from paymart.operators.as_of import as_of_join
 from paymart.operators.lookup import grouped_with_ids, with_ids
@@ -16,7 +17,7 @@ from paymart.plans import turnover
 from paymart.quality import queries as quality
 from paymart.sources.snapshot import Snapshot, read_events
 from paymart.storage.scratch import Scratch
-from tests.rows import bag, event, frame, october, quote, write_file
+from tests.rows import at, bag, event, frame, october, quote, write_file
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW_LIMITS = {
@@ -79,6 +80,22 @@ def test_one_shuffle_groups_events_and_finds_their_operations(spark, sample, pla
     assert bag(rows, *key, "events") == plain
 
 
+@pytest.mark.parametrize("receiver, joins", [(2, 1), (3, 2), (4, 2), (None, 2)])
+def test_ids_are_computed_only_if_all_values_are_members_with_hash_ids(
+    spark, warehouse, plan_of, configure, receiver, joins
+):
+    configure(NO_AUTOMATIC_BROADCAST | {limits.SMALL_TABLE_BYTES.setting: "0"})
+    members = [(-number, number, at("01 00:00"), "old") for number in (1, 2, 3)]
+    ids = F.when(F.col("account_number") < 3, hash_key("account_number")).otherwise(-3)
+    accounts = frame(spark, members, schema.ACCOUNTS).withColumn("account_id", ids)
+    warehouse.table(schema.ACCOUNTS).append(accounts)
+    events = frame(spark, [event("a", "done", "01 09:00", receiver=each) for each in (2, receiver)])
+    links, key = [schema.SENDER, schema.RECEIVER], ["account_from", "account_to"]
+    rows = grouped_with_ids(events, warehouse, links, key, [])
+    assert plan_of(rows).count("SortMergeJoin") == joins
+    assert bag(rows, *key) == bag(with_ids(events, warehouse, links).select(key).distinct())
+
+
 @pytest.mark.parametrize(
     "query",
     [analytics.operation_lifecycle, analytics.status_history, analytics.duplicate_payments],
