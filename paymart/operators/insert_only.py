@@ -95,7 +95,7 @@ class InsertOnly:
             in_reach = History.for_writing(table, runs.days_read)
         base = table.manifest()
         counts = Counter(base.notes.get(COUNTS_NOTE, {}).get(runs.label))
-        with Scratch(table.spark) as scratch:
+        with Scratch(table.spark, compact=True) as scratch:
             per_run = self._one_per_key(offers, _agreed_attributes(spec), runs)
             per_run = in_reach.prepared(per_run, scratch)
             candidates = _save_candidates(per_run, in_reach, runs, scratch)
@@ -118,10 +118,13 @@ class InsertOnly:
         rows_by_day = {date.fromisoformat(day): count for day, count in counts.items()}
         return TableLoad(spec.name, added, tuple(loaded), failures, rows_by_day)
 
-    def append_first(self, offers: DataFrame, stamp: Stamp | None = None) -> int:
+    def append_first(
+        self, offers: DataFrame, stamp: Stamp | None = None, first_by: Sequence[str] = ()
+    ) -> int:
         """Append one of the offered rows for each key not yet stored; return how many.
 
         Where rows with one key differ, the earliest wins, then the one with the smallest measures.
+        Columns named in `first_by` are compared before those, the smallest value winning.
         The rows must already satisfy the table's null and width constraints.
         """
         table, spec = self.table.ensure(), self.table.spec
@@ -129,8 +132,9 @@ class InsertOnly:
             return 0
         history = History.for_loading(table, offers)
         base = table.manifest()
-        with Scratch(table.spark) as scratch:
-            chosen = history.prepared(self._one_per_key(offers, _first_attributes(spec)), scratch)
+        with Scratch(table.spark, compact=True) as scratch:
+            chosen = self._one_per_key(offers, _first_attributes(spec, first_by))
+            chosen = history.prepared(chosen, scratch)
             stored_keys = history.keys_like(chosen).select(*spec.key)
             new = _join_on_key(chosen, stored_keys, spec, "left_anti")
             new, ids = new.withColumns(self.audit.columns()), {spec.id: hash_key(*spec.key)}
@@ -170,13 +174,13 @@ def _agreed_attributes(spec: TableSpec) -> list[Column]:
     return [conflict.alias("conflict"), *(F.min(name).alias(name) for name in names)]
 
 
-def _first_attributes(spec: TableSpec) -> list[Column]:
-    """Aggregates: the attributes of a key's first row by time, then measures, then ids."""
+def _first_attributes(spec: TableSpec, first_by: Sequence[str]) -> list[Column]:
+    """Aggregates: the attributes of a key's first row by `first_by`, time, measures, then ids."""
     ids = [link.column for link in spec.foreign_keys]
     order = sorted(
         spec.attributes, key=lambda name: (spec.field(name).type != schema.TIME, name in ids)
     )
-    return [F.min(F.struct(*order))[name].alias(name) for name in order]
+    return [F.min(F.struct(*first_by, *order))[name].alias(name) for name in order]
 
 
 def _join_on_key(rows: DataFrame, stored: DataFrame, spec: TableSpec, how: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The detail load: five dimensions and two facts, insert-only and safe to replay."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -115,13 +115,18 @@ def on_current_input(runs: DailyRuns, staging: Tables) -> DailyRuns:
     return replace(runs, input_version=blake2s(state.encode(), digest_size=8).hexdigest())
 
 
-def load_clean_rows(warehouse: Warehouse, intake: Intake, audit: Audit, stamp: Stamp) -> None:
-    """Load rows known to satisfy the null and width constraints, settling conflicts over a key."""
+def load_clean_rows(
+    warehouse: Warehouse, intake: Intake, audit: Audit, stamp: Stamp, first_by: Sequence[str] = ()
+) -> None:
+    """Load rows known to satisfy the null and width constraints, settling conflicts over a key.
+
+    See `InsertOnly.append_first` for `first_by`.
+    """
 
     def load(spec: TableSpec) -> None:
         if spec is not schema.RATES or intake.quotes is not None:
             target = InsertOnly(warehouse.table(spec), warehouse, audit)
-            target.append_first(intake.offers(spec), stamp)
+            target.append_first(intake.offers(spec), stamp, first_by)
 
     for stage in STAGES:
         concurrently(warehouse.spark, [partial(load, spec) for spec in stage])

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paymart import schema
 from paymart.operators.joins import broadcast_if_few
+from paymart.storage.layout import compact_writer
 from paymart.storage.scratch import Scratch
 
 
@@ -41,7 +42,7 @@ def replay_events(
         for batch in range(batches):
             first, end = batch * total // batches, (batch + 1) * total // batches
             part = placed.where(place.between(first, end - 1)).select(schema.EVENTS.columns)
-            part.write.mode("append").parquet(inbox)
+            compact_writer(part).mode("append").parquet(inbox)
             start(watch_events(spark, inbox)).awaitTermination()
 
 

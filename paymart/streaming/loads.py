@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paymart import schema
 from paymart.functions import money
-from paymart.functions.events import DONE, all_present, has_status, valid_accounts
+from paymart.functions.events import DONE, QUEUED, all_present, has_status, valid_accounts
 from paymart.functions.times import day_of
 from paymart.operators.history import History
 from paymart.operators.insert_only import Audit
-from paymart.operators.joins import screened, unseen
+from paymart.operators.joins import broadcast_if_few, screened, unseen
 from paymart.plans import turnover
 from paymart.plans.detail import Intake, load_clean_rows
 from paymart.plans.rebuild import unusable_reason
@@ -68,24 +68,23 @@ def stream_detail_load(
     held, key = warehouse.table(HELD_EVENTS), list(HELD_EVENTS.key)
     quarantine, usable = warehouse.table(schema.QUARANTINED_EVENTS), F.col("reason").isNull()
 
-    def load_usable(due: DataFrame, stamp: Stamp) -> None:
-        load_clean_rows(warehouse, Intake(due), Audit(load_src), stamp)
-        early = _not_yet_queued(due.where("is_new"), warehouse)
+    def load_usable(due: DataFrame, stamp: Stamp, scratch: Scratch) -> None:
+        # For each key, the event of the first batch that held any takes precedence.
+        load_clean_rows(warehouse, Intake(due), Audit(load_src), stamp, first_by=["is_new"])
+        early = _not_yet_queued(_without_queueing(due.where("is_new"), scratch), warehouse)
+        early = early.join(due.where("NOT is_new"), key, "left_anti")
         held.append(early.dropDuplicates(key), stamp, gather=False)
         if (stamp.sequence + 1) % BATCHES_PER_CLEARING == 0:
             held.replace(waiting_events(warehouse))
 
     def load(batch: DataFrame, stamp: Stamp) -> None:
-        earlier = screened(held.read(), batch, ["operation_id"])
+        earlier = screened(held.read(), batch, ["operation_id"]).withColumn("is_new", F.lit(False))
         arrived = batch.withColumns({"reason": unusable_reason(), "is_new": F.lit(True)})
-        # For each key, the event of the first batch that held any takes precedence.
-        is_held = [usable, *(arrived[name] == earlier[name] for name in key)]
-        arrived = arrived.join(earlier, is_held, "left_anti")
-        with Scratch(warehouse.spark) as scratch:
+        with Scratch(warehouse.spark, compact=True) as scratch:
             rows = scratch.save(earlier.unionByName(arrived, allowMissingColumns=True)).rows
             steps = [
                 partial(quarantine.append, rows.where(~usable), stamp),
-                partial(load_usable, rows.where(usable), stamp),
+                partial(load_usable, rows.where(usable), stamp, scratch),
             ]
             concurrently(warehouse.spark, steps)
 
@@ -126,6 +125,15 @@ def stream_global_metrics(
     return run.for_new_rows(events.where(completed), seen, publish)
 
 
+def _without_queueing(events: DataFrame, scratch: Scratch) -> DataFrame:
+    """The events of the few operations that have no 'queued' event among them."""
+    operations = events.groupBy("operation_id").agg(F.bool_or(has_status(QUEUED)).alias("queued"))
+    lacking = scratch.save(operations.where("NOT queued").drop("queued"))
+    likely = screened(events, lacking.rows, ["operation_id"])
+    found = likely.join(broadcast_if_few(lacking.rows, lacking.count), "operation_id", "left_semi")
+    return scratch.save(found).rows
+
+
 def _not_yet_queued(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     queued = History.of(warehouse, schema.TRANSACTIONS).keys_like(events)
     return events.join(queued.select("operation_id"), "operation_id", "left_anti")

@@ -113,6 +113,19 @@ def test_an_event_waits_until_queued_and_its_first_version_wins(deliver, warehou
     assert quarantined == {("bad",): 2, ("a",): 1}
 
 
+def test_a_batch_is_not_shuffled_to_meet_held_events(deliver, warehouse, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    early = [event(name, "done", "01 10:00", amount=7) for name in "ab"]
+    deliver(loads.stream_detail_load, early)
+    resent = [event(name, "done", "01 09:30", amount=5) for name in "ab"]
+    deliver(loads.stream_detail_load, [*resent, event("a", "queued", "01 09:00")])
+    reading_a_batch = [plan for plan in written_plans if "ExistingRDD" in plan]
+    assert [plan.count("Exchange") for plan in reading_a_batch] == [0, 0]
+    facts = listed(as_events(warehouse.read(schema.FACTS), warehouse), "status", "amount")
+    assert facts == [("done", 7), ("queued", 100)]
+    assert listed(loads.waiting_events(warehouse)) == early[1:]
+
+
 def test_the_streamed_facts_of_odd_events_are_those_of_a_plain_pass(spark, tmp_path, as_if_large):
     events = odd_events(random.Random(2))
     write_file(tmp_path / "payment_events.parquet", events)
