@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 from contextlib import nullcontext
+from dataclasses import replace
 from decimal import Decimal
 from itertools import batched, count
 
 import pytest
+from pyspark.sql import functions as F
 
 from paymart import limits, schema
 from paymart.operators.bloom import BloomFilter
@@ -47,6 +49,25 @@ def bulks_without_filters(as_if_large, configure, monkeypatch):
     monkeypatch.setattr(BloomFilter, "of", refuse)
 
 
+@pytest.fixture
+def words_sent(spark, as_if_large, configure, monkeypatch):
+    """Lets a few rows be a large batch, and counts the filter words that go through the driver."""
+    configure({limits.BULK_ROWS.setting: "0"})
+    sent, build = spark.sparkContext.accumulator(0), BloomFilter.of
+
+    @F.udf("boolean")
+    def counted(word):
+        sent.add(1)
+        return True
+
+    def counting_build(*arguments):
+        known = build(*arguments)
+        return replace(known, words=known.words.where(counted.asNondeterministic()("word")))
+
+    monkeypatch.setattr(BloomFilter, "of", counting_build)
+    return sent
+
+
 def test_each_extract_is_staged_once(spark, warehouse, stopping_before, tmp_path):
     inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "checkpoint"))
     inbox.mkdir()
@@ -170,6 +191,18 @@ def test_bulks_of_payments_are_counted_off_the_driver(deliver, warehouse, bulks_
     assert mart == [(october(1), 420, Decimal(400), 3, Decimal(2), 2)]
 
 
+def test_each_filter_of_payments_passes_the_driver_once(deliver, warehouse, words_sent):
+    history = [event(f"op-{number}", "done", "01 09:00") for number in range(20)]
+    deliver(loads.stream_global_metrics, history)
+    deliver(loads.stream_global_metrics, history[:1])
+    assert words_sent.value == 1
+    # A new payment is sought as a whole, by its operation and by its sender.
+    deliver(loads.stream_global_metrics, [history[0]._replace(sender=5)])
+    assert words_sent.value == 1 + 3
+    mart = listed(warehouse.read(loads.RUNNING_MART), *schema.MART.columns)
+    assert mart == [(october(1), 420, Decimal(2100), 20, Decimal("10.5"), 2)]
+
+
 def test_a_completion_is_paired_once_whichever_event_comes_first(deliver, warehouse):
     done = [event("a", "done", time) for time in ("01 08:59", "02 09:00", "02 09:00:00.000001")]
     both = [event("b", status, "05 09:00") for status in ("queued", "done")]
