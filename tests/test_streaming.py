@@ -260,6 +260,15 @@ def test_bulks_of_outcomes_are_counted_off_the_driver(deliver, warehouse, bulks_
     assert bag(warehouse.read(monitors.BLOCK_RATES), "finished", "block_rate") == {(4, 0.25): 4}
 
 
+def test_many_outcomes_share_the_words_of_their_filter(deliver, warehouse, words_sent):
+    done = [event(f"op-{number}", "done", "01 09:00") for number in range(380)]
+    blocked = [row._replace(status="blocked") for row in done[:20]]
+    deliver(monitors.stream_block_rate, done)
+    deliver(monitors.stream_block_rate, done[:20] + blocked)
+    assert 0 < words_sent.value <= 11
+    assert bag(warehouse.read(monitors.BLOCK_RATES), "finished", "block_rate") == {(400, 0.05): 4}
+
+
 def test_a_late_row_joins_two_bursts_and_a_retry_counts_once(deliver, warehouse):
     apart = [event("a", "queued", time) for time in ("01 23:45", "02 00:45", "02 01:15:00.000001")]
     deliver(bursts.stream_sender_bursts, [*apart, event("other", "queued", "01 23:50", sender=7)])
